@@ -1,18 +1,20 @@
 """The sales and inventory CSV feeds, read as text cells under a declared schema.
 
 Cells stay text because a typed read would turn a bad value into a null without saying so.
-Header names may be in any case. A file with other names, or another order, fails the read
-instead of being loaded into the wrong columns; `comanda.plans.archive` takes such files.
+Header names may be in any case. A file whose header is not the declared one fails the read,
+instead of landing in the wrong columns; `comanda.plans.archive` takes files of mixed headers.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from comanda.tables import Feed
+from comanda.tables import Feed, Table
 
 CSV_DIALECT = {
     "header": "true",
@@ -23,7 +25,7 @@ CSV_DIALECT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 _MALFORMED = "_malformed"
-_READ_OPTIONS = {
+_READING = {
     **CSV_DIALECT,
     "enforceSchema": "false",
     "columnNameOfCorruptRecord": _MALFORMED,
@@ -35,12 +37,12 @@ class CsvFolder(NamedTuple):
     """A local or bucket path with a feed's files.
 
     Set `multiline` if quoted cells may hold line breaks; each file is then read by one task.
-    Set `numbered` if lines start with upload_id, line_no and uploaded_at.
+    Set `header` if the files have another column order than the feed's, or more columns.
     """
 
     path: str
     multiline: bool = False
-    numbered: bool = False
+    header: Sequence[str] = ()
 
 
 def read_feed(spark: SparkSession, folder: CsvFolder | str, feed: Feed) -> DataFrame:
@@ -54,14 +56,14 @@ def stream_feed(
 ) -> DataFrame:
     """The lines of a feed's files as they appear, with the columns of the feed's raw table.
 
-    For plain files, upload_id is a hash of the path, uploaded_at is the modification time, and
-    line_no is null because a stream cannot count lines.
+    Unless the files have these columns themselves, upload_id is a hash of the path, uploaded_at
+    is the modification time, and line_no is null because a stream cannot count lines.
     """
     folder = _as_folder(folder)
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if folder.numbered:
+    if set(feed.raw.columns) <= set(folder.header):
         return _read(reader, folder, feed).select(*feed.raw.columns)
     return _read(reader, folder._replace(multiline=True), feed).select(
         F.xxhash64("_metadata.file_path").alias("upload_id"),
@@ -72,15 +74,14 @@ def stream_feed(
 
 
 def _as_folder(folder: CsvFolder | str) -> CsvFolder:
-    return folder if isinstance(folder, CsvFolder) else CsvFolder(str(folder))
+    if isinstance(folder, CsvFolder):
+        return folder._replace(header=[name.lower() for name in folder.header])
+    return CsvFolder(str(folder))
 
 
-def _read(reader, folder: CsvFolder, feed: Feed) -> DataFrame:
-    layout = feed.raw if folder.numbered else feed.raw.limited_to(feed.columns)
-    lines = (
-        reader.schema(layout.with_columns(**{_MALFORMED: "string"}).schema)
-        .options(**_READ_OPTIONS, multiLine=folder.multiline)
-        .csv(folder.path)
-    )
+def _read(reader: DataFrameReader | DataStreamReader, folder: CsvFolder, feed: Feed) -> DataFrame:
+    names = [*(folder.header or feed.columns), _MALFORMED]
+    layout = Table(feed.name, {name: feed.raw.columns.get(name, "string") for name in names})
+    lines = reader.load(folder.path, "csv", layout.schema, multiLine=folder.multiline, **_READING)
     well_formed = F.col(_MALFORMED).isNull()
     return lines.withColumns({name: F.when(well_formed, F.col(name)) for name in feed.columns})

@@ -6,8 +6,11 @@ This is how a recorded period is run through a job again. Rows are passed on unc
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +20,9 @@ from comanda.sources.text_files import TextFolder
 from comanda.storage.files import SharedPath
 from comanda.tables import ARRIVAL_ORDER, UPLOAD_ORDER, Feed
 
+# File systems limit the length of a name, so a longer label continues in a subfolder.
+_LABEL_WIDTH = 200
+
 
 def write_feed_files(raw: DataFrame, feed: Feed, folder: str) -> CsvFolder:
     """Write a raw feed's cells as headed CSV files into a new folder."""
@@ -25,13 +31,30 @@ def write_feed_files(raw: DataFrame, feed: Feed, folder: str) -> CsvFolder:
 
 
 def write_archive_files(files: DataFrame, folder: str) -> TextFolder:
-    """Write each stored text as a file of its own, labelled with its name and upload time."""
-    labelled = files.select(
-        F.col("file_name").alias("name"), F.unix_micros("uploaded_at").alias("uploaded"), "file_text"
-    )
-    tasks = files.sparkSession.sparkContext.defaultParallelism
-    labelled.repartition(tasks, "name").write.partitionBy("name", "uploaded").text(folder)
-    return TextFolder(folder, labelled=True)
+    """Write each stored text as a file of its own, labelled with its upload time and name.
+
+    Spark's writers cannot name a file, so the tasks write through Arrow's file systems. A task
+    that runs again writes the same bytes. Encoding the name keeps every file inside the folder.
+    """
+    target = SharedPath(files.sparkSession, folder)
+    target.make_folder()
+    uri, width = str(target).replace("s3a://", "s3://", 1), _LABEL_WIDTH
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = FileSystem.from_uri(quote(uri, safe="/:@"))
+        for batch in batches:
+            for name, uploaded, text in zip(*batch.to_pydict().values()):
+                label = f"{uploaded}+{quote(name, safe='')}"
+                parts = [f"@{label[at : at + width]}" for at in range(0, len(label), width)]
+                if len(parts) > 1:
+                    system.create_dir("/".join([root, *parts[:-1]]))
+                with system.open_output_stream("/".join([root, *parts]), compression=None) as file:
+                    file.write(text.encode())
+            yield batch.select(["file_name"])
+
+    labelled = files.select("file_name", F.unix_micros("uploaded_at"), "file_text")
+    labelled.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()
+    return TextFolder(str(target), labelled=True)
 
 
 def replay_messages(messages: DataFrame, folder: str, batches: int) -> DataFrame:
@@ -46,7 +69,7 @@ def replay_uploads(raw: DataFrame, feed: Feed, folder: str, batches: int) -> Dat
     ordered = _in_order(raw.select(*feed.raw.columns), UPLOAD_ORDER, batches)
     ordered.write.options(**CSV_DIALECT, quoteAll=True).csv(folder)
     per_batch = _queue_files(SharedPath(raw.sparkSession, folder), batches)
-    files = CsvFolder(folder, multiline=True, numbered=True)
+    files = CsvFolder(folder, multiline=True, header=list(feed.raw.columns))
     return stream_feed(raw.sparkSession, files, feed, per_batch)
 
 

@@ -14,7 +14,7 @@ class TextFolder(NamedTuple):
     """A local or bucket folder with text files at any depth.
 
     A file's name is its path below the folder, and its upload time is its modification time.
-    In a `labelled` folder both come from the path: `name=.../uploaded=<microseconds>/<file>`.
+    In a `labelled` folder the path holds both: `@<microseconds>+<percent-encoded name>`.
     """
 
     path: str
@@ -24,16 +24,10 @@ class TextFolder(NamedTuple):
 def read_lines(spark: SparkSession, folder: TextFolder) -> DataFrame:
     """The lines of all files: `file_name`, `uploaded_at`, `line` and a sortable `position`.
 
-    Large files are split over tasks. Spark does not list files of zero bytes.
+    Large files are split over tasks. An empty file has one empty line.
     """
-    lines = _read(spark, folder, lineSep="\n")
-    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    return lines.select(
-        "file_name",
-        "uploaded_at",
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
-        position.alias("position"),
-    )
+    line = F.regexp_replace("value", r"\r\z", "").alias("line")
+    return _read(spark, folder, lineSep="\n").select("file_name", "uploaded_at", line, "position")
 
 
 def read_texts(spark: SparkSession, folder: TextFolder) -> DataFrame:
@@ -43,22 +37,22 @@ def read_texts(spark: SparkSession, folder: TextFolder) -> DataFrame:
 
 
 def _read(spark: SparkSession, folder: TextFolder, **options: str) -> DataFrame:
-    reader = spark.read.format("text").options(**options)
-    if folder.labelled:
-        files = reader.schema("value string, name string, uploaded bigint").load(folder.path)
-        return files.withColumns(
-            {"file_name": F.col("name"), "uploaded_at": F.timestamp_micros("uploaded")}
-        )
-    files = reader.option("recursiveFileLookup", "true").load(folder.path)
-    return files.withColumns(
-        {
-            "file_name": _path_below(str(SharedPath(spark, folder.path))),
-            "uploaded_at": F.col("_metadata.file_modification_time"),
-        }
+    texts = spark.read.load(folder.path, "text", recursiveFileLookup="true", **options)
+    files = texts.select(
+        "value",
+        "_metadata.file_path",
+        F.col("_metadata.file_modification_time").alias("uploaded_at"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
     )
+    name, uploaded_at = _path_below(str(SharedPath(spark, folder.path))), F.col("uploaded_at")
+    if folder.labelled:
+        label = F.replace(F.substr(name, F.lit(2)), F.lit("/@"))
+        name = F.url_decode(F.substring_index(label, "+", -1))
+        uploaded_at = F.timestamp_micros(F.substring_index(label, "+", 1).cast("bigint"))
+    return files.withColumns({"file_name": name, "uploaded_at": uploaded_at})
 
 
 def _path_below(folder: str) -> Column:
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    path = F.url_decode(F.replace(F.col("file_path"), F.lit("+"), F.lit("%2B")))
     below = F.substr(path, F.lit(len(folder) + 2))
     return F.when(path.startswith(f"{folder}/"), below).otherwise(path)

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from comanda.session import session_settings
@@ -24,6 +24,14 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# On a mounted folder, renames are atomic and Hadoop keeps checksums of its own. Spark's default
+# way of saving a checkpoint file would start several shell processes there, to no gain.
+_MOUNTED_FOLDER_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 # Spark turns adaptive execution off for stateful streams. The batch code that follows the
 # stateful part needs it back, to size its files and to split hot keys in its joins.
 _BATCH_SETTINGS = {
@@ -39,10 +47,9 @@ class MicroBatch:
 
     rows: DataFrame
     number: int
-    size: int
     warehouse: Warehouse
     load_id: str
-    receipts: list[SharedPath] = field(default_factory=list)
+    receipts: list[SharedPath]
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table; at most one call per table and batch."""
@@ -85,21 +92,26 @@ class StreamRun:
             batch_rows.persist()
             try:
                 # Counting reads every partition, which is what makes Spark save its state.
-                if size := batch_rows.count():
+                if batch_rows.count():
                     load_id = f"{stream_id}-{number}"
                     with session_settings(batch_rows.sparkSession, _BATCH_SETTINGS):
-                        handle(MicroBatch(batch_rows, number, size, self.warehouse, load_id, receipts))
+                        handle(MicroBatch(batch_rows, number, self.warehouse, load_id, receipts))
             finally:
                 batch_rows.unpersist()
 
-        settings = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
-        if self.state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(on_batch)
-        with session_settings(spark, settings):
+        with session_settings(spark, self._settings(spark)):
             return writer.start(checkpointLocation=self.checkpoint)
 
+    def _settings(self, spark: SparkSession) -> dict[str, str]:
+        mounted = str(SharedPath(spark, self.checkpoint)).startswith("file:")
+        defaults = {**_STATE_DEFAULTS, **(_MOUNTED_FOLDER_DEFAULTS if mounted else {})}
+        settings = {key: spark.conf.get(key, value) for key, value in defaults.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        return settings
+
 
 def follow(query: StreamingQuery) -> None:
     """Wait until a stream ends, logging what it observes in each batch; raise if it fails."""
