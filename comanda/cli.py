@@ -17,6 +17,7 @@ from comanda.plans import archive, maintenance
 from comanda.plans import queries as batch_queries
 from comanda.plans.backfill import backfill_deliveries
 from comanda.plans.daily_batch import refresh_star, run_daily_batch
+from comanda.plans.fact_refresh import refresh_sales_fact
 from comanda.plans.history import merge_staging
 from comanda.plans.staging import load_staging
 from comanda.quality import queries as quality_queries
@@ -31,7 +32,7 @@ from comanda.storage.warehouse import Warehouse
 from comanda.streaming import deliveries, monitors, uploads
 from comanda.streaming import queries as stream_queries
 from comanda.streaming.runner import StreamRun, follow
-from comanda.tables import DELIVERIES, DELIVERY_MESSAGES, FEEDS
+from comanda.tables import DELIVERIES, DELIVERY_MESSAGES, FEEDS, SALES
 
 _FEEDS = {feed.name: feed for feed in FEEDS}
 _STORING_STREAMS = {
@@ -85,6 +86,12 @@ def _star(warehouse: Warehouse, args: Namespace) -> None:
     refresh_star(warehouse, args.run_date)
 
 
+def _refresh_sales_fact(warehouse: Warehouse, _: Namespace) -> None:
+    """After a sales merge, update the fact table for the staged dates only."""
+    warehouse.ensure(SALES.staging, SALES.final)
+    refresh_sales_fact(warehouse, warehouse.read(SALES.staging))
+
+
 def _views(warehouse: Warehouse, _: Namespace) -> None:
     """Create or replace the six reporting views."""
     publish_views(warehouse)
@@ -117,14 +124,23 @@ def _reset(warehouse: Warehouse, _: Namespace) -> None:
     maintenance.reset_with_report(warehouse).orderBy("table_name").show()
 
 
-def _show(warehouse: Warehouse, args: Namespace) -> None:
-    """Print the first rows of a warehouse table or reporting view."""
-    if not warehouse.spark.catalog.tableExists(warehouse.qualified(args.name)):
-        maintenance.create_tables(warehouse)
-        publish_views(warehouse)
-    rows = warehouse.spark.table(warehouse.qualified(args.name))
-    ordered = rows.orderBy(F.desc(args.descending)) if args.descending else rows
-    ordered.show(args.rows, truncate=False)
+def _sql(warehouse: Warehouse, args: Namespace) -> None:
+    """Run a SQL query over the warehouse's tables and views."""
+    maintenance.open_for_reading(warehouse)
+    catalog = warehouse.spark.catalog
+    earlier = catalog.currentDatabase()
+    catalog.setCurrentDatabase(warehouse.database)
+    try:
+        _deliver(warehouse.spark.sql(args.statement), args)
+    finally:
+        catalog.setCurrentDatabase(earlier)
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.rows, truncate=False)
 
 
 def _messages(warehouse: Warehouse, args: Namespace) -> DataFrame:
@@ -162,8 +178,8 @@ def _stream_uploads(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _parser() -> ArgumentParser:
-    place, feed, source, dated, csv, stored, stream, queue = (
-        ArgumentParser(add_help=False) for _ in range(8)
+    place, feed, source, dated, csv, stored, stream, queue, result = (
+        ArgumentParser(add_help=False) for _ in range(9)
     )
     place.add_argument("--warehouse", required=True, help="folder or URI of the warehouse")
     place.add_argument("--database", default="comanda", help="its name in the catalog")
@@ -176,6 +192,8 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--interval", help="such as '5 minutes'; default: catch up and end")
     stream.add_argument("--files-per-batch", type=int)
     queue.add_argument("--kafka", metavar="SERVERS", help="read the source as a Kafka topic")
+    result.add_argument("--output", help="a new folder for the whole result, as Parquet")
+    result.add_argument("--rows", type=int, default=report_queries.PAGE_SIZE, help="rows to print")
     messages = (source, stored, stream, queue)
 
     parser = ArgumentParser(prog="comanda", description=__doc__)
@@ -198,15 +216,13 @@ def _parser() -> ArgumentParser:
     load.add_argument("--append", action="store_true", help="keep the rows already staged")
     add(_merge, feed)
     add(_star, dated)
+    add(_refresh_sales_fact)
     add(_views)
     add(_import_csv, feed, source)
     add(_import_json, source)
     add(_backfill, source, stored)
     add(_reset).add_argument("--yes", action="store_true", required=True, help="really do it")
-    show = add(_show)
-    show.add_argument("name")
-    show.add_argument("--descending", metavar="COLUMN", help="sort by this column, largest first")
-    show.add_argument("--rows", type=int, default=report_queries.PAGE_SIZE)
+    add(_sql, result).add_argument("statement")
     storing = add(_stream_deliveries, *messages)
     storing.add_argument("--keep", choices=_STORING_STREAMS, default="first-seen")
     storing.add_argument("--table", default=DELIVERIES.name)
@@ -215,10 +231,9 @@ def _parser() -> ArgumentParser:
     add(_stream_uploads, feed, source, stream)
 
     commands.add_parser("queries", help="List the named queries.")
-    query = commands.add_parser("query", help="Run a named query over a snapshot folder.")
+    query = commands.add_parser("query", parents=[result], help="Run a named query.")
     query.add_argument("name", choices=named_queries(), metavar="NAME")
-    query.add_argument("snapshot")
-    query.add_argument("--output", help="a new folder for the whole result; default: print a page")
+    query.add_argument("folder", help="a snapshot or a warehouse; it is only read")
     return parser
 
 
@@ -233,9 +248,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("comanda").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    if args.command != "query":
-        args.action(Warehouse(spark, args.warehouse, args.database), args)
-    elif args.output:
-        named_queries()[args.name](spark, args.snapshot).write.parquet(args.output)
+    if args.command == "query":
+        _deliver(named_queries()[args.name](spark, args.folder), args)
     else:
-        named_queries()[args.name](spark, args.snapshot).show(truncate=False)
+        args.action(Warehouse(spark, args.warehouse, args.database), args)

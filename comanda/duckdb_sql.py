@@ -34,14 +34,15 @@ def as_date(text: str) -> str:
 
 def as_integer(text: str) -> str:
     """Trimmed text as a 64-bit integer, else null."""
-    return rf"CASE WHEN regexp_full_match({text}, ' *[+-]?\d+ *') THEN TRY_CAST({text} AS BIGINT) END"
+    spelled = rf"regexp_full_match({text}, ' *[+-]?\d+ *')"
+    return f"CASE WHEN {spelled} THEN TRY_CAST({text} AS BIGINT) END"
 
 
 def as_decimal(text: str) -> str:
     """Trimmed text as a finite number, else null."""
-    pattern = r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *"
+    spelled = rf"regexp_full_match({text}, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')"
     number = f"TRY_CAST(trim({text}) AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({number}) THEN {number} END"
+    return f"CASE WHEN {spelled} AND isfinite({number}) THEN {number} END"
 
 
 def is_blank(text: str) -> str:
@@ -126,7 +127,8 @@ def parsed(messages: str) -> str:
     """Rows with a payload, with its four members typed and the reason to reject it."""
     local = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?"
     zoned = rf"""CASE WHEN regexp_full_match(time_text, '{local}') THEN time_text || 'Z'
-                      WHEN regexp_full_match(time_text, '{local}(Z|[+-]\d\d:\d\d)') THEN time_text END"""
+                      WHEN regexp_full_match(time_text, '{local}(Z|[+-]\d\d:\d\d)')
+                      THEN time_text END"""
     return f"""(
         WITH objects AS (
             SELECT *, CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\\s*\\{{')
@@ -179,7 +181,8 @@ LOADED_COUNTS = f"(SELECT DISTINCT {KEY}, stock FROM {valid_counts('erp_rows')})
 SALES_AFTER_BATCH = merged("sales_final", LOADED_SALES, "cantidad", "total")
 RECENT_DEMAND = """(
     SELECT tienda, producto, CAST(sum(cantidad) AS BIGINT) AS units_28d FROM sales_final
-    WHERE cantidad > 0 AND fecha BETWEEN DATE '2026-03-01' - 27 AND DATE '2026-03-01' GROUP BY ALL)"""
+    WHERE cantidad > 0 AND fecha BETWEEN DATE '2026-03-01' - 27 AND DATE '2026-03-01'
+    GROUP BY ALL)"""
 
 DELIVERIES = f"""(
     SELECT pedido_id, estado, {utc("fecha_evento")} AS fecha_evento, monto,

@@ -57,7 +57,7 @@ def train_risk_model(orders: DataFrame, cutoff: datetime, model_path: str) -> No
 
 
 def score_orders(orders: DataFrame, model_path: str) -> DataFrame:
-    """Add `risk` from a saved model. It uses only `monto` and `received_at`, so streams work too."""
+    """Add `risk` from a saved model. It needs only `monto` and `received_at`."""
     model = LogisticRegressionModel.read().session(orders.sparkSession).load(model_path)
     scored = model.transform(orders.withColumn("features", _features()))
     return scored.select(*orders.columns, vector_to_array(F.col("probability"))[1].alias("risk"))

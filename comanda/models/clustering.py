@@ -22,7 +22,7 @@ MAX_COORDINATES = 1 << 16
 def cluster_stores(
     pairs: DataFrame, value: str, clusters: int, scratch: Scratch, starts: int = 1
 ) -> DataFrame:
-    """Each store's `cluster`, from 0, by k-means over its products' values; the best of `starts`."""
+    """Each store's `cluster`, from 0, by the best of several k-means runs over its products."""
     vectors = _store_vectors(pairs, value, scratch)
     if vectors.isEmpty():
         return vectors.select("tienda", F.lit(0).alias("cluster"))

@@ -63,7 +63,7 @@ def squared_errors(tested: DataFrame) -> DataFrame:
 
 
 def forecast(daily: DataFrame, cutoff: date, scratch: Scratch) -> DataFrame:
-    """Forecast from daily `units` up to `cutoff`, for the products a store sold in its last 28 days."""
+    """Forecast from daily `units` up to `cutoff`, for what a store sold in the last 28 days."""
     history = daily.where(in_days_ending("fecha", cutoff, HISTORY_DAYS))
     history = scratch.materialize(_with_spikes_cut(history))
     ahead = F.sequence(F.lit(cutoff + timedelta(1)), F.lit(cutoff + timedelta(HORIZON_DAYS)))

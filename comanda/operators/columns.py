@@ -1,4 +1,4 @@
-"""Operators on a DataFrame's columns."""
+"""Operators that name columns, and that prepare for computing costly ones."""
 
 from __future__ import annotations
 
@@ -25,3 +25,15 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """
     values = F.struct(*[column.alias(name) for name, column in columns.items()])
     return rows.select("*", F.inline(F.array(values)))
+
+
+def over_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal rows from a few small files out to all cores, ahead of costly work on each row.
+
+    Text compresses so well that one file split can hold minutes of parsing. Input that is
+    large enough to occupy every core is left alone, and so is a stream.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or not 0 < len(rows.inputFiles()) < cores / 2:
+        return rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows

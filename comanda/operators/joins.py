@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup(rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
     """Join rows to entries that were aggregated by the same keys.
 
     Spark broadcasts the entries if they prove small. Otherwise it can split a hot key of `rows`

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from comanda.operators.joins import null_safe_lookup
 from comanda.reports.sales import store_days
-from comanda.storage.upsert import same_partitions
+from comanda.storage.scratch import Scratch
+from comanda.storage.upsert import replace_by_key, same_partitions
 from comanda.storage.warehouse import Warehouse
 from comanda.tables import SALES_FINAL, Table
 
@@ -31,11 +32,7 @@ def build_summary(warehouse: Warehouse) -> None:
 
 def refresh_summary(warehouse: Warehouse, staged: DataFrame) -> None:
     """After a merge of `staged`, recompute the store-days it names. Other dates are not read."""
-    warehouse.ensure(DAILY_SUMMARY)
-    on_staged_dates = same_partitions(staged, "fecha")
-    named = staged.select(*STORE_DAY).distinct()
-    current = store_days(warehouse.read(SALES_FINAL).where(on_staged_dates))
-    stored = warehouse.read(DAILY_SUMMARY).where(on_staged_dates)
-    fresh = null_safe_lookup(current, named, STORE_DAY, "inner").select(*DAILY_SUMMARY.columns)
-    kept = null_safe_lookup(stored, named, STORE_DAY, "left_anti")
-    warehouse.rewrite_partitions(DAILY_SUMMARY, kept.unionByName(fresh))
+    current = store_days(warehouse.read(SALES_FINAL).where(same_partitions(staged, "fecha")))
+    fresh = null_safe_lookup(current, staged.select(*STORE_DAY).distinct(), STORE_DAY, "inner")
+    with Scratch(warehouse.spark) as scratch:
+        replace_by_key(warehouse, DAILY_SUMMARY, scratch.materialize(fresh), STORE_DAY)

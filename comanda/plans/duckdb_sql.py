@@ -76,7 +76,9 @@ WAREHOUSE_COLUMNS = " UNION ALL ".join(
             "quarter bigint, month_name string, is_weekend boolean",
             filled="date_id year month day day_of_week",
         ),
-        _column_counts("fact_sales", f"sale_id bigint, {_IDS}, total_amount double, quantity bigint"),
+        _column_counts(
+            "fact_sales", f"sale_id bigint, {_IDS}, total_amount double, quantity bigint"
+        ),
         _column_counts("fact_inventory", f"inventory_id bigint, {_IDS}, stock bigint"),
     ]
 )
@@ -142,6 +144,14 @@ SALES_FACTS = f"""
     SELECT {_SALE_ID} AS sale_id, store_id, product_id, fecha AS date_id, total AS total_amount,
            cantidad AS quantity
     FROM sales_final {_WITH_IDS}"""
+SALES_FACTS_AFTER_MERGE = f"""
+    WITH history AS {shared.MERGED_SALES}
+    SELECT {_SALE_ID} AS sale_id, store_id, product_id, fecha AS date_id, total AS total_amount,
+           cantidad AS quantity
+    FROM history
+    LEFT JOIN {_extended(_STORES, "store", "SELECT tienda FROM history")} ON store_name = tienda
+    LEFT JOIN {_extended(_PRODUCTS, "product", "SELECT producto FROM history")}
+        ON product_name = producto"""
 INVENTORY_FACTS = f"""
     SELECT {_position(*_KEY_COLUMNS, "stock")} AS inventory_id, store_id, product_id,
            fecha AS date_id, stock

@@ -14,6 +14,7 @@ from comanda.plans import archive, daily_summary, history, maintenance, star
 from comanda.plans.backfill import backfill_deliveries
 from comanda.plans.daily_batch import run_daily_batch
 from comanda.plans.extract import SALES_EXTRACT, export_sales
+from comanda.plans.fact_refresh import refresh_sales_fact
 from comanda.plans.rebuild import Received, rebuild_warehouse
 from comanda.plans.staging import load_staging
 from comanda.quality.feed_rules import record_rules
@@ -150,6 +151,18 @@ def fact_inventory_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     return _rebuild_fact(Snapshot(spark, folder), star.INVENTORY_FACT, INVENTORY)
 
 
+def fact_sales_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales fact table after a merge, with only the staged dates sorted again."""
+    snapshot = Snapshot(spark, folder)
+    warehouse = snapshot.warehouse(SALES_FINAL, DIM_STORE, DIM_PRODUCT)
+    star.extend_name_dimensions(warehouse, *_histories(snapshot))
+    star.rebuild_fact(warehouse, star.SALES_FACT, snapshot.read(SALES_FINAL))
+    staged = snapshot.read(SALES_STAGING)
+    history.merge_staging(warehouse, SALES, staged)
+    refresh_sales_fact(warehouse, staged)
+    return warehouse.read(FACT_SALES)
+
+
 def _histories(snapshot: Snapshot) -> tuple[DataFrame, DataFrame]:
     return snapshot.read(SALES_FINAL), snapshot.read(INVENTORY_FINAL)
 
@@ -269,7 +282,7 @@ def delivery_json_files_import(spark: SparkSession, folder: str) -> DataFrame:
 def warehouse_full_rebuild(
     spark: SparkSession, folder: str, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Build a warehouse from archives, raw feeds and messages; count each table's and view's rows."""
+    """Build a warehouse from archives, raw feeds and messages; count every table and view."""
     snapshot = Snapshot(spark, folder)
     prefixes = (SALES.archive_prefix, INVENTORY.archive_prefix, DELIVERY_ARCHIVE_PREFIX)
     archives = run_together(spark, *[partial(snapshot.archive_files, p) for p in prefixes])

@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame
 
 from comanda.operators.joins import union_all
 from comanda.operators.ordering import first_per_key
-from comanda.plans.archive import cells_by_header, file_headers, import_json_files, report_headers
+from comanda.plans.archive import archived_cells, import_json_files
 from comanda.plans.backfill import add_new_orders, backfill_deliveries
 from comanda.plans.daily_batch import refresh_star
 from comanda.plans.history import apply_uploads
 from comanda.plans.maintenance import create_tables, reset
 from comanda.reports.views import publish_views
 from comanda.session import run_together
-from comanda.sources.text_files import TextFolder, read_lines
+from comanda.sources.text_files import TextFolder
 from comanda.storage.scratch import Scratch
 from comanda.storage.warehouse import Warehouse
 from comanda.tables import INVENTORY, SALES, UPLOAD_ORDER, Feed
@@ -55,11 +55,9 @@ def rebuild_warehouse(
 
 
 def _rebuild_history(warehouse: Warehouse, feed: Feed, received: Received) -> None:
-    lines = read_lines(warehouse.spark, received.archive)
     with Scratch(warehouse.spark) as scratch:
-        headers = scratch.materialize(file_headers(lines, feed))
-        report_headers(warehouse, feed, headers)
-        uploads = union_all([cells_by_header(lines, headers, feed), received.rows])
+        archived = archived_cells(warehouse, feed, received.archive, scratch)
+        uploads = union_all([archived, received.rows])
         apply_uploads(warehouse, feed, uploads, [*UPLOAD_ORDER, "file_name", "position"], scratch)
 
 

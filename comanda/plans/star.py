@@ -56,8 +56,8 @@ def new_members(
     name = dimension.name_column
     seen = union_all(rows.select(F.col(dimension.source_column).alias(name)) for rows in sources)
     # An anti join would be moved below the grouping, and meet every row instead of every name.
-    flagged = union_all([seen, members.select(name, F.lit(True).alias("known"))]).dropna(subset=name)
-    names = flagged.groupBy(name).agg(F.max("known").alias("known"))
+    flagged = union_all([seen, members.select(name, F.lit(True).alias("known"))])
+    names = flagged.dropna(subset=name).groupBy(name).agg(F.max("known").alias("known"))
     unknown = names.where(F.col("known").isNull()).select(name)
     largest = members.agg(F.max(dimension.id_column)).first()[0] or 0
     return number_rows(unknown, [name], dimension.id_column, largest + 1, scratch=scratch)
@@ -90,7 +90,7 @@ def calendar(spark: SparkSession, run_date: date) -> DataFrame:
         "month_name": F.date_format(day, "MMMM"),
         "is_weekend": F.weekday(day) >= 5,
     }
-    days = spark.range(1, numPartitions=1).select(F.explode(F.sequence(first, last)).alias("date_id"))
+    days = spark.tvf.explode(F.sequence(first, last)).toDF("date_id")
     return days.select(*[fields[n].cast(kind).alias(n) for n, kind in DIM_DATE.columns.items()])
 
 
@@ -115,15 +115,22 @@ def as_facts(rows: DataFrame, fact: Fact) -> DataFrame:
     return rows.withColumnsRenamed({"fecha": "date_id", **fact.measures})
 
 
-def rebuild_fact(warehouse: Warehouse, fact: Fact, history: DataFrame) -> None:
-    """Replace a fact table with one numbered row for each row of a final table."""
+def numbered_facts(
+    warehouse: Warehouse, fact: Fact, history: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """One fact for each given row of a final table, numbered from 1 and in that order."""
     for dimension in (STORES, PRODUCTS):
         history = with_ids(history, dimension, warehouse.read(dimension.table))
     order = [*KEY, *fact.measures]
     keep = ["store_id", "product_id", "fecha", *fact.measures]
+    return as_facts(number_rows(history, order, fact.id_column, keep=keep, scratch=scratch), fact)
+
+
+def rebuild_fact(warehouse: Warehouse, fact: Fact, history: DataFrame) -> None:
+    """Replace a fact table with one numbered row for each row of a final table."""
     with Scratch(warehouse.spark) as scratch:
-        numbered = number_rows(history, order, fact.id_column, keep=keep, scratch=scratch)
-        warehouse.replace(fact.table, as_facts(numbered, fact), clustered=True)
+        facts = numbered_facts(warehouse, fact, history, scratch)
+        warehouse.replace(fact.table, facts, clustered=True)
 
 
 def extend_name_dimensions(warehouse: Warehouse, sales: DataFrame, inventory: DataFrame) -> None:

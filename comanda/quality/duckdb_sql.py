@@ -24,10 +24,12 @@ def _quarantined(typed: str, cells: list[str], measures: str, measure_rules: str
     missing = " ".join(f"WHEN {is_blank(cell)} THEN 'missing_{cell}'" for cell in cells)
     return f"""
         SELECT upload_id, line_no, {", ".join(cells)}, coalesce(broken, 'duplicate') AS reason
-        FROM (SELECT *, CASE {missing} WHEN day IS NULL THEN 'bad_fecha' {measure_rules} END AS broken
+        FROM (SELECT *,
+                     CASE {missing} WHEN day IS NULL THEN 'bad_fecha' {measure_rules} END AS broken
               FROM {typed})
         QUALIFY broken IS NOT NULL OR row_number() OVER (
-            PARTITION BY broken, day, tienda, producto, {measures} ORDER BY upload_id, line_no) > 1"""
+            PARTITION BY broken, day, tienda, producto, {measures}
+            ORDER BY upload_id, line_no) > 1"""
 
 
 def _listed(names: str, condition: str) -> str:
@@ -66,7 +68,8 @@ DATE_VERDICTS = f"""
     SELECT feed, upload_id, count(*) AS row_count, count(*) FILTER (bad) AS bad_dates,
            min(line_no) FILTER (bad) AS first_bad_line,
            arg_min(fecha, line_no) FILTER (bad) AS first_bad_text, bad_dates = 0 AS accepted
-    FROM (SELECT *, fecha <> '' AND day IS NULL AS bad FROM {_BOTH_FEEDS}) GROUP BY feed, upload_id"""
+    FROM (SELECT *, fecha <> '' AND day IS NULL AS bad FROM {_BOTH_FEEDS})
+    GROUP BY feed, upload_id"""
 
 DAILY_REJECTIONS = f"""
     SELECT feed, CAST({utc("uploaded_at")} AS DATE) AS upload_date, count(*) AS rows_read,
@@ -75,7 +78,8 @@ DAILY_REJECTIONS = f"""
            count(*) FILTER (fate = 'negative') AS negative,
            count(*) FILTER (fate IS NULL) AS accepted,
            count(fate) / count(*) AS reject_rate, count(fate) * 20 > count(*) AS alert
-    FROM (SELECT *, CASE WHEN len(list_filter(cells, lambda c: c <> '')) < len(cells) THEN 'incomplete'
+    FROM (SELECT *, CASE WHEN len(list_filter(cells, lambda c: c <> '')) < len(cells)
+                         THEN 'incomplete'
                          WHEN day IS NULL OR units IS NULL OR amount IS NULL THEN 'untypable'
                          WHEN amount < 0 THEN 'negative' END AS fate
           FROM {_BOTH_FEEDS})
@@ -145,7 +149,8 @@ ORPHANS = " UNION ALL ".join(
 
 REPORTING_GAPS = """
     WITH reports AS (
-        SELECT DISTINCT tienda, fecha FROM sales_final WHERE tienda IS NOT NULL AND fecha IS NOT NULL)
+        SELECT DISTINCT tienda, fecha FROM sales_final
+        WHERE tienda IS NOT NULL AND fecha IS NOT NULL)
     SELECT tienda, last_seen, next_seen, count(*) AS missed_days
     FROM (SELECT tienda, fecha AS last_seen,
                  lead(fecha) OVER (PARTITION BY tienda ORDER BY fecha) AS next_seen

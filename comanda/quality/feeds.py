@@ -128,6 +128,7 @@ def compare_rule_sets(raw_sales: DataFrame) -> DataFrame:
     blank = is_blank(F.col("tienda")) | is_blank(F.col("producto"))
     fate = F.when(blank, "lost_blank_name").when(F.col("cantidad") <= 0, "lost_cantidad")
     fates = ("lost_blank_name", "lost_cantidad", "kept")
+    lost_cents = F.when(F.col("fate") != "kept", cents("total"))
     return (
         clean(raw_sales, SALES)
         .withColumn("fate", fate.otherwise("kept"))
@@ -135,7 +136,7 @@ def compare_rule_sets(raw_sales: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("accepted"),
             *[F.count_if(F.col("fate") == name).alias(name) for name in fates],
-            (sum_or_zero(F.when(F.col("fate") != "kept", cents("total"))) / 100).alias("lost_total"),
+            (sum_or_zero(lost_cents) / 100).alias("lost_total"),
         )
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from comanda.functions.cells import parse_as
 from comanda.functions.json_text import iso_text, json_members, with_member, without_member
-from comanda.operators.columns import compute_once
+from comanda.operators.columns import compute_once, over_all_cores
 from comanda.operators.rules import Rule, first_reason
 from comanda.tables import ARRIVAL_ORDER, DELIVERIES
 
@@ -22,16 +22,19 @@ CANCELLED = "ANULADO"
 CLOSING_STATUSES = [COMPLETED, CANCELLED]
 
 
-def _member(name: str) -> Column:
-    return F.try_element_at("members", F.lit(name))
+def _text(name: str) -> Column:
+    return F.col(f"_text_{name}")
 
 
-def _lacks(name: str) -> Column:
-    return ~F.map_contains_key("members", name)
+def _unreadable(name: str) -> Column:
+    return _text(name).isNotNull() & F.col(name).isNull()
 
 
-def _unreadable(name: str) -> Column:
-    return _member(name).isNotNull() & F.col(name).isNull()
+def _with_members(messages: DataFrame) -> DataFrame:
+    """Add the payload's `_members`, and the name of the first required one that is `_absent`."""
+    rules = [Rule(name, ~F.map_contains_key("_members", name)) for name in REQUIRED_MEMBERS]
+    parsed = compute_once(messages, _members=json_members(F.col("payload")))
+    return parsed.withColumn("_absent", first_reason(rules))
 
 
 def parse_messages(messages: DataFrame, allow_null_id: bool = False) -> DataFrame:
@@ -39,18 +42,19 @@ def parse_messages(messages: DataFrame, allow_null_id: bool = False) -> DataFram
 
     A member that cannot be typed is null. No payload makes this fail.
     """
-    values = {name: parse_as(_member(name), DELIVERIES.columns[name]) for name in REQUIRED_MEMBERS}
-    parsed = compute_once(compute_once(messages, members=json_members(F.col("payload"))), **values)
+    texts = {f"_text_{n}": F.try_element_at("_members", F.lit(n)) for n in REQUIRED_MEMBERS}
+    values = {name: parse_as(_text(name), DELIVERIES.columns[name]) for name in REQUIRED_MEMBERS}
+    parsed = compute_once(_with_members(over_all_cores(messages)).withColumns(texts), **values)
     bad_id = _unreadable("pedido_id") if allow_null_id else F.col("pedido_id").isNull()
     rules = [
-        Rule("not_json_object", F.col("members").isNull()),
-        *[Rule(f"missing_{name}", _lacks(name)) for name in REQUIRED_MEMBERS],
+        Rule("not_json_object", F.col("_members").isNull()),
+        *[Rule(f"missing_{name}", F.col("_absent") == name) for name in REQUIRED_MEMBERS],
         Rule("bad_monto", F.col("monto").isNull()),
         Rule("negative_monto", F.col("monto") < 0),
         Rule("bad_pedido_id", bad_id),
         Rule("bad_fecha_evento", _unreadable("fecha_evento")),
     ]
-    return parsed.withColumn("reason", first_reason(rules)).drop("members")
+    return parsed.withColumn("reason", first_reason(rules)).drop("_members", "_absent", *texts)
 
 
 def order_messages(messages: DataFrame) -> DataFrame:
@@ -81,16 +85,15 @@ def check_requests(requests: DataFrame) -> DataFrame:
     `published` text has the arrival time as created_at, in place of any the client sent.
     """
     rules = [
-        Rule("Not a JSON object", F.col("members").isNull()),
-        *[Rule(f"Missing field: {name}", _lacks(name)) for name in REQUIRED_MEMBERS],
+        Rule("Not a JSON object", F.col("_members").isNull()),
+        *[Rule(f"Missing field: {name}", F.col("_absent") == name) for name in REQUIRED_MEMBERS],
     ]
     payload, passed = F.col("payload"), F.col("error").isNull()
-    unstamped = F.when(_lacks("created_at"), payload).otherwise(
-        without_member(payload, "created_at")
-    )
+    has_stamp = F.map_contains_key("_members", "created_at")
+    unstamped = F.when(has_stamp, without_member(payload, "created_at")).otherwise(payload)
     stamped = with_member(unstamped, "created_at", iso_text(F.col("received_at")))
     return (
-        compute_once(requests, members=json_members(payload))
+        _with_members(requests)
         .withColumn("error", first_reason(rules))
         .select(
             "message_id",

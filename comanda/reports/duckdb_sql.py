@@ -39,7 +39,8 @@ CURRENT_STOCK = """
     LEFT JOIN (SELECT store_name FROM dim_store UNION SELECT tienda FROM sales_final)
         ON store_name = inventory_final.tienda
     QUALIFY row_number() OVER (
-        PARTITION BY store_name, producto ORDER BY fecha DESC NULLS LAST, stock DESC NULLS LAST) = 1"""
+        PARTITION BY store_name, producto
+        ORDER BY fecha DESC NULLS LAST, stock DESC NULLS LAST) = 1"""
 
 NEWEST_STORE_DAYS = "FROM " + _page(
     shared.store_days("sales_final"), "fecha DESC, venta_total DESC, tienda"
@@ -60,7 +61,8 @@ CHANNEL_TOTALS = f"""
            coalesce(sum(delivered), 0) / nullif(sum(coalesce(sold, delivered)), 0) AS delivery_share
     FROM (SELECT fecha, tienda, cents AS sold FROM {SALES}
           UNION ALL BY NAME
-          SELECT CAST(fecha_evento AS DATE) AS fecha, true AS is_order, {cents("monto")} AS delivered
+          SELECT CAST(fecha_evento AS DATE) AS fecha, true AS is_order,
+                 {cents("monto")} AS delivered
           FROM {DELIVERIES})
     GROUP BY fecha"""
 
@@ -78,7 +80,8 @@ _BY_WEEKDAY = ", ".join(
 )
 WEEKDAY_REVENUE = f"""
     SELECT tienda, {_BY_WEEKDAY},
-           coalesce(sum(cents) FILTER (isodow(fecha) >= 6), 0) / nullif(sum(cents), 0) AS weekend_share
+           coalesce(sum(cents) FILTER (isodow(fecha) >= 6), 0) / nullif(sum(cents), 0)
+               AS weekend_share
     FROM {SALES} WHERE fecha IS NOT NULL AND tienda IS NOT NULL GROUP BY tienda"""
 
 STORE_TRENDS = f"""

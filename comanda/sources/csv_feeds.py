@@ -56,18 +56,20 @@ def stream_feed(
 ) -> DataFrame:
     """The lines of a feed's files as they appear, with the columns of the feed's raw table.
 
-    Unless the files have these columns themselves, upload_id is a hash of the path, uploaded_at
-    is the modification time, and line_no is null because a stream cannot count lines.
+    Unless the files have these columns themselves, upload_id is a hash of the path and
+    uploaded_at is the modification time. A large file is split over tasks, which cannot count
+    its lines, so line_no is then the byte at which the line's split begins.
     """
     folder = _as_folder(folder)
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    lines = _read(reader, folder, feed)
     if set(feed.raw.columns) <= set(folder.header):
-        return _read(reader, folder, feed).select(*feed.raw.columns)
-    return _read(reader, folder._replace(multiline=True), feed).select(
+        return lines.select(*feed.raw.columns)
+    return lines.select(
         F.xxhash64("_metadata.file_path").alias("upload_id"),
-        F.lit(None).cast("bigint").alias("line_no"),
+        F.col("_metadata.file_block_start").alias("line_no"),
         F.col("_metadata.file_modification_time").alias("uploaded_at"),
         *feed.columns,
     )

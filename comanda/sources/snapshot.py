@@ -1,7 +1,8 @@
 """A snapshot: a folder with one `<table>.parquet` for each raw feed and warehouse table.
 
 Reports read a snapshot directly. Jobs that change tables run on a copy in the shared scratch
-folder, so that a snapshot can be used to rehearse them and is itself never written to.
+folder, so that a snapshot can be used to rehearse them and is itself never written to. A
+warehouse's own location serves as a snapshot of its tables.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from comanda.session import run_together
 from comanda.sources import replay
 from comanda.sources.csv_feeds import CsvFolder
 from comanda.sources.text_files import TextFolder
+from comanda.storage.files import SharedPath
 from comanda.storage.scratch import Scratch
 from comanda.storage.warehouse import Warehouse
 from comanda.tables import BUCKET_FILES, DELIVERY_MESSAGES, Feed, Table
@@ -41,7 +43,8 @@ class Snapshot:
 
     def read(self, table: Table) -> DataFrame:
         """A table under its declared schema; columns that the file lacks are null."""
-        return self.spark.read.schema(table.schema).parquet(self._path(table))
+        rows = self.spark.read.schema(table.schema).parquet(self._path(table))
+        return rows.select(*table.columns)
 
     def warehouse(self, *tables: Table) -> Warehouse:
         """A new warehouse with copies of the given tables, each with the columns it has here."""
@@ -69,7 +72,9 @@ class Snapshot:
         return replay.replay_messages(self.read(DELIVERY_MESSAGES), folder, batches)
 
     def _path(self, table: Table) -> str:
-        return f"{self.folder}/{table.name}.parquet"
+        exported = f"{self.folder}/{table.name}.parquet"
+        stored = f"{self.folder}/{table.name}"
+        return stored if SharedPath(self.spark, stored).exists() else exported
 
     def _copy(self, table: Table, warehouse: Warehouse) -> None:
         present = self.spark.read.parquet(self._path(table)).columns

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,35 +25,54 @@ class TextFolder(NamedTuple):
 def read_lines(spark: SparkSession, folder: TextFolder) -> DataFrame:
     """The lines of all files: `file_name`, `uploaded_at`, `line` and a sortable `position`.
 
-    Large files are split over tasks. An empty file has one empty line.
+    Large files are split over tasks.
     """
     line = F.regexp_replace("value", r"\r\z", "").alias("line")
     return _read(spark, folder, lineSep="\n").select("file_name", "uploaded_at", line, "position")
 
 
 def read_texts(spark: SparkSession, folder: TextFolder) -> DataFrame:
-    """One row per file: `file_name`, `uploaded_at` and `file_text`."""
+    """One row per non-empty file: `file_name`, `uploaded_at` and `file_text`."""
     files = _read(spark, folder, wholetext="true")
     return files.select("file_name", "uploaded_at", F.col("value").alias("file_text"))
 
 
+def listed_files(read: DataFrame, folder: TextFolder) -> DataFrame:
+    """The `file_name` of every file behind lines or texts that were read from a folder.
+
+    Spark reads no row from an empty file, so only its listing can tell that one is there.
+    """
+    paths = pa.table({"file_path": pa.array(read.inputFiles(), pa.string())})
+    spark = read.sparkSession
+    return spark.createDataFrame(paths).select(_file_name(spark, folder).alias("file_name"))
+
+
 def _read(spark: SparkSession, folder: TextFolder, **options: str) -> DataFrame:
     texts = spark.read.load(folder.path, "text", recursiveFileLookup="true", **options)
-    files = texts.select(
+    uploaded_at = F.col("file_modification_time")
+    if folder.labelled:
+        micros = F.substring_index(_label(spark, folder), "+", 1)
+        uploaded_at = F.timestamp_micros(micros.cast("bigint"))
+    return texts.select(
         "value",
         "_metadata.file_path",
-        F.col("_metadata.file_modification_time").alias("uploaded_at"),
+        "_metadata.file_modification_time",
         F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
-    )
-    name, uploaded_at = _path_below(str(SharedPath(spark, folder.path))), F.col("uploaded_at")
+    ).withColumns({"file_name": _file_name(spark, folder), "uploaded_at": uploaded_at})
+
+
+def _file_name(spark: SparkSession, folder: TextFolder) -> Column:
     if folder.labelled:
-        label = F.replace(F.substr(name, F.lit(2)), F.lit("/@"))
-        name = F.url_decode(F.substring_index(label, "+", -1))
-        uploaded_at = F.timestamp_micros(F.substring_index(label, "+", 1).cast("bigint"))
-    return files.withColumns({"file_name": name, "uploaded_at": uploaded_at})
+        return F.url_decode(F.substring_index(_label(spark, folder), "+", -1))
+    return _path_below(spark, folder)
+
+
+def _label(spark: SparkSession, folder: TextFolder) -> Column:
+    return F.replace(F.substr(_path_below(spark, folder), F.lit(2)), F.lit("/@"))
 
 
-def _path_below(folder: str) -> Column:
-    path = F.url_decode(F.replace(F.col("file_path"), F.lit("+"), F.lit("%2B")))
-    below = F.substr(path, F.lit(len(folder) + 2))
-    return F.when(path.startswith(f"{folder}/"), below).otherwise(path)
+def _path_below(spark: SparkSession, folder: TextFolder) -> Column:
+    root = f"{SharedPath(spark, folder.path)}/"
+    uri = F.replace(F.col("file_path"), F.lit(":///"), F.lit(":/"))
+    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.when(path.startswith(root), F.substr(path, F.lit(len(root) + 1))).otherwise(path)

@@ -36,13 +36,19 @@ class SharedPath:
         """Whether a file or folder is there."""
         return self._files.exists(self._path)
 
-    def children(self) -> list[SharedPath]:
-        """The folder's entries by name, without markers and other hidden files."""
+    def children(self, prefix: str = "") -> list[SharedPath]:
+        """The entries whose names start with a prefix, without markers and other hidden files."""
         if not self.exists():
             return []
-        names = sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        wanted = self._spark._jvm.org.apache.hadoop.fs.GlobFilter(f"{prefix}*")
+        entries = self._files.listStatus(self._path, wanted)
+        names = sorted(entry.getPath().getName() for entry in entries)
         return [self / name for name in names if not name.startswith(("_", "."))]
 
+    def has_children(self) -> bool:
+        """Whether the folder has any entry, found without fetching their names."""
+        return self._files.listStatusIterator(self._path).hasNext()
+
     def make_folder(self) -> None:
         """Create the folder and its parents, if they are absent."""
         self._files.mkdirs(self._path)
@@ -91,9 +97,10 @@ def write_complete(parent: SharedPath, label: str, write: Callable[[str], None])
     return folder
 
 
-def complete_writes(parent: SharedPath) -> dict[str, SharedPath]:
+def complete_writes(parent: SharedPath, label: str | None = None) -> dict[str, SharedPath]:
     """The folders that `write_complete` has finished below a parent, in any run, by label."""
-    finished = [folder for folder in parent.children() if (folder / COMPLETE).exists()]
+    folders = parent.children("" if label is None else f"{label}-")
+    finished = [folder for folder in folders if (folder / COMPLETE).exists()]
     return {folder.name.rsplit("-", 1)[0]: folder for folder in finished}
 
 
@@ -105,7 +112,8 @@ def add_files_once(
     They are written below `receipts` and then moved, so a repeated or half-done load moves only
     what is still missing. The emptied folder is returned, and stays as the load's receipt.
     """
-    receipt = complete_writes(receipts).get(load_id) or write_complete(receipts, load_id, write)
+    earlier = complete_writes(receipts, load_id).get(load_id)
+    receipt = earlier or write_complete(receipts, load_id, write)
     for file in (receipt / DATA).children():
         if not (destination := target / file.name).exists():
             file.move_to(destination)

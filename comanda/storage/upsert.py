@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from comanda.operators.joins import null_safe_lookup, union_all
 from comanda.operators.merge import merge
 from comanda.storage.scratch import Scratch
 from comanda.storage.warehouse import Warehouse
@@ -21,7 +22,7 @@ def same_partitions(rows: DataFrame, column: str) -> Column:
     text = F.col(column).cast("string")
     values = [row[0] for row in rows.select(column).distinct().select(text).collect()]
     named = text.isin([value for value in values if value is not None])
-    return named | F.col(column).isNull() if None in values else named
+    return F.when(text.isNull(), None in values).otherwise(named)
 
 
 def upsert(
@@ -30,16 +31,30 @@ def upsert(
     rows: DataFrame,
     keys: Sequence[str],
     refused_table: Table | None = None,
+    unique: bool = False,
 ) -> None:
     """Merge rows into a partitioned table; see `comanda.operators.merge` for the rules.
 
     Callers whose rows may repeat a key name a `refused_table`, which is replaced by the rows
     refused as ambiguous.
     """
-    warehouse.ensure(table)
-    stored = warehouse.read(table).where(same_partitions(rows, table.partitioned_by))
+    stored = _touched_partitions(warehouse, table, rows)
     with Scratch(warehouse.spark) as scratch:
-        merged = merge(stored, rows, keys, scratch)
+        merged = merge(stored, rows, keys, scratch, unique)
         if refused_table:
             warehouse.replace(refused_table, merged.refused)
         warehouse.rewrite_partitions(table, merged.rows)
+
+
+def replace_by_key(
+    warehouse: Warehouse, table: Table, rows: DataFrame, keys: Sequence[str]
+) -> None:
+    """Put whole rows into a partitioned table that has one row per key; null is a key too."""
+    stored = _touched_partitions(warehouse, table, rows)
+    kept = null_safe_lookup(stored, rows.select(*keys), keys, "left_anti")
+    warehouse.rewrite_partitions(table, union_all([kept, rows.select(*table.columns)]))
+
+
+def _touched_partitions(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
+    warehouse.ensure(table)
+    return warehouse.read(table).where(same_partitions(rows, table.partitioned_by))

@@ -26,7 +26,7 @@ class Warehouse:
     """Tables stored below one location, each in a folder of its name.
 
     The folders are the lasting record. A session without a metastore finds the tables again
-    through `create`. Each table may have one writing job at a time.
+    through `register`. Each table may have one writing job at a time.
     """
 
     def __init__(self, spark: SparkSession, location: str, database: str | None = None):
@@ -50,27 +50,29 @@ class Warehouse:
         """The name under which SQL finds a table or view of this warehouse."""
         return f"{_identifier(self.database)}.{_identifier(name)}"
 
-    def create(self, table: Table) -> None:
-        """Register the table if it is absent, and finish any rewrite that was interrupted."""
+    def register(self, table: Table) -> None:
+        """Enter a table in the catalog if it is absent. This is safe while another job writes."""
         name = self.qualified(table.name)
-        if not self.spark.catalog.tableExists(name):
-            folder = self.location / table.name
-            folder.make_folder()
-            layout = f"PARTITIONED BY ({table.partitioned_by})" if table.partitioned_by else ""
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {name} ({table.schema}) USING parquet {layout} "
-                f"LOCATION {_literal(folder)}"
-            )
-            if table.partitioned_by and folder.children():
-                self.spark.catalog.recoverPartitions(name)
-        for entry in complete_writes(self._journal(table)).values():
-            log.warning("%s: finishing the interrupted rewrite in %s", table.name, entry)
-            self._apply_rewrite(table, entry)
+        if self.spark.catalog.tableExists(name):
+            return
+        folder = self.location / table.name
+        folder.make_folder()
+        layout = f"PARTITIONED BY ({table.partitioned_by})" if table.partitioned_by else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({table.schema}) USING parquet {layout} "
+            f"LOCATION {_literal(folder)}"
+        )
+        if table.partitioned_by and folder.has_children():
+            self.spark.catalog.recoverPartitions(name)
 
     def ensure(self, *tables: Table) -> None:
-        """Create tables and add the columns they lack. Stored rows read null in new columns."""
+        """Make tables ready for writing: registered, whole, and with every declared column.
+
+        Stored rows read null in the columns that are added.
+        """
         for table in tables:
-            self.create(table)
+            self.register(table)
+            self._finish_rewrites(table)
             name = self.qualified(table.name)
             missing = table.limited_to(set(table.columns) - set(self.spark.table(name).columns))
             if missing.columns:
@@ -99,23 +101,25 @@ class Warehouse:
 
     def empty(self, table: Table) -> None:
         """Delete all rows of a table and keep its definition."""
-        self.create(table)
+        self.register(table)
+        self._finish_rewrites(table)
         fields = self.read(table).schema
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
         self._insert(table, self.spark.range(0).select(*nulls), "OVERWRITE")
 
-    def rewrite_partitions(self, table: Table, rows: DataFrame) -> None:
+    def rewrite_partitions(self, table: Table, rows: DataFrame, *, clustered: bool = False) -> None:
         """Replace the partitions that occur in `rows`, which may be derived from the table.
 
         Spark swaps partition folders one by one, and a crash between two steps would lose one.
-        The new content is therefore saved in full first; `create` completes the swap from it.
+        The new content is therefore saved in full first; `ensure` completes the swap from it.
+        For `clustered`, see `replace`.
         """
         entry = write_complete(self._journal(table), "rewrite", rows.write.parquet)
-        self._apply_rewrite(table, entry)
+        self._apply_rewrite(table, entry, clustered)
         entry.remove()
 
     def append_once(self, table: Table, rows: DataFrame, load_id: str) -> SharedPath:
-        """Add rows to an unpartitioned table, unless this load has added them; give its receipt."""
+        """Add rows to an unpartitioned table unless this load already has; give its receipt."""
         if table.partitioned_by:
             raise ValueError(f"{table.name} is partitioned; use rewrite_partitions")
         folder, receipts = self.location / table.name, self.location / f"_loads/{table.name}"
@@ -135,9 +139,15 @@ class Warehouse:
     def _journal(self, table: Table) -> SharedPath:
         return self.location / f"_rewrites/{table.name}"
 
-    def _apply_rewrite(self, table: Table, entry: SharedPath) -> None:
+    def _finish_rewrites(self, table: Table) -> None:
+        for entry in complete_writes(self._journal(table)).values():
+            log.warning("%s: finishing the interrupted rewrite in %s", table.name, entry)
+            self._apply_rewrite(table, entry)
+
+    def _apply_rewrite(self, table: Table, entry: SharedPath, clustered: bool = False) -> None:
         rows = self.spark.read.schema(self.read(table).schema).parquet(str(entry / DATA))
-        self._insert(table, _by_partition(table, rows), "OVERWRITE", partitions="dynamic")
+        rows = rows if clustered else _by_partition(table, rows)
+        self._insert(table, rows, "OVERWRITE", partitions="dynamic")
         (entry / COMPLETE).move_to(entry / "_APPLIED")
 
     def _insert(self, table: Table, rows: DataFrame, verb: str, partitions: str = "static") -> None:

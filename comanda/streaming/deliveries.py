@@ -63,11 +63,11 @@ def first_seen(messages: DataFrame) -> DataFrame:
 
 
 def write_valid(batch: MicroBatch, table: Table, parsed: DataFrame) -> None:
-    """Append the valid ones of some parsed messages, and log how many were written and rejected."""
+    """Append the valid ones of some parsed messages; log how many were written and rejected."""
     batch.append(table, as_deliveries(only_valid(parsed)))
     rejected = dict(parsed.groupBy("reason").count().collect())
     written = rejected.pop(None, 0)
-    log.info("%s, batch %d: wrote %d rows, rejected %s", table.name, batch.number, written, rejected)
+    log.info("%s, batch %d: wrote %d, rejected %s", table.name, batch.number, written, rejected)
 
 
 def store_first_seen(
@@ -117,7 +117,10 @@ def store_all_valid(
 
 
 def store_with_dead_letters(
-    messages: DataFrame, run: StreamRun, table: Table = DELIVERIES, memory: timedelta | None = None
+    messages: DataFrame,
+    run: StreamRun,
+    table: Table = DELIVERIES,
+    memory: timedelta = QUEUE_RETENTION,
 ) -> StreamingQuery:
     """Store each message once: typed if it is valid, else unchanged in `DEAD_LETTERS`.
 
@@ -129,7 +132,7 @@ def store_with_dead_letters(
         batch.append(DEAD_LETTERS, batch.rows.dropna(subset="reason"))
         write_valid(batch, table, batch.rows)
 
-    return run.start(parse_messages(drop_redeliveries(messages, "received_at", memory)), handle)
+    return run.start(parse_messages(drop_redeliveries(messages, memory)), handle)
 
 
 def store_once_per_period(
@@ -173,7 +176,7 @@ def store_once_per_period(
 
 
 def gate_requests(
-    requests: DataFrame, run: StreamRun, outgoing: str, memory: timedelta | None = None
+    requests: DataFrame, run: StreamRun, outgoing: str, memory: timedelta = QUEUE_RETENTION
 ) -> StreamingQuery:
     """Publish complete requests to a folder as JSON lines; log all answers in `REQUEST_LOG`.
 
@@ -187,4 +190,4 @@ def gate_requests(
         batch.append_text(outgoing, batch.rows.where("accepted").select(one_line))
         batch.append(REQUEST_LOG, batch.rows)
 
-    return run.start(check_requests(drop_redeliveries(requests, "received_at", memory)), handle)
+    return run.start(check_requests(drop_redeliveries(requests, memory)), handle)

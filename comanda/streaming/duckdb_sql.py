@@ -27,7 +27,8 @@ ONCE_PER_WEEK = f"""
     ), written (pedido_id, arrival, since) AS (
         SELECT pedido_id, min(arrival), min(received_at) FROM valid GROUP BY pedido_id
         UNION ALL
-        SELECT pedido_id, min(v.arrival), min(received_at) FROM written JOIN valid v USING (pedido_id)
+        SELECT pedido_id, min(v.arrival), min(received_at)
+        FROM written JOIN valid v USING (pedido_id)
         WHERE received_at >= since + INTERVAL 168 HOUR GROUP BY pedido_id
     )
     SELECT {DELIVERY_COLUMNS} FROM valid SEMI JOIN written USING (arrival)"""
@@ -56,6 +57,9 @@ OVERDUE_ORDERS = f"""
 SALES_AFTER_UPLOADS = "FROM " + shared.merged(
     "sales_final", shared.last_uploaded(shared.valid_sales("pos_rows")), "cantidad", "total"
 )
+COUNTS_AFTER_UPLOADS = "FROM " + shared.merged(
+    "inventory_final", shared.last_uploaded(shared.valid_counts("erp_rows")), "stock"
+)
 
 LOW_STOCK_COUNTS = f"""
     SELECT upload_id, line_no, {KEY}, stock, units_28d

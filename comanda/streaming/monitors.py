@@ -17,11 +17,12 @@ from comanda.quality.message_rules import (
     order_events,
     order_messages,
 )
+from comanda.reports.estimates import REGISTER_BITS
 from comanda.storage.scratch import Scratch
-from comanda.storage.upsert import upsert
+from comanda.storage.upsert import replace_by_key
 from comanda.streaming.deliveries import first_seen, write_valid
 from comanda.streaming.runner import MicroBatch, StreamRun
-from comanda.streaming.state import CarriedRows, drop_redeliveries, first_arrivals
+from comanda.streaming.state import CarriedRows, first_arrivals, once_per_message, watermarked
 from comanda.tables import ARRIVAL_ORDER, DELIVERIES, Table
 
 LIVE_SUMMARY_VIEW = "vw_delivery_live"
@@ -62,8 +63,8 @@ WINDOW_STEP = "15 minutes"
 # How far an event's own clock may be from its arrival.
 MAX_EARLY = timedelta(minutes=5)
 MAX_LATE = timedelta(hours=2)
+MAX_DISORDER = MAX_EARLY + MAX_LATE + timedelta(seconds=1)
 TIME_TO_CLOSE = timedelta(minutes=90)
-ACTIVE_ORDERS_ERROR = 0.01
 
 
 def keep_live_summary(
@@ -132,7 +133,7 @@ def keep_window_totals(messages: DataFrame, run: StreamRun) -> StreamingQuery:
         .where(~early & ~late)
     )
     totals = (
-        drop_redeliveries(timely, "fecha_evento", MAX_EARLY + MAX_LATE + timedelta(seconds=1))
+        once_per_message(watermarked(timely, "fecha_evento", MAX_DISORDER))
         .groupBy(F.window("fecha_evento", WINDOW_LENGTH, WINDOW_STEP), "estado")
         .agg(F.count("*").alias("event_count"), (F.sum(cents("monto")) / 100).alias("monto_total"))
         .withColumn("window_start", F.col("window.start"))
@@ -143,14 +144,15 @@ def keep_window_totals(messages: DataFrame, run: StreamRun) -> StreamingQuery:
 
 
 def keep_active_orders(messages: DataFrame, run: StreamRun) -> StreamingQuery:
-    """Keep an estimate of each day's distinct orders in `ACTIVE_ORDERS`, from a fixed-size sketch."""
+    """Keep each day's distinct orders in `ACTIVE_ORDERS`, estimated by a sketch of fixed size."""
     run.warehouse.ensure(ACTIVE_ORDERS)
+    sketch = F.hll_sketch_agg("pedido_id", REGISTER_BITS)
     days = (
         order_messages(messages)
         .groupBy(utc_date("received_at").alias("arrival_date"))
         .agg(
             F.count("*").alias("message_rows"),
-            F.approx_count_distinct("pedido_id", ACTIVE_ORDERS_ERROR).alias("active_orders"),
+            F.hll_sketch_estimate(sketch).alias("active_orders"),
         )
     )
     return run.start(
@@ -158,9 +160,13 @@ def keep_active_orders(messages: DataFrame, run: StreamRun) -> StreamingQuery:
     )
 
 
-def _keep_table(updates: DataFrame, run: StreamRun, table: Table, keys: list[str]) -> StreamingQuery:
+def _keep_table(rows: DataFrame, run: StreamRun, table: Table, keys: list[str]) -> StreamingQuery:
     """Upsert an aggregate's changed rows. They are whole values, so a repeat changes nothing."""
-    return run.start(updates, lambda batch: upsert(run.warehouse, table, batch.rows, keys), "update")
+
+    def handle(batch: MicroBatch) -> None:
+        replace_by_key(run.warehouse, table, batch.rows, keys)
+
+    return run.start(rows, handle, "update")
 
 
 def alert_overdue_orders(

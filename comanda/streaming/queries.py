@@ -18,13 +18,12 @@ from comanda.session import run_together
 from comanda.sources.snapshot import LAST_MERGED_DATE, RUN_DATE, Snapshot
 from comanda.storage.warehouse import Warehouse
 from comanda.streaming import deliveries, monitors, uploads
-from comanda.streaming.deliveries import QUEUE_RETENTION
 from comanda.streaming.runner import StreamRun, follow
-from comanda.tables import DELIVERIES, INVENTORY, SALES, SALES_FINAL
+from comanda.tables import DELIVERIES, INVENTORY, SALES, SALES_FINAL, Feed
 
 
 def replay_run(snapshot: Snapshot, warehouse: Warehouse | None = None) -> StreamRun:
-    """A run with a new checkpoint and one state partition per core, by default in a new warehouse."""
+    """A run with a new checkpoint and a state partition per core, in a given or new warehouse."""
     return StreamRun(
         warehouse or snapshot.warehouse(),
         snapshot.scratch.new_path("checkpoint"),
@@ -32,12 +31,10 @@ def replay_run(snapshot: Snapshot, warehouse: Warehouse | None = None) -> Stream
     )
 
 
-def _replay(
-    snapshot: Snapshot, job: Callable[..., StreamingQuery], *arguments, **options
-) -> Warehouse:
+def _replay(snapshot: Snapshot, job: Callable[..., StreamingQuery], *arguments) -> Warehouse:
     """Run a job over all of the snapshot's messages, and return the warehouse that it wrote."""
     run = replay_run(snapshot)
-    follow(job(snapshot.message_stream(), run, *arguments, **options))
+    follow(job(snapshot.message_stream(), run, *arguments))
     return run.warehouse
 
 
@@ -45,8 +42,7 @@ def delivery_ingest_gate(spark: SparkSession, folder: str) -> DataFrame:
     """The answer to every posted event: why it was refused, or the JSON that was passed on."""
     snapshot = Snapshot(spark, folder)
     outgoing = snapshot.scratch.new_path("outgoing")
-    warehouse = _replay(snapshot, deliveries.gate_requests, outgoing, QUEUE_RETENTION)
-    return warehouse.read(deliveries.REQUEST_LOG)
+    return _replay(snapshot, deliveries.gate_requests, outgoing).read(deliveries.REQUEST_LOG)
 
 
 def delivery_stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,8 +73,7 @@ def delivery_stream_dedup_expiring(spark: SparkSession, folder: str) -> DataFram
 
 def delivery_stream_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     """The messages that could not be stored, each with its reason."""
-    job = deliveries.store_with_dead_letters
-    warehouse = _replay(Snapshot(spark, folder), job, memory=QUEUE_RETENTION)
+    warehouse = _replay(Snapshot(spark, folder), deliveries.store_with_dead_letters)
     return warehouse.read(deliveries.DEAD_LETTERS)
 
 
@@ -114,12 +109,22 @@ def approx_stream_active_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def pos_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The sales history after the till files were merged in as they arrived."""
-    snapshot = Snapshot(spark, folder)
+    return _merge_uploads(Snapshot(spark, folder), SALES)
+
+
+def erp_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The inventory history after the stock files were merged in as they arrived."""
+    return _merge_uploads(Snapshot(spark, folder), INVENTORY)
+
+
+def _merge_uploads(snapshot: Snapshot, feed: Feed) -> DataFrame:
     warehouse, files = run_together(
-        spark, partial(snapshot.warehouse, SALES_FINAL), partial(snapshot.upload_stream, SALES)
+        snapshot.spark,
+        partial(snapshot.warehouse, feed.final),
+        partial(snapshot.upload_stream, feed),
     )
-    follow(uploads.merge_uploads(files, replay_run(snapshot, warehouse), SALES))
-    return warehouse.read(SALES_FINAL)
+    follow(uploads.merge_uploads(files, replay_run(snapshot, warehouse), feed))
+    return warehouse.read(feed.final)
 
 
 def erp_stream_low_stock_alerts(

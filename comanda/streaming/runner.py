@@ -17,18 +17,22 @@ from comanda.tables import Table
 log = logging.getLogger(__name__)
 
 # State that never expires outgrows the heap, so it is kept in RocksDB unless the session has
-# made its own choice.
+# made its own choice. Counting the state's rows for metrics would cost a read for every write,
+# and no job here has output to give in a batch without input.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 # On a mounted folder, renames are atomic and Hadoop keeps checksums of its own. Spark's default
 # way of saving a checkpoint file would start several shell processes there, to no gain.
 _MOUNTED_FOLDER_DEFAULTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
     ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
@@ -53,7 +57,8 @@ class MicroBatch:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table; at most one call per table and batch."""
-        self.receipts.append(self.warehouse.append_once(table, rows.hint("rebalance"), self.load_id))
+        even_files = rows.select(*table.columns).hint("rebalance")
+        self.receipts.append(self.warehouse.append_once(table, even_files, self.load_id))
 
     def append_text(self, folder: str, texts: DataFrame) -> None:
         """Add a single string column to a folder as lines of UTF-8 text."""

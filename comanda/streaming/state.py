@@ -37,25 +37,35 @@ def first_arrivals(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def drop_redeliveries(
-    messages: DataFrame, clock: str, memory: timedelta | None = None
-) -> DataFrame:
-    """One row per message_id, remembered for the span `memory` of the column `clock`.
-
-    A message that lags the newest by more than `memory` is dropped; without it none is, and the
-    state grows for ever. Copies are first thinned out under a salt, so that a message which is
-    redelivered without end does not flood one task.
+def watermarked(rows: DataFrame, clock: str, delay: timedelta) -> DataFrame:
+    """The stream with a watermark that trails the named timestamp column."""
+    return rows.withWatermark(clock, f"{delay.total_seconds():.0f} seconds")
+
+
+def once_per_message(messages: DataFrame) -> DataFrame:
+    """One row per message_id of a watermarked stream, remembered for the watermark's delay.
+
+    Copies are first thinned out under a salt, so that a message which is redelivered without
+    end does not flood one task.
     """
-    if memory:
-        messages = messages.withWatermark(clock, f"{memory.total_seconds():.0f} seconds")
     return (
         messages.withColumn("_salt", F.spark_partition_id() % _SALTS)
-        .dropDuplicates(["message_id", clock, "_salt"])
+        .dropDuplicatesWithinWatermark(["message_id", "_salt"])
         .drop("_salt")
-        .dropDuplicates(["message_id", clock])
+        .dropDuplicatesWithinWatermark(["message_id"])
     )
 
 
+def drop_redeliveries(messages: DataFrame, memory: timedelta) -> DataFrame:
+    """One row per message_id, remembered for `memory` after the stream first read it.
+
+    The watermark runs on the time of reading, not of arrival. That bounds the state all the
+    same, and no message is ever too late, in whatever order a backlog is worked off.
+    """
+    stamped = messages.withColumn("_read_at", F.current_timestamp())
+    return once_per_message(watermarked(stamped, "_read_at", memory)).drop("_read_at")
+
+
 class CarriedRows:
     """Rows that each batch of a stream hands to the next, saved beside its checkpoint.
 
@@ -77,7 +87,7 @@ class CarriedRows:
 
     def save(self, batch: MicroBatch, rows: DataFrame) -> None:
         """Leave rows for the next batch, and remove this run's versions that none can need."""
-        if str(batch.number) not in complete_writes(self._folder):
+        if not complete_writes(self._folder, str(batch.number)):
             write = rows.select(*self._layout.columns).write.parquet
             self._own_versions.append(write_complete(self._folder, str(batch.number), write))
         while len(self._own_versions) > 2:

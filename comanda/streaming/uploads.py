@@ -15,7 +15,12 @@ from comanda.tables import INVENTORY, INVENTORY_STAGING, PAIR, UPLOAD_ORDER, Fee
 
 LOW_STOCK_ALERTS = Table(
     "low_stock_alerts",
-    {"upload_id": "bigint", "line_no": "bigint", **INVENTORY_STAGING.columns, "units_28d": "bigint"},
+    {
+        "upload_id": "bigint",
+        "line_no": "bigint",
+        **INVENTORY_STAGING.columns,
+        "units_28d": "bigint",
+    },
 )
 
 
@@ -27,7 +32,7 @@ def merge_uploads(uploads: DataFrame, run: StreamRun, feed: Feed) -> StreamingQu
     run.warehouse.ensure(feed.final)
 
     def handle(batch: MicroBatch) -> None:
-        # Plain files have no line numbers, but their lines are still in reading order here.
+        # The lines of one split of a plain file share a line_no, but are still in order here.
         lines = batch.rows.withColumn("read_no", F.monotonically_increasing_id())
         with Scratch(run.warehouse.spark) as scratch:
             apply_uploads(run.warehouse, feed, lines, [*UPLOAD_ORDER, "read_no"], scratch)

@@ -8,8 +8,9 @@ from datetime import date, timedelta
 
 from tests.support import day, moment
 
-# The last two sort one way by code point and the other way by UTF-16 unit.
-ODD_NAMES = [None, "", " ", "\t", 'a "b", c', "back\\slash", "two\nlines", "cr\r\nlf", "#x", "～", "🌶"]
+ODD_NAMES = [None, "", " ", "\t", 'a "b", c', "back\\slash", "two\nlines", "cr\r\nlf", "#x"]
+# These two sort one way by code point and the other way by UTF-16 unit.
+ODD_NAMES += ["～", "🌶"]
 STORES = ["Norte"] * 12 + ["Sur"] * 5 + ["norte", "Nórte ", "Nort", "Sur 2", *ODD_NAMES]
 PRODUCTS = ["Taco"] * 12 + ["Sopa"] * 6 + ["Flan", "Te", "Té", "x" * 450, *ODD_NAMES]
 DAYS = [day(n) for n in (-27, -26, -6, -1, 0, 1, 1, 2)] * 3 + [None, date(1999, 12, 31)]
@@ -45,7 +46,8 @@ BROKEN_PAYLOADS = [None, "", "null", "7", '"text"', "[]", "{}", "{", "{'pedido_i
 SALES_HEADER = "fecha,tienda,producto,cantidad,total"
 CSV_FILES = {
     "ventas/plain.csv": f"{SALES_HEADER}\n2026-03-01,Sur,Taco, 5,90\n2026-03-01,Sur,Taco,5,90.0",
-    "ventas/a b+c%20é.csv": f"\ufeff\r\n\n{SALES_HEADER.upper()}\r\n2026-03-01,Sur,Flan,1,2\r\n\r\n",
+    "ventas/a b+c%20é.csv": f"\ufeff\r\n\n{SALES_HEADER.upper()}\r\n"
+    "2026-03-01,Sur,Flan,1,2\r\n\r\n",
     "ventas/../../_up/.x.csv": f"{SALES_HEADER}\n2026-03-01,a\rb,Taco,1,2\n{SALES_HEADER}\n",
     f"ventas/{'long' * 90}.csv": 'Total,caja,"fecha",producto,tienda,cantidad,caja\n'
     '3.5,,2026-03-02,"a ""b"", c",Sur,2,\n',
@@ -57,7 +59,8 @@ CSV_FILES = {
     "ventas/semicolons.csv": SALES_HEADER.replace(",", ";"),
     "ventas/empty.csv": "",
     "ventas/blank.csv": "\n\n",
-    "inventario/plain.csv": "Stock,fecha,tienda,producto\n4,2026-03-01,Depot,Sal\n-1,2026-03-01,a,b\n",
+    "inventario/plain.csv": "Stock,fecha,tienda,producto\n"
+    "4,2026-03-01,Depot,Sal\n-1,2026-03-01,a,b\n",
     "inventario/sales.csv": f"{SALES_HEADER}\n",
     "otros/notes.csv": "a,b\n",
 }
@@ -133,6 +136,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         return [(n // 4, n % 4 + 1, times[n // 4], *row) for n, row in enumerate(cells)]
 
     instants = [None, *(moment(hours=7 * n, microseconds=n) for n in range(-30, 3))]
+    orders = [None, *range(100, 200)]
     files = {**CSV_FILES, **_json_files(pick)}
     sales = rows(500, DAYS, STORES, PRODUCTS, UNITS, AMOUNTS)
     return {
@@ -144,7 +148,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "inventory_staging": rows(120, [*DAYS, day(3)], STORES, PRODUCTS, STOCKS),
         "sales_final": sales,
         "inventory_final": rows(400, DAYS, [*STORES, "Depot", "Old"], [*PRODUCTS, "Sal"], STOCKS),
-        "delivery_realtime": rows(150, [None, *range(100, 200)], STATUSES, instants, AMOUNTS, instants),
+        "delivery_realtime": rows(150, orders, STATUSES, instants, AMOUNTS, instants),
         "dim_store": [(2, "Sur"), (9, "Old"), (4, None)],
         "dim_product": [],
         "dim_date": [(day(1), 2026, 3, 1, 1), (date(1999, 12, 31), 1999, 12, 31, 6)],

@@ -42,6 +42,12 @@ def awkward(tmp_path_factory) -> str:
     return write_snapshot(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
+@pytest.fixture(params=["awkward", "sf0.01"])
+def snapshot(request, awkward, samples) -> str:
+    """The awkward snapshot, and then a realistic one."""
+    return awkward if request.param == "awkward" else str(samples / request.param)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -10,6 +10,7 @@ import pytest
 from comanda.plans import daily_batch, daily_summary, star
 from comanda.plans.backfill import backfill_deliveries
 from comanda.plans.daily_batch import StepFailed, run_daily_batch
+from comanda.plans.fact_refresh import refresh_sales_fact
 from comanda.plans.history import merge_staging, refused_table
 from comanda.plans.rebuild import Received, rebuild_warehouse
 from comanda.reports.views import publish_views
@@ -189,3 +190,22 @@ def test_a_rebuild_forgets_old_rows_and_lets_corrections_win(spark, warehouse, t
     assert_rows(warehouse.view("vw_sales_daily"), [(day(1), "Sur", 5.0, 5, 2, 2.5)])
     statuses = warehouse.read(DELIVERIES).select("pedido_id", "estado")
     assert_rows(statuses, [(1, "RECIBIDO"), (2, "EN_RUTA")])
+
+
+def test_a_fact_refresh_equals_a_rebuild_and_spares_earlier_dates(spark, warehouse):
+    history = [(date_, "Sur", p, 1, 1.0) for date_ in (None, *map(day, (1, 2, 4))) for p in "AB"]
+    news = [(day(2), "Este", "A", 2, 2.0), (day(2), "Sur", "B", 3, 3.0)]
+    staged = frame(spark, SALES_FINAL, [*news, (day(3), None, "C", 4, 4.0)])
+    warehouse.append(SALES_FINAL, frame(spark, SALES_FINAL, history))
+    daily_batch.refresh_star(warehouse, day(5))
+    before = data_files(warehouse, FACT_SALES)
+
+    merge_staging(warehouse, SALES, staged)
+    for _ in range(2):
+        refresh_sales_fact(warehouse, staged)
+
+    spared = {file.parent.name for file in before & data_files(warehouse, FACT_SALES)}
+    assert spared == {"date_id=2026-03-01", "date_id=__HIVE_DEFAULT_PARTITION__"}
+    refreshed = rows_of(warehouse.read(FACT_SALES))
+    daily_batch.refresh_star(warehouse, day(5))
+    assert_rows(warehouse.read(FACT_SALES), refreshed)

@@ -83,12 +83,14 @@ def test_cents_of_extreme_amounts(spark):
 
 def test_mean_amounts_take_exact_halves_away_from_zero(spark):
     totals = [201.0, -201.0, 1.0, 0.0, None]
-    assert evaluate(spark, mean_amount("value", "2"), totals, "double") == [1.01, -1.01, 0.01, 0, None]
+    means = evaluate(spark, mean_amount("value", "2"), totals, "double")
+    assert means == [1.01, -1.01, 0.01, 0, None]
     assert evaluate(spark, mean_amount("value", "0"), [5.0], "double") == [None]
 
 
 def test_fields_of_instants_are_in_utc(spark):
-    instants = [instant(2026, 3, 2), instant(2026, 11, 1, 5, 30), instant(1969, 12, 31, 23, 59, 59, 5)]
+    instants = [instant(2026, 3, 2), instant(2026, 11, 1, 5, 30)]
+    instants.append(instant(1969, 12, 31, 23, 59, 59, 5))
     assert evaluate(spark, utc_date("value"), instants, "timestamp") == [i.date() for i in instants]
     assert evaluate(spark, utc_hour("value"), instants, "timestamp") == [0, 5, 23]
     texts = evaluate(spark, iso_text(F.col("value")), instants, "timestamp")
@@ -116,7 +118,8 @@ def test_json_objects_are_recognised_as_python_does(spark):
 
 
 def test_json_members_keep_null_apart_from_absent(spark):
-    [members] = evaluate(spark, json_members(F.col("value")), ['{"a": null, "b": "7", "c": 3.0, "d": [1]}'])
+    text = '{"a": null, "b": "7", "c": 3.0, "d": [1]}'
+    [members] = evaluate(spark, json_members(F.col("value")), [text])
     assert dict(members) == {"a": None, "b": "7", "c": "3.0", "d": "[1]"}
 
 
@@ -135,7 +138,8 @@ def test_csv_lines_split_as_they_were_written(spark, rows):
 
 
 def test_broken_quoting_gives_no_cells(spark):
-    assert evaluate(spark, csv_cells(F.col("value")), ['a,"b', '"a"b,c', 'a"b,c', ' "a"']) == [None] * 4
+    lines = ['a,"b', '"a"b,c', 'a"b,c', ' "a"']
+    assert evaluate(spark, csv_cells(F.col("value")), lines) == [None] * 4
 
 
 def test_very_long_lines_are_split_whole(spark):
@@ -151,4 +155,5 @@ def test_lines_end_in_lf_or_crlf(spark):
 
 def test_plain_forms_ignore_case_accents_and_spacing(spark):
     names = ["  PEÑÓN \t Alto ", "peñón alto", "", None]
-    assert evaluate(spark, plain_form(F.col("value")), names) == ["penon alto", "penon alto", "", None]
+    forms = evaluate(spark, plain_form(F.col("value")), names)
+    assert forms == ["penon alto", "penon alto", "", None]

@@ -46,8 +46,8 @@ def test_reasons_under_both_rule_sets(spark):
 
 def test_typed_frames_with_other_columns_can_be_cleaned(spark):
     rows = frame(spark, SALES_STAGING, [SALE, SALE, (*SALE[:4], float("nan"))])
-    renamed = rows.toDF("Fecha", "TIENDA", "Producto", "Cantidad", "Total").selectExpr("*", "1 AS x")
-    assert_rows(clean(renamed, SALES), [SALE])
+    renamed = rows.toDF("Fecha", "TIENDA", "Producto", "Cantidad", "Total")
+    assert_rows(clean(renamed.selectExpr("*", "1 AS x"), SALES), [SALE])
     assert clean(rows.limit(0), SALES).dtypes == list(SALES_STAGING.columns.items())
     assert judge(rows.drop("tienda"), SALES, record_rules(SALES)).first().reason == "missing_tienda"
     assert clean(rows, SALES, [*scheduled_rules(SALES), ceiling_rule("total", 9)]).count() == 0
@@ -55,8 +55,9 @@ def test_typed_frames_with_other_columns_can_be_cleaned(spark):
 
 def test_a_load_types_deduplicates_and_accounts_for_every_line(warehouse, tmp_path):
     files = {
-        "a.csv": HEADER.title() + '2026-03-01,José María,"a ""b"", c", 5,90\n2026-03-01,Sur,Te,1,-1\n',
-        "later/b.csv": f"﻿{HEADER.upper().strip()}\r\n"
+        "a.csv": HEADER.title() + '2026-03-01,José María,"a ""b"", c", 5,90\n'
+        "2026-03-01,Sur,Te,1,-1\n",
+        "later/b.csv": f"\ufeff{HEADER.upper().strip()}\r\n"
         '2026-03-01,José María,"a ""b"", c",5,90.0\r\n'
         "2026-03-01,Sur,Taco,1,1,204.50\r\n2026-03-01,Sur\r\nsoon,Sur,Taco,1,2\r\n",
     }
@@ -87,8 +88,9 @@ def test_a_failed_load_keeps_the_previous_one(warehouse, tmp_path):
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         load_staging(warehouse, SALES, write_files(tmp_path / "swapped", swapped))
     day_first = {"a.csv": HEADER + "2026-03-02,Sur,Taco,1,9\n02/03/2026,Sur,Taco,1,9\n"}
+    folder = write_files(tmp_path / "dates", day_first)
     with pytest.raises(UnreadableDates):
-        load_staging(warehouse, SALES, write_files(tmp_path / "dates", day_first), strict_dates=True)
+        load_staging(warehouse, SALES, folder, strict_dates=True)
     assert_rows(warehouse.read(SALES_STAGING), [SALE])
 
 
@@ -133,7 +135,7 @@ def test_every_raw_row_is_either_accepted_or_quarantined(spark, warehouse, awkwa
 
 def test_the_date_gate_passes_whole_uploads_only(spark, warehouse):
     lines = [(1, 1, "2026-03-01"), (1, 2, "01/03/2026"), (2, 1, "2026-03-01"), (2, 2, None)]
-    raw = [(upload, line, moment(), fecha, "Sur", "Taco", "1", "9") for upload, line, fecha in lines]
+    raw = [(upload, no, moment(), fecha, "Sur", "Taco", "1", "9") for upload, no, fecha in lines]
     feeds.gate_uploads(warehouse, SALES, frame(spark, POS_ROWS, raw))
     assert_rows(warehouse.read(feeds.gated_table(SALES)), raw[2:])
 

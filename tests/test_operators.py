@@ -121,7 +121,8 @@ def test_medians_are_exact(spark):
         5: [10**12 + pick.randrange(1000) for _ in range(500)],
     }
     rows = [(key, value) for key, values in groups.items() for value in values]
-    medians = lower_median(frame(spark, PAIRS, [*rows, (1, None), (6, None)]), ["key"], "value", "m")
+    rows += [(1, None), (6, None)]
+    medians = lower_median(frame(spark, PAIRS, rows), ["key"], "value", "m")
     assert_rows(medians, [(key, statistics.median_low(values)) for key, values in groups.items()])
 
 

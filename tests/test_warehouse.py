@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from comanda.plans.maintenance import create_tables, reset, reset_with_report
 from comanda.storage.files import SharedPath
 from comanda.storage.scratch import Scratch, shared_folder
-from comanda.storage.upsert import upsert
+from comanda.storage.upsert import replace_by_key, upsert
 from comanda.storage.warehouse import Warehouse
 from comanda.tables import DIM_DATE, KEY, SALES_FINAL, SALES_STAGING
 from tests.support import OLD_CALENDAR, assert_rows, data_files, day, frame
@@ -73,6 +73,18 @@ def test_an_upsert_rewrites_only_the_dates_it_names(spark, filled):
     assert {file.parent.name for file in changed} == {"fecha=2026-03-02"}
 
 
+def test_rows_without_a_date_are_added_to_the_stored_ones(spark, filled):
+    undated = (None, "Sur", "Taco", 5, 50.0)
+    upsert(filled, SALES_FINAL, frame(spark, SALES_FINAL, [undated]), KEY)
+    assert_rows(filled.read(SALES_FINAL), [*HISTORY, undated])
+
+
+def test_whole_rows_replace_those_of_their_key_null_included(spark, filled):
+    undated = (None, "Sur", "Taco", 5, 50.0)
+    replace_by_key(filled, SALES_FINAL, frame(spark, SALES_FINAL, [CORRECTION, undated]), KEY)
+    assert_rows(filled.read(SALES_FINAL), [*CORRECTED[:3], undated])
+
+
 def test_a_rewrite_that_fails_while_computing_changes_nothing(filled):
     doomed = filled.read(SALES_FINAL).withColumn("total", F.raise_error(F.lit("no")).cast("double"))
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
