@@ -2,10 +2,11 @@
 
 A single product in a single store is too noisy to model alone, so the forecast is top-down:
 
-    the store's level x its weekday pattern x the product's share of the store
+    the chance that the store trades x its units on such a weekday x the product's share
 
-The level follows recent days quickly and counts days without sales, so it notices openings and
-closings. Shares change slowly. A store's weekday pattern leans on the chain's.
+A day without rows is usually a missing file, not a day without demand. It therefore lowers only
+the chance of trading, and a store that is back after a gap is at its old level at once. A
+store's weekday pattern leans on the chain's.
 """
 
 from __future__ import annotations
@@ -18,18 +19,20 @@ from pyspark.sql import functions as F
 from comanda.functions.dates import in_days_ending
 from comanda.functions.money import sum_or_zero
 from comanda.operators.joins import lookup
-from comanda.storage.scratch import Scratch
+from comanda.storage.scratch import Scratch, materialize
 from comanda.tables import KEY, PAIR
 
 HORIZON_DAYS = 14
 BASELINE_DAYS = 28
 HISTORY_DAYS = 112
-LEVEL_HALF_LIFE_DAYS = 7
+LEVEL_HALF_LIFE_DAYS = 28
 SHARE_HALF_LIFE_DAYS = 56
+# The chance that a store still trades halves with every so many days since its last sale.
+SILENCE_HALF_LIFE_DAYS = 3
 # The chain's weekday pattern weighs as much as this many weeks of a store's own.
 CHAIN_PATTERN_WEEKS = 4
 # Empty days assumed before a store's first, so that a name seen once does not become a store.
-DOUBT_DAYS = 0.25
+DOUBT_DAYS = 2
 # When learning, a day counts for at most this multiple of the product's usual day.
 SPIKE_FACTOR = 5
 
@@ -38,16 +41,9 @@ def backtest(sales: DataFrame, cutoff: date) -> DataFrame:
     """Forecasts made on `cutoff`, beside a flat 28-day baseline and the units really sold."""
     scratch = Scratch(sales.sparkSession)
     last_day = cutoff + timedelta(days=HORIZON_DAYS)
-    daily = scratch.materialize(
-        sales.where(in_days_ending("fecha", last_day, HISTORY_DAYS + HORIZON_DAYS))
-        .where(F.col("cantidad") > 0)
-        .dropna(subset=KEY)
-        .groupBy(*KEY)
-        .agg(F.sum("cantidad").alias("units"))
-    )
-    actual = daily.where(F.col("fecha") > cutoff).withColumnRenamed("units", "actual_units")
+    actual = _daily_units(sales, last_day, HORIZON_DAYS).withColumnRenamed("units", "actual_units")
     return scratch.materialize(
-        forecast(daily, cutoff, scratch)
+        forecast(sales, cutoff, scratch)
         .join(actual, KEY, "left")
         .fillna({"actual_units": 0})
         .select(*PAIR, "fecha", "actual_units", "baseline_units", "forecast_units")
@@ -62,10 +58,9 @@ def squared_errors(tested: DataFrame) -> DataFrame:
     )
 
 
-def forecast(daily: DataFrame, cutoff: date, scratch: Scratch) -> DataFrame:
-    """Forecast from daily `units` up to `cutoff`, for what a store sold in the last 28 days."""
-    history = daily.where(in_days_ending("fecha", cutoff, HISTORY_DAYS))
-    history = scratch.materialize(_with_spikes_cut(history))
+def forecast(sales: DataFrame, cutoff: date, scratch: Scratch | None = None) -> DataFrame:
+    """Forecast from the sales up to `cutoff`, for what each store sold in the last 28 days."""
+    history = materialize(_with_spikes_cut(_daily_units(sales, cutoff, HISTORY_DAYS)), scratch)
     ahead = F.sequence(F.lit(cutoff + timedelta(1)), F.lit(cutoff + timedelta(HORIZON_DAYS)))
     weekday_units = F.try_element_at("by_weekday", F.dayofweek("fecha"))
     return (
@@ -76,6 +71,11 @@ def forecast(daily: DataFrame, cutoff: date, scratch: Scratch) -> DataFrame:
     )
 
 
+def _daily_units(sales: DataFrame, last_day: date, days: int) -> DataFrame:
+    sold = sales.where(in_days_ending("fecha", last_day, days) & (F.col("cantidad") > 0))
+    return sold.dropna(subset=KEY).groupBy(*KEY).agg(F.sum("cantidad").alias("units"))
+
+
 def _recency(cutoff: date, half_life_days: int) -> Column:
     return F.pow(0.5, F.datediff(F.lit(cutoff), "fecha") / half_life_days)
 
@@ -104,35 +104,40 @@ def _product_shares(history: DataFrame, cutoff: date) -> DataFrame:
 
 
 def _store_outlook(history: DataFrame, cutoff: date) -> DataFrame:
-    """Each store's `level` for an average day, and its expected units `by_weekday`."""
-    store = Window.partitionBy("tienda")
-    same_weekday = Window.partitionBy("tienda", "weekday")
-    next_sale = F.lead("fecha").over(store.orderBy("fecha"))
-    days = (
+    """Each store's expected units on an average day, as `level`, and `by_weekday`."""
+    store, units = Window.partitionBy("tienda"), F.col("units")
+    recency = _recency(cutoff, LEVEL_HALF_LIFE_DAYS)
+    weekdays = (
         history.groupBy("tienda", "fecha")
         .agg(F.sum("steady").alias("units"))
-        .withColumn("until", F.coalesce(F.date_sub(next_sale, 1), F.lit(cutoff)))
-        .select("tienda", "units", F.posexplode(F.sequence("fecha", "until")).alias("gap", "fecha"))
-        .withColumn("units", F.when(F.col("gap") == 0, F.col("units")).otherwise(0.0))
-        .withColumn("weekday", F.dayofweek("fecha"))
-        .withColumn("mean", F.avg("units").over(store))
+        .withColumn("mean", F.avg(units).over(store))
+        .groupBy("tienda", F.dayofweek("fecha").alias("weekday"))
+        .agg(
+            F.count("*").alias("days"),
+            F.sum(units).alias("units"),
+            F.max("mean").alias("mean"),
+            F.sum(recency).alias("recent_days"),
+            F.sum(recency * units).alias("recent_units"),
+            F.min("fecha").alias("first_day"),
+            F.max("fecha").alias("last_day"),
+        )
     )
-    chain = days.groupBy("weekday").agg((F.sum("units") / F.sum("mean")).alias("chain_pattern"))
-    own_weeks = F.sum(F.col("units") / F.col("mean")).over(same_weekday)
-    pattern = (own_weeks + CHAIN_PATTERN_WEEKS * F.col("chain_pattern")) / (
-        F.count("*").over(same_weekday) + CHAIN_PATTERN_WEEKS
+    chain_pattern = F.sum(units) / F.sum(F.col("days") * F.col("mean"))
+    chain = weekdays.groupBy("weekday").agg(chain_pattern.alias("chain_pattern"))
+    pattern = (units / F.col("mean") + CHAIN_PATTERN_WEEKS * F.col("chain_pattern")) / (
+        F.col("days") + CHAIN_PATTERN_WEEKS
     )
-    weight = _recency(cutoff, LEVEL_HALF_LIFE_DAYS)
-    level = F.sum("sold") / (F.sum(F.col("days") * F.col("pattern")) + DOUBT_DAYS)
+    when_trading = F.sum("recent_units") / F.sum(F.col("recent_days") * F.col("pattern"))
+    lifetime = F.datediff(F.max("last_day"), F.min("first_day")) + 1
+    silence = F.datediff(F.lit(cutoff), F.max("last_day"))
+    chance = F.sum("days") / (lifetime + DOUBT_DAYS) * F.pow(0.5, silence / SILENCE_HALF_LIFE_DAYS)
     patterns = F.map_from_entries(F.collect_list(F.struct("weekday", "pattern")))
     # Both the broadcast and each collected list hold at most seven weekdays.
     return (
-        days.join(F.broadcast(chain), "weekday")
+        weekdays.join(F.broadcast(chain), "weekday")
         .withColumn("pattern", pattern)
-        .groupBy("tienda", "weekday", "pattern")
-        .agg(F.sum(weight * F.col("units")).alias("sold"), F.sum(weight).alias("days"))
         .groupBy("tienda")
-        .agg(level.alias("level"), patterns.alias("patterns"))
+        .agg((chance * when_trading).alias("level"), patterns.alias("patterns"))
         .select(
             "tienda",
             "level",
