@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +12,7 @@ from comanda.storage.scratch import Scratch, materialize
 
 SLICE = "_slice"
 PLACE = "_place"
+ROWS_PER_SLICE = 8_000_000
 
 # `monotonically_increasing_id` counts a partition's rows in its lower 33 bits.
 _PLACE_MASK = (1 << 33) - 1
@@ -45,16 +46,22 @@ def sorted_slices(
     order: Sequence[str],
     keep: Sequence[str] | None = None,
     scratch: Scratch | None = None,
+    expected_rows: int | None = None,
 ) -> DataFrame:
     """Sort rows into slices of similar size; `SLICE` and `PLACE` give each row's position.
 
     The input partition serves as the last sort key, so even copies of a single row are spread
     over several slices. The result is stored because the slice borders come from a sample and
     would differ if they were computed again.
+
+    Spark sizes slices by compressed bytes, which makes those of a hot key slow to sort. Given
+    `expected_rows`, they are sized by rows instead, with at least one slice per core.
     """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    slices = [] if expected_rows is None else [max(cores, expected_rows // ROWS_PER_SLICE)]
     sliced = (
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
+        .repartitionByRange(*slices, *order, "_origin")
         .sortWithinPartitions(*order)
         .select(
             *(keep or rows.columns),
@@ -72,16 +79,18 @@ def number_rows(
     start: int = 1,
     keep: Sequence[str] | None = None,
     scratch: Scratch | None = None,
+    expected_rows: int | None = None,
 ) -> DataFrame:
     """Number all rows without gaps, ascending by `order` with nulls first.
 
     Only one count per slice is collected; its running total is the slice's first number.
     """
     keep = list(keep or rows.columns)
-    sliced = sorted_slices(rows, order, keep, scratch)
+    sliced = sorted_slices(rows, order, keep, scratch, expected_rows)
     sizes = dict(sliced.groupBy(SLICE).count().collect())
-    firsts = np.cumsum([start, *(sizes.get(n, 0) for n in range(max(sizes, default=0)))])
-    number = F.get(F.lit(firsts.astype(np.int64)), F.col(SLICE)) + F.col(PLACE)
+    firsts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=start)
+    by_slice = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})")
+    number = F.get(by_slice, F.col(SLICE)) + F.col(PLACE)
     return sliced.select(number.alias(name), *keep)
 
 

@@ -119,11 +119,15 @@ def numbered_facts(
     warehouse: Warehouse, fact: Fact, history: DataFrame, scratch: Scratch
 ) -> DataFrame:
     """One fact for each given row of a final table, numbered from 1 and in that order."""
+    keyed = history
     for dimension in (STORES, PRODUCTS):
-        history = with_ids(history, dimension, warehouse.read(dimension.table))
+        keyed = with_ids(keyed, dimension, warehouse.read(dimension.table))
     order = [*KEY, *fact.measures]
     keep = ["store_id", "product_id", "fecha", *fact.measures]
-    return as_facts(number_rows(history, order, fact.id_column, keep=keep, scratch=scratch), fact)
+    numbered = number_rows(
+        keyed, order, fact.id_column, keep=keep, scratch=scratch, expected_rows=history.count()
+    )
+    return as_facts(numbered, fact)
 
 
 def rebuild_fact(warehouse: Warehouse, fact: Fact, history: DataFrame) -> None:

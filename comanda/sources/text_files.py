@@ -23,18 +23,18 @@ class TextFolder(NamedTuple):
 
 
 def read_lines(spark: SparkSession, folder: TextFolder) -> DataFrame:
-    """The lines of all files: `file_name`, `uploaded_at`, `line` and a sortable `position`.
+    """The lines of all files: `file`, `modified_at`, `line` and a sortable `position`.
 
     Large files are split over tasks.
     """
-    line = F.regexp_replace("value", r"\r\z", "").alias("line")
-    return _read(spark, folder, lineSep="\n").select("file_name", "uploaded_at", line, "position")
+    text = F.col("text")
+    line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return _read(spark, folder, lineSep="\n").withColumn("line", line).drop("text")
 
 
 def read_texts(spark: SparkSession, folder: TextFolder) -> DataFrame:
-    """One row per non-empty file: `file_name`, `uploaded_at` and `file_text`."""
-    files = _read(spark, folder, wholetext="true")
-    return files.select("file_name", "uploaded_at", F.col("value").alias("file_text"))
+    """One row per non-empty file: `file`, `modified_at` and `text`."""
+    return _read(spark, folder, wholetext="true").drop("position")
 
 
 def listed_files(read: DataFrame, folder: TextFolder) -> DataFrame:
@@ -42,37 +42,29 @@ def listed_files(read: DataFrame, folder: TextFolder) -> DataFrame:
 
     Spark reads no row from an empty file, so only its listing can tell that one is there.
     """
-    paths = pa.table({"file_path": pa.array(read.inputFiles(), pa.string())})
-    spark = read.sparkSession
-    return spark.createDataFrame(paths).select(_file_name(spark, folder).alias("file_name"))
+    paths = pa.table({"file": pa.array(read.inputFiles(), pa.string())})
+    files = read.sparkSession.createDataFrame(paths).withColumn("modified_at", F.lit(None))
+    return with_name_and_time(files, folder).select("file_name")
 
 
-def _read(spark: SparkSession, folder: TextFolder, **options: str) -> DataFrame:
-    texts = spark.read.load(folder.path, "text", recursiveFileLookup="true", **options)
-    uploaded_at = F.col("file_modification_time")
-    if folder.labelled:
-        micros = F.substring_index(_label(spark, folder), "+", 1)
-        uploaded_at = F.timestamp_micros(micros.cast("bigint"))
-    return texts.select(
-        "value",
-        "_metadata.file_path",
-        "_metadata.file_modification_time",
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
-    ).withColumns({"file_name": _file_name(spark, folder), "uploaded_at": uploaded_at})
-
-
-def _file_name(spark: SparkSession, folder: TextFolder) -> Column:
+def with_name_and_time(files: DataFrame, folder: TextFolder) -> DataFrame:
+    """Add `file_name` and `uploaded_at`. This decodes paths, so apply it to one row per file."""
+    root = f"{SharedPath(files.sparkSession, folder.path)}/"
+    uri = F.replace(F.col("file"), F.lit(":///"), F.lit(":/"))
+    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    name = F.when(path.startswith(root), F.substr(path, F.lit(len(root) + 1))).otherwise(path)
+    uploaded_at = F.col("modified_at")
     if folder.labelled:
-        return F.url_decode(F.substring_index(_label(spark, folder), "+", -1))
-    return _path_below(spark, folder)
+        label = F.replace(F.substr(name, F.lit(2)), F.lit("/@"))
+        name = F.url_decode(F.substring_index(label, "+", -1))
+        uploaded_at = F.timestamp_micros(F.substring_index(label, "+", 1).cast("bigint"))
+    return files.withColumns({"file_name": name, "uploaded_at": uploaded_at})
 
 
-def _label(spark: SparkSession, folder: TextFolder) -> Column:
-    return F.replace(F.substr(_path_below(spark, folder), F.lit(2)), F.lit("/@"))
-
-
-def _path_below(spark: SparkSession, folder: TextFolder) -> Column:
-    root = f"{SharedPath(spark, folder.path)}/"
-    uri = F.replace(F.col("file_path"), F.lit(":///"), F.lit(":/"))
-    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    return F.when(path.startswith(root), F.substr(path, F.lit(len(root) + 1))).otherwise(path)
+def _read(spark: SparkSession, folder: TextFolder, **options: str) -> DataFrame:
+    return spark.read.load(folder.path, "text", recursiveFileLookup="true", **options).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
+        F.col("value").alias("text"),
+    )

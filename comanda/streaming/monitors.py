@@ -181,6 +181,8 @@ def alert_overdue_orders(
     run.warehouse.ensure(OVERDUE_ORDERS)
     carried = CarriedRows(run, OPEN_ORDERS)
     events = order_events(messages).select("pedido_id", *ARRIVAL_ORDER, "estado")
+    # Both uses of the events read this one shuffle, so each payload is parsed only once.
+    events = events.repartition(messages.sparkSession.sparkContext.defaultParallelism)
     allowed = time_to_close // timedelta(microseconds=1)
     openings = first_arrivals(events, ["pedido_id"]).withColumns(
         {

@@ -49,7 +49,7 @@ def once_per_message(messages: DataFrame) -> DataFrame:
     end does not flood one task.
     """
     return (
-        messages.withColumn("_salt", F.spark_partition_id() % _SALTS)
+        messages.withColumn("_salt", F.floor(F.rand(seed=0) * _SALTS))
         .dropDuplicatesWithinWatermark(["message_id", "_salt"])
         .drop("_salt")
         .dropDuplicatesWithinWatermark(["message_id"])
