@@ -6,33 +6,39 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from comanda.models import queries as model_queries
 from comanda.plans import archive, maintenance
 from comanda.plans import queries as batch_queries
 from comanda.plans.backfill import backfill_deliveries
 from comanda.plans.daily_batch import refresh_star, run_daily_batch
+from comanda.plans.extract import export_sales
 from comanda.plans.fact_refresh import refresh_sales_fact
 from comanda.plans.history import merge_staging
 from comanda.plans.staging import load_staging
 from comanda.quality import queries as quality_queries
 from comanda.quality.feed_rules import record_rules
 from comanda.reports import queries as report_queries
+from comanda.reports.stock import recent_demand
 from comanda.reports.views import publish_views
 from comanda.session import build_session
 from comanda.sources.csv_feeds import CsvFolder, stream_feed
-from comanda.sources.messages import stream_kafka_topic, stream_message_files
+from comanda.sources.messages import (
+    FILE_FORMATS,
+    read_message_files,
+    stream_kafka_topic,
+    stream_message_files,
+)
 from comanda.sources.text_files import TextFolder
 from comanda.storage.warehouse import Warehouse
 from comanda.streaming import deliveries, monitors, uploads
 from comanda.streaming import queries as stream_queries
 from comanda.streaming.runner import StreamRun, follow
-from comanda.tables import DELIVERIES, DELIVERY_MESSAGES, FEEDS, SALES
+from comanda.tables import DELIVERIES, FEEDS, INVENTORY, SALES
 
 _FEEDS = {feed.name: feed for feed in FEEDS}
 _STORING_STREAMS = {
@@ -97,6 +103,12 @@ def _views(warehouse: Warehouse, _: Namespace) -> None:
     publish_views(warehouse)
 
 
+def _export_sales(warehouse: Warehouse, _: Namespace) -> None:
+    """Replace the flat export of the sales star, and print its folder."""
+    maintenance.open_for_reading(warehouse)
+    print(export_sales(warehouse))
+
+
 def _daily(warehouse: Warehouse, args: Namespace) -> None:
     """Run the whole daily batch."""
     folders = [CsvFolder(path, args.multiline) for path in (args.sales, args.inventory)]
@@ -115,8 +127,7 @@ def _import_json(warehouse: Warehouse, args: Namespace) -> None:
 
 def _backfill(warehouse: Warehouse, args: Namespace) -> None:
     """Catch the delivery table up from stored messages."""
-    messages = warehouse.spark.read.load(args.source, args.format, DELIVERY_MESSAGES.schema)
-    backfill_deliveries(warehouse, messages)
+    backfill_deliveries(warehouse, read_message_files(warehouse.spark, args.source, args.format))
 
 
 def _reset(warehouse: Warehouse, _: Namespace) -> None:
@@ -177,6 +188,25 @@ def _stream_uploads(warehouse: Warehouse, args: Namespace) -> None:
     follow(uploads.merge_uploads(files, _run(warehouse, args), feed))
 
 
+def _stream_low_stock(warehouse: Warehouse, args: Namespace) -> None:
+    """Alert on arriving stock counts that cover less than two days of recent demand."""
+    warehouse.register(SALES.final)
+    demand = recent_demand(warehouse.read(SALES.final), args.run_date - timedelta(days=1))
+    files = stream_feed(warehouse.spark, args.source, INVENTORY, args.files_per_batch)
+    follow(uploads.alert_low_stock(files, _run(warehouse, args), demand))
+
+
+def _query_parameters(query: Callable[..., DataFrame], assignments: Sequence[str]) -> dict:
+    """Read `name=value` texts as the query's optional parameters, typed like their defaults."""
+    readers = {date: date.fromisoformat, datetime: datetime.fromisoformat, int: float}
+    _, _, *optional = inspect.signature(query).parameters.values()
+    kinds = {parameter.name: type(parameter.default) for parameter in optional}
+    given = dict(assignment.partition("=")[::2] for assignment in assignments)
+    if not given.keys() <= kinds.keys():
+        raise ValueError(f"{query.__name__} takes {', '.join(kinds) or 'no parameters'}")
+    return {name: readers[kinds[name]](text) for name, text in given.items()}
+
+
 def _parser() -> ArgumentParser:
     place, feed, source, dated, csv, stored, stream, queue, result = (
         ArgumentParser(add_help=False) for _ in range(9)
@@ -187,7 +217,7 @@ def _parser() -> ArgumentParser:
     source.add_argument("source", help="folder or URI to read")
     dated.add_argument("--run-date", type=date.fromisoformat, default=datetime.now(UTC).date())
     csv.add_argument("--multiline", action="store_true", help="quoted cells may span lines")
-    stored.add_argument("--format", default="parquet", choices=["parquet", "json"])
+    stored.add_argument("--format", default="parquet", choices=FILE_FORMATS)
     stream.add_argument("--checkpoint", required=True, help="where the stream saves its progress")
     stream.add_argument("--interval", help="such as '5 minutes'; default: catch up and end")
     stream.add_argument("--files-per-batch", type=int)
@@ -218,6 +248,7 @@ def _parser() -> ArgumentParser:
     add(_star, dated)
     add(_refresh_sales_fact)
     add(_views)
+    add(_export_sales)
     add(_import_csv, feed, source)
     add(_import_json, source)
     add(_backfill, source, stored)
@@ -229,17 +260,24 @@ def _parser() -> ArgumentParser:
     add(_stream_monitor, *messages).add_argument("--monitor", choices=_MONITORS, required=True)
     add(_stream_gate, *messages).add_argument("--outgoing", required=True)
     add(_stream_uploads, feed, source, stream)
+    add(_stream_low_stock, source, stream, dated)
 
     commands.add_parser("queries", help="List the named queries.")
     query = commands.add_parser("query", parents=[result], help="Run a named query.")
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("folder", help="a snapshot or a warehouse; it is only read")
+    query.add_argument("--set", nargs="+", default=(), metavar="NAME=VALUE", help="its parameters")
     return parser
 
 
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, in the active Spark session or a new one."""
-    args = _parser().parse_args(arguments)
+    parser = _parser()
+    args = parser.parse_args(arguments)
     if args.command == "queries":
         for name, query in sorted(named_queries().items()):
             print(f"{name}: {query.__doc__.splitlines()[0]}")
@@ -247,8 +285,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("comanda").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session()
-    if args.command == "query":
-        _deliver(named_queries()[args.name](spark, args.folder), args)
-    else:
-        args.action(Warehouse(spark, args.warehouse, args.database), args)
+    if args.command != "query":
+        args.action(Warehouse(_session(), args.warehouse, args.database), args)
+        return
+
+    query = named_queries()[args.name]
+    try:
+        parameters = _query_parameters(query, args.set)
+    except ValueError as error:
+        parser.error(str(error))
+    _deliver(query(_session(), args.folder, **parameters), args)

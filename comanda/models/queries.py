@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from comanda.models import anomalies, assortment, cancellation, demand, forecast
 from comanda.sources.snapshot import LAST_MERGED_DATE, RUN_DATE, Snapshot
-from comanda.tables import DELIVERY_MESSAGES, SALES_FINAL
+from comanda.tables import SALES_FINAL
 
 log = logging.getLogger(__name__)
 
@@ -61,7 +61,7 @@ def predict_order_cancellation(
     """The cancellation risk of the orders opened since the cutoff, beside what became of them."""
     snapshot = Snapshot(spark, folder)
     model_path = snapshot.scratch.new_path("risk_model")
-    orders = cancellation.opened_orders(snapshot.read(DELIVERY_MESSAGES))
+    orders = cancellation.opened_orders(snapshot.messages())
     orders = snapshot.scratch.materialize(orders)
     cancellation.train_risk_model(orders, cutoff, model_path)
     scored = cancellation.score_orders(orders.where(F.col("received_at") >= cutoff), model_path)

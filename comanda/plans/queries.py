@@ -26,7 +26,6 @@ from comanda.storage.warehouse import Warehouse
 from comanda.tables import (
     DELIVERIES,
     DELIVERY_ARCHIVE_PREFIX,
-    DELIVERY_MESSAGES,
     DIM_DATE,
     DIM_PRODUCT,
     DIM_STORE,
@@ -253,7 +252,7 @@ def delivery_backfill_first_seen(spark: SparkSession, folder: str) -> DataFrame:
     """The delivery table after it was caught up from the stored messages."""
     snapshot = Snapshot(spark, folder)
     warehouse = snapshot.warehouse(DELIVERIES)
-    backfill_deliveries(warehouse, snapshot.read(DELIVERY_MESSAGES))
+    backfill_deliveries(warehouse, snapshot.messages())
     return warehouse.read(DELIVERIES)
 
 
@@ -286,7 +285,7 @@ def warehouse_full_rebuild(
     snapshot = Snapshot(spark, folder)
     prefixes = (SALES.archive_prefix, INVENTORY.archive_prefix, DELIVERY_ARCHIVE_PREFIX)
     archives = run_together(spark, *[partial(snapshot.archive_files, p) for p in prefixes])
-    stored = [snapshot.read(table) for table in (SALES.raw, INVENTORY.raw, DELIVERY_MESSAGES)]
+    stored = [snapshot.read(SALES.raw), snapshot.read(INVENTORY.raw), snapshot.messages()]
     warehouse = snapshot.warehouse()
     rebuild_warehouse(warehouse, *map(Received, archives, stored), run_date)
     sizes = {"table": maintenance.table_sizes(warehouse), "view": views.view_sizes(warehouse)}

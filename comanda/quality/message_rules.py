@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from comanda.functions.cells import parse_as
 from comanda.functions.json_text import iso_text, json_members, with_member, without_member
-from comanda.operators.columns import compute_once, over_all_cores
+from comanda.operators.columns import compute_once
 from comanda.operators.rules import Rule, first_reason
 from comanda.tables import ARRIVAL_ORDER, DELIVERIES
 
@@ -44,7 +44,7 @@ def parse_messages(messages: DataFrame, allow_null_id: bool = False) -> DataFram
     """
     texts = {f"_text_{n}": F.try_element_at("_members", F.lit(n)) for n in REQUIRED_MEMBERS}
     values = {name: parse_as(_text(name), DELIVERIES.columns[name]) for name in REQUIRED_MEMBERS}
-    parsed = compute_once(_with_members(over_all_cores(messages)).withColumns(texts), **values)
+    parsed = compute_once(_with_members(messages).withColumns(texts), **values)
     bad_id = _unreadable("pedido_id") if allow_null_id else F.col("pedido_id").isNull()
     rules = [
         Rule("not_json_object", F.col("_members").isNull()),

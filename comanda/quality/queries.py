@@ -14,7 +14,6 @@ from comanda.quality.spellings import spelling_groups
 from comanda.sources.snapshot import Snapshot
 from comanda.tables import (
     BUCKET_FILES,
-    DELIVERY_MESSAGES,
     DIM_STORE,
     DIMENSIONS,
     FEEDS,
@@ -126,7 +125,7 @@ def unit_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def delivery_dedup_loss_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per day, the redeliveries, repeats and status changes that deduplication discards."""
-    return audits.dedup_losses(Snapshot(spark, folder).read(DELIVERY_MESSAGES))
+    return audits.dedup_losses(Snapshot(spark, folder).messages())
 
 
 def store_name_clusters(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,6 @@ from comanda.session import run_together
 from comanda.sources.snapshot import LAST_MERGED_DATE, Snapshot
 from comanda.tables import (
     DELIVERIES,
-    DELIVERY_MESSAGES,
     DIM_PRODUCT,
     DIM_STORE,
     FEEDS,
@@ -184,12 +183,12 @@ def month_end_stock(spark: SparkSession, folder: str) -> DataFrame:
 
 def delivery_order_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     """Each delivery order's course, rebuilt from all its events."""
-    return orders.order_lifecycles(Snapshot(spark, folder).read(DELIVERY_MESSAGES))
+    return orders.order_lifecycles(Snapshot(spark, folder).messages())
 
 
 def delivery_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """The moves between statuses, with their number and median duration."""
-    return orders.status_transitions(Snapshot(spark, folder).read(DELIVERY_MESSAGES))
+    return orders.status_transitions(Snapshot(spark, folder).messages())
 
 
 def approx_product_store_reach(spark: SparkSession, folder: str) -> DataFrame:

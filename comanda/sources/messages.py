@@ -2,14 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from comanda.functions.cells import parse_instant
 from comanda.tables import DELIVERY_MESSAGES
 
+# Parquet and JSON files hold the three columns. In text files, each line is a bare payload, as
+# the ingest gate publishes it.
+FILE_FORMATS = ("parquet", "json", "text")
+
 _PARTITION_BITS = 16
 
 
+def read_message_files(spark: SparkSession, folder: str, file_format: str = "parquet") -> DataFrame:
+    """The messages that are stored in a folder.
+
+    Payloads compress so well that one file split can hold minutes of parsing. A few small files
+    are therefore dealt out to all cores; input that occupies them anyway is left alone.
+    """
+    messages = _load(spark.read, folder, file_format)
+    cores = spark.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() <= cores and len(messages.inputFiles()) < cores / 2:
+        return messages.repartition(cores)
+    return messages
+
+
 def stream_message_files(
     spark: SparkSession,
     folder: str,
@@ -17,10 +36,10 @@ def stream_message_files(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Messages from files that appear in a folder, oldest file first."""
-    reader = spark.readStream.format(file_format).schema(DELIVERY_MESSAGES.schema)
+    reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return stamp_arrival(reader.load(folder))
+    return _load(reader, folder, file_format)
 
 
 def stream_kafka_topic(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
@@ -38,6 +57,14 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def stamp_arrival(messages: DataFrame) -> DataFrame:
-    """Give the present time to messages that came without an arrival time."""
+def _load(reader: DataFrameReader | DataStreamReader, folder: str, file_format: str) -> DataFrame:
+    """Read messages, giving the present time to those that came without an arrival time."""
+    if file_format == "text":
+        messages = reader.text(folder).select(
+            F.xxhash64("value").alias("message_id"),
+            parse_instant(F.get_json_object("value", "$.created_at")).alias("received_at"),
+            F.col("value").alias("payload"),
+        )
+    else:
+        messages = reader.load(folder, file_format, DELIVERY_MESSAGES.schema)
     return messages.withColumn("received_at", F.coalesce("received_at", F.current_timestamp()))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from comanda.session import run_together
 from comanda.sources import replay
 from comanda.sources.csv_feeds import CsvFolder
+from comanda.sources.messages import read_message_files
 from comanda.sources.text_files import TextFolder
 from comanda.storage.files import SharedPath
 from comanda.storage.scratch import Scratch
@@ -46,6 +47,10 @@ class Snapshot:
         rows = self.spark.read.schema(table.schema).parquet(self._path(table))
         return rows.select(*table.columns)
 
+    def messages(self) -> DataFrame:
+        """The stored delivery messages, ready to be parsed."""
+        return read_message_files(self.spark, self._path(DELIVERY_MESSAGES))
+
     def warehouse(self, *tables: Table) -> Warehouse:
         """A new warehouse with copies of the given tables, each with the columns it has here."""
         warehouse = Warehouse(self.spark, self.scratch.new_path("warehouse"))

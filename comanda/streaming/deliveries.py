@@ -25,7 +25,7 @@ from comanda.quality.message_rules import (
 )
 from comanda.storage.scratch import Scratch
 from comanda.streaming.runner import MicroBatch, StreamRun
-from comanda.streaming.state import CarriedRows, drop_redeliveries, first_arrivals
+from comanda.streaming.state import CarriedRows, drop_redeliveries, first_arrivals, initial_rows
 from comanda.tables import ARRIVAL_ORDER, DELIVERIES, DELIVERY_MESSAGES, Table
 
 log = logging.getLogger(__name__)
@@ -57,9 +57,17 @@ def observed_messages(messages: DataFrame, allow_null_id: bool = False) -> DataF
     )
 
 
-def first_seen(messages: DataFrame) -> DataFrame:
-    """Each order's first message, valid or not; run the stream in update mode."""
-    return first_arrivals(observed_messages(messages).dropna(subset="pedido_id"), ["pedido_id"])
+def first_seen(messages: DataFrame, run: StreamRun, table: Table) -> DataFrame:
+    """Each order's first message, valid or not; run the stream in update mode.
+
+    Orders that the table held at the run's first start count as seen. They enter the state once,
+    as rows without an arrival time, which rank before every message.
+    """
+    candidates = observed_messages(messages).dropna(subset="pedido_id")
+    stored = initial_rows(run, "stored_orders", run.warehouse.read(table).select("pedido_id"))
+    if stored is not None:
+        candidates = union_all([candidates, stored])
+    return first_arrivals(candidates, ["pedido_id"]).dropna(subset="received_at")
 
 
 def write_valid(batch: MicroBatch, table: Table, parsed: DataFrame) -> None:
@@ -71,28 +79,20 @@ def write_valid(batch: MicroBatch, table: Table, parsed: DataFrame) -> None:
 
 
 def store_first_seen(
-    messages: DataFrame,
-    run: StreamRun,
-    table: Table = DELIVERIES,
-    known_orders: DataFrame | None = None,
-    run_no: int | None = None,
+    messages: DataFrame, run: StreamRun, table: Table = DELIVERIES, run_no: int | None = None
 ) -> StreamingQuery:
-    """Store each order's first message if it is valid. An invalid one blocks the order for good.
+    """Store each new order's first message if it is valid. An invalid one blocks it for good.
 
-    Orders are remembered without expiry. To start on a table that already has rows, pass a fixed
-    copy of their pedido_id values as `known_orders`. A `run_no` is stored with each row, to trace
-    it to the start of the stream that wrote it.
+    Orders are remembered without expiry. A `run_no` is stored with each row, to trace it to the
+    start of the stream that wrote it.
     """
     table = table if run_no is None else table.with_columns(run_no="int")
     run.warehouse.ensure(table)
 
     def handle(batch: MicroBatch) -> None:
-        firsts = batch.rows.withColumn("run_no", F.lit(run_no))
-        if known_orders is not None:
-            firsts = firsts.join(known_orders, "pedido_id", "left_anti")
-        write_valid(batch, table, firsts)
+        write_valid(batch, table, batch.rows.withColumn("run_no", F.lit(run_no)))
 
-    return run.start(first_seen(messages), handle, "update")
+    return run.start(first_seen(messages, run, table), handle, "update")
 
 
 def store_first_valid(

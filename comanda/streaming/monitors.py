@@ -92,7 +92,7 @@ def keep_live_summary(
         totals = days.agg(F.count("*").alias("orders"), F.sum(cents("monto")).alias("cents"))
         batch.append(SUMMARY_INCREMENTS, totals)
 
-    return run.start(first_seen(messages), handle, "update")
+    return run.start(first_seen(messages, run, table), handle, "update")
 
 
 def keep_current_status(messages: DataFrame, run: StreamRun) -> StreamingQuery:

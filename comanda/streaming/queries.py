@@ -150,8 +150,7 @@ def batch_and_stream_serving(
     )
     warehouse = Warehouse(spark, inputs[-1])
     run = replace(replay_run(snapshot, warehouse), interval="2 seconds")
-    known = snapshot.scratch.materialize(warehouse.read(DELIVERIES).select("pedido_id").distinct())
-    stream = deliveries.store_first_seen(messages, run, known_orders=known)
+    stream = deliveries.store_first_seen(messages, run)
     try:
         run_daily_batch(spark, *inputs, run_date)
         stream.processAllAvailable()

@@ -37,6 +37,19 @@ def first_arrivals(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def initial_rows(run: StreamRun, name: str, rows: DataFrame) -> DataFrame | None:
+    """A stream whose first batch has the rows as they were at the run's first start, if any.
+
+    They are saved beside the checkpoint, because a restarted stream must have the same sources.
+    """
+    spark = rows.sparkSession
+    checkpoint = SharedPath(spark, run.checkpoint)
+    saved = complete_writes(checkpoint, name).get(name)
+    if not (saved or (checkpoint / "offsets").exists() or rows.isEmpty()):
+        saved = write_complete(checkpoint, name, rows.write.parquet)
+    return spark.readStream.schema(rows.schema).parquet(str(saved / DATA)) if saved else None
+
+
 def watermarked(rows: DataFrame, clock: str, delay: timedelta) -> DataFrame:
     """The stream with a watermark that trails the named timestamp column."""
     return rows.withWatermark(clock, f"{delay.total_seconds():.0f} seconds")

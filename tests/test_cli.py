@@ -46,6 +46,11 @@ def test_a_day_at_the_warehouse(spark, tmp_path, capsys):
     page = spark.read.parquet(str(tmp_path / "page")).select("row_no", "fecha")
     assert_rows(page, [(1, day(2)), (2, day(1))])
 
+    main(["query", "sales_ceiling_check", location, "--set", "ceiling=20.5"])
+    assert "|Sur|1|1|21.0|" in capsys.readouterr().out.replace(" ", "")
+    with pytest.raises(SystemExit):
+        main(["query", "sales_ceiling_check", location, "--set", "roof=1"])
+
     with pytest.raises(SystemExit):
         run("reset")
     run("reset", "--yes")

@@ -5,7 +5,9 @@ from __future__ import annotations
 import json
 import logging
 import os
+from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 from itertools import count
 from pathlib import Path
 
@@ -28,6 +30,7 @@ from tests.support import (
     assert_rows,
     data_files,
     day,
+    frame,
     moment,
     payload,
     rows_of,
@@ -91,6 +94,14 @@ def test_seen_orders_survive_stops_and_a_crash_after_the_write(feed, run, crash_
     assert data_files(run.warehouse, DELIVERIES) == before
 
 
+def test_orders_stored_before_the_first_start_count_as_seen(spark, feed, run):
+    stored = [(order, "OLD", None, 1.0, None) for order in (1, 1, 2, None)]
+    run.warehouse.append(DELIVERIES, frame(spark, DELIVERIES, stored))
+    feed(deliveries.store_first_seen, (moment(), payload(1)), (moment(), payload(3)))
+    feed(deliveries.store_first_seen, *[(moment(days=1), payload(order)) for order in (2, 3, 4)])
+    assert_rows(statuses(run), [*(row[:2] for row in stored), (3, "RECIBIDO"), (4, "RECIBIDO")])
+
+
 def test_an_earlier_arrival_in_a_later_batch_is_still_a_repeat(feed, run):
     job = deliveries.store_first_valid
     feed(job, (moment(hours=1), payload(1, "EN_RUTA")), (moment(), payload(2, monto=None)))
@@ -215,6 +226,17 @@ def test_the_gate_publishes_each_accepted_request_once(feed, tmp_path, crash_aft
     assert published == [event | {"created_at": "2026-03-02T00:00:00.000000+00:00"}]
 
 
+def test_what_the_gate_publishes_feeds_the_delivery_stream(spark, feed, run, tmp_path):
+    outgoing = str(tmp_path / "outgoing")
+    posted = [(moment(hours=2), payload(1, "EN_RUTA", created_at="2001-01-01T00:00:00"))]
+    posted += [(moment(hours=1), payload(1)), (moment(), payload(2, monto=-1))]
+    feed(partial(deliveries.gate_requests, outgoing=outgoing), *posted)
+
+    published = stream_message_files(spark, outgoing, "text")
+    follow(deliveries.store_first_seen(published, replace(run, checkpoint=str(tmp_path / "next"))))
+    assert_rows(run.warehouse.read(DELIVERIES), [(1, "RECIBIDO", moment(), 10.0, moment(hours=1))])
+
+
 def test_the_last_line_of_the_newest_file_wins_even_if_files_are_split(spark, run, tmp_path):
     def upload(name, hour, *lines):
         text = "\n".join(["fecha,tienda,producto,cantidad,total", *lines])
