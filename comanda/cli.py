@@ -130,6 +130,11 @@ def _backfill(warehouse: Warehouse, args: Namespace) -> None:
     backfill_deliveries(warehouse, read_message_files(warehouse.spark, args.source, args.format))
 
 
+def _compact_deliveries(warehouse: Warehouse, _: Namespace) -> None:
+    """Merge the small files of the delivery table, while its stream is stopped."""
+    maintenance.compact(warehouse, DELIVERIES)
+
+
 def _reset(warehouse: Warehouse, _: Namespace) -> None:
     """Delete all rows of the ten warehouse tables."""
     maintenance.reset_with_report(warehouse).orderBy("table_name").show()
@@ -252,6 +257,7 @@ def _parser() -> ArgumentParser:
     add(_import_csv, feed, source)
     add(_import_json, source)
     add(_backfill, source, stored)
+    add(_compact_deliveries)
     add(_reset).add_argument("--yes", action="store_true", required=True, help="really do it")
     add(_sql, result).add_argument("statement")
     storing = add(_stream_deliveries, *messages)

@@ -126,9 +126,9 @@ def consolidated(sales: str, deliveries: str) -> str:
 def parsed(messages: str) -> str:
     """Rows with a payload, with its four members typed and the reason to reject it."""
     local = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?"
-    zoned = rf"""CASE WHEN regexp_full_match(time_text, '{local}') THEN time_text || 'Z'
-                      WHEN regexp_full_match(time_text, '{local}(Z|[+-]\d\d:\d\d)')
-                      THEN time_text END"""
+    offset = r"(Z|[+-](0\d|1[0-7]):[0-5]\d|[+-]18:00)"
+    zoned = f"""CASE WHEN regexp_full_match(time_text, '{local}') THEN time_text || 'Z'
+                      WHEN regexp_full_match(time_text, '{local}{offset}') THEN time_text END"""
     return f"""(
         WITH objects AS (
             SELECT *, CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\\s*\\{{')

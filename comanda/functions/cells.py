@@ -51,7 +51,7 @@ def parse_decimal(text: Column) -> Column:
 
 
 def parse_instant(text: Column) -> Column:
-    """A real ISO date-time with seconds; UTC unless it names an offset."""
+    """A real ISO date-time with seconds; UTC unless it names an offset of up to 18 hours."""
     zoned = F.when(matches(text, _DATE_TIME), F.concat(text, F.lit("Z"))).when(
         matches(text, _DATE_TIME + _ZONE), text
     )

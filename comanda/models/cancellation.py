@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -14,6 +15,7 @@ from comanda.quality.message_rules import CANCELLED, RECEIVED, order_events
 
 # Amounts outside this range count as its ends, so that keying errors do not bend the slope.
 AMOUNT_RANGE = (1.0, 1000.0)
+CYCLES_PER_DAY = (1, 2)
 REGULARISATION = 0.002
 
 
@@ -33,11 +35,16 @@ def opened_orders(messages: DataFrame) -> DataFrame:
 
 
 def _features() -> Column:
+    """The log amount, a weekend flag, and the time of day as smooth waves.
+
+    A few waves need far fewer orders to learn from than one flag per hour would.
+    """
     lowest, highest = AMOUNT_RANGE
     amount = F.log(F.least(F.greatest("monto", F.lit(lowest)), F.lit(highest)))
-    hour, weekday = utc_hour("received_at"), F.weekday(utc_date("received_at"))
-    flags = [*(hour == n for n in range(24)), *(weekday == n for n in range(7))]
-    return array_to_vector(F.array(amount, *[flag.cast("double") for flag in flags]))
+    weekend = F.weekday(utc_date("received_at")) >= 5
+    angle = utc_hour("received_at") / 24 * math.tau
+    waves = [wave(angle * cycles) for cycles in CYCLES_PER_DAY for wave in (F.sin, F.cos)]
+    return array_to_vector(F.array(amount, weekend.cast("double"), *waves))
 
 
 def train_risk_model(orders: DataFrame, cutoff: datetime, model_path: str) -> None:

@@ -110,6 +110,8 @@ CELL_KINDS = f"""
           FROM (SELECT feed, unnest(cells) AS cell,
                        unnest(if(feed = 'sales', {_SALES_CELLS}, {_COUNT_CELLS})) AS column_name
                 FROM {_BOTH_FEEDS}))
+    RIGHT JOIN (SELECT 'sales' AS feed, unnest({_SALES_CELLS}) AS column_name
+                UNION ALL SELECT 'inventory', unnest({_COUNT_CELLS})) USING (feed, column_name)
     GROUP BY ALL"""
 
 UPLOAD_LATENESS = f"""

@@ -82,12 +82,11 @@ def frequent_products(sales: DataFrame, share: float = 0.01) -> DataFrame:
             F.count("*").alias("rows"),
         )
     )
-    merged = partial.agg(
+    # A constant key gives no row without input, where merging no sketches at all would fail.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {ITEMS_TRACKED})").alias("sketch"),
         F.sum("rows").alias("total_rows"),
     )
     leaders = F.inline(F.expr(f"approx_top_k_estimate(sketch, {int(2 / cut)})"))
-    return (
-        merged.select(leaders.alias("producto", "estimated_rows"), "total_rows")
-        .where(F.col("estimated_rows") >= cut * F.col("total_rows"))
-    )
+    estimated = merged.select(leaders.alias("producto", "estimated_rows"), "total_rows")
+    return estimated.where(F.col("estimated_rows") >= cut * F.col("total_rows"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 DATA = "data"
 COMPLETE = "_COMPLETE"
 
+# Spark takes names that start with either character for markers, not data.
+_VISIBLE = "[!_.]*"
+
 
 class SharedPath:
     """A file or folder that every machine of the cluster can reach."""
@@ -36,18 +39,14 @@ class SharedPath:
         """Whether a file or folder is there."""
         return self._files.exists(self._path)
 
-    def children(self, prefix: str = "") -> list[SharedPath]:
-        """The entries whose names start with a prefix, without markers and other hidden files."""
-        if not self.exists():
-            return []
-        wanted = self._spark._jvm.org.apache.hadoop.fs.GlobFilter(f"{prefix}*")
-        entries = self._files.listStatus(self._path, wanted)
-        names = sorted(entry.getPath().getName() for entry in entries)
-        return [self / name for name in names if not name.startswith(("_", "."))]
+    def children(self, pattern: str = _VISIBLE) -> list[SharedPath]:
+        """The folder's entries that match a glob pattern, by name."""
+        names = sorted(entry.getPath().getName() for entry in self._entries(pattern))
+        return [self / name for name in names]
 
     def has_children(self) -> bool:
-        """Whether the folder has any entry, found without fetching their names."""
-        return self._files.listStatusIterator(self._path).hasNext()
+        """Whether the folder has any visible entry, found without fetching their names."""
+        return len(self._entries(_VISIBLE)) > 0
 
     def make_folder(self) -> None:
         """Create the folder and its parents, if they are absent."""
@@ -67,6 +66,10 @@ class SharedPath:
         self._files.setTimes(self._path, epoch_millis, -1)
         return self._files.getFileStatus(self._path).getModificationTime() == epoch_millis
 
+    def _entries(self, pattern: str) -> Sequence:
+        wanted = self._spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+        return self._files.listStatus(self._path, wanted) if self.exists() else []
+
 
 class OwnFolder(SharedPath):
     """A new folder with a unique name. Only these can be removed, and only by their maker."""
@@ -97,10 +100,9 @@ def write_complete(parent: SharedPath, label: str, write: Callable[[str], None])
     return folder
 
 
-def complete_writes(parent: SharedPath, label: str | None = None) -> dict[str, SharedPath]:
+def complete_writes(parent: SharedPath, label: str = "*") -> dict[str, SharedPath]:
     """The folders that `write_complete` has finished below a parent, in any run, by label."""
-    folders = parent.children("" if label is None else f"{label}-")
-    finished = [folder for folder in folders if (folder / COMPLETE).exists()]
+    finished = [folder for folder in parent.children(f"{label}-*") if (folder / COMPLETE).exists()]
     return {folder.name.rsplit("-", 1)[0]: folder for folder in finished}
 
 

@@ -65,6 +65,15 @@ class Warehouse:
         if table.partitioned_by and folder.has_children():
             self.spark.catalog.recoverPartitions(name)
 
+    def discover(self) -> None:
+        """Register the other tables that have data below the location, by their files' schemas."""
+        for folder in self.location.children():
+            name = self.qualified(folder.name)
+            if not self.spark.catalog.tableExists(name) and folder.has_children():
+                self.spark.catalog.createTable(name, str(folder), "parquet")
+                if any(column.isPartition for column in self.spark.catalog.listColumns(name)):
+                    self.spark.catalog.recoverPartitions(name)
+
     def ensure(self, *tables: Table) -> None:
         """Make tables ready for writing: registered, whole, and with every declared column.
 
@@ -112,7 +121,7 @@ class Warehouse:
 
         Spark swaps partition folders one by one, and a crash between two steps would lose one.
         The new content is therefore saved in full first; `ensure` completes the swap from it.
-        For `clustered`, see `replace`.
+        An unpartitioned table is replaced whole. For `clustered`, see `replace`.
         """
         entry = write_complete(self._journal(table), "rewrite", rows.write.parquet)
         self._apply_rewrite(table, entry, clustered)

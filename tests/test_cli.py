@@ -42,6 +42,10 @@ def test_a_day_at_the_warehouse(spark, tmp_path, capsys):
     ]
     assert answer("SELECT sale_id, store_id FROM fact_sales ORDER BY 1") == ["|1|2|", "|2|1|"]
 
+    progress = ["--checkpoint", tmp_path / "status", "--monitor", "current-status"]
+    run("stream-monitor", inbox, "--format", "json", *progress)
+    assert answer("SELECT pedido_id, estado FROM delivery_current_status") == ["|7|RECIBIDO|"]
+
     main(["query", "latest_sales_days_page", location, "--output", str(tmp_path / "page")])
     page = spark.read.parquet(str(tmp_path / "page")).select("row_no", "fecha")
     assert_rows(page, [(1, day(2)), (2, day(1))])

@@ -90,6 +90,11 @@ def test_frequent_products_among_more_names_than_the_sketch_holds(spark):
     assert found == [("in", pytest.approx(5000, abs=1000), 500_000)]
 
 
+def test_no_product_is_frequent_without_sales(spark):
+    unnamed = spark.range(3).selectExpr("nullif(string(id), string(id)) AS producto")
+    assert estimates.frequent_products(unnamed).collect() == []
+
+
 def test_the_preview_shows_twenty_real_rows_of_each_staging_table(spark, awkward):
     staged = """
         SELECT 'sales_staging' AS name, * FROM sales_staging UNION ALL BY NAME

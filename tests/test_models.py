@@ -13,10 +13,10 @@ from comanda.tables import SALES_FINAL
 from tests.support import day, frame, moment, payload, rows_of, run_sql, write_snapshot
 
 
-@pytest.fixture(scope="module")
-def large(samples) -> str:
-    """A sample with enough stores and orders to judge a model's accuracy."""
-    return str(samples / "sf0.1")
+@pytest.fixture(params=["sf0.01", "sf0.1"])
+def large(request, samples) -> str:
+    """The samples with enough stores and orders to measure a model's accuracy."""
+    return str(samples / request.param)
 
 
 def table_of(result):
@@ -59,9 +59,8 @@ def test_factors_settle_for_stores_that_barely_overlap(spark):
     assert_factors_fit(demand.store_and_day_factors(frame(spark, SALES_FINAL, sales)))
 
 
-@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
-def test_the_forecast_beats_the_flat_baseline(spark, samples, size):
-    tested = queries.forecast_product_demand(spark, str(samples / size))
+def test_the_forecast_beats_the_flat_baseline(spark, large):
+    tested = queries.forecast_product_demand(spark, large)
     errors = forecast.squared_errors(tested).first()
     assert errors.model < errors.baseline
 

@@ -15,6 +15,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from comanda.plans.maintenance import compact
 from comanda.session import session_settings
 from comanda.sources.csv_feeds import stream_feed
 from comanda.sources.messages import from_kafka_records, stream_message_files
@@ -94,6 +95,16 @@ def test_seen_orders_survive_stops_and_a_crash_after_the_write(feed, run, crash_
     assert data_files(run.warehouse, DELIVERIES) == before
 
 
+def test_compaction_between_a_crash_and_the_restart_doubles_nothing(feed, run, crash_after):
+    feed(deliveries.store_all_valid, (moment(), payload(1)))
+    with crash_after(MicroBatch, "append"):
+        feed(deliveries.store_all_valid, (moment(), payload(2)))
+    compact(run.warehouse, DELIVERIES)
+    feed(deliveries.store_all_valid)
+    assert_rows(statuses(run), [(1, "RECIBIDO"), (2, "RECIBIDO")])
+    assert len(data_files(run.warehouse, DELIVERIES)) == 1
+
+
 def test_orders_stored_before_the_first_start_count_as_seen(spark, feed, run):
     stored = [(order, "OLD", None, 1.0, None) for order in (1, 1, 2, None)]
     run.warehouse.append(DELIVERIES, frame(spark, DELIVERIES, stored))
