@@ -93,9 +93,8 @@ def _star(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _refresh_sales_fact(warehouse: Warehouse, _: Namespace) -> None:
-    """After a sales merge, update the fact table for the staged dates only."""
-    warehouse.ensure(SALES.staging, SALES.final)
-    refresh_sales_fact(warehouse, warehouse.read(SALES.staging))
+    """Update the sales fact, sorting only the dates whose history has changed."""
+    refresh_sales_fact(warehouse)
 
 
 def _views(warehouse: Warehouse, _: Namespace) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from comanda.functions.cells import parse_instant
+from comanda.sources.splits import over_all_cores
 from comanda.tables import DELIVERY_MESSAGES
 
 # Parquet and JSON files hold the three columns. In text files, each line is a bare payload, as
@@ -17,16 +18,8 @@ _PARTITION_BITS = 16
 
 
 def read_message_files(spark: SparkSession, folder: str, file_format: str = "parquet") -> DataFrame:
-    """The messages that are stored in a folder.
-
-    Payloads compress so well that one file split can hold minutes of parsing. A few small files
-    are therefore dealt out to all cores; input that occupies them anyway is left alone.
-    """
-    messages = _load(spark.read, folder, file_format)
-    cores = spark.sparkContext.defaultParallelism
-    if messages.rdd.getNumPartitions() <= cores and len(messages.inputFiles()) < cores / 2:
-        return messages.repartition(cores)
-    return messages
+    """The messages that are stored in a folder."""
+    return over_all_cores(_load(spark.read, folder, file_format))
 
 
 def stream_message_files(

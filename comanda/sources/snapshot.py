@@ -17,6 +17,7 @@ from comanda.session import run_together
 from comanda.sources import replay
 from comanda.sources.csv_feeds import CsvFolder
 from comanda.sources.messages import read_message_files
+from comanda.sources.splits import over_all_cores
 from comanda.sources.text_files import TextFolder
 from comanda.storage.files import SharedPath
 from comanda.storage.scratch import Scratch
@@ -59,7 +60,8 @@ class Snapshot:
 
     def feed_files(self, feed: Feed) -> CsvFolder:
         """A raw feed as a folder of CSV files."""
-        return replay.write_feed_files(self.read(feed.raw), feed, self.scratch.new_path(feed.name))
+        raw = over_all_cores(self.read(feed.raw))
+        return replay.write_feed_files(raw, feed, self.scratch.new_path(feed.name))
 
     def archive_files(self, prefix: str) -> TextFolder:
         """The archived files whose names start with a prefix, as a folder."""

@@ -10,7 +10,7 @@ import pytest
 from comanda.plans import daily_batch, daily_summary, star
 from comanda.plans.backfill import backfill_deliveries
 from comanda.plans.daily_batch import StepFailed, run_daily_batch
-from comanda.plans.fact_refresh import refresh_sales_fact
+from comanda.plans.fact_refresh import refresh_sales_fact, stale_dates
 from comanda.plans.history import merge_staging, refused_table
 from comanda.plans.rebuild import Received, rebuild_warehouse
 from comanda.reports.views import publish_views
@@ -201,8 +201,10 @@ def test_a_fact_refresh_equals_a_rebuild_and_spares_earlier_dates(spark, warehou
     before = data_files(warehouse, FACT_SALES)
 
     merge_staging(warehouse, SALES, staged)
-    for _ in range(2):
-        refresh_sales_fact(warehouse, staged)
+    assert_rows(stale_dates(warehouse), [(day(2), 3, 2), (day(3), 1, 0)])
+    for changes in (None, staged, None):
+        refresh_sales_fact(warehouse, changes)
+        assert stale_dates(warehouse).isEmpty()
 
     spared = {file.parent.name for file in before & data_files(warehouse, FACT_SALES)}
     assert spared == {"date_id=2026-03-01", "date_id=__HIVE_DEFAULT_PARTITION__"}

@@ -16,6 +16,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from comanda.plans.maintenance import compact
+from comanda.reports.views import publish_views
 from comanda.session import session_settings
 from comanda.sources.csv_feeds import stream_feed
 from comanda.sources.messages import from_kafka_records, stream_message_files
@@ -153,6 +154,23 @@ def test_the_live_summary_is_current_after_every_batch(feed, run):
     assert_rows(run.warehouse.view(summary), [(day(2), "RECIBIDO", 2, 0.25, 0.13)])
 
 
+def test_a_published_view_follows_a_stream_that_keeps_running(spark, run, tmp_path):
+    inbox = tmp_path / "live"
+    inbox.mkdir()
+    publish_views(run.warehouse)
+    messages = stream_message_files(spark, str(inbox), "text")
+    stream = deliveries.store_first_seen(messages, replace(run, interval="0 seconds"))
+    try:
+        for order in (1, 2):
+            (tmp_path / "draft").write_text(payload(order))
+            (tmp_path / "draft").rename(inbox / f"{order}.txt")
+            while sum(progress.numInputRows for progress in stream.recentProgress) < order:
+                stream.processAllAvailable()
+            assert_rows(run.warehouse.view("vw_consolidado").select("delivery_pedidos"), [(order,)])
+    finally:
+        stream.stop()
+
+
 def test_the_current_status_ignores_older_events_and_repeated_batches(feed, run, crash_after):
     job = monitors.keep_current_status
     feed(job, *[(moment(), payload(order, "EN_RUTA", moment(hours=1))) for order in (1, 2)])
