@@ -144,22 +144,6 @@ SALES_FACTS = f"""
     SELECT {_SALE_ID} AS sale_id, store_id, product_id, fecha AS date_id, total AS total_amount,
            cantidad AS quantity
     FROM sales_final {_WITH_IDS}"""
-DATES_CHANGED_BY_MERGE = f"""
-    SELECT fecha, CAST(sum(merged) AS BIGINT) AS history_rows,
-           CAST(sum(earlier) AS BIGINT) AS fact_rows
-    FROM (SELECT fecha, count(is_new) AS merged, count(*) - count(is_new) AS earlier
-          FROM (SELECT *, true AS is_new FROM {shared.MERGED_SALES}
-                UNION ALL BY NAME FROM sales_final)
-          GROUP BY {KEY}, cantidad, total)
-    GROUP BY fecha HAVING bool_or(merged <> earlier)"""
-SALES_FACTS_AFTER_MERGE = f"""
-    WITH history AS {shared.MERGED_SALES}
-    SELECT {_SALE_ID} AS sale_id, store_id, product_id, fecha AS date_id, total AS total_amount,
-           cantidad AS quantity
-    FROM history
-    LEFT JOIN {_extended(_STORES, "store", "SELECT tienda FROM history")} ON store_name = tienda
-    LEFT JOIN {_extended(_PRODUCTS, "product", "SELECT producto FROM history")}
-        ON product_name = producto"""
 INVENTORY_FACTS = f"""
     SELECT {_position(*_KEY_COLUMNS, "stock")} AS inventory_id, store_id, product_id,
            fecha AS date_id, stock

@@ -14,7 +14,6 @@ from comanda.plans import archive, daily_summary, history, maintenance, star
 from comanda.plans.backfill import backfill_deliveries
 from comanda.plans.daily_batch import run_daily_batch
 from comanda.plans.extract import SALES_EXTRACT, export_sales
-from comanda.plans.fact_refresh import refresh_sales_fact, stale_dates
 from comanda.plans.rebuild import Received, rebuild_warehouse
 from comanda.plans.staging import load_staging
 from comanda.quality.feed_rules import record_rules
@@ -150,30 +149,6 @@ def fact_inventory_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     return _rebuild_fact(Snapshot(spark, folder), star.INVENTORY_FACT, INVENTORY)
 
 
-def fact_staleness_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """The dates on which a merge has left the sales fact, and so the reports, out of date."""
-    return stale_dates(_merged_after_fact_rebuild(Snapshot(spark, folder)))
-
-
-def fact_sales_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """The sales fact table after a merge, with only the staged dates sorted again."""
-    snapshot = Snapshot(spark, folder)
-    warehouse = _merged_after_fact_rebuild(snapshot)
-    refresh_sales_fact(warehouse, snapshot.read(SALES_STAGING))
-    return warehouse.read(FACT_SALES)
-
-
-def _merged_after_fact_rebuild(snapshot: Snapshot) -> Warehouse:
-    warehouse = snapshot.warehouse(SALES_FINAL, DIM_STORE, DIM_PRODUCT)
-    star.extend_name_dimensions(warehouse, *_histories(snapshot))
-    run_together(
-        snapshot.spark,
-        partial(star.rebuild_fact, warehouse, star.SALES_FACT, snapshot.read(SALES_FINAL)),
-        partial(history.merge_staging, warehouse, SALES, snapshot.read(SALES_STAGING)),
-    )
-    return warehouse
-
-
 def _histories(snapshot: Snapshot) -> tuple[DataFrame, DataFrame]:
     return snapshot.read(SALES_FINAL), snapshot.read(INVENTORY_FINAL)
 

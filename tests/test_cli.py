@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -61,8 +62,10 @@ def test_a_day_at_the_warehouse(spark, tmp_path, capsys):
     assert answer("SELECT count(*) FROM vw_consolidado") == ["|0|"]
 
 
-def test_every_named_query_is_listed_with_its_purpose(capsys):
+def test_every_named_query_is_listed_and_documented_with_its_purpose(capsys):
     main(["queries"])
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
     assert listed.keys() == named_queries().keys() >= {"daily_batch_run", "store_segments"}
-    assert all(listed.values())
+    documented = (Path(__file__).parents[1] / "QUERIES.md").read_text()
+    for name, purpose in listed.items():
+        assert f"| `{name}` | {purpose} |" in documented
