@@ -6,19 +6,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END = "comanda-end-of-document"
 
+# `from_json` stops after the first value and ignores whatever follows. A text is therefore
+# parsed as the first element of an array, and is whole only if this marker comes out second.
+_END = "end-of-text"
 
-def _parse_whole(text: Column, schema: str, end_marker: str) -> Column:
-    """Parse text that is exactly one JSON value of the schema; otherwise give null.
 
-    `from_json` stops after the first value and ignores whatever follows. Placing the text in
-    an array, ahead of a marker, makes the parser read all of it.
-    """
-    framed = F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit(f",{end_marker}]")))
-    parsed = F.array(F.from_json(framed, f"array<{schema}>", _STRICT))
-    whole = F.filter(parsed, lambda values: F.get(values, 1).cast("string").contains(_END))
-    return F.get(F.get(whole, 0), 0)
+def _parse_before(text: Column, marker: str, schema: str) -> Column:
+    framed = F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit(f",{marker}]")))
+    return F.from_json(framed, f"array<{schema}>", _STRICT)
+
+
+def _whole_array(text: Column) -> Column:
+    parsed = _parse_before(text, f'["{_END}"]', "array<string>")
+    return F.get(parsed, F.when(F.array_contains(F.get(parsed, 1), _END), 0))
 
 
 def json_members(text: Column) -> Column:
@@ -26,7 +27,8 @@ def json_members(text: Column) -> Column:
 
     Strings lose their quotes, null stays null, and other values become their JSON text.
     """
-    return _parse_whole(text, "map<string,string>", f'{{"{_END}":null}}')
+    parsed = _parse_before(text, f'{{"{_END}":null}}', "map<string,string>")
+    return F.get(parsed, F.when(F.map_contains_key(F.get(parsed, 1), _END), 0))
 
 
 def json_elements(text: Column) -> Column:
@@ -34,11 +36,10 @@ def json_elements(text: Column) -> Column:
 
     Strings lose their quotes. One that could then pass for an object with members is null.
     """
-    elements = _parse_whole(text, "array<string>", f'["{_END}"]')
     # Blanking all escapes takes the inner quotes from a string, but not from an object.
-    blanked = _parse_whole(F.regexp_replace(text, r"\\.", "_"), "array<string>", f'["{_END}"]')
+    blanked = _whole_array(F.regexp_replace(text, r"\\.", "_"))
     return F.zip_with(
-        elements,
+        _whole_array(text),
         blanked,
         lambda element, plain: F.when(plain.contains('"') | ~element.contains('"'), element),
     )

@@ -21,7 +21,10 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns such that each is computed once per row.
 
     After a plain `withColumn`, Spark copies the expression into every later filter on it, so a
-    payload would be parsed once per rule. Filters are not moved through a generator.
+    payload would be parsed once per rule. The values therefore pass through a generator, which
+    filters are not moved across.
     """
-    values = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return rows.select("*", F.inline(F.array(values)))
+    drafts = {name: f"_draft_{name}" for name in columns}
+    computed = rows.withColumns({drafts[name]: column for name, column in columns.items()})
+    values = F.struct(*[F.col(draft).alias(name) for name, draft in drafts.items()])
+    return computed.select("*", F.inline(F.array(values))).drop(*drafts.values())
