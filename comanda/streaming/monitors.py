@@ -120,9 +120,10 @@ def keep_current_status(messages: DataFrame, run: StreamRun) -> StreamingQuery:
 def keep_window_totals(messages: DataFrame, run: StreamRun) -> StreamingQuery:
     """Keep events and amounts per status and sliding hour in `WINDOW_TOTALS`.
 
-    Events whose clock is too far from their arrival are counted in the query's progress and
-    left out. That happens before the watermark, which a wrong clock would otherwise push ahead.
-    The watermark then trails by both limits, so it closes a window only when no event can come.
+    Events whose clock is too far from their arrival are left out, and counted in the query's
+    progress as often as they come. That happens before the watermark, which a wrong clock would
+    otherwise push ahead. The watermark then trails by both limits, so it closes a window only
+    when no event can come.
     """
     run.warehouse.ensure(WINDOW_TOTALS)
     delay = seconds_between("fecha_evento", "received_at")

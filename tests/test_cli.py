@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 
@@ -13,18 +14,34 @@ from tests.support import assert_rows, day, payload, write_files
 HEADER = "Fecha,Tienda,Producto,Cantidad,Total\n"
 
 
-def test_a_day_at_the_warehouse(spark, tmp_path, capsys):
-    location, calls = str(tmp_path / "warehouse"), iter(range(99))
+@pytest.fixture
+def location(tmp_path) -> str:
+    return str(tmp_path / "warehouse")
 
-    def run(*arguments):
-        # A database of its own makes each call start as a new session without a metastore would.
-        main([*map(str, arguments), "--warehouse", location, "--database", f"cli_{next(calls)}"])
 
-    def answer(statement):
+@pytest.fixture
+def run(spark, location):
+    """Run a command in a database of its own, as a new session without a metastore would."""
+
+    def command(*arguments):
+        main([*map(str, arguments), "--warehouse", location, "--database", f"cli_{uuid4().hex}"])
+
+    return command
+
+
+@pytest.fixture
+def answer(run, capsys):
+    """The rows that the sql command prints, without spaces."""
+
+    def rows(statement):
         capsys.readouterr()
         run("sql", statement)
         return [line.replace(" ", "") for line in capsys.readouterr().out.splitlines()[3:-2]]
 
+    return rows
+
+
+def test_a_day_at_the_warehouse(spark, location, run, answer, tmp_path, capsys):
     sales = write_files(tmp_path / "sales", {"a.csv": HEADER + "2026-03-02,Sur,Taco, 2,21\n"})
     late = write_files(tmp_path / "late", {"a.csv": HEADER + "2026-03-01,Este,Flan,1,5\n"})
     stock = write_files(tmp_path / "stock", {"a.csv": "fecha,tienda,producto,stock\n"})
@@ -62,6 +79,33 @@ def test_a_day_at_the_warehouse(spark, tmp_path, capsys):
     assert answer("SELECT count(*) FROM vw_consolidado") == ["|0|"]
 
 
+def test_files_from_arrival_to_alert_and_export(run, answer, tmp_path):
+    sales = write_files(tmp_path / "sales", {"a.csv": HEADER + "2026-03-02,Sur,Taco,50,21\n"})
+    counts = "fecha,tienda,producto,stock\n2026-03-02,Sur,Taco,3\n2026-03-03,Sur,Taco,4\n"
+    stock = write_files(tmp_path / "stock", {"a.csv": counts})
+
+    run("stream-uploads", "sales", sales, "--checkpoint", tmp_path / "tills")
+    run("stream-low-stock", stock, "--checkpoint", tmp_path / "alerts", "--run-date", "2026-03-03")
+    run("import-csv", "inventory", stock)
+    run("star", "--run-date", "2026-03-03")
+    run("export-sales")
+
+    assert answer("SELECT stock, units_28d FROM low_stock_alerts") == ["|3|50|"]
+    assert answer("SELECT file_name, count(*) FROM inventory_archive GROUP BY 1") == ["|a.csv|2|"]
+    assert answer("SELECT sale_id, tienda, day_of_week FROM sales_extract") == ["|1|Sur|2|"]
+
+
+def test_posted_events_from_the_gate_to_a_backfill(run, answer, tmp_path):
+    posted = write_files(tmp_path / "posted", {"a.txt": "\n".join([payload(1), "{}", payload(2)])})
+    outgoing, as_text = tmp_path / "outgoing", ["--format", "text"]
+
+    run("stream-gate", posted, *as_text, "--outgoing", outgoing, "--checkpoint", tmp_path / "gate")
+    run("backfill", outgoing, *as_text)
+    run("compact-deliveries")
+
+    assert answer("SELECT * FROM vw_delivery_summary") == ["|2026-03-02|RECIBIDO|2|20.0|10.0|"]
+
+
 def test_every_named_query_is_listed_and_documented_with_its_purpose(capsys):
     main(["queries"])
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
