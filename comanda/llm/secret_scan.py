@@ -230,7 +230,7 @@ def _masked(text: Column, secrets: Column, mask: str) -> Column:
         def piece(stretch: Column) -> Column:
             low, high = stretch["low"].cast("int"), stretch["high"].cast("int")
             units = F.substr(wide, 4 * low + 1, 4 * (high - low))
-            return F.decode(F.concat(F.lit("﻿".encode("utf-32-be")), units), "UTF-32")
+            return F.decode(F.concat(F.lit("\ufeff".encode("utf-32-be")), units), "UTF-32")
 
         return F.transform(stretches, piece)
 
