@@ -33,7 +33,6 @@ COUNTS = (
     *_CHARACTER_CLASSES,
     "n_words",
     "n_short_words",
-    "n_distinct_words",
     "n_top_word",
     "n_doubled_words",
     "n_repeat_words",
@@ -51,7 +50,6 @@ RATIOS = {
     "stops_per_word": ("n_stops", "n_words"),
     "exclamation_share": ("n_exclamations", "word_chars"),
     "short_word_share": ("n_short_words", "n_words"),
-    "distinct_word_share": ("n_distinct_words", "n_words"),
     "top_word_share": ("n_top_word", "n_words"),
     "doubled_word_share": ("n_doubled_words", "n_words"),
     "repeat_word_share": ("n_repeat_words", "n_words"),
@@ -94,7 +92,7 @@ def _character_counts(words: Words) -> dict[str, np.ndarray]:
 
 def _word_counts(words: Words) -> dict[str, np.ndarray]:
     codes, dictionary = words.encode()
-    distinct, most = _distinct_per_text(words.rows, codes, len(words.counts))
+    _, most = _distinct_per_text(words.rows, codes, len(words.counts))
 
     starts = words.window_starts(REPEAT_WINDOW)
     hashes = rolling_hashes(word_hashes(dictionary)[0][codes], starts, REPEAT_WINDOW)
@@ -103,7 +101,6 @@ def _word_counts(words: Words) -> dict[str, np.ndarray]:
     return {
         "n_words": words.counts,
         "n_short_words": words.per_text(words.ends - words.starts <= 3),
-        "n_distinct_words": distinct,
         "n_top_word": most,
         "n_doubled_words": words.counts - words.per_text(run_starts(words.rows, codes)),
         "n_repeat_words": words.per_text(repeated, newly_covered),
