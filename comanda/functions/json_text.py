@@ -2,24 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# `from_json` stops after the first value and ignores whatever follows. A text is therefore
-# parsed as the first element of an array, and is whole only if this marker comes out second.
-_END = "end-of-text"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# A member's opening up to its colon, a string, a run without structure, or a bracket or comma.
+_TOKEN = rf'[{{,]\s*+{_STRING}\s*+:|{_STRING}|[^"{{}}\[\],]++|.'
+
 
+def _parse_whole(text: Column, marker: str, schema: str, holds: Callable[..., Column]) -> Column:
+    """Parse a text, or give null if anything follows its first value, which `from_json` ignores.
 
-def _parse_before(text: Column, marker: str, schema: str) -> Column:
-    framed = F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit(f",{marker}]")))
-    return F.from_json(framed, f"array<{schema}>", _STRICT)
+    The text is parsed as the first element of an array, and is whole only if a marker comes out
+    second. The marker holds the text's own hash, which no text can contain.
+    """
+    digest = F.sha2(text, 256)
+    framed = F.concat(F.lit("["), text, F.replace(F.lit(f",{marker}]"), F.lit("#"), digest))
+    parsed = F.from_json(F.when(F.is_valid_utf8(text), framed), f"array<{schema}>", _STRICT)
+    return F.get(parsed, F.when(holds(F.get(parsed, 1), digest), 0))
 
 
 def _whole_array(text: Column) -> Column:
-    parsed = _parse_before(text, f'["{_END}"]', "array<string>")
-    return F.get(parsed, F.when(F.array_contains(F.get(parsed, 1), _END), 0))
+    return _parse_whole(text, '["#"]', "array<string>", F.array_contains)
 
 
 def json_members(text: Column) -> Column:
@@ -27,8 +35,7 @@ def json_members(text: Column) -> Column:
 
     Strings lose their quotes, null stays null, and other values become their JSON text.
     """
-    parsed = _parse_before(text, f'{{"{_END}":null}}', "map<string,string>")
-    return F.get(parsed, F.when(F.map_contains_key(F.get(parsed, 1), _END), 0))
+    return _parse_whole(text, '{"#":null}', "map<string,string>", F.map_contains_key)
 
 
 def json_elements(text: Column) -> Column:
@@ -46,9 +53,28 @@ def json_elements(text: Column) -> Column:
 
 
 def without_member(text: Column, name: str) -> Column:
-    """A JSON object's text without the named top-level member."""
-    members = F.from_json(text, "map<string,variant>", _STRICT)
-    return F.to_json(F.map_filter(members, lambda key, _: key != name))
+    """A well-formed JSON object's text without the named top-level member, however often it occurs.
+
+    The other members keep their spelling, as parsing and writing them again could change them.
+    """
+
+    def step(state: Column, token: Column) -> Column:
+        lead, at, since = F.left(token, F.lit(1)), state["at"], state["since"]
+        depth = state["depth"] + lead.isin("{", "[").cast("int") - lead.isin("}", "]").cast("int")
+        opens_member, closes = (depth == 1) & lead.isin("{", ","), (depth == 0) & (lead == "}")
+        alone = F.concat(F.lit("{"), F.substr(token, F.lit(2)), F.lit("0}"))
+        stops = closes | (opens_member & F.array_contains(F.json_object_keys(alone), name))
+        longer = F.concat_ws("", state["kept"], F.substr(text, since, at - since))
+        return F.struct(
+            (at + F.length(token)).alias("at"),
+            depth.alias("depth"),
+            F.when(~stops, F.coalesce(since, F.when(opens_member, at))).alias("since"),
+            F.when(stops, longer).otherwise(state["kept"]).alias("kept"),
+        )
+
+    start = F.expr("struct(1 AS at, 0 AS depth, int(NULL) AS since, '' AS kept)")
+    kept = F.aggregate(F.regexp_extract_all(text, F.lit(_TOKEN), 0), start, step)["kept"]
+    return F.concat(F.lit("{"), F.substr(kept, F.lit(2)), F.lit("}"))
 
 
 def with_member(text: Column, name: str, value: Column) -> Column:

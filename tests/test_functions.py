@@ -8,6 +8,7 @@ import json
 import random
 from datetime import UTC, date, datetime
 from decimal import ROUND_HALF_UP, Decimal
+from hashlib import sha256
 
 import pytest
 from hypothesis import given, settings
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from comanda.functions import cells
 from comanda.functions.csv_text import csv_cells, text_lines
 from comanda.functions.dates import utc_date, utc_hour
-from comanda.functions.json_text import iso_text, json_elements, json_members
+from comanda.functions.json_text import iso_text, json_elements, json_members, without_member
 from comanda.functions.money import cents, mean_amount
 from comanda.functions.names import plain_form
 from comanda.session import session_settings
@@ -123,6 +124,27 @@ def test_json_members_keep_null_apart_from_absent(spark):
     assert dict(members) == {"a": None, "b": "7", "c": "3.0", "d": "[1]"}
 
 
+def test_a_text_cannot_end_its_own_frame(spark):
+    # Made-up attacks: each closes the frame early with a guess at the parser's marker.
+    guesses = ["end-of-text", "#", sha256(b'{"a":1}').hexdigest(), sha256(b"[1]").hexdigest()]
+    objects = [f'{{"a":1}},{{"{guess}":1}}] junk' for guess in guesses]
+    assert not any(evaluate(spark, json_members(F.col("value")), objects))
+    arrays = [f'[1],["{guess}"]' for guess in guesses]
+    assert not any(evaluate(spark, json_elements(F.col("value")), arrays))
+
+
+def test_removing_a_member_leaves_the_others_as_they_were_spelt(spark):
+    others = ['"n": {"a":1,"a":2}', '"e":1e400', f'"i":{"9" * 43}', '"s":"😀,\\"x\\":}[\\\\"']
+    others += ['\n"deep" : [{"x":1}, ",", {"y":{"x":[]}}]', '"X":null']
+    unwanted = ['"x":1', ' "\\u0078" : {"x":[1,{"k":"}"}],"z":2} ', '"x":"a,b"']
+    cases = [[*others[:at], member, *others[at:]] for at in range(7) for member in unwanted]
+    cases += [others, [*unwanted, *others, *unwanted]]
+    texts = [f" {{{','.join(members)}}}\r\n" for members in cases]
+    kept = f"{{{','.join(others)}}}"
+    assert evaluate(spark, without_member(F.col("value"), "x"), texts) == [kept] * len(texts)
+    assert all(json.loads(text) | {"x": 0} == json.loads(kept) | {"x": 0} for text in texts)
+
+
 def test_a_string_element_cannot_pass_for_an_object(spark):
     texts = ['[{"a":"\\""}, "{\\"a\\":1}", 7, null]', '{"a":1}', "[1] [2]", "[1", "[]"]
     expected = [['{"a":"\\""}', None, "7", None], None, None, None, []]
