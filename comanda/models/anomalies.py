@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from comanda.functions.money import cents
+from comanda.functions.money import cents, sum_or_zero
 from comanda.operators.joins import lookup
 from comanda.storage.scratch import materialize
 from comanda.tables import KEY, PAIR
@@ -29,10 +29,12 @@ def score_store_days(sales: DataFrame, threshold: float = THRESHOLD) -> DataFram
 
     Scores are deviations from the store's median in robust standard deviations, so the odd days
     do not hide themselves. A store with fewer than 14 days has no scores and is never flagged.
+    Only positive units count, and a day without any is scored as if it had sold half a unit.
     """
     store = Window.partitionBy("tienda")
-    days = _daily_signals(sales).withColumn("usual", F.median(F.log("units")).over(store))
-    days = materialize(days.withColumn("swing", F.log("units") - F.col("usual")))
+    log_units = F.log(F.greatest("units", F.lit(0.5)))
+    days = _daily_signals(sales).withColumn("usual", F.median(log_units).over(store))
+    days = materialize(days.withColumn("swing", log_units - F.col("usual")))
     bounded_swing = F.greatest(F.least("swing", F.lit(1.0)), F.lit(-1.0))
     chain = days.groupBy("fecha").agg(
         (F.sum(bounded_swing) / (F.count("*") + _NEUTRAL_STORES)).alias("chain_swing")
@@ -70,32 +72,35 @@ def score_store_days(sales: DataFrame, threshold: float = THRESHOLD) -> DataFram
 
 
 def _daily_signals(sales: DataFrame) -> DataFrame:
-    """Per store-day: units, revenue, and the raw revenue and mix signals."""
-    amount, units = cents("total"), F.col("cantidad")
+    """Per store-day: units, revenue, and the raw revenue and mix signals.
+
+    Rows without a product count as one more product.
+    """
+    amount, units = cents("total"), F.when(F.col("cantidad") > 0, F.col("cantidad"))
     products = (
-        sales.where(units > 0)
-        .dropna(subset=KEY)
+        sales.dropna(subset=["tienda", "fecha"])
         .groupBy(*KEY)
         .agg(
             F.sum(units).alias("units"),
             F.sum(amount).alias("cents"),
+            F.sum(F.when(units.isNotNull(), amount)).alias("priced_cents"),
             F.sum(F.when(amount.isNotNull(), units)).alias("priced_units"),
         )
     )
     # A product's usual weight is its median day times its days, which one huge day cannot move.
     pair = Window.partitionBy(*PAIR)
     weighted = products.withColumn("typical", F.median("units").over(pair)).withColumn(
-        "weight", F.col("typical") * F.count("*").over(pair)
+        "weight", F.col("typical") * F.count("units").over(pair)
     )
     days = weighted.groupBy("tienda", "fecha").agg(
-        F.sum("units").alias("units"),
+        sum_or_zero("units").alias("units"),
         (F.sum("cents") / 100).alias("venta_total"),
-        F.try_divide(F.sum("cents"), F.sum("priced_units")).alias("cents_per_unit"),
-        F.sum("typical").alias("typical"),
+        F.try_divide(F.sum("priced_cents"), F.sum("priced_units")).alias("cents_per_unit"),
+        F.sum(F.when(F.isnotnull("units"), F.col("typical"))).alias("typical"),
         F.sum(F.sqrt(F.col("units") * F.col("weight"))).alias("overlap"),
     )
     store_weight = F.sum("typical").over(Window.partitionBy("tienda"))
-    affinity = F.col("overlap") / F.sqrt(F.col("units") * store_weight)
+    affinity = F.try_divide("overlap", F.sqrt(F.col("units") * store_weight))
     return days.select(
         "tienda",
         "fecha",

@@ -11,8 +11,7 @@ from comanda.storage.scratch import Scratch, materialize
 from comanda.tables import KEY, PAIR
 
 SEGMENT_STARTS = 4
-STORES_PER_PEER_GROUP = 30
-MAX_PEER_GROUPS = 64
+PEER_GROUPS = 16
 _WHOLE_CHAIN = -1
 
 
@@ -62,13 +61,13 @@ def segment_stores(sales: DataFrame, segments: int = 6, min_days: int = 14) -> D
     )
 
 
-def suggest_products(units: DataFrame, places: int = 10) -> DataFrame:
+def suggest_products(units: DataFrame, places: int = 10, groups: int = PEER_GROUPS) -> DataFrame:
     """For each store in `product_units`, the best products that it does not sell yet.
 
-    Stores are clustered into peer groups by the products they carry. A product scores by its
-    weight in the peers' sales; those that no peer sells follow in the chain's order. A store with
-    n products finds its best candidates among the first n + `places` of either list, so stores
-    are never paired with all products or with each other.
+    Stores are clustered into so many `groups` of peers by the products they carry. A product
+    scores by its weight in the peers' sales; those that no peer sells follow in the chain's order.
+    A store with n products finds its best candidates among the first n + `places` of either list,
+    so stores are never paired with all products or with each other.
     """
     scratch, store = Scratch(units.sparkSession), Window.partitionBy("tienda")
     carried = scratch.materialize(
@@ -79,7 +78,6 @@ def suggest_products(units: DataFrame, places: int = 10) -> DataFrame:
         )
     )
     ranges = carried.groupBy("tienda").agg(F.count("*").alias("products"))
-    groups = min(max(ranges.count() // STORES_PER_PEER_GROUP, 2), MAX_PEER_GROUPS)
     peers = cluster_stores(carried, "presence", groups, scratch)
     memberships = union_all([peers, peers.withColumn("cluster", F.lit(_WHOLE_CHAIN))])
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from comanda.functions.dates import utc_date, utc_hour
 from comanda.quality.message_rules import CANCELLED, RECEIVED, order_events
+from comanda.storage.scratch import Scratch
 
 # Amounts outside this range count as its ends, so that keying errors do not bend the slope.
 AMOUNT_RANGE = (1.0, 1000.0)
@@ -53,14 +54,18 @@ def train_risk_model(orders: DataFrame, cutoff: datetime, model_path: str) -> No
     examples = orders.where(F.col("received_at") < cutoff).select(
         "received_at", "monto", known_cancelled.cast("double").alias("label")
     )
-    # One notional order of each outcome keeps the fit defined while either has not occurred.
+    # A notional order stands in for an outcome that has not occurred, to keep the fit defined.
     notional = orders.sparkSession.range(2, numPartitions=1).select(
         F.lit(cutoff).alias("received_at"),
         F.lit(AMOUNT_RANGE[1] ** 0.5).alias("monto"),
         F.col("id").cast("double").alias("label"),
     )
-    training = examples.unionByName(notional).select(_features().alias("features"), "label")
-    LogisticRegression(regParam=REGULARISATION, maxIter=50).fit(training).save(model_path)
+    with Scratch(orders.sparkSession) as scratch:
+        examples = scratch.materialize(examples)
+        outcomes = [row.label for row in examples.select("label").distinct().collect()]
+        training = examples.unionByName(notional.where(~F.col("label").isin(outcomes)))
+        regression = LogisticRegression(regParam=REGULARISATION, maxIter=50)
+        regression.fit(training.select(_features().alias("features"), "label")).save(model_path)
 
 
 def score_orders(orders: DataFrame, model_path: str) -> DataFrame:

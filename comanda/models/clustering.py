@@ -14,22 +14,23 @@ from comanda.operators.ordering import number_rows
 from comanda.session import run_together
 from comanda.storage.scratch import Scratch
 
-# Cluster centres are dense and are broadcast. Beyond this many products, some share a
-# coordinate, which keeps the centres' size bounded.
-MAX_COORDINATES = 1 << 16
-
 
 def cluster_stores(
     pairs: DataFrame, value: str, clusters: int, scratch: Scratch, starts: int = 1
 ) -> DataFrame:
-    """Each store's `cluster`, from 0, by the best of several k-means runs over its products."""
+    """Each store's `cluster`, from 0, by the best of several k-means runs over its products.
+
+    Every product has a coordinate of its own, so a centre is as large as the product catalogue,
+    whatever the number of stores. With fewer distinct stores than clusters, some stay unused.
+    """
     vectors = _store_vectors(pairs, value, scratch)
     if vectors.isEmpty():
         return vectors.select("tienda", F.lit(0).alias("cluster"))
 
     def fit(seed: int) -> KMeansModel:
-        means = KMeans(k=clusters, seed=seed, initSteps=5, maxIter=40, predictionCol="cluster")
-        return means.fit(vectors)
+        # The block solver fails when there are fewer distinct vectors than clusters.
+        means = KMeans(k=clusters, seed=seed, initSteps=5, maxIter=40, solver="row")
+        return means.setPredictionCol("cluster").fit(vectors)
 
     models = run_together(pairs.sparkSession, *[partial(fit, seed) for seed in range(starts)])
     best = min(models, key=lambda model: model.summary.trainingCost)
@@ -37,14 +38,13 @@ def cluster_stores(
 
 
 def _store_vectors(pairs: DataFrame, value: str, scratch: Scratch) -> DataFrame:
-    """One sparse vector per store, with at most `MAX_COORDINATES` entries."""
+    """One sparse vector per store, with an entry for each of its products."""
     products = pairs.select("producto").distinct()
-    numbered = number_rows(products, ["producto"], "product_no", start=0, scratch=scratch)
-    width = min(max(numbered.count(), 1), MAX_COORDINATES)
+    numbered = number_rows(products, ["producto"], "index", start=0, scratch=scratch)
+    width = max(numbered.count(), 1)
     entries = (
         pairs.join(numbered, "producto")
-        .groupBy("tienda", (F.col("product_no") % width).alias("index"))
-        .agg(F.sum(value).alias("value"))
+        .select("tienda", "index", F.col(value).alias("value"))
         .groupBy("tienda")
         .agg(F.sort_array(F.collect_list(F.struct("index", "value"))).alias("entries"))
     )

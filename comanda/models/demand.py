@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
 from datetime import date
 
 import numpy as np
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comanda.functions.money import is_finite
-from comanda.storage.scratch import materialize
+from comanda.storage.scratch import Scratch, materialize
 from comanda.tables import PAIR
 
 LEVEL_WEIGHT = 0.3
@@ -20,9 +20,11 @@ TREND_WEIGHT = 0.1
 # Below this sum of squared log-price deviations, a product's price has not really moved.
 MIN_PRICE_VARIATION = 0.001
 
-FIT_TOLERANCE = 1e-6
-MAX_FIT_PASSES = 500
-_REMEMBERED_PASSES = 30
+# The fit ends when every day's expected units are this close to the real ones, as a log ratio.
+FIT_TOLERANCE = 1e-5
+# Further off than this, scaling each day to its total gains more than a Newton step.
+_NEWTON_RANGE = 0.5
+_STORES_AT_ONCE = 256
 
 
 def daily_units(sales: DataFrame) -> DataFrame:
@@ -57,59 +59,79 @@ def smoothed_demand(sales: DataFrame, planning_date: date) -> DataFrame:
 def store_and_day_factors(sales: DataFrame) -> DataFrame:
     """Explain each store-day's units as a store factor times a day factor.
 
-    Iterative proportional fitting makes the expected units add up to the real ones for every
-    store and every day. Store factors follow from the day factors without a shuffle, so only
-    one number per calendar day is collected and broadcast in a pass.
+    The expected units add up to the real ones for every store and every day. Store factors follow
+    from the day factors, so a pass over the stores gives a system of one equation per day. Its
+    size depends on the calendar alone, and it is all that is collected.
     """
     spark, store = sales.sparkSession, Window.partitionBy("tienda")
-    store_factor = F.sum("units").over(store) / F.sum("day_factor").over(store)
     cells = materialize(daily_units(sales)).withColumn("day", F.unix_date("fecha"))
-    by_store = cells.repartition("tienda").sortWithinPartitions("tienda").persist()
-
-    def expect(rows: DataFrame, log_factors: np.ndarray) -> DataFrame:
-        factors = pa.table({"day": pa.array(days, pa.int32()), "day_factor": np.exp(log_factors)})
-        return (
-            rows.join(F.broadcast(spark.createDataFrame(factors)), "day")
-            .withColumn("store_factor", store_factor)
-            .withColumn("expected_units", F.col("store_factor") * F.col("day_factor"))
-        )
-
-    def misfit(log_factors: np.ndarray) -> np.ndarray:
-        shortfall = F.log(F.sum("units") / F.sum("expected_units"))
-        by_day = dict(expect(by_store, log_factors).groupBy("day").agg(shortfall).collect())
-        return np.array([by_day[day] for day in days])
-
-    try:
-        days = sorted(row.day for row in by_store.select("day").distinct().collect())
-        fitted = _fixed_point(misfit, np.zeros(len(days)))
-    finally:
-        by_store.unpersist()
-    return expect(cells, fitted).select(
-        "tienda", "fecha", "units", "store_factor", "day_factor", "expected_units"
+    totals = cells.groupBy("day").agg(F.sum("units"), F.count("*")).toArrow().sort_by("day")
+    days, units, open_stores = (column.to_numpy() for column in totals.columns)
+
+    with Scratch(spark) as scratch:
+        series = [F.sum("units").alias("units"), F.collect_list("day").alias("days")]
+        stores = scratch.materialize(cells.groupBy("tienda").agg(*series).drop("tienda"))
+        log_factors = np.log(units / open_stores)
+        while (step := _fitting_step(_day_overlaps(stores, days, log_factors), units)).any():
+            log_factors += step
+
+    centred = log_factors - (np.median(log_factors) if len(days) else 0)
+    factors = spark.createDataFrame(pa.table({"day": days, "day_factor": np.exp(centred)}))
+    return (
+        cells.join(F.broadcast(factors), "day")
+        .withColumn("store_factor", F.sum("units").over(store) / F.sum("day_factor").over(store))
+        .withColumn("expected_units", F.col("store_factor") * F.col("day_factor"))
+        .select("tienda", "fecha", "units", "store_factor", "day_factor", "expected_units")
     )
 
 
-def _fixed_point(correction: Callable[[np.ndarray], np.ndarray], point: np.ndarray) -> np.ndarray:
-    """Find where `correction` vanishes, with Anderson acceleration.
+def _day_overlaps(stores: DataFrame, days: np.ndarray, log_factors: np.ndarray) -> np.ndarray:
+    """For two days, the sum over stores of units times the shares expected on either day.
+
+    A day's row therefore adds up to its expected units.
+    """
 
-    Plain steps crawl when stores overlap on few days. Extrapolating from earlier passes does
-    not, and an extrapolation that makes things much worse is dropped for a plain step.
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(days), len(days)))
+        for batch in batches:
+            for at in range(0, len(batch), _STORES_AT_ONCE):
+                units, own_days = batch[at : at + _STORES_AT_ONCE].columns
+                day_no = days.searchsorted(own_days.flatten().to_numpy())
+                shares = np.zeros((len(units), len(days)))
+                shares[own_days.value_parent_indices(), day_no] = np.exp(log_factors[day_no])
+                shares /= shares.sum(axis=1, keepdims=True)
+                sums += (shares.T * units.to_numpy()) @ shares
+        first, second = sums.nonzero()
+        yield pa.record_batch({"first": first, "second": second, "overlap": sums[first, second]})
+
+    parts = stores.mapInArrow(add_up, "first bigint, second bigint, overlap double")
+    first, second, sums = parts.groupBy("first", "second").sum("overlap").toArrow().columns
+    overlaps = np.zeros((len(days), len(days)))
+    overlaps[first.to_numpy(), second.to_numpy()] = sums.to_numpy()
+    return overlaps
+
+
+def _fitting_step(overlaps: np.ndarray, units: np.ndarray) -> np.ndarray:
+    """What to add to the days' log factors; zero once they fit.
+
+    Both kinds of step lower the same convex loss, so the fit always ends. Scaling alone would
+    crawl where stores overlap on few days. The Newton step is damped by how far it moves any two
+    overlapping days apart, which makes a line search unnecessary.
     """
-    corrections: list[np.ndarray] = []
-    stepped: list[np.ndarray] = []
-    for _ in range(MAX_FIT_PASSES):
-        step = correction(point)
-        if np.abs(step).max(initial=0) < FIT_TOLERANCE:
-            return point
-        if len(stepped) > 1 and np.linalg.norm(step) > 2 * np.linalg.norm(corrections[-1]):
-            point, corrections, stepped = stepped[-1], [], []
-            continue
-        corrections = [*corrections, step][-_REMEMBERED_PASSES:]
-        stepped = [*stepped, point + step][-_REMEMBERED_PASSES:]
-        weights = np.linalg.lstsq(np.diff(corrections, axis=0).T, step, rcond=1e-10)[0]
-        jump = np.diff(stepped, axis=0).T @ weights
-        point = stepped[-1] - jump / max(1.0, np.abs(jump).max())
-    raise RuntimeError(f"store and day factors did not settle in {MAX_FIT_PASSES} passes")
+    expected = overlaps.sum(axis=1)
+    misfit = np.asarray_chkfinite(np.log(units / expected))
+    worst = np.abs(misfit).max(initial=0)
+    if worst < FIT_TOLERANCE:
+        return np.zeros(len(units))
+    if worst > _NEWTON_RANGE:
+        return misfit
+    # The ridge settles the scale, which the factors of each connected set of days leave open.
+    scale = np.sqrt(expected)
+    curvature = (1 + 1e-11) * np.eye(len(units)) - overlaps / np.outer(scale, scale)
+    step = np.linalg.solve(curvature, (units - expected) / scale) / scale
+    first, second = overlaps.nonzero()
+    reach = np.abs(step[first] - step[second]).max()
+    return step * np.log1p(reach) / reach
 
 
 def price_elasticities(sales: DataFrame) -> DataFrame:

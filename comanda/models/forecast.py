@@ -24,7 +24,6 @@ from comanda.tables import KEY, PAIR
 
 HORIZON_DAYS = 14
 BASELINE_DAYS = 28
-HISTORY_DAYS = 112
 LEVEL_HALF_LIFE_DAYS = 28
 SHARE_HALF_LIFE_DAYS = 56
 # The chance that a store still trades halves with every so many days since its last sale.
@@ -33,6 +32,8 @@ SILENCE_HALF_LIFE_DAYS = 3
 CHAIN_PATTERN_WEEKS = 4
 # Empty days assumed before a store's first, so that a name seen once does not become a store.
 DOUBT_DAYS = 2
+# A gap in a store's days counts less the longer ago it began, so a date years off adds none.
+GAP_HALF_LIFE_DAYS = 56
 # When learning, a day counts for at most this multiple of the product's usual day.
 SPIKE_FACTOR = 5
 
@@ -41,7 +42,8 @@ def backtest(sales: DataFrame, cutoff: date) -> DataFrame:
     """Forecasts made on `cutoff`, beside a flat 28-day baseline and the units really sold."""
     scratch = Scratch(sales.sparkSession)
     last_day = cutoff + timedelta(days=HORIZON_DAYS)
-    actual = _daily_units(sales, last_day, HORIZON_DAYS).withColumnRenamed("units", "actual_units")
+    tested = sales.where(in_days_ending("fecha", last_day, HORIZON_DAYS))
+    actual = _daily_units(tested).withColumnRenamed("units", "actual_units")
     return scratch.materialize(
         forecast(sales, cutoff, scratch)
         .join(actual, KEY, "left")
@@ -59,8 +61,9 @@ def squared_errors(tested: DataFrame) -> DataFrame:
 
 
 def forecast(sales: DataFrame, cutoff: date, scratch: Scratch | None = None) -> DataFrame:
-    """Forecast from the sales up to `cutoff`, for what each store sold in the last 28 days."""
-    history = materialize(_with_spikes_cut(_daily_units(sales, cutoff, HISTORY_DAYS)), scratch)
+    """Forecast from all sales up to `cutoff`, for what each store sold in the last 28 days."""
+    known = sales.where(F.col("fecha") <= cutoff)
+    history = materialize(_with_spikes_cut(_daily_units(known)), scratch)
     ahead = F.sequence(F.lit(cutoff + timedelta(1)), F.lit(cutoff + timedelta(HORIZON_DAYS)))
     weekday_units = F.try_element_at("by_weekday", F.dayofweek("fecha"))
     return (
@@ -71,13 +74,13 @@ def forecast(sales: DataFrame, cutoff: date, scratch: Scratch | None = None) ->
     )
 
 
-def _daily_units(sales: DataFrame, last_day: date, days: int) -> DataFrame:
-    sold = sales.where(in_days_ending("fecha", last_day, days) & (F.col("cantidad") > 0))
+def _daily_units(sales: DataFrame) -> DataFrame:
+    sold = sales.where(F.col("cantidad") > 0)
     return sold.dropna(subset=KEY).groupBy(*KEY).agg(F.sum("cantidad").alias("units"))
 
 
-def _recency(cutoff: date, half_life_days: int) -> Column:
-    return F.pow(0.5, F.datediff(F.lit(cutoff), "fecha") / half_life_days)
+def _recency(cutoff: date, half_life_days: int, day: Column | str = "fecha") -> Column:
+    return F.pow(0.5, F.datediff(F.lit(cutoff), day) / half_life_days)
 
 
 def _with_spikes_cut(history: DataFrame) -> DataFrame:
@@ -92,13 +95,14 @@ def _with_spikes_cut(history: DataFrame) -> DataFrame:
 
 def _product_shares(history: DataFrame, cutoff: date) -> DataFrame:
     recent = F.when(in_days_ending("fecha", cutoff, BASELINE_DAYS), F.col("units"))
+    store_weight = F.sum("weight").over(Window.partitionBy("tienda"))
     return (
         history.groupBy(*PAIR)
         .agg(
             F.sum(F.col("steady") * _recency(cutoff, SHARE_HALF_LIFE_DAYS)).alias("weight"),
             (sum_or_zero(recent) / BASELINE_DAYS).alias("baseline_units"),
         )
-        .withColumn("share", F.col("weight") / F.sum("weight").over(Window.partitionBy("tienda")))
+        .withColumn("share", F.try_divide("weight", store_weight))
         .where(F.col("baseline_units") > 0)
     )
 
@@ -107,10 +111,13 @@ def _store_outlook(history: DataFrame, cutoff: date) -> DataFrame:
     """Each store's expected units on an average day, as `level`, and `by_weekday`."""
     store, units = Window.partitionBy("tienda"), F.col("units")
     recency = _recency(cutoff, LEVEL_HALF_LIFE_DAYS)
+    previous = F.lag("fecha").over(store.orderBy("fecha"))
+    missed = (F.datediff("fecha", previous) - 1) * _recency(cutoff, GAP_HALF_LIFE_DAYS, previous)
     weekdays = (
         history.groupBy("tienda", "fecha")
         .agg(F.sum("steady").alias("units"))
         .withColumn("mean", F.avg(units).over(store))
+        .withColumn("missed", missed)
         .groupBy("tienda", F.dayofweek("fecha").alias("weekday"))
         .agg(
             F.count("*").alias("days"),
@@ -118,7 +125,7 @@ def _store_outlook(history: DataFrame, cutoff: date) -> DataFrame:
             F.max("mean").alias("mean"),
             F.sum(recency).alias("recent_days"),
             F.sum(recency * units).alias("recent_units"),
-            F.min("fecha").alias("first_day"),
+            sum_or_zero("missed").alias("missed"),
             F.max("fecha").alias("last_day"),
         )
     )
@@ -127,8 +134,9 @@ def _store_outlook(history: DataFrame, cutoff: date) -> DataFrame:
     pattern = (units / F.col("mean") + CHAIN_PATTERN_WEEKS * F.col("chain_pattern")) / (
         F.col("days") + CHAIN_PATTERN_WEEKS
     )
-    when_trading = F.sum("recent_units") / F.sum(F.col("recent_days") * F.col("pattern"))
-    lifetime = F.datediff(F.max("last_day"), F.min("first_day")) + 1
+    usual_days = F.sum(F.col("recent_days") * F.col("pattern"))
+    when_trading = F.try_divide(F.sum("recent_units"), usual_days)
+    lifetime = F.sum("days") + F.sum("missed")
     silence = F.datediff(F.lit(cutoff), F.max("last_day"))
     chance = F.sum("days") / (lifetime + DOUBT_DAYS) * F.pow(0.5, silence / SILENCE_HALF_LIFE_DAYS)
     patterns = F.map_from_entries(F.collect_list(F.struct("weekday", "pattern")))

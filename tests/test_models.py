@@ -52,10 +52,12 @@ def test_store_and_day_factors_reproduce_both_totals(spark, snapshot):
     assert_factors_fit(queries.store_day_expected_units(spark, snapshot))
 
 
-def test_factors_settle_for_stores_that_barely_overlap(spark):
-    pick = random.Random(1)
-    days = [(store, store + offset) for store in range(12) for offset in (0, 1)]
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_factors_settle_for_stores_that_barely_overlap(spark, seed):
+    pick = random.Random(seed)
+    days = [(store, store + offset) for store in range(140) for offset in (0, 1)]
     sales = [(day(n), f"S{store}", "Taco", pick.randrange(1, 500), 1.0) for store, n in days]
+    sales += [(day(-9), "Apart", "Taco", 10**9, 1.0), (day(-8), "Apart", "Taco", 1, 1.0)]
     assert_factors_fit(demand.store_and_day_factors(frame(spark, SALES_FINAL, sales)))
 
 
@@ -106,6 +108,33 @@ def test_the_forecast_tells_a_gap_in_the_files_from_a_closure(spark):
     assert still_silent[day(2)] < 1 and after_gap[day(2)] > 7.5
 
 
+def test_the_forecast_reads_all_history_and_is_not_misled_by_a_wrong_date(spark):
+    learned = forecasts(spark, STEADY_SALES)
+    misdated = [(day(-700_000), store, "Taco", 10, 1.0) for store in ("Sur", "Gone")]
+    assert forecasts(spark, STEADY_SALES + misdated) == pytest.approx(learned, rel=0.1)
+    flat_weeks = [(day(n), "Sur", "Taco", 15, 1.0) for n in range(-400, -200)]
+    flattened = forecasts(spark, STEADY_SALES + flat_weeks)
+    assert flattened[day(7)] / flattened[day(2)] < 2 < learned[day(7)] / learned[day(2)]
+
+
+@pytest.mark.parametrize("stores", [1, 3, 5])
+def test_a_few_stores_with_one_menu_are_one_segment_with_nothing_to_add(spark, stores):
+    menu = [(f"S{store}", f"P{p}", p + 1, 1.0) for store in range(stores) for p in range(12)]
+    sales = frame(spark, SALES_FINAL, [(day(n), *sale) for sale in menu for n in range(14)])
+    segments = table_of(assortment.segment_stores(sales))
+    assert (len(segments), segments.segment.nunique()) == (stores, 1)
+    assert assortment.holdout_suggestions(sales).isEmpty()
+
+
+def test_products_stay_apart_in_a_very_large_catalogue(spark):
+    own = [(f"S{n}", f"P{p:05d}") for n, p in enumerate([0, 1, 2, 3, 65_536])] + [("All", "P00000")]
+    sales = frame(spark, SALES_FINAL, [(day(n), *pair, 1, 1.0) for pair in own for n in range(14)])
+    catalogue = spark.range(65_537).selectExpr(
+        "DATE '2026-03-01'", "'All'", "format_string('P%05d', id)", "1L", "1D"
+    )
+    assert table_of(assortment.segment_stores(sales.union(catalogue))).segment.nunique() == 6
+
+
 def test_segments_are_tight_and_distances_exact(spark, large):
     units = """
         SELECT tienda, producto, CAST(cantidad AS DOUBLE) AS units FROM sales_final
@@ -191,15 +220,19 @@ def test_planted_odd_days_are_flagged_but_a_chain_wide_holiday_is_not(spark):
             for product, sold in zip(products, units):
                 sales.append((day(n), f"S{store}", product, sold * factor, sold * factor * price))
     sales += [(day(n), "New", "A", 10**n, 1.0) for n in range(1, 5)]
+    sales += [(day(41), "S3", "A", 0, 2.0), (day(41), "S3", None, None, 3.0)]
 
     scored = anomalies.score_store_days(frame(spark, SALES_FINAL, sales))
 
     flagged = rows_of(scored.where("is_unusual").select("tienda", "fecha", "reasons"))
     planted = [("S0", day(10), "units"), ("S1", day(11), "revenue"), ("S2", day(12), "mix")]
-    assert sorted(flagged) == planted
+    assert sorted(flagged) == [*planted, ("S3", day(41), "units")]
+    assert rows_of(scored.where("units = 0").select("venta_total")) == [(5.0,)]
 
 
 def test_few_real_days_are_unusual(spark, samples):
     days = table_of(queries.unusual_store_days(spark, str(samples / "sf0.01")))
-    assert not days.duplicated(["tienda", "fecha"]).any()
+    sold = "SELECT DISTINCT tienda, fecha FROM sales_final WHERE COLUMNS('fecha|tienda') NOT NULL"
+    store_days = rows_of(run_sql(samples / "sf0.01", sold))
+    assert sorted(zip(days.tienda, days.fecha)) == sorted(store_days)
     assert 0 < days.is_unusual.mean() < 0.05
