@@ -14,24 +14,24 @@ def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
 
     Each text is written with a gap at every position, in place of a character or between two.
     Texts that share such a pattern are all within one edit of each other, so linking each to
-    the smallest connects them without listing pairs. A pattern has at most one text for each
-    character of the alphabet, and one more.
+    one of them connects them without listing pairs. A pattern has at most one text for each
+    character of the alphabet, and one more. Patterns and texts are shuffled as digests, so the
+    shuffled bytes grow only in proportion to a text's length.
     """
     text, cut = F.col("node"), F.col("cut")
-    patterns = (
-        texts.select(F.col(column).alias("node"))
-        .distinct()
-        .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(text))))
+    nodes = texts.select(F.col(column).alias("node")).distinct().withColumn("id", F.md5(text))
+    around = F.concat(F.left(text, cut), F.substr(text, cut + F.col("dropped") + 1))
+    links = (
+        nodes.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(text))))
         .withColumn("dropped", F.explode(F.array(F.lit(0), F.lit(1))))
         .where(cut + F.col("dropped") <= F.length(text))
-        .select(
-            "node",
-            F.left(text, cut).alias("before"),
-            F.substr(text, cut + F.col("dropped") + 1).alias("after"),
-        )
+        .select("id", "cut", F.md5(around).alias("around"))
+        .select("id", F.min("id").over(Window.partitionBy("cut", "around")).alias("root_id"))
+        .where(F.col("id") != F.col("root_id"))
+        .distinct()
     )
-    smallest = F.min("node").over(Window.partitionBy("before", "after"))
-    return patterns.select("node", smallest.alias("root")).where(text != F.col("root")).distinct()
+    roots = nodes.toDF("root", "root_id")
+    return links.join(nodes, "id").join(roots, "root_id").select("node", "root")
 
 
 def connected_components(links: DataFrame, scratch: Scratch | None = None) -> DataFrame:
