@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,3 +29,8 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     computed = rows.withColumns({drafts[name]: column for name, column in columns.items()})
     values = F.struct(*[F.col(draft).alias(name) for name, draft in drafts.items()])
     return computed.select("*", F.inline(F.array(values))).drop(*drafts.values())
+
+
+def with_constants(rows: DataFrame, values: Mapping[str, object]) -> DataFrame:
+    """Add columns that have the same value in every row."""
+    return rows.withColumns({name: F.lit(value) for name, value in values.items()})

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import batched, chain
+from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -13,6 +16,9 @@ COMPLETE = "_COMPLETE"
 # Spark takes names that start with either character for markers, not data.
 _VISIBLE = "[!_.]*"
 
+_MOVING_THREADS = 32
+_FILES_PER_MOVE = 8
+
 
 class SharedPath:
     """A file or folder that every machine of the cluster can reach."""
@@ -35,6 +41,11 @@ class SharedPath:
         """The last part of the path."""
         return self._uri.rsplit("/", 1)[-1]
 
+    @property
+    def arrow_uri(self) -> str:
+        """The path as Arrow's file systems take it, for code that runs in tasks."""
+        return quote(self._uri.replace("s3a://", "s3://", 1), safe="/:@")
+
     def exists(self) -> bool:
         """Whether a file or folder is there."""
         return self._files.exists(self._path)
@@ -48,6 +59,11 @@ class SharedPath:
         """Whether the folder has any visible entry, found without fetching their names."""
         return len(self._entries(_VISIBLE)) > 0
 
+    def has_parquet_files(self) -> bool:
+        """Whether the folder or any of its partition folders holds a Parquet file."""
+        folders = (self / entry.getPath().getName() for entry in self._entries("*=*"))
+        return any(len(folder._entries("*.parquet")) for folder in chain([self], folders))
+
     def make_folder(self) -> None:
         """Create the folder and its parents, if they are absent."""
         self._files.mkdirs(self._path)
@@ -61,10 +77,14 @@ class SharedPath:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
+    def modified(self) -> int:
+        """The modification time in milliseconds since 1970."""
+        return self._files.getFileStatus(self._path).getModificationTime()
+
     def set_modified(self, epoch_millis: int) -> bool:
         """Set the modification time, and tell whether the file system honoured it."""
         self._files.setTimes(self._path, epoch_millis, -1)
-        return self._files.getFileStatus(self._path).getModificationTime() == epoch_millis
+        return self.modified() == epoch_millis
 
     def _entries(self, pattern: str) -> Sequence:
         wanted = self._spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
@@ -116,7 +136,17 @@ def add_files_once(
     """
     earlier = complete_writes(receipts, load_id).get(load_id)
     receipt = earlier or write_complete(receipts, load_id, write)
-    for file in (receipt / DATA).children():
-        if not (destination := target / file.name).exists():
-            file.move_to(destination)
+    move_missing_files(receipt, target)
     return receipt
+
+
+def move_missing_files(receipt: SharedPath, target: SharedPath) -> None:
+    """Move a complete write's files into a folder, many at once, as a move may be a copy."""
+
+    def move(files: Sequence[SharedPath]) -> None:
+        for file in files:
+            if not (destination := target / file.name).exists():
+                file.move_to(destination)
+
+    with ThreadPoolExecutor(_MOVING_THREADS) as pool:
+        list(pool.map(move, batched((receipt / DATA).children(), _FILES_PER_MOVE)))

@@ -19,10 +19,10 @@ def same_partitions(rows: DataFrame, column: str) -> Column:
 
     One value per partition is collected, so that Spark can skip all others while planning.
     """
-    text = F.col(column).cast("string")
-    values = [row[0] for row in rows.select(column).distinct().select(text).collect()]
-    named = text.isin([value for value in values if value is not None])
-    return F.when(text.isNull(), None in values).otherwise(named)
+    texts = [row[0] for row in rows.select(F.col(column).cast("string")).distinct().collect()]
+    kind = rows.schema[column].dataType
+    named = F.col(column).isin([F.lit(text).cast(kind) for text in texts if text is not None])
+    return named | F.isnull(column) if None in texts else named & F.isnotnull(column)
 
 
 def upsert(

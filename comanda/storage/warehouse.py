@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +16,15 @@ from comanda.storage.files import (
     SharedPath,
     add_files_once,
     complete_writes,
+    move_missing_files,
     write_complete,
 )
 from comanda.tables import Table
 
 log = logging.getLogger(__name__)
 
+DATABASE_PREFIX = "comanda_"
+
 
 class Warehouse:
     """Tables stored below one location, each in a folder of its name.
@@ -37,7 +41,7 @@ class Warehouse:
         self.spark = spark
         self.location = SharedPath(spark, location)
         digest = hashlib.sha256(str(self.location).encode()).hexdigest()
-        self.database = database or f"comanda_{digest[:12]}"
+        self.database = database or f"{DATABASE_PREFIX}{digest[:12]}"
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {_identifier(self.database)} "
             f"LOCATION {_literal(self.location)}"
@@ -69,7 +73,7 @@ class Warehouse:
         """Register the other tables that have data below the location, by their files' schemas."""
         for folder in self.location.children():
             name = self.qualified(folder.name)
-            if not self.spark.catalog.tableExists(name) and folder.has_children():
+            if not self.spark.catalog.tableExists(name) and folder.has_parquet_files():
                 self.spark.catalog.createTable(name, str(folder), "parquet")
                 if any(column.isPartition for column in self.spark.catalog.listColumns(name)):
                     self.spark.catalog.recoverPartitions(name)
@@ -101,42 +105,77 @@ class Warehouse:
     def replace(self, table: Table, rows: DataFrame, *, clustered: bool = False) -> None:
         """Make the rows a table's whole content, creating it if needed.
 
+        The new rows are written in full before any stored ones go, so a failed write keeps those.
         Pass `clustered` for rows that are already ordered by the partition column, to save the
         shuffle that otherwise keeps every task from writing to every partition.
         """
         self.ensure(table)
         rows = rows.select(*table.columns)
-        self._insert(table, rows if clustered else _by_partition(table, rows), "OVERWRITE")
+        arranged = rows if clustered else _by_partition(table, rows)
+        if not (self.location / table.name).has_children():
+            self._insert(table, arranged, "OVERWRITE")
+        elif table.partitioned_by:
+            self.overwrite_partitions(table, arranged)
+            self.empty_partitions(table, self.read(table), keep=rows)
+        else:
+            self.rewrite_partitions(table, rows)
+
+    def overwrite_partitions(self, table: Table, rows: DataFrame) -> None:
+        """Write rows once, as they are spread, and then swap in the partitions that they name.
+
+        A crash during the swap can lose a partition, so this is for rows that can be made again.
+        """
+        self._insert(table, rows, "OVERWRITE", partitions="dynamic")
+
+    def replace_partition(self, table: Table, value: date, rows: DataFrame) -> None:
+        """Make the rows, even if there are none, the content of one date's partition."""
+        self.ensure(table)
+        column = table.partitioned_by
+        rows = rows.withColumn(column, F.lit(value)).select(*table.columns)
+        was_stored = (self.location / f"{table.name}/{column}={value}").exists()
+        self.overwrite_partitions(table, rows.hint("rebalance"))
+        if was_stored and rows.isEmpty():
+            self._empty_partition(table, str(value))
+
+    def empty_partitions(self, table: Table, named: DataFrame, keep: DataFrame) -> None:
+        """Delete the rows of the partitions that occur in `named` but not in `keep`."""
+        column = table.partitioned_by
+        gone = named.select(column).distinct().subtract(keep.select(column).distinct())
+        for (value,) in gone.select(F.col(column).cast("string")).collect():
+            self._empty_partition(table, value)
 
     def empty(self, table: Table) -> None:
         """Delete all rows of a table and keep its definition."""
         self.register(table)
         self._finish_rewrites(table)
-        fields = self.read(table).schema
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-        self._insert(table, self.spark.range(0).select(*nulls), "OVERWRITE")
+        self._insert(table, self._no_rows(table), "OVERWRITE")
 
-    def rewrite_partitions(self, table: Table, rows: DataFrame, *, clustered: bool = False) -> None:
+    def rewrite_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows`, which may be derived from the table.
 
         Spark swaps partition folders one by one, and a crash between two steps would lose one.
         The new content is therefore saved in full first; `ensure` completes the swap from it.
-        An unpartitioned table is replaced whole. For `clustered`, see `replace`.
+        An unpartitioned table is replaced whole.
         """
         entry = write_complete(self._journal(table), "rewrite", rows.write.parquet)
-        self._apply_rewrite(table, entry, clustered)
+        self._apply_rewrite(table, entry)
         entry.remove()
 
     def append_once(self, table: Table, rows: DataFrame, load_id: str) -> SharedPath:
         """Add rows to an unpartitioned table unless this load already has; give its receipt."""
         if table.partitioned_by:
             raise ValueError(f"{table.name} is partitioned; use rewrite_partitions")
-        folder, receipts = self.location / table.name, self.location / f"_loads/{table.name}"
         write = rows.select(*table.columns).write.parquet
-        receipt = add_files_once(folder, receipts, load_id, write)
+        receipt = add_files_once(self.location / table.name, self._receipts(table), load_id, write)
         self.spark.catalog.refreshTable(self.qualified(table.name))
         return receipt
 
+    def finish_loads(self, table: Table) -> None:
+        """Add the rest of any `append_once` that a crash interrupted, while its job is stopped."""
+        for receipt in complete_writes(self._receipts(table)).values():
+            move_missing_files(receipt, self.location / table.name)
+        self.spark.catalog.refreshTable(self.qualified(table.name))
+
     def publish_view(self, name: str, query: str) -> None:
         """Create or replace a view. It is stored as text, so it follows its tables."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
@@ -153,16 +192,30 @@ class Warehouse:
             log.warning("%s: finishing the interrupted rewrite in %s", table.name, entry)
             self._apply_rewrite(table, entry)
 
-    def _apply_rewrite(self, table: Table, entry: SharedPath, clustered: bool = False) -> None:
+    def _apply_rewrite(self, table: Table, entry: SharedPath) -> None:
         rows = self.spark.read.schema(self.read(table).schema).parquet(str(entry / DATA))
-        rows = rows if clustered else _by_partition(table, rows)
-        self._insert(table, rows, "OVERWRITE", partitions="dynamic")
+        self.overwrite_partitions(table, _by_partition(table, rows))
         (entry / COMPLETE).move_to(entry / "_APPLIED")
 
-    def _insert(self, table: Table, rows: DataFrame, verb: str, partitions: str = "static") -> None:
+    def _receipts(self, table: Table) -> SharedPath:
+        return self.location / f"_loads/{table.name}"
+
+    def _empty_partition(self, table: Table, value: str | None) -> None:
+        column = table.partitioned_by
+        only = f"PARTITION ({column} = {'NULL' if value is None else _literal(value)})"
+        self._insert(table, self._no_rows(table).drop(column), "OVERWRITE", only=only)
+
+    def _no_rows(self, table: Table) -> DataFrame:
+        fields = self.read(table).schema
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
+        return self.spark.range(0).select(*nulls)
+
+    def _insert(
+        self, table: Table, rows: DataFrame, verb: str, partitions: str = "static", only: str = ""
+    ) -> None:
         rows.sparkSession.sql(
             f"INSERT {verb} {self.qualified(table.name)} "
-            f"WITH (partitionOverwriteMode = '{partitions}') BY NAME SELECT * FROM {{rows}}",
+            f"WITH (partitionOverwriteMode = '{partitions}') {only} BY NAME SELECT * FROM {{rows}}",
             rows=rows,
         )
         self.spark.catalog.refreshTable(self.qualified(table.name))
@@ -177,5 +230,5 @@ def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _literal(path: SharedPath) -> str:
-    return "'" + str(path).replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _literal(value: SharedPath | str) -> str:
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
