@@ -14,6 +14,7 @@ from comanda.plans import star
 from comanda.reports import estimates, orders, sales, stock, views
 from comanda.session import run_together
 from comanda.sources.snapshot import LAST_MERGED_DATE, Snapshot
+from comanda.storage.upsert import same_partitions
 from comanda.tables import (
     DELIVERIES,
     DIM_PRODUCT,
@@ -85,9 +86,15 @@ def _newest_page(rows: DataFrame, *descending: str) -> DataFrame:
     return first_page(rows, [*map(F.desc_nulls_last, descending), *ties], PAGE_SIZE)
 
 
+def _newest_dates(rows: DataFrame) -> DataFrame:
+    """The rows of the dates that can reach the first page, so that no others are read in full."""
+    dates = rows.select("fecha").distinct().orderBy(F.desc_nulls_last("fecha")).limit(PAGE_SIZE)
+    return rows.where(same_partitions(dates, "fecha"))
+
+
 def latest_sales_days_page(spark: SparkSession, folder: str) -> DataFrame:
     """The dashboard's first page: the newest store-days, highest revenue first."""
-    days = sales.store_days(Snapshot(spark, folder).read(SALES_FINAL))
+    days = sales.store_days(_newest_dates(Snapshot(spark, folder).read(SALES_FINAL)))
     return _newest_page(days, "fecha", "venta_total")
 
 
@@ -100,7 +107,7 @@ def latest_history_page(spark: SparkSession, folder: str) -> DataFrame:
     """The newest rows of both final tables, which show how far the merges have got."""
     snapshot = Snapshot(spark, folder)
     return union_all(
-        _newest_page(snapshot.read(feed.final), "fecha").select(
+        _newest_page(_newest_dates(snapshot.read(feed.final)), "fecha").select(
             F.lit(feed.final.name).alias("table_name"), "*"
         )
         for feed in FEEDS
