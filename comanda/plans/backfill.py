@@ -3,26 +3,50 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from comanda.operators.columns import with_constants
 from comanda.operators.ordering import first_per_key
-from comanda.quality.message_rules import as_deliveries, only_valid, order_messages
+from comanda.quality.message_rules import as_deliveries, order_messages
+from comanda.storage.scratch import Scratch
 from comanda.storage.warehouse import Warehouse
-from comanda.tables import ARRIVAL_ORDER, DELIVERIES
+from comanda.tables import ARRIVAL_ORDER, DELIVERIES, Table
 
 
-def first_seen_deliveries(messages: DataFrame) -> DataFrame:
-    """Each order's first message as a delivery row, if that message is valid."""
-    firsts = first_per_key(order_messages(messages), ["pedido_id"], ARRIVAL_ORDER)
-    return as_deliveries(only_valid(firsts))
+def backfilled_table(table: Table) -> Table:
+    """The orders that backfills of a table have `stored`, or met first in an invalid message.
+
+    The table's streams follow it, so that they do not take these orders for new.
+    """
+    columns = {"pedido_id": "bigint", "estado": "string", "stored": "boolean"}
+    return Table(f"{table.name}_backfilled", columns)
+
 
+def add_new_orders(warehouse: Warehouse, firsts: DataFrame, table: Table = DELIVERIES) -> None:
+    """Store each order's first event, unless it has a `reason` against it or the order is known.
 
-def add_new_orders(warehouse: Warehouse, deliveries: DataFrame) -> None:
-    """Append the rows whose order is not in the delivery table yet."""
-    warehouse.ensure(DELIVERIES)
-    stored = warehouse.read(DELIVERIES).select("pedido_id").distinct()
-    warehouse.append(DELIVERIES, deliveries.join(stored, "pedido_id", "left_anti"))
+    The orders are noted before they are stored. A crash in between thus doubles nothing, and the
+    next run stores them.
+    """
+    noted = backfilled_table(table)
+    warehouse.ensure(table, noted)
+    warehouse.finish_loads(table)
+    notes = warehouse.read(noted)
+    blocked = notes.where(~F.col("stored")).select("pedido_id")
+    known = warehouse.read(table).select("pedido_id").union(blocked).distinct()
+    with Scratch(warehouse.spark) as scratch:
+        new = firsts.join(known, "pedido_id", "left_anti").withColumn("stored", F.isnull("reason"))
+        new = scratch.materialize(new)
+        warehouse.append(noted, new.join(notes, ["pedido_id", "stored"], "left_anti"))
+        warehouse.append(table, new.where("stored"))
 
 
-def backfill_deliveries(warehouse: Warehouse, messages: DataFrame) -> None:
-    """Store the orders that the stream missed. Repeating it adds nothing."""
-    add_new_orders(warehouse, first_seen_deliveries(messages))
+def backfill_deliveries(
+    warehouse: Warehouse, messages: DataFrame, table: Table = DELIVERIES, **stamps: object
+) -> None:
+    """Store the orders that the stopped stream missed. Repeating it adds nothing.
+
+    `stamps` are values for further columns of the table.
+    """
+    firsts = first_per_key(order_messages(messages), ["pedido_id"], ARRIVAL_ORDER)
+    add_new_orders(warehouse, with_constants(as_deliveries(firsts), stamps), table)

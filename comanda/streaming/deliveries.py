@@ -7,15 +7,18 @@ the running query. A malformed message never stops one.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from comanda.operators.joins import union_all
+from comanda.operators.columns import with_constants
+from comanda.operators.joins import null_safe_lookup, union_all
 from comanda.operators.ordering import first_per_key
+from comanda.plans.backfill import backfilled_table
 from comanda.quality.message_rules import (
     REQUIRED_MEMBERS,
     as_deliveries,
@@ -24,7 +27,7 @@ from comanda.quality.message_rules import (
     parse_messages,
 )
 from comanda.storage.scratch import Scratch
-from comanda.streaming.runner import MicroBatch, StreamRun
+from comanda.streaming.runner import MicroBatch, StreamRun, count_rows
 from comanda.streaming.state import CarriedRows, drop_redeliveries, first_arrivals, initial_rows
 from comanda.tables import ARRIVAL_ORDER, DELIVERIES, DELIVERY_MESSAGES, Table
 
@@ -57,42 +60,66 @@ def observed_messages(messages: DataFrame, allow_null_id: bool = False) -> DataF
     )
 
 
-def first_seen(messages: DataFrame, run: StreamRun, table: Table) -> DataFrame:
-    """Each order's first message, valid or not; run the stream in update mode.
+def start_first_arrivals(
+    candidates: DataFrame,
+    run: StreamRun,
+    table: Table,
+    handle: Callable[[MicroBatch], None],
+    keys: Sequence[str] = ("pedido_id",),
+    invalid_blocks: bool = True,
+) -> StreamingQuery:
+    """Start a stream that hands each key's first parsed message to `handle`.
 
-    Orders that the table held at the run's first start count as seen. They enter the state once,
-    as rows without an arrival time, which rank before every message.
+    Keys count as seen if the table held them at the run's first start, or if a backfill has
+    stored them since or, with `invalid_blocks`, met them in an invalid message. They enter the
+    state once, as rows without an arrival time, which rank before every message.
     """
-    candidates = observed_messages(messages).dropna(subset="pedido_id")
-    stored = initial_rows(run, "stored_orders", run.warehouse.read(table).select("pedido_id"))
-    if stored is not None:
-        candidates = union_all([candidates, stored])
-    return first_arrivals(candidates, ["pedido_id"]).dropna(subset="received_at")
+    warehouse, keys, noted = run.warehouse, list(keys), backfilled_table(table)
+    warehouse.register(noted)
+    blocks = F.col("stored") | F.lit(invalid_blocks)
+    backfills = warehouse.spark.readStream.schema(noted.schema)
+    backfills = backfills.parquet(str(warehouse.location / noted.name)).where(blocks)
+    stored = initial_rows(run, "stored_orders", warehouse.read(table).select(*keys))
+    sources = [candidates.dropna(subset="pedido_id"), backfills.select(*keys), stored]
+    firsts = first_arrivals(union_all(rows for rows in sources if rows is not None), keys)
+    count_by = "reason" if invalid_blocks else None
+    may_be_repeated = (warehouse.location / noted.name).has_children()
+
+    def handle_new(batch: MicroBatch) -> None:
+        # A batch that a crash interrupted comes again with its old input, without later backfills.
+        nonlocal may_be_repeated
+        if may_be_repeated:
+            backfilled = warehouse.read(noted).where(blocks).select(*keys)
+            new = null_safe_lookup(batch.rows, backfilled, keys, "left_anti")
+            batch = replace(batch, rows=new, counts=count_rows(new, count_by))
+        may_be_repeated = False
+        handle(batch)
+
+    return run.start(firsts.dropna(subset="received_at"), handle_new, "update", count_by)
 
 
 def write_valid(batch: MicroBatch, table: Table, parsed: DataFrame) -> None:
-    """Append the valid ones of some parsed messages; log how many were written and rejected."""
+    """Append the valid ones of a batch's parsed messages, and log its counts by reason."""
     batch.append(table, as_deliveries(only_valid(parsed)))
-    rejected = dict(parsed.groupBy("reason").count().collect())
+    rejected = dict(batch.counts)
     written = rejected.pop(None, 0)
     log.info("%s, batch %d: wrote %d, rejected %s", table.name, batch.number, written, rejected)
 
 
 def store_first_seen(
-    messages: DataFrame, run: StreamRun, table: Table = DELIVERIES, run_no: int | None = None
+    messages: DataFrame, run: StreamRun, table: Table = DELIVERIES, **stamps: object
 ) -> StreamingQuery:
     """Store each new order's first message if it is valid. An invalid one blocks it for good.
 
-    Orders are remembered without expiry. A `run_no` is stored with each row, to trace it to the
-    start of the stream that wrote it.
+    Orders are remembered without expiry. `stamps` are values for further columns of the table,
+    which trace each row to the start of the stream that wrote it.
     """
-    table = table if run_no is None else table.with_columns(run_no="int")
     run.warehouse.ensure(table)
 
     def handle(batch: MicroBatch) -> None:
-        write_valid(batch, table, batch.rows.withColumn("run_no", F.lit(run_no)))
+        write_valid(batch, table, with_constants(batch.rows, stamps))
 
-    return run.start(first_seen(messages, run, table), handle, "update")
+    return start_first_arrivals(observed_messages(messages), run, table, handle)
 
 
 def store_first_valid(
@@ -101,10 +128,14 @@ def store_first_valid(
     table: Table = DELIVERIES,
     keys: Sequence[str] = ("pedido_id",),
 ) -> StreamingQuery:
-    """Store the first valid message of each key. With estado in the key, changes are kept."""
+    """Store the first valid message of each new key. With estado in the key, changes are kept."""
     run.warehouse.ensure(table)
-    firsts = first_arrivals(only_valid(observed_messages(messages)), keys)
-    return run.start(firsts, lambda batch: batch.append(table, as_deliveries(batch.rows)), "update")
+
+    def handle(batch: MicroBatch) -> None:
+        batch.append(table, as_deliveries(batch.rows))
+
+    valid = only_valid(observed_messages(messages))
+    return start_first_arrivals(valid, run, table, handle, keys, invalid_blocks=False)
 
 
 def store_all_valid(
@@ -113,14 +144,14 @@ def store_all_valid(
     """Store every valid message as often as it comes. With no key needed, the id may be null."""
     run.warehouse.ensure(table)
     parsed = observed_messages(messages, allow_null_id=True)
-    return run.start(parsed, lambda batch: write_valid(batch, table, batch.rows))
+    return run.start(parsed, lambda batch: write_valid(batch, table, batch.rows), count_by="reason")
 
 
 def store_with_dead_letters(
     messages: DataFrame,
     run: StreamRun,
     table: Table = DELIVERIES,
-    memory: timedelta = QUEUE_RETENTION,
+    memory: timedelta | None = None,
 ) -> StreamingQuery:
     """Store each message once: typed if it is valid, else unchanged in `DEAD_LETTERS`.
 
@@ -132,7 +163,7 @@ def store_with_dead_letters(
         batch.append(DEAD_LETTERS, batch.rows.dropna(subset="reason"))
         write_valid(batch, table, batch.rows)
 
-    return run.start(parse_messages(drop_redeliveries(messages, memory)), handle)
+    return run.start(parse_messages(drop_redeliveries(messages, memory)), handle, count_by="reason")
 
 
 def store_once_per_period(
@@ -176,7 +207,7 @@ def store_once_per_period(
 
 
 def gate_requests(
-    requests: DataFrame, run: StreamRun, outgoing: str, memory: timedelta = QUEUE_RETENTION
+    requests: DataFrame, run: StreamRun, outgoing: str, memory: timedelta | None = None
 ) -> StreamingQuery:
     """Publish complete requests to a folder as JSON lines; log all answers in `REQUEST_LOG`.
 

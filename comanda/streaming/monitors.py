@@ -20,7 +20,7 @@ from comanda.quality.message_rules import (
 from comanda.reports.estimates import REGISTER_BITS
 from comanda.storage.scratch import Scratch
 from comanda.storage.upsert import replace_by_key
-from comanda.streaming.deliveries import first_seen, write_valid
+from comanda.streaming.deliveries import observed_messages, start_first_arrivals, write_valid
 from comanda.streaming.runner import MicroBatch, StreamRun
 from comanda.streaming.state import CarriedRows, first_arrivals, once_per_message, watermarked
 from comanda.tables import ARRIVAL_ORDER, DELIVERIES, Table
@@ -92,7 +92,7 @@ def keep_live_summary(
         totals = days.agg(F.count("*").alias("orders"), F.sum(cents("monto")).alias("cents"))
         batch.append(SUMMARY_INCREMENTS, totals)
 
-    return run.start(first_seen(messages, run, table), handle, "update")
+    return start_first_arrivals(observed_messages(messages), run, table, handle)
 
 
 def keep_current_status(messages: DataFrame, run: StreamRun) -> StreamingQuery:
@@ -120,22 +120,20 @@ def keep_current_status(messages: DataFrame, run: StreamRun) -> StreamingQuery:
 def keep_window_totals(messages: DataFrame, run: StreamRun) -> StreamingQuery:
     """Keep events and amounts per status and sliding hour in `WINDOW_TOTALS`.
 
-    Events whose clock is too far from their arrival are left out, and counted in the query's
-    progress as often as they come. That happens before the watermark, which a wrong clock would
-    otherwise push ahead. The watermark then trails by both limits, so it closes a window only
-    when no event can come.
+    Events whose clock is too far from their arrival are left out, and each is counted once in
+    the query's progress. The watermark takes their arrival instead, so a wrong clock cannot push
+    it ahead. It trails by both limits, so it closes a window only when no event can come.
     """
     run.warehouse.ensure(WINDOW_TOTALS)
     delay = seconds_between("fecha_evento", "received_at")
     early, late = delay < -MAX_EARLY.total_seconds(), delay > MAX_LATE.total_seconds()
-    timely = (
-        order_events(messages)
+    clock = F.when(early | late, F.col("received_at")).otherwise(F.col("fecha_evento"))
+    events = order_events(messages).withColumn("clock", clock)
+    totals = (
+        once_per_message(watermarked(events, "clock", MAX_DISORDER))
         .observe("clocks", F.count_if(early).alias("too_early"), F.count_if(late).alias("too_late"))
         .where(~early & ~late)
-    )
-    totals = (
-        once_per_message(watermarked(timely, "fecha_evento", MAX_DISORDER))
-        .groupBy(F.window("fecha_evento", WINDOW_LENGTH, WINDOW_STEP), "estado")
+        .groupBy(F.window("clock", WINDOW_LENGTH, WINDOW_STEP), "estado")
         .agg(F.count("*").alias("event_count"), (F.sum(cents("monto")) / 100).alias("monto_total"))
         .withColumn("window_start", F.col("window.start"))
         .withColumn("window_date", utc_date("window_start"))
@@ -183,7 +181,8 @@ def alert_overdue_orders(
     carried = CarriedRows(run, OPEN_ORDERS)
     events = order_events(messages).select("pedido_id", *ARRIVAL_ORDER, "estado")
     # Both uses of the events read this one shuffle, so each payload is parsed only once.
-    events = events.repartition(messages.sparkSession.sparkContext.defaultParallelism)
+    shuffle_width = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    events = events.repartition(run.state_partitions or shuffle_width)
     allowed = time_to_close // timedelta(microseconds=1)
     openings = first_arrivals(events, ["pedido_id"]).withColumns(
         {

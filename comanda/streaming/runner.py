@@ -7,6 +7,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from comanda.session import session_settings
@@ -47,9 +48,13 @@ _LOG_EVERY_SECONDS = 10
 
 @dataclass
 class MicroBatch:
-    """One batch of a stream's output. Repeating a write after a restart adds nothing."""
+    """One batch of a stream's output. Repeating a write after a restart adds nothing.
+
+    `counts` has its number of rows for each value of the column that the stream counts by.
+    """
 
     rows: DataFrame
+    counts: dict[object, int]
     number: int
     warehouse: Warehouse
     load_id: str
@@ -82,7 +87,11 @@ class StreamRun:
     state_partitions: int | None = None
 
     def start(
-        self, rows: DataFrame, handle: Callable[[MicroBatch], None], mode: str = "append"
+        self,
+        rows: DataFrame,
+        handle: Callable[[MicroBatch], None],
+        mode: str = "append",
+        count_by: str | None = None,
     ) -> StreamingQuery:
         """Start a stream that passes each non-empty batch of `rows` to `handle`."""
         spark = rows.sparkSession
@@ -97,10 +106,10 @@ class StreamRun:
             batch_rows.persist()
             try:
                 # Counting reads every partition, which is what makes Spark save its state.
-                if batch_rows.count():
-                    load_id = f"{stream_id}-{number}"
+                if counts := count_rows(batch_rows, count_by):
+                    output = (self.warehouse, f"{stream_id}-{number}", receipts)
                     with session_settings(batch_rows.sparkSession, _BATCH_SETTINGS):
-                        handle(MicroBatch(batch_rows, number, self.warehouse, load_id, receipts))
+                        handle(MicroBatch(batch_rows, counts, number, *output))
             finally:
                 batch_rows.unpersist()
 
@@ -118,6 +127,11 @@ class StreamRun:
         return settings
 
 
+def count_rows(rows: DataFrame, by: str | None) -> dict[object, int]:
+    """The number of rows for each value of a column; without one, all count under None."""
+    return dict(rows.groupBy(by or F.lit(None).cast("int")).count().collect())
+
+
 def follow(query: StreamingQuery) -> None:
     """Wait until a stream ends, logging what it observes in each batch; raise if it fails."""
     logged, ended = -1, False

@@ -24,11 +24,15 @@ def first_arrivals(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
     exactly if the first and the last batch that saw it are one.
     """
     others = [name for name in messages.columns if name not in (*keys, *ARRIVAL_ORDER)]
+    stamped = messages.withColumn("batch_time", F.current_timestamp())
+    arrival = F.struct("batch_time", *ARRIVAL_ORDER, *others)
+    # The cast makes all fields nullable, so the state's layout is the same whichever sources
+    # have rows in a batch.
+    [(_, layout)] = stamped.select(arrival).dtypes
     return (
-        messages.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*keys)
+        stamped.groupBy(*keys)
         .agg(
-            F.min(F.struct("batch_time", *ARRIVAL_ORDER, *others)).alias("first"),
+            F.min(arrival.cast(layout)).alias("first"),
             F.max("batch_time").alias("last_batch_time"),
         )
         .where(F.col("first.batch_time") == F.col("last_batch_time"))
@@ -55,26 +59,29 @@ def watermarked(rows: DataFrame, clock: str, delay: timedelta) -> DataFrame:
     return rows.withWatermark(clock, f"{delay.total_seconds():.0f} seconds")
 
 
-def once_per_message(messages: DataFrame) -> DataFrame:
-    """One row per message_id of a watermarked stream, remembered for the watermark's delay.
+def once_per_message(messages: DataFrame, within_watermark: bool = True) -> DataFrame:
+    """One row per message_id, remembered for the delay of the stream's watermark or for good.
 
     Copies are first thinned out under a salt, so that a message which is redelivered without
     end does not flood one task.
     """
-    return (
-        messages.withColumn("_salt", F.floor(F.rand(seed=0) * _SALTS))
-        .dropDuplicatesWithinWatermark(["message_id", "_salt"])
-        .drop("_salt")
-        .dropDuplicatesWithinWatermark(["message_id"])
-    )
+
+    def once(rows: DataFrame, *keys: str) -> DataFrame:
+        drop = rows.dropDuplicatesWithinWatermark if within_watermark else rows.dropDuplicates
+        return drop(list(keys))
+
+    salted = messages.withColumn("_salt", F.floor(F.rand(seed=0) * _SALTS))
+    return once(once(salted, "message_id", "_salt").drop("_salt"), "message_id")
 
 
-def drop_redeliveries(messages: DataFrame, memory: timedelta) -> DataFrame:
-    """One row per message_id, remembered for `memory` after the stream first read it.
+def drop_redeliveries(messages: DataFrame, memory: timedelta | None = None) -> DataFrame:
+    """One row per message_id, remembered for good or for `memory` after it was first read.
 
-    The watermark runs on the time of reading, not of arrival. That bounds the state all the
-    same, and no message is ever too late, in whatever order a backlog is worked off.
+    A `memory` as long as the queue's retention bounds the state. Its watermark runs on the time
+    of reading, not of arrival, so no message is too late, in whatever order a backlog comes.
     """
+    if memory is None:
+        return once_per_message(messages, within_watermark=False)
     stamped = messages.withColumn("_read_at", F.current_timestamp())
     return once_per_message(watermarked(stamped, "_read_at", memory)).drop("_read_at")
 
