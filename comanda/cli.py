@@ -16,17 +16,20 @@ from comanda.plans import archive, maintenance
 from comanda.plans import queries as batch_queries
 from comanda.plans.backfill import backfill_deliveries
 from comanda.plans.daily_batch import refresh_star, run_daily_batch
+from comanda.plans.daily_summary import DAILY_SUMMARY, build_summary, refresh_summary
 from comanda.plans.extract import export_sales
 from comanda.plans.fact_refresh import refresh_sales_fact
 from comanda.plans.history import merge_staging
+from comanda.plans.rebuild import Received, rebuild_warehouse
 from comanda.plans.staging import load_staging
 from comanda.quality import queries as quality_queries
+from comanda.quality.audits import DEFAULT_CEILING
 from comanda.quality.feed_rules import record_rules
 from comanda.reports import queries as report_queries
 from comanda.reports.stock import recent_demand
 from comanda.reports.views import publish_views
 from comanda.session import build_session
-from comanda.sources.csv_feeds import CsvFolder, stream_feed
+from comanda.sources.csv_feeds import FeedStream, stream_feed
 from comanda.sources.messages import (
     FILE_FORMATS,
     read_message_files,
@@ -34,11 +37,12 @@ from comanda.sources.messages import (
     stream_message_files,
 )
 from comanda.sources.text_files import TextFolder
+from comanda.storage import working_copies
 from comanda.storage.warehouse import Warehouse
 from comanda.streaming import deliveries, monitors, uploads
 from comanda.streaming import queries as stream_queries
 from comanda.streaming.runner import StreamRun, follow
-from comanda.tables import DELIVERIES, FEEDS, INVENTORY, SALES
+from comanda.tables import DELIVERIES, FEEDS, INVENTORY, SALES, Feed
 
 _FEEDS = {feed.name: feed for feed in FEEDS}
 _STORING_STREAMS = {
@@ -78,7 +82,7 @@ def _load(warehouse: Warehouse, args: Namespace) -> None:
     """Validate a feed's CSV files and load them into its staging table."""
     feed = _FEEDS[args.feed]
     rules = record_rules(feed) if args.record_rules else None
-    files = CsvFolder(args.source, args.multiline, args.header)
+    files = TextFolder(args.source, args.multiline)
     load_staging(warehouse, feed, files, rules, args.append, args.strict_dates)
 
 
@@ -93,10 +97,19 @@ def _star(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _refresh_sales_fact(warehouse: Warehouse, _: Namespace) -> None:
-    """Update the sales fact, sorting only the dates whose history has changed."""
+    """Update the sales fact, rewriting only the dates whose history has changed."""
     refresh_sales_fact(warehouse)
 
 
+def _summary(warehouse: Warehouse, args: Namespace) -> None:
+    """After a merge, update the stored daily summary for the staged store-days, or for all."""
+    warehouse.ensure(SALES.final, SALES.staging, DAILY_SUMMARY)
+    if args.all or warehouse.read(DAILY_SUMMARY).isEmpty():
+        build_summary(warehouse)
+    else:
+        refresh_summary(warehouse, warehouse.read(SALES.staging))
+
+
 def _views(warehouse: Warehouse, _: Namespace) -> None:
     """Create or replace the six reporting views."""
     publish_views(warehouse)
@@ -110,8 +123,19 @@ def _export_sales(warehouse: Warehouse, _: Namespace) -> None:
 
 def _daily(warehouse: Warehouse, args: Namespace) -> None:
     """Run the whole daily batch."""
-    folders = [CsvFolder(path, args.multiline) for path in (args.sales, args.inventory)]
-    run_daily_batch(warehouse.spark, *folders, args.warehouse, args.run_date, args.database)
+    inputs = [*_feed_folders(args), args.warehouse, args.run_date, args.database]
+    run_daily_batch(warehouse.spark, *inputs, ceiling=args.ceiling)
+
+
+def _rebuild(warehouse: Warehouse, args: Namespace) -> None:
+    """Empty the warehouse and fill it again from all files and messages ever received."""
+    stored = args.messages and read_message_files(warehouse.spark, args.messages, args.format)
+    events = Received(TextFolder(args.deliveries), stored)
+    rebuild_warehouse(warehouse, *map(Received, _feed_folders(args)), events, args.run_date)
+
+
+def _feed_folders(args: Namespace) -> list[TextFolder]:
+    return [TextFolder(path, args.multiline) for path in (args.sales, args.inventory)]
 
 
 def _import_csv(warehouse: Warehouse, args: Namespace) -> None:
@@ -164,6 +188,11 @@ def _messages(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return stream_message_files(warehouse.spark, args.source, args.format, args.files_per_batch)
 
 
+def _uploads(warehouse: Warehouse, args: Namespace, feed: Feed) -> FeedStream:
+    folder = TextFolder(args.source, args.multiline)
+    return stream_feed(warehouse.spark, folder, feed, args.files_per_batch)
+
+
 def _run(warehouse: Warehouse, args: Namespace) -> StreamRun:
     return StreamRun(warehouse, args.checkpoint, args.interval)
 
@@ -171,6 +200,8 @@ def _run(warehouse: Warehouse, args: Namespace) -> StreamRun:
 def _stream_deliveries(warehouse: Warehouse, args: Namespace) -> None:
     """Stream delivery messages into a table."""
     job = _STORING_STREAMS[args.keep]
+    if job is deliveries.store_with_dead_letters:
+        job = partial(job, memory=args.memory)
     follow(job(_messages(warehouse, args), _run(warehouse, args), DELIVERIES.named(args.table)))
 
 
@@ -182,21 +213,20 @@ def _stream_monitor(warehouse: Warehouse, args: Namespace) -> None:
 def _stream_gate(warehouse: Warehouse, args: Namespace) -> None:
     """Check posted delivery events and pass the complete ones on as JSON lines."""
     requests = _messages(warehouse, args)
-    follow(deliveries.gate_requests(requests, _run(warehouse, args), args.outgoing))
+    follow(deliveries.gate_requests(requests, _run(warehouse, args), args.outgoing, args.memory))
 
 
 def _stream_uploads(warehouse: Warehouse, args: Namespace) -> None:
     """Merge a feed's CSV files into its final table as they arrive."""
     feed = _FEEDS[args.feed]
-    files = stream_feed(warehouse.spark, args.source, feed, args.files_per_batch)
-    follow(uploads.merge_uploads(files, _run(warehouse, args), feed))
+    follow(uploads.merge_uploads(_uploads(warehouse, args, feed), _run(warehouse, args), feed))
 
 
 def _stream_low_stock(warehouse: Warehouse, args: Namespace) -> None:
     """Alert on arriving stock counts that cover less than two days of recent demand."""
     warehouse.register(SALES.final)
     demand = recent_demand(warehouse.read(SALES.final), args.run_date - timedelta(days=1))
-    files = stream_feed(warehouse.spark, args.source, INVENTORY, args.files_per_batch)
+    files = _uploads(warehouse, args, INVENTORY)
     follow(uploads.alert_low_stock(files, _run(warehouse, args), demand))
 
 
@@ -212,12 +242,14 @@ def _query_parameters(query: Callable[..., DataFrame], assignments: Sequence[str
 
 
 def _parser() -> ArgumentParser:
-    place, feed, source, dated, csv, stored, stream, queue, result = (
-        ArgumentParser(add_help=False) for _ in range(9)
+    place, feed, feeds, source, dated, csv, stored, stream, queue, memory, sure, result = (
+        ArgumentParser(add_help=False) for _ in range(12)
     )
     place.add_argument("--warehouse", required=True, help="folder or URI of the warehouse")
     place.add_argument("--database", default="comanda", help="its name in the catalog")
     feed.add_argument("feed", choices=_FEEDS)
+    feeds.add_argument("--sales", required=True, help="folder with the sales CSV files")
+    feeds.add_argument("--inventory", required=True, help="folder with the inventory CSV files")
     source.add_argument("source", help="folder or URI to read")
     dated.add_argument("--run-date", type=date.fromisoformat, default=datetime.now(UTC).date())
     csv.add_argument("--multiline", action="store_true", help="quoted cells may span lines")
@@ -226,6 +258,13 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--interval", help="such as '5 minutes'; default: catch up and end")
     stream.add_argument("--files-per-batch", type=int)
     queue.add_argument("--kafka", metavar="SERVERS", help="read the source as a Kafka topic")
+    memory.add_argument(
+        "--message-days",
+        dest="memory",
+        type=lambda days: timedelta(days=float(days)),
+        help="how long the gate or dead letters remember a message; default: for good",
+    )
+    sure.add_argument("--yes", action="store_true", required=True, help="really do it")
     result.add_argument("--output", help="a new folder for the whole result, as Parquet")
     result.add_argument("--rows", type=int, default=report_queries.PAGE_SIZE, help="rows to print")
     messages = (source, stored, stream, queue)
@@ -239,33 +278,35 @@ def _parser() -> ArgumentParser:
         command.set_defaults(action=action)
         return command
 
-    daily = add(_daily, dated, csv)
-    daily.add_argument("--sales", required=True, help="folder with the sales CSV files")
-    daily.add_argument("--inventory", required=True, help="folder with the inventory CSV files")
+    daily = add(_daily, feeds, dated, csv)
+    daily.add_argument("--ceiling", type=float, default=DEFAULT_CEILING, help="review sales from")
     add(_create_tables)
     load = add(_load, feed, source, csv)
-    load.add_argument("--header", nargs="+", default=(), help="the files' columns, if unusual")
     load.add_argument("--record-rules", action="store_true", help="apply the stricter rules")
     load.add_argument("--strict-dates", action="store_true", help="fail on any unreadable date")
     load.add_argument("--append", action="store_true", help="keep the rows already staged")
     add(_merge, feed)
     add(_star, dated)
     add(_refresh_sales_fact)
+    add(_summary).add_argument("--all", action="store_true", help="summarise the whole history")
     add(_views)
     add(_export_sales)
     add(_import_csv, feed, source)
     add(_import_json, source)
     add(_backfill, source, stored)
     add(_compact_deliveries)
-    add(_reset).add_argument("--yes", action="store_true", required=True, help="really do it")
+    add(_reset, sure)
+    rebuild = add(_rebuild, feeds, dated, csv, stored, sure)
+    rebuild.add_argument("--deliveries", required=True, help="folder with JSON arrays of events")
+    rebuild.add_argument("--messages", help="folder with stored messages")
     add(_sql, result).add_argument("statement")
-    storing = add(_stream_deliveries, *messages)
+    storing = add(_stream_deliveries, *messages, memory)
     storing.add_argument("--keep", choices=_STORING_STREAMS, default="first-seen")
     storing.add_argument("--table", default=DELIVERIES.name)
     add(_stream_monitor, *messages).add_argument("--monitor", choices=_MONITORS, required=True)
-    add(_stream_gate, *messages).add_argument("--outgoing", required=True)
-    add(_stream_uploads, feed, source, stream)
-    add(_stream_low_stock, source, stream, dated)
+    add(_stream_gate, *messages, memory).add_argument("--outgoing", required=True)
+    add(_stream_uploads, feed, source, csv, stream)
+    add(_stream_low_stock, source, csv, stream, dated)
 
     commands.add_parser("queries", help="List the named queries.")
     query = commands.add_parser("query", parents=[result], help="Run a named query.")
@@ -299,4 +340,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parameters = _query_parameters(query, args.set)
     except ValueError as error:
         parser.error(str(error))
-    _deliver(query(_session(), args.folder, **parameters), args)
+    try:
+        _deliver(query(_session(), args.folder, **parameters), args)
+    finally:
+        working_copies.drop_own(_session())

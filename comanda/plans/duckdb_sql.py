@@ -188,6 +188,56 @@ FACT_DAYS_AFTER_BATCH = f"""
           FROM {merged("inventory_final", shared.LOADED_COUNTS, "stock")})
     GROUP BY ALL"""
 
+
+def _row_outcomes(feed: str, rows: str, cells: str, values: str, for_review: str) -> str:
+    """`cells` are the feed's own text columns, and `values` their typed forms."""
+    return f"""
+        WITH checked AS (
+            SELECT *, CASE WHEN list_bool_or([coalesce(c = '', true) FOR c IN [{KEY}, {cells}]])
+                                THEN 'incomplete'
+                           WHEN day IS NULL OR list_count([{values}]) < len([{values}])
+                                THEN 'untypable'
+                           WHEN [{values}][-1] < 0 THEN 'negative'
+                           WHEN row_number() OVER (PARTITION BY day, tienda, producto, {values}
+                                                   ORDER BY upload_id, line_no) > 1 THEN 'duplicate'
+                      END AS fault
+            FROM {rows}
+        ), settled AS (
+            SELECT *, CASE WHEN fault IS NOT NULL THEN fault
+                           WHEN NOT EXISTS (FROM {feed}_final f WHERE f.fecha = c.day
+                                            AND f.tienda = c.tienda AND f.producto = c.producto)
+                                THEN 'inserted'
+                           WHEN count(*) OVER (PARTITION BY fault, day, tienda, producto) > 1
+                                THEN 'ambiguous'
+                           ELSE 'updated' END AS outcome
+            FROM checked c
+        )
+        SELECT '{feed}' AS feed, upload_id, line_no, outcome,
+               outcome IN ('inserted', 'updated') AND {for_review} AS for_review
+        FROM settled"""
+
+
+_SALES_OUTCOMES = _row_outcomes(
+    "sales",
+    shared.typed_sales("pos_rows"),
+    "cantidad, total",
+    "units, amount",
+    "amount >= 999999.995",
+)
+_COUNT_OUTCOMES = _row_outcomes(
+    "inventory", shared.typed_counts("erp_rows"), "stock", "units", "false"
+)
+ROW_OUTCOMES = f"({_SALES_OUTCOMES}) UNION ALL ({_COUNT_OUTCOMES})"
+
+_FILED_SALES = f"(SELECT DISTINCT {KEY}, cantidad, total FROM {_ARCHIVED_SALES})"
+_FILED_COUNTS = f"(SELECT DISTINCT {KEY}, stock FROM {_ARCHIVED_COUNTS})"
+HISTORIES_WITH_ARCHIVES = f"""
+    SELECT 'sales_final' AS table_name, *
+    FROM {merged("sales_final", _FILED_SALES, "cantidad", "total")}
+    UNION ALL BY NAME
+    SELECT 'inventory_final' AS table_name, *
+    FROM {merged("inventory_final", _FILED_COUNTS, "stock")}"""
+
 BACKFILLED_DELIVERIES = f"FROM {shared.CAUGHT_UP_DELIVERIES}"
 
 ARCHIVED_SALES = f"SELECT DISTINCT file_name, {KEY}, cantidad, total FROM {_ARCHIVED_SALES}"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -10,17 +11,18 @@ from pyspark.sql import functions as F
 
 from comanda.functions.money import sum_or_zero
 from comanda.operators.joins import null_safe_lookup, union_all
-from comanda.plans import archive, daily_summary, history, maintenance, star
+from comanda.plans import archive, daily_summary, history, maintenance, row_ledger, star
 from comanda.plans.backfill import backfill_deliveries
 from comanda.plans.daily_batch import run_daily_batch
 from comanda.plans.extract import SALES_EXTRACT, export_sales
 from comanda.plans.rebuild import Received, rebuild_warehouse
 from comanda.plans.staging import load_staging
+from comanda.quality.audits import DEFAULT_CEILING
 from comanda.quality.feed_rules import record_rules
 from comanda.reports import views
 from comanda.session import run_together
-from comanda.sources.csv_feeds import CsvFolder
 from comanda.sources.snapshot import RUN_DATE, Snapshot
+from comanda.sources.text_files import TextFolder
 from comanda.storage.warehouse import Warehouse
 from comanda.tables import (
     DELIVERIES,
@@ -31,6 +33,7 @@ from comanda.tables import (
     DIMENSIONS,
     FACT_INVENTORY,
     FACT_SALES,
+    FEEDS,
     INVENTORY,
     INVENTORY_FINAL,
     KEY,
@@ -198,12 +201,13 @@ def publish_report_views(spark: SparkSession, folder: str, run_date: date = RUN_
     return views.view_sizes(warehouse)
 
 
-def daily_batch_inputs(snapshot: Snapshot) -> tuple[CsvFolder, CsvFolder, str]:
-    """Both feeds as CSV folders, and the location of a copy of the warehouse."""
+def daily_batch_inputs(
+    snapshot: Snapshot, files: Callable[[Feed], TextFolder] | None = None
+) -> tuple[TextFolder, TextFolder, str]:
+    """Both feeds' `files`, by default the raw feeds, and the location of a warehouse copy."""
     sales_files, inventory_files, warehouse = run_together(
         snapshot.spark,
-        partial(snapshot.feed_files, SALES),
-        partial(snapshot.feed_files, INVENTORY),
+        *[partial(files or snapshot.feed_files, feed) for feed in FEEDS],
         partial(snapshot.warehouse, SALES_FINAL, INVENTORY_FINAL, DELIVERIES, *DIMENSIONS),
     )
     return sales_files, inventory_files, str(warehouse.location)
@@ -215,6 +219,29 @@ def daily_batch_run(spark: SparkSession, folder: str, run_date: date = RUN_DATE)
     return run_daily_batch(spark, *inputs, run_date).view(views.SALES_DAILY.name)
 
 
+def daily_batch_row_ledger(
+    spark: SparkSession, folder: str, run_date: date = RUN_DATE, ceiling: float = DEFAULT_CEILING
+) -> DataFrame:
+    """What a daily batch did with each raw row, and which sales it set out for review."""
+    snapshot = Snapshot(spark, folder)
+    inputs = daily_batch_inputs(snapshot, partial(snapshot.feed_files, with_origin=True))
+    warehouse = run_daily_batch(spark, *inputs, run_date, ceiling=ceiling)
+    return union_all(row_ledger.row_outcomes(warehouse, feed, run_date) for feed in FEEDS)
+
+
+def bucket_files_to_warehouse(
+    spark: SparkSession, folder: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Both histories after a daily batch over the archived files, whatever their headers."""
+    snapshot = Snapshot(spark, folder)
+    inputs = daily_batch_inputs(snapshot, lambda feed: snapshot.archive_files(feed.archive_prefix))
+    warehouse = run_daily_batch(spark, *inputs, run_date)
+    return union_all(
+        warehouse.read(feed.final).select(F.lit(feed.final.name).alias("table_name"), "*")
+        for feed in FEEDS
+    )
+
+
 def daily_batch_restart(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Stop a daily batch after the sales merge, restart it, and total both facts by date.
 

@@ -7,6 +7,7 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from comanda.operators.joins import union_all
 from comanda.operators.ordering import first_per_key
@@ -18,16 +19,17 @@ from comanda.plans.maintenance import create_tables, reset
 from comanda.reports.views import publish_views
 from comanda.session import run_together
 from comanda.sources.text_files import TextFolder
+from comanda.storage.files import SharedPath
 from comanda.storage.scratch import Scratch
 from comanda.storage.warehouse import Warehouse
 from comanda.tables import INVENTORY, SALES, UPLOAD_ORDER, Feed
 
 
 class Received(NamedTuple):
-    """All input of one kind: a folder of archived files, and stored raw rows or messages."""
+    """All input of one kind: a folder of files, and any stored raw rows or messages."""
 
     archive: TextFolder
-    rows: DataFrame
+    rows: DataFrame | None = None
 
 
 def rebuild_warehouse(
@@ -41,7 +43,11 @@ def rebuild_warehouse(
 
     Sales and stock take each key's last uploaded valid row, so corrections win. Deliveries take
     each order's first event, archived files before messages. Store and product ids start anew.
+    Nothing is emptied unless all three folders exist.
     """
+    for received in (sales, inventory, deliveries):
+        if not SharedPath(warehouse.spark, received.archive.path).exists():
+            raise FileNotFoundError(received.archive.path)
     reset(warehouse)
     create_tables(warehouse)
     run_together(
@@ -57,12 +63,14 @@ def rebuild_warehouse(
 def _rebuild_history(warehouse: Warehouse, feed: Feed, received: Received) -> None:
     with Scratch(warehouse.spark) as scratch:
         archived = archived_cells(warehouse, feed, received.archive, scratch)
-        uploads = union_all([archived, received.rows])
-        apply_uploads(warehouse, feed, uploads, [*UPLOAD_ORDER, "file_name", "position"], scratch)
+        uploads = archived if received.rows is None else union_all([archived, received.rows])
+        apply_uploads(warehouse, feed, uploads, UPLOAD_ORDER, scratch)
 
 
 def _rebuild_deliveries(warehouse: Warehouse, received: Received) -> None:
     archived = warehouse.read(import_json_files(warehouse, received.archive))
     order = ["created_at", "file_name", "element_no"]
-    add_new_orders(warehouse, first_per_key(archived, ["pedido_id"], order))
-    backfill_deliveries(warehouse, received.rows)
+    firsts = first_per_key(archived, ["pedido_id"], order)
+    add_new_orders(warehouse, firsts.withColumn("reason", F.lit(None).cast("string")))
+    if received.rows is not None:
+        backfill_deliveries(warehouse, received.rows)

@@ -1,89 +1,159 @@
-"""The sales and inventory CSV feeds, read as text cells under a declared schema.
+"""The sales and inventory CSV feeds, whose declared columns are found by each file's header.
 
-Cells stay text because a typed read would turn a bad value into a null without saying so.
-Header names may be in any case. A file whose header is not the declared one fails the read,
-instead of landing in the wrong columns; `comanda.plans.archive` takes files of mixed headers.
+Header names may be in any case and order, beside any others. A file is skipped unless its header
+has each of the feed's columns exactly once. Cells stay text, because a typed read would turn a
+bad value into a null without saying so.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
-
-from comanda.tables import Feed, Table
-
-CSV_DIALECT = {
-    "header": "true",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-}
-_MALFORMED = "_malformed"
-_READING = {
-    **CSV_DIALECT,
-    "enforceSchema": "false",
-    "columnNameOfCorruptRecord": _MALFORMED,
-    "recursiveFileLookup": "true",
-}
-
-
-class CsvFolder(NamedTuple):
-    """A local or bucket path with a feed's files.
-
-    Set `multiline` if quoted cells may hold line breaks; each file is then read by one task.
-    Set `header` if the files have another column order than the feed's, or more columns.
+
+from comanda.functions.csv_text import csv_cells
+from comanda.operators.columns import compute_once
+from comanda.quality.headers import header_names, is_loadable
+from comanda.sources.text_files import (
+    TextFolder,
+    as_folder,
+    read_lines,
+    tiny_files,
+    with_name_and_time,
+)
+from comanda.storage.scratch import Scratch
+from comanda.tables import Feed
+
+_NO_HEADER = "no header"
+_BLOCK = ["file", "block"]
+
+
+class FeedFiles(NamedTuple):
+    """What some CSV files hold.
+
+    `rows` has `file_name`, the `line` as it came, and the columns of the feed's raw table. Unless
+    the files state them, upload_id is a hash of the name and line_no counts all of a file's lines.
+    A line with broken quoting, or with more or fewer cells than its header, has only null cells.
+    `skipped` has the `file_name` of each unusable file, and the `reason`.
     """
 
-    path: str
-    multiline: bool = False
-    header: Sequence[str] = ()
+    rows: DataFrame
+    skipped: DataFrame
 
 
-def read_feed(spark: SparkSession, folder: CsvFolder | str, feed: Feed) -> DataFrame:
-    """All lines of a feed's files. A line with too few or too many cells has only nulls."""
-    folder = _as_folder(folder)
-    return _read(spark.read, folder, feed).select(*feed.columns)
+class FeedStream(NamedTuple):
+    """The lines of a feed's files as they appear. A file's lines all come in one batch."""
 
+    lines: DataFrame
+    folder: TextFolder
+    feed: Feed
 
-def stream_feed(
-    spark: SparkSession, folder: CsvFolder | str, feed: Feed, files_per_batch: int | None = None
-) -> DataFrame:
-    """The lines of a feed's files as they appear, with the columns of the feed's raw table.
+    def parse(self, batch: DataFrame, scratch: Scratch) -> FeedFiles:
+        """What the files of one batch of `lines` hold."""
+        return _parse(batch, self.folder, self.feed, scratch)
 
-    Unless the files have these columns themselves, upload_id is a hash of the path and
-    uploaded_at is the modification time. A large file is split over tasks, which cannot count
-    its lines, so line_no is then the byte at which the line's split begins.
-    """
-    folder = _as_folder(folder)
-    reader = spark.readStream
+
+def read_feed(
+    spark: SparkSession, folder: TextFolder | str, feed: Feed, scratch: Scratch
+) -> FeedFiles:
+    """Read all of a feed's files, once."""
+    folder = as_folder(folder)
+    rows, skipped = _parse(read_lines(spark.read, folder), folder, feed, scratch)
+    empty = tiny_files(spark, folder).join(skipped, "file_name", "left_anti")
+    return FeedFiles(rows, skipped.unionByName(empty.withColumn("reason", F.lit(_NO_HEADER))))
+
+
+def stream_feed(
+    spark: SparkSession, folder: TextFolder | str, feed: Feed, files_per_batch: int | None = None
+) -> FeedStream:
+    """Follow a folder of a feed's files, oldest file first."""
+    folder, reader = as_folder(folder), spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    lines = _read(reader, folder, feed)
-    if set(feed.raw.columns) <= set(folder.header):
-        return lines.select(*feed.raw.columns)
-    return lines.select(
-        F.xxhash64("_metadata.file_path").alias("upload_id"),
-        F.col("_metadata.file_block_start").alias("line_no"),
-        F.col("_metadata.file_modification_time").alias("uploaded_at"),
-        *feed.columns,
+    return FeedStream(read_lines(reader, folder), folder, feed)
+
+
+def _parse(lines: DataFrame, folder: TextFolder, feed: Feed, scratch: Scratch) -> FeedFiles:
+    """Lines meet their header in a join by block, so even a huge file is spread over tasks."""
+    lines = scratch.materialize(lines.withColumn("read_no", F.monotonically_increasing_id()))
+    blocks = with_name_and_time(_blocks(lines, scratch), folder).drop("modified_at")
+    unusable = F.concat(F.lit("unusable header: "), F.array_join("names", ","))
+    reason = F.when(F.isnull("header_no"), _NO_HEADER).when(
+        ~is_loadable(F.col("names"), F.lit(feed.columns)), unusable
     )
+    blocks = scratch.materialize(blocks.withColumn("reason", reason))
 
+    records = (
+        lines.join(blocks.where(F.isnull("reason")), _BLOCK)
+        .withColumn("line_no", F.col("read_no") + F.col("shift"))
+        .where(F.col("line_no") > F.col("header_no"))
+        .select("file_name", "uploaded_at", "names", "line_no", "text")
+    )
+    records = _join_quoted_breaks(records) if folder.multiline else records
+    records = records.withColumn("line", _line()).where(F.col("line") != "")
+
+    def cell(name: str) -> Column:
+        place = F.array_position("names", name).cast("int") - 1
+        return F.when(F.array_size("cells") == F.array_size("names"), F.get("cells", place))
+
+    origin = {"upload_id": F.xxhash64("file_name")}
+    origin |= {name: F.col(name) for name in ("line_no", "uploaded_at")}
+    if folder.with_origin:
+        kinds = feed.raw.columns
+        origin = {n: F.coalesce(cell(n).try_cast(kinds[n]), own) for n, own in origin.items()}
+    rows = compute_once(records, cells=csv_cells(F.col("line"))).select(
+        "file_name",
+        "line",
+        *[value.alias(name) for name, value in origin.items()],
+        *[cell(name).alias(name) for name in feed.columns],
+    )
+    skipped = blocks.where(F.col("block") == 0).select("file_name", "reason").dropna()
+    return FeedFiles(rows, skipped)
+
+
+def _line() -> Column:
+    """A line's text without the carriage return of a CRLF line end."""
+    text = F.col("text")
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
-def _as_folder(folder: CsvFolder | str) -> CsvFolder:
-    if isinstance(folder, CsvFolder):
-        return folder._replace(header=[name.lower() for name in folder.header])
-    return CsvFolder(str(folder))
 
+def _blocks(lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """Per block: the `shift` from read_no to line number, and its file's header and its line."""
+    first_filled = F.min(F.when(_line() != "", F.col("read_no")))
+    sizes = lines.groupBy(*_BLOCK, "modified_at").agg(
+        F.count("*").alias("lines"),
+        F.min("read_no").alias("first_read_no"),
+        F.coalesce(first_filled, F.min("read_no")).alias("read_no"),
+    )
+    file = Window.partitionBy("file")
+    before = F.sum("lines").over(file.orderBy("block")) - F.col("lines")
+    top = F.struct((F.col("read_no") + F.col("shift")).alias("no"), "line")
+    return (
+        scratch.materialize(sizes)
+        .join(lines.select("read_no", _line().alias("line")), "read_no")
+        .withColumn("shift", before + 1 - F.col("first_read_no"))
+        .withColumn("header", F.min(F.when(F.col("line") != "", top)).over(file))
+        .select(
+            *_BLOCK,
+            "modified_at",
+            "shift",
+            F.col("header.no").alias("header_no"),
+            header_names(F.col("header.line")).alias("names"),
+        )
+    )
 
-def _read(reader: DataFrameReader | DataStreamReader, folder: CsvFolder, feed: Feed) -> DataFrame:
-    names = [*(folder.header or feed.columns), _MALFORMED]
-    layout = Table(feed.name, {name: feed.raw.columns.get(name, "string") for name in names})
-    lines = reader.load(folder.path, "csv", layout.schema, multiLine=folder.multiline, **_READING)
-    well_formed = F.col(_MALFORMED).isNull()
-    return lines.withColumns({name: F.when(well_formed, F.col(name)) for name in feed.columns})
+
+def _join_quoted_breaks(lines: DataFrame) -> DataFrame:
+    """Join each line that begins inside quotes to the one before it."""
+    so_far = Window.partitionBy("file_name").orderBy("line_no")
+    quotes = F.regexp_count("text", F.lit('"'))
+    begins_record = (F.sum(quotes).over(so_far) - quotes) % 2 == 0
+    parts = F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"]
+    return (
+        lines.withColumn("begun_at", F.when(begins_record, F.col("line_no")))
+        .withColumn("begun_at", F.max("begun_at").over(so_far))
+        .groupBy("file_name", "begun_at", "uploaded_at", "names")
+        .agg(F.array_join(parts, "\n").alias("text"))
+        .withColumnRenamed("begun_at", "line_no")
+    )

@@ -14,20 +14,39 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comanda.sources.csv_feeds import CSV_DIALECT, CsvFolder, stream_feed
+from comanda.sources.csv_feeds import FeedStream, stream_feed
 from comanda.sources.messages import stream_message_files
+from comanda.sources.splits import over_all_cores
 from comanda.sources.text_files import TextFolder
 from comanda.storage.files import SharedPath
 from comanda.tables import ARRIVAL_ORDER, UPLOAD_ORDER, Feed
 
+ROWS_PER_TASK = 1_000_000
+
 # File systems limit the length of a name, so a longer label continues in a subfolder.
 _LABEL_WIDTH = 200
 
+_CSV_DIALECT = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
+
+def tasks_for(rows: DataFrame, batches: int = 1) -> int:
+    """Into how many parts to cut each batch of rows: of bounded size, and enough for all cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, rows.count() // (batches * ROWS_PER_TASK) + 1)
+
 
-def write_feed_files(raw: DataFrame, feed: Feed, folder: str) -> CsvFolder:
-    """Write a raw feed's cells as headed CSV files into a new folder."""
-    raw.select(*feed.columns).write.options(**CSV_DIALECT, quoteAll=True).csv(folder)
-    return CsvFolder(folder, multiline=True)
+def write_feed_files(raw: DataFrame, feed: Feed, folder: str, with_origin: bool) -> TextFolder:
+    """Write a raw feed's cells, and perhaps their origin, as headed CSV files into a new folder."""
+    files = _describe_files(raw, feed, folder, with_origin)
+    _write_csv(over_all_cores(raw), feed, files)
+    return files
 
 
 def write_archive_files(files: DataFrame, folder: str) -> TextFolder:
@@ -38,10 +57,10 @@ def write_archive_files(files: DataFrame, folder: str) -> TextFolder:
     """
     target = SharedPath(files.sparkSession, folder)
     target.make_folder()
-    uri, width = str(target).replace("s3a://", "s3://", 1), _LABEL_WIDTH
+    uri, width = target.arrow_uri, _LABEL_WIDTH
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = FileSystem.from_uri(quote(uri, safe="/:@"))
+        system, root = FileSystem.from_uri(uri)
         for batch in batches:
             for name, uploaded, text in zip(*batch.to_pydict().values()):
                 label = f"{uploaded}+{quote(name, safe='')}"
@@ -52,7 +71,7 @@ def write_archive_files(files: DataFrame, folder: str) -> TextFolder:
                     file.write(text.encode())
             yield batch.select(["file_name"])
 
-    labelled = files.select("file_name", F.unix_micros("uploaded_at"), "file_text")
+    labelled = over_all_cores(files).select("file_name", F.unix_micros("uploaded_at"), "file_text")
     labelled.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()
     return TextFolder(str(target), labelled=True)
 
@@ -64,30 +83,42 @@ def replay_messages(messages: DataFrame, folder: str, batches: int) -> DataFrame
     return stream_message_files(messages.sparkSession, folder, files_per_batch=per_batch)
 
 
-def replay_uploads(raw: DataFrame, feed: Feed, folder: str, batches: int) -> DataFrame:
+def replay_uploads(raw: DataFrame, feed: Feed, folder: str, batches: int) -> FeedStream:
     """A raw feed as a stream of CSV files in upload order, cut into about `batches` batches."""
-    ordered = _in_order(raw.select(*feed.raw.columns), UPLOAD_ORDER, batches)
-    ordered.write.options(**CSV_DIALECT, quoteAll=True).csv(folder)
+    files = _describe_files(raw, feed, folder, with_origin=True)
+    _write_csv(_in_order(raw, UPLOAD_ORDER, batches), feed, files)
     per_batch = _queue_files(SharedPath(raw.sparkSession, folder), batches)
-    files = CsvFolder(folder, multiline=True, header=list(feed.raw.columns))
     return stream_feed(raw.sparkSession, files, feed, per_batch)
 
 
+def _describe_files(raw: DataFrame, feed: Feed, folder: str, with_origin: bool) -> TextFolder:
+    with_breaks = raw.where(F.concat_ws("", *feed.columns).rlike("[\r\n]"))
+    return TextFolder(folder, multiline=not with_breaks.isEmpty(), with_origin=with_origin)
+
+
+def _write_csv(raw: DataFrame, feed: Feed, files: TextFolder) -> None:
+    cells = raw.select(*(feed.raw.columns if files.with_origin else feed.columns))
+    cells.write.options(**_CSV_DIALECT, quoteAll=files.multiline).csv(files.path)
+
+
 def _in_order(rows: DataFrame, order: Sequence[str], batches: int) -> DataFrame:
-    """Cut rows into consecutive ranges, one for each core in each batch."""
-    files = batches * rows.sparkSession.sparkContext.defaultParallelism
+    """Cut rows into consecutive ranges, one for each task in each batch."""
+    files = batches * tasks_for(rows, batches)
     spread = rows.withColumn("_origin", F.spark_partition_id())
     return spread.repartitionByRange(files, *order, "_origin").drop("_origin")
 
 
-def _queue_files(folder: SharedPath, batches: int) -> int | None:
+def _queue_files(folder: SharedPath, batches: int) -> int:
     """Date the files in name order, as a stream goes by age, and give the files per batch.
 
-    Object stores cannot set file times. There all files form one batch, within which jobs go
-    by the order columns.
+    An object store cannot set file times, but there a file that is renamed is written anew.
     """
     files = folder.children()
     first_second = int(time.time()) - len(files)
-    if all(file.set_modified((first_second + n) * 1000) for n, file in enumerate(files)):
-        return -(-len(files) // batches)
-    return None
+    if not all(file.set_modified((first_second + n) * 1000) for n, file in enumerate(files)):
+        for file in files:
+            file.move_to(folder / f"queued-{file.name}")
+        times = [file.modified() for file in folder.children()]
+        if times != sorted(times):
+            raise OSError(f"the files in {folder} cannot be put into the order of their arrival")
+    return -(-len(files) // batches)

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from comanda.session import run_together
 from comanda.sources import replay
-from comanda.sources.csv_feeds import CsvFolder
+from comanda.sources.csv_feeds import FeedStream
 from comanda.sources.messages import read_message_files
-from comanda.sources.splits import over_all_cores
 from comanda.sources.text_files import TextFolder
+from comanda.storage import working_copies
 from comanda.storage.files import SharedPath
 from comanda.storage.scratch import Scratch
 from comanda.storage.warehouse import Warehouse
@@ -55,20 +55,21 @@ class Snapshot:
     def warehouse(self, *tables: Table) -> Warehouse:
         """A new warehouse with copies of the given tables, each with the columns it has here."""
         warehouse = Warehouse(self.spark, self.scratch.new_path("warehouse"))
+        working_copies.note(warehouse)
         run_together(self.spark, *[partial(self._copy, table, warehouse) for table in tables])
         return warehouse
 
-    def feed_files(self, feed: Feed) -> CsvFolder:
+    def feed_files(self, feed: Feed, with_origin: bool = False) -> TextFolder:
         """A raw feed as a folder of CSV files."""
-        raw = over_all_cores(self.read(feed.raw))
-        return replay.write_feed_files(raw, feed, self.scratch.new_path(feed.name))
+        folder = self.scratch.new_path(feed.name)
+        return replay.write_feed_files(self.read(feed.raw), feed, folder, with_origin)
 
     def archive_files(self, prefix: str) -> TextFolder:
         """The archived files whose names start with a prefix, as a folder."""
         files = self.read(BUCKET_FILES).where(F.col("file_name").startswith(prefix))
         return replay.write_archive_files(files, self.scratch.new_path("archive"))
 
-    def upload_stream(self, feed: Feed, batches: int = REPLAY_BATCHES) -> DataFrame:
+    def upload_stream(self, feed: Feed, batches: int = REPLAY_BATCHES) -> FeedStream:
         """A raw feed as a stream in upload order."""
         folder = self.scratch.new_path("uploads")
         return replay.replay_uploads(self.read(feed.raw), feed, folder, batches)

@@ -1,50 +1,57 @@
-"""Archived files of unknown shape, read as lines or as whole texts."""
+"""Folders of text files of unknown shape, read as lines or as whole texts."""
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from comanda.storage.files import SharedPath
 
+log = logging.getLogger(__name__)
+
+_BYTE_ORDER_MARK_BYTES = 3
+
 
 class TextFolder(NamedTuple):
     """A local or bucket folder with text files at any depth.
 
     A file's name is its path below the folder, and its upload time is its modification time.
     In a `labelled` folder the path holds both: `@<microseconds>+<percent-encoded name>`.
+
+    For CSV files, set `multiline` if quoted cells may hold line breaks, which makes one task
+    handle each file, and `with_origin` if rows state their upload_id, line_no and uploaded_at.
     """
 
     path: str
+    multiline: bool = False
     labelled: bool = False
+    with_origin: bool = False
+
+
+def as_folder(folder: TextFolder | str) -> TextFolder:
+    """The folder itself, or a plain one at a path."""
+    return folder if isinstance(folder, TextFolder) else TextFolder(str(folder))
 
 
-def read_lines(spark: SparkSession, folder: TextFolder) -> DataFrame:
-    """The lines of all files: `file`, `modified_at`, `line` and a sortable `position`.
+def read_lines(reader: DataFrameReader | DataStreamReader, folder: TextFolder) -> DataFrame:
+    """The `text` of every line, with its `file`, `modified_at`, and the `block` that holds it.
 
-    Large files are split over tasks.
+    Large files are split into blocks, and each block's lines stay together and in order.
     """
-    text = F.col("text")
-    line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return _read(spark, folder, lineSep="\n").withColumn("line", line).drop("text")
+    return _read(reader, folder, lineSep="\n")
 
 
 def read_texts(spark: SparkSession, folder: TextFolder) -> DataFrame:
     """One row per non-empty file: `file`, `modified_at` and `text`."""
-    return _read(spark, folder, wholetext="true").drop("position")
-
-
-def listed_files(read: DataFrame, folder: TextFolder) -> DataFrame:
-    """The `file_name` of every file behind lines or texts that were read from a folder.
-
-    Spark reads no row from an empty file, so only its listing can tell that one is there.
-    """
-    paths = pa.table({"file": pa.array(read.inputFiles(), pa.string())})
-    files = read.sparkSession.createDataFrame(paths).withColumn("modified_at", F.lit(None))
-    return with_name_and_time(files, folder).select("file_name")
+    return _read(spark.read, folder, wholetext="true").drop("block")
 
 
 def with_name_and_time(files: DataFrame, folder: TextFolder) -> DataFrame:
@@ -52,19 +59,62 @@ def with_name_and_time(files: DataFrame, folder: TextFolder) -> DataFrame:
     root = f"{SharedPath(files.sparkSession, folder.path)}/"
     uri = F.replace(F.col("file"), F.lit(":///"), F.lit(":/"))
     path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    name = F.when(path.startswith(root), F.substr(path, F.lit(len(root) + 1))).otherwise(path)
+    below = F.when(path.startswith(root), F.substr(path, F.lit(len(root) + 1))).otherwise(path)
     uploaded_at = F.col("modified_at")
     if folder.labelled:
-        label = F.replace(F.substr(name, F.lit(2)), F.lit("/@"))
-        name = F.url_decode(F.substring_index(label, "+", -1))
-        uploaded_at = F.timestamp_micros(F.substring_index(label, "+", 1).cast("bigint"))
-    return files.withColumns({"file_name": name, "uploaded_at": uploaded_at})
+        uploaded_at = F.timestamp_micros(F.substring_index(_label(below), "+", 1).cast("bigint"))
+    return files.withColumns({"file_name": _file_name(below, folder), "uploaded_at": uploaded_at})
+
+
+def tiny_files(spark: SparkSession, folder: TextFolder) -> DataFrame:
+    """The `file_name` of all files that may be empty, for Spark reads no row from those.
+
+    Tasks list the folder, and then its subfolders side by side, through Arrow's file systems.
+    Where Arrow cannot reach the folder, a warning says that such files go unreported.
+    """
+    uri, limit = SharedPath(spark, folder.path).arrow_uri, _BYTE_ORDER_MARK_BYTES
+    try:
+        _, root = FileSystem.from_uri(uri)
+    except (pa.ArrowException, OSError) as error:
+        log.warning("empty files in %s cannot be reported: %s", folder.path, error)
+        return spark.range(0).select(F.lit("").alias("file_name"))
+
+    def descend(fully: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, _ = FileSystem.from_uri(uri)
+        for batch in batches:
+            for entry in system.get_file_info(batch["path"].to_pylist()):
+                found = [entry] if entry.is_file else []
+                if entry.type == FileType.Directory:
+                    found = system.get_file_info(FileSelector(entry.path, recursive=fully))
+                paths = [e.path for e in found if (e.size <= limit if e.is_file else not fully)]
+                yield pa.record_batch({"path": pa.array(paths, pa.string())})
+
+    below = F.substr("path", F.lit(len(root) + 2))
+    return (
+        spark.range(1, numPartitions=1)
+        .select(F.lit(root).alias("path"))
+        .mapInArrow(partial(descend, False), "path string")
+        .repartition(spark.sparkContext.defaultParallelism)
+        .mapInArrow(partial(descend, True), "path string")
+        .where((below != "") & ~below.rlike("(^|/)[_.]"))
+        .select(_file_name(below, folder).alias("file_name"))
+    )
+
+
+def _label(path: Column) -> Column:
+    return F.replace(F.substr(path, F.lit(2)), F.lit("/@"))
+
+
+def _file_name(path: Column, folder: TextFolder) -> Column:
+    return F.url_decode(F.substring_index(_label(path), "+", -1)) if folder.labelled else path
 
 
-def _read(spark: SparkSession, folder: TextFolder, **options: str) -> DataFrame:
-    return spark.read.load(folder.path, "text", recursiveFileLookup="true", **options).select(
+def _read(
+    reader: DataFrameReader | DataStreamReader, folder: TextFolder, **options: str
+) -> DataFrame:
+    return reader.load(folder.path, "text", recursiveFileLookup="true", **options).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
+        F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("text"),
     )

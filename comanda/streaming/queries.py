@@ -15,20 +15,22 @@ from comanda.plans.queries import daily_batch_inputs
 from comanda.reports.stock import recent_demand
 from comanda.reports.views import CONSOLIDATED
 from comanda.session import run_together
+from comanda.sources.replay import tasks_for
 from comanda.sources.snapshot import LAST_MERGED_DATE, RUN_DATE, Snapshot
 from comanda.storage.warehouse import Warehouse
 from comanda.streaming import deliveries, monitors, uploads
 from comanda.streaming.runner import StreamRun, follow
-from comanda.tables import DELIVERIES, INVENTORY, SALES, SALES_FINAL, Feed
+from comanda.tables import DELIVERIES, DELIVERY_MESSAGES, INVENTORY, SALES, SALES_FINAL, Feed
 
 
 def replay_run(snapshot: Snapshot, warehouse: Warehouse | None = None) -> StreamRun:
-    """A run with a new checkpoint and a state partition per core, in a given or new warehouse."""
-    return StreamRun(
-        warehouse or snapshot.warehouse(),
-        snapshot.scratch.new_path("checkpoint"),
-        state_partitions=snapshot.spark.sparkContext.defaultParallelism,
-    )
+    """A new run in a given or new warehouse, with its state sized for the snapshot's messages."""
+    partitions = tasks_for(snapshot.read(DELIVERY_MESSAGES))
+    return replace(_new_run(snapshot, warehouse), state_partitions=partitions)
+
+
+def _new_run(snapshot: Snapshot, warehouse: Warehouse | None = None) -> StreamRun:
+    return StreamRun(warehouse or snapshot.warehouse(), snapshot.scratch.new_path("checkpoint"))
 
 
 def _replay(snapshot: Snapshot, job: Callable[..., StreamingQuery], *arguments) -> Warehouse:
@@ -123,7 +125,7 @@ def _merge_uploads(snapshot: Snapshot, feed: Feed) -> DataFrame:
         partial(snapshot.warehouse, feed.final),
         partial(snapshot.upload_stream, feed),
     )
-    follow(uploads.merge_uploads(files, replay_run(snapshot, warehouse), feed))
+    follow(uploads.merge_uploads(files, _new_run(snapshot, warehouse), feed))
     return warehouse.read(feed.final)
 
 
@@ -132,7 +134,7 @@ def erp_stream_low_stock_alerts(
 ) -> DataFrame:
     """The arriving stock counts that cover less than two days of recent demand."""
     snapshot = Snapshot(spark, folder)
-    run, demand = replay_run(snapshot), recent_demand(snapshot.read(SALES_FINAL), demand_until)
+    run, demand = _new_run(snapshot), recent_demand(snapshot.read(SALES_FINAL), demand_until)
     follow(uploads.alert_low_stock(snapshot.upload_stream(INVENTORY), run, demand))
     return run.warehouse.read(uploads.LOW_STOCK_ALERTS)
 

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from comanda.plans.archive import skipped_table
 from comanda.plans.history import apply_uploads
 from comanda.quality.feed_rules import accepted, judge
 from comanda.reports.stock import DEMAND_DAYS
+from comanda.sources.csv_feeds import FeedStream
 from comanda.storage.scratch import Scratch, materialize
 from comanda.streaming.runner import MicroBatch, StreamRun
-from comanda.tables import INVENTORY, INVENTORY_STAGING, PAIR, UPLOAD_ORDER, Feed, Table
+from comanda.tables import INVENTORY, INVENTORY_STAGING, PAIR, Feed, Table
+
+log = logging.getLogger(__name__)
 
 LOW_STOCK_ALERTS = Table(
     "low_stock_alerts",
@@ -24,31 +30,48 @@ LOW_STOCK_ALERTS = Table(
 )
 
 
-def merge_uploads(uploads: DataFrame, run: StreamRun, feed: Feed) -> StreamingQuery:
+def merge_uploads(uploads: FeedStream, run: StreamRun, feed: Feed) -> StreamingQuery:
     """Merge a feed's files into its final table as they arrive; a key's last valid row wins.
 
     A batch that is repeated after a restart writes the same values again.
     """
-    run.warehouse.ensure(feed.final)
+    run.warehouse.ensure(feed.final, skipped_table(feed.final))
 
     def handle(batch: MicroBatch) -> None:
-        # The lines of one split of a plain file share a line_no, but are still in order here.
-        lines = batch.rows.withColumn("read_no", F.monotonically_increasing_id())
         with Scratch(run.warehouse.spark) as scratch:
-            apply_uploads(run.warehouse, feed, lines, [*UPLOAD_ORDER, "read_no"], scratch)
+            raw = _usable_rows(uploads, batch, feed.final, scratch)
+            apply_uploads(run.warehouse, feed, raw, scratch=scratch)
 
-    return run.start(uploads, handle)
+    return run.start(uploads.lines, handle)
 
 
 def alert_low_stock(
-    uploads: DataFrame, run: StreamRun, demand: DataFrame, min_days: int = 2
+    uploads: FeedStream, run: StreamRun, demand: DataFrame, min_days: int = 2
 ) -> StreamingQuery:
     """Append to `LOW_STOCK_ALERTS` each count that covers less than `min_days` of demand.
 
     `demand` comes from `comanda.reports.stock.recent_demand`, and is computed once at the start.
     """
-    run.warehouse.ensure(LOW_STOCK_ALERTS)
-    counts = accepted(judge(uploads, INVENTORY), INVENTORY, "upload_id", "line_no")
+    run.warehouse.ensure(LOW_STOCK_ALERTS, skipped_table(LOW_STOCK_ALERTS))
+    demand = materialize(demand)
     low = F.try_multiply("stock", F.lit(DEMAND_DAYS)) < F.col("units_28d") * min_days
-    alerts = counts.join(materialize(demand), PAIR).where(low)
-    return run.start(alerts, lambda batch: batch.append(LOW_STOCK_ALERTS, batch.rows))
+
+    def handle(batch: MicroBatch) -> None:
+        with Scratch(run.warehouse.spark) as scratch:
+            raw = _usable_rows(uploads, batch, LOW_STOCK_ALERTS, scratch)
+            counts = accepted(judge(raw, INVENTORY), INVENTORY, "upload_id", "line_no")
+            batch.append(LOW_STOCK_ALERTS, counts.join(demand, PAIR).where(low))
+
+    return run.start(uploads.lines, handle)
+
+
+def _usable_rows(
+    uploads: FeedStream, batch: MicroBatch, target: Table, scratch: Scratch
+) -> DataFrame:
+    """A batch's raw rows. Files without a usable header are added to the target's skipped table."""
+    rows, skipped = uploads.parse(batch.rows, scratch)
+    if not skipped.isEmpty():
+        report = skipped_table(target)
+        batch.append(report, skipped)
+        log.warning("%s, batch %d: skipped files, see %s", target.name, batch.number, report.name)
+    return rows

@@ -42,23 +42,30 @@ def answer(run, capsys):
 
 
 def test_a_day_at_the_warehouse(spark, location, run, answer, tmp_path, capsys):
-    sales = write_files(tmp_path / "sales", {"a.csv": HEADER + "2026-03-02,Sur,Taco, 2,21\n"})
+    sales = write_files(tmp_path / "sales", {"a.csv": HEADER + "2026-03-02,Sur,Taco, 2,21\n?\n"})
     late = write_files(tmp_path / "late", {"a.csv": HEADER + "2026-03-01,Este,Flan,1,5\n"})
     stock = write_files(tmp_path / "stock", {"a.csv": "fecha,tienda,producto,stock\n"})
     messages = [json.dumps({"message_id": n, "payload": payload(7)}) for n in range(2)]
     inbox = write_files(tmp_path / "inbox", {"a.json": "\n".join(messages)})
 
-    run("daily", "--sales", sales, "--inventory", stock, "--run-date", "2026-03-03")
+    feeds = ["--sales", sales, "--inventory", stock, "--run-date", "2026-03-03"]
+    run("daily", *feeds, "--ceiling", 20)
+    assert answer("SELECT line, outcome FROM sales_batch_quarantine") == ["|?|incomplete|"]
+    assert answer("SELECT run_date, total FROM sales_batch_review") == ["|2026-03-03|21.0|"]
+    run("summary")
     run("stream-deliveries", inbox, "--format", "json", "--checkpoint", tmp_path / "progress")
     run("load", "sales", late, "--record-rules")
     run("merge", "sales")
     run("refresh-sales-fact")
+    run("summary")
+    assert answer("SELECT sum(venta_total) FROM sales_daily_summary") == ["|26.0|"]
 
     assert answer("SELECT * FROM vw_consolidado ORDER BY fecha DESC LIMIT 20") == [
         "|2026-03-02|Sur|21.0|2|1|21.0|1|10.0|",
         "|2026-03-01|Este|5.0|1|1|5.0|NULL|NULL|",
     ]
-    assert answer("SELECT sale_id, store_id FROM fact_sales ORDER BY 1") == ["|1|2|", "|2|1|"]
+    run("export-sales")
+    assert answer("SELECT sale_id, tienda FROM sales_extract ORDER BY 1") == ["|1|Este|", "|2|Sur|"]
 
     progress = ["--checkpoint", tmp_path / "status", "--monitor", "current-status"]
     run("stream-monitor", inbox, "--format", "json", *progress)
@@ -78,6 +85,12 @@ def test_a_day_at_the_warehouse(spark, location, run, answer, tmp_path, capsys):
     run("reset", "--yes")
     assert answer("SELECT count(*) FROM vw_consolidado") == ["|0|"]
 
+    events = write_files(tmp_path / "events", {"a.json": f"[{payload(8)}]"})
+    run("rebuild", *feeds, "--deliveries", events, "--messages", inbox, "--format", "json", "--yes")
+    with pytest.raises(FileNotFoundError):
+        run("rebuild", *feeds, "--deliveries", tmp_path / "mistyped", "--yes")
+    assert answer("SELECT * FROM vw_consolidado") == ["|2026-03-02|Sur|21.0|2|1|21.0|2|20.0|"]
+
 
 def test_files_from_arrival_to_alert_and_export(run, answer, tmp_path):
     sales = write_files(tmp_path / "sales", {"a.csv": HEADER + "2026-03-02,Sur,Taco,50,21\n"})

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import logging
 from collections import Counter
 from datetime import date
 
 import pytest
 
-from comanda.plans import daily_batch, daily_summary, star
+from comanda.plans import daily_batch, daily_summary, row_ledger, star
 from comanda.plans.backfill import backfill_deliveries
 from comanda.plans.daily_batch import StepFailed, run_daily_batch
-from comanda.plans.fact_refresh import refresh_sales_fact, stale_dates
+from comanda.plans.fact_refresh import numbered_sales, refresh_sales_fact, stale_dates
 from comanda.plans.history import merge_staging, refused_table
 from comanda.plans.rebuild import Received, rebuild_warehouse
 from comanda.reports.views import publish_views
@@ -23,6 +24,7 @@ from comanda.tables import (
     ERP_ROWS,
     FACT_INVENTORY,
     FACT_SALES,
+    INVENTORY_FINAL,
     POS_ROWS,
     SALES,
     SALES_FINAL,
@@ -38,10 +40,11 @@ STOCK_FILE = "fecha,tienda,producto,stock\n2026-03-02,Sur,Taco,30\n2026-03-02,De
 def batch(spark, tmp_path):
     """Run the daily batch on the given sales lines."""
 
-    def run(*lines: str):
+    def run(*lines: str, run_date=day(3), **options):
         sales = write_files(tmp_path / "sales", {"a.csv": SALES_HEADER + "\n".join(lines)})
         stock = write_files(tmp_path / "stock", {"a.csv": STOCK_FILE})
-        return run_daily_batch(spark, sales, stock, str(tmp_path / "warehouse"), day(3))
+        location = str(tmp_path / "warehouse")
+        return run_daily_batch(spark, sales, stock, location, run_date, **options)
 
     return run
 
@@ -52,7 +55,7 @@ def recorded(monkeypatch):
     calls, failures = [], Counter()
 
     def stub(name):
-        def step(_, subject=None, *__):
+        def step(_, subject=None, *__, **___):
             label = f"{name}:{subject.name}" if hasattr(subject, "name") else name
             calls.append(label)
             if calls.count(label) <= failures[label]:
@@ -93,6 +96,34 @@ def test_two_days_and_a_repeat(batch):
         assert_rows(warehouse.read(table), rows)
 
 
+def test_every_row_is_accounted_for_by_run_date_and_a_repeat_changes_nothing(batch, caplog):
+    caplog.set_level(logging.INFO, "comanda")
+    batch("2026-03-01,Sur,Taco,1,1", "2026-03-01,Sur,Flan,1,100", "soon,Sur,Taco,1,1")
+    outcomes = {
+        "2026-03-01,Sur,Taco,2,99.995": ("updated", True),
+        "2026-03-01,Sur,Taco, 2,99.995": ("duplicate", False),
+        "2026-03-01,Sur,Flan,3,300": ("ambiguous", False),
+        "2026-03-01,Sur,Flan,4,4": ("ambiguous", False),
+        "2026-03-02,Sur,Flan,5,99.994": ("inserted", False),
+        "2026-03-02,Sur,Flan,6,600": ("inserted", True),
+        "2026-03-02,Sur,Te,1,-1": ("negative", False),
+        "2026-03-02,Sur": ("incomplete", False),
+    }
+    for _ in range(2):
+        warehouse = batch(*outcomes, run_date=day(4), ceiling=100)
+        ledger = row_ledger.row_outcomes(warehouse, SALES, day(4)).drop("feed", "upload_id")
+        assert_rows(ledger, [(no, *fate) for no, fate in enumerate(outcomes.values(), start=2)])
+        review = warehouse.read(row_ledger.REVIEW).select("run_date", "file_name", "total")
+        assert_rows(review, [(day(4), "a.csv", 99.995), (day(4), "a.csv", 600.0)])
+
+    held_back = warehouse.read(row_ledger.quarantine_table(SALES))
+    assert_rows(held_back.groupBy("run_date").count(), [(day(3), 1), (day(4), 5)])
+    raw = held_back.where("outcome IN ('untypable', 'incomplete')").select("fecha", "line")
+    assert_rows(raw, [("soon", "soon,Sur,Taco,1,1"), (None, "2026-03-02,Sur")])
+    assert_rows(warehouse.read(SALES_FINAL).select("cantidad"), [(2,), (1,), (5,), (6,)])
+    assert "inventory rows of 2026-03-04 by outcome: {'updated': 2}" in caplog.text
+
+
 def test_a_step_that_fails_once_is_tried_again(batch, recorded):
     calls, failures = recorded
     failures["merge_staging:sales"] = 1
@@ -192,7 +223,7 @@ def test_a_rebuild_forgets_old_rows_and_lets_corrections_win(spark, warehouse, t
     assert_rows(statuses, [(1, "RECIBIDO"), (2, "EN_RUTA")])
 
 
-def test_a_fact_refresh_equals_a_rebuild_and_spares_earlier_dates(spark, warehouse):
+def test_a_fact_refresh_equals_a_rebuild_and_spares_all_other_dates(spark, warehouse):
     history = [(date_, "Sur", p, 1, 1.0) for date_ in (None, *map(day, (1, 2, 4))) for p in "AB"]
     news = [(day(2), "Este", "A", 2, 2.0), (day(2), "Sur", "B", 3, 3.0)]
     staged = frame(spark, SALES_FINAL, [*news, (day(3), None, "C", 4, 4.0)])
@@ -207,7 +238,21 @@ def test_a_fact_refresh_equals_a_rebuild_and_spares_earlier_dates(spark, warehou
         assert stale_dates(warehouse).isEmpty()
 
     spared = {file.parent.name for file in before & data_files(warehouse, FACT_SALES)}
-    assert spared == {"date_id=2026-03-01", "date_id=__HIVE_DEFAULT_PARTITION__"}
-    refreshed = rows_of(warehouse.read(FACT_SALES))
+    assert spared == {f"date_id={name}" for name in (day(1), day(4), "__HIVE_DEFAULT_PARTITION__")}
+    refreshed = rows_of(numbered_sales(warehouse))
+    assert warehouse.read(FACT_SALES).select("sale_id").distinct().count() == len(refreshed)
     daily_batch.refresh_star(warehouse, day(5))
     assert_rows(warehouse.read(FACT_SALES), refreshed)
+
+
+def test_a_fact_refresh_drops_vanished_dates_and_numbers_stock_products_too(spark, warehouse):
+    history = [(date_, "Sur", "A", 1, 1.0) for date_ in (None, day(1), day(2))]
+    warehouse.append(SALES_FINAL, frame(spark, SALES_FINAL, history))
+    daily_batch.refresh_star(warehouse, day(5))
+
+    later = [history[2], (day(3), "Sur", "C", 1, 1.0)]
+    warehouse.replace(SALES_FINAL, frame(spark, SALES_FINAL, later))
+    warehouse.append(INVENTORY_FINAL, frame(spark, INVENTORY_FINAL, [(day(3), "Sur", "B", 1)]))
+    refresh_sales_fact(warehouse)
+
+    assert_rows(numbered_sales(warehouse), [(1, 1, 1, day(2), 1.0, 1), (2, 1, 3, day(3), 1.0, 1)])

@@ -12,9 +12,10 @@ from comanda.quality import audits, feeds
 from comanda.quality.feed_rules import ceiling_rule, clean, judge, record_rules, scheduled_rules
 from comanda.quality.queries import load_quality_alerts
 from comanda.session import session_settings
-from comanda.sources.csv_feeds import CsvFolder
+from comanda.sources.csv_feeds import read_feed
 from comanda.sources.snapshot import Snapshot
 from comanda.sources.text_files import TextFolder
+from comanda.storage.scratch import Scratch
 from comanda.tables import INVENTORY, POS_ROWS, SALES, SALES_STAGING
 from tests.support import assert_rows, day, frame, moment, payload, rows_of, write_files
 
@@ -75,18 +76,37 @@ def test_an_appending_load_adds_its_rows_every_time(warehouse, tmp_path):
     assert_rows(warehouse.read(SALES_STAGING), [SALE, SALE])
 
 
-def test_another_column_order_can_be_declared(warehouse, tmp_path):
-    text = "Stock,note,producto,tienda,fecha\n4,x,Sal,Sur,2026-03-01\n-1,x,Te,Sur,2026-03-01\n"
-    path = write_files(tmp_path / "stock", {"a.csv": text})
-    load_staging(warehouse, INVENTORY, CsvFolder(path, header=text.split()[0].split(",")))
-    assert_rows(warehouse.read(INVENTORY.staging), [(day(1), "Sur", "Sal", 4)])
+def test_columns_are_found_by_name_and_unusable_files_are_reported(warehouse, tmp_path):
+    files = {
+        "a.csv": "Stock,note,producto,tienda,fecha\n4,x,Sal,Sur,2026-03-01\n-1,x,Te,Sur,2026-03-01",
+        "b.csv": "fecha,tienda,producto,stock\n2026-03-01,Sur,Ajo,5\n",
+        "c.csv": "fecha;tienda;producto;stock\n2026-03-01;Sur;Pan;6\n",
+        "sub/d.csv": "\ufeff",
+        "sub/_ignored": "",
+    }
+    load_staging(warehouse, INVENTORY, write_files(tmp_path / "stock", files))
+    counts = [(day(1), "Sur", "Sal", 4), (day(1), "Sur", "Ajo", 5)]
+    assert_rows(warehouse.read(INVENTORY.staging), counts)
+    skipped = [("c.csv", "unusable header: fecha;tienda;producto;stock")]
+    skipped += [("sub/d.csv", "no header")]
+    assert_rows(warehouse.read(archive.skipped_table(INVENTORY.staging)), skipped)
+
+
+def test_lines_keep_their_numbers_and_quoted_breaks_across_blocks(spark, tmp_path):
+    text = "\n" * 3000 + HEADER + "".join(f',"a""\r\n\nb",,{n},\r\n' for n in range(900))
+    folder = TextFolder(write_files(tmp_path / "sales", {"a.csv": text}), multiline=True)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        rows, skipped = read_feed(spark, folder, SALES, Scratch(spark))
+    expected = [(3002 + 3 * n, 'a"\r\n\nb', str(n)) for n in range(900)]
+    assert_rows(rows.select("line_no", "tienda", "cantidad"), expected)
+    assert skipped.isEmpty()
+    assert "LocalRelation" not in skipped._jdf.queryExecution().analyzed().toString()
 
 
 def test_a_failed_load_keeps_the_previous_one(warehouse, tmp_path):
     load_staging(warehouse, SALES, write_files(tmp_path / "good", ONE_SALE))
-    swapped = {"a.csv": "fecha,producto,tienda,cantidad,total\n2026-03-02,Taco,Sur,1,9\n"}
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        load_staging(warehouse, SALES, write_files(tmp_path / "swapped", swapped))
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        load_staging(warehouse, SALES, str(tmp_path / "absent"))
     day_first = {"a.csv": HEADER + "2026-03-02,Sur,Taco,1,9\n02/03/2026,Sur,Taco,1,9\n"}
     folder = write_files(tmp_path / "dates", day_first)
     with pytest.raises(UnreadableDates):

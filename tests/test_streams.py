@@ -15,12 +15,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from comanda.plans.archive import skipped_table
+from comanda.plans.backfill import backfill_deliveries
 from comanda.plans.maintenance import compact
 from comanda.reports.views import publish_views
 from comanda.session import session_settings
 from comanda.sources.csv_feeds import stream_feed
 from comanda.sources.messages import from_kafka_records, stream_message_files
 from comanda.sources.snapshot import Snapshot
+from comanda.storage import files
+from comanda.storage.files import SharedPath
 from comanda.streaming import deliveries, duckdb_sql, monitors, uploads
 from comanda.streaming.queries import delivery_ingest_gate
 from comanda.streaming.runner import MicroBatch, follow
@@ -114,6 +118,55 @@ def test_orders_stored_before_the_first_start_count_as_seen(spark, feed, run):
     assert_rows(statuses(run), [*(row[:2] for row in stored), (3, "RECIBIDO"), (4, "RECIBIDO")])
 
 
+@pytest.mark.parametrize("stored", [[], [(9, "OLD")]], ids=["empty", "filled"])
+@pytest.mark.parametrize("job", [deliveries.store_first_seen, deliveries.store_first_valid])
+def test_a_backfill_between_two_starts_doubles_no_order(spark, feed, run, job, stored):
+    run.warehouse.append(DELIVERIES, frame(spark, DELIVERIES, stored))
+    feed(job, (moment(), payload(1)))
+    missed = [payload(1), payload(2), payload(3, monto=-1)]
+    archive = frame(spark, DELIVERY_MESSAGES, [(n, moment(), missed[n]) for n in range(3)])
+    for _ in range(2):
+        backfill_deliveries(run.warehouse, archive)
+        feed(job, *[(moment(days=9), payload(order, "LATER")) for order in (1, 2, 3, 4, 9)])
+    unblocked = [(3, "LATER")] if job is deliveries.store_first_valid else []
+    expected = [(1, "RECIBIDO"), (2, "RECIBIDO"), (4, "LATER"), *(stored or [(9, "LATER")])]
+    assert_rows(statuses(run), expected + unblocked)
+
+
+@pytest.mark.parametrize("crash", [(deliveries, "as_deliveries"), (files, "write_complete")])
+def test_a_backfill_after_a_crash_in_mid_batch_doubles_no_order(
+    spark, feed, run, crash_after, crash
+):
+    with crash_after(*crash):
+        feed(deliveries.store_first_seen, (moment(), payload(1)), (moment(), payload(2)))
+    backfill_deliveries(run.warehouse, frame(spark, DELIVERY_MESSAGES, [(0, moment(), payload(1))]))
+    feed(deliveries.store_first_seen, (moment(days=1), payload(1)))
+    assert_rows(statuses(run), [(1, "RECIBIDO"), (2, "RECIBIDO")])
+
+
+@pytest.mark.parametrize(("memory", "rows"), [(None, 1), (timedelta(0), 2)])
+def test_a_message_is_forgotten_only_if_its_memory_is_bounded(feed, run, memory, rows):
+    job = partial(deliveries.store_with_dead_letters, memory=memory)
+    for order in (1, 2, 1):
+        feed(job, (moment(), payload(order)))
+    assert statuses(run).where("pedido_id = 1").count() == rows
+
+
+def test_a_replay_keeps_its_batches_without_setting_file_times(spark, awkward, run, monkeypatch):
+    move, date_file, clock = SharedPath.move_to, SharedPath.set_modified, count(10**12, 1000)
+
+    def move_by_copying(file, target):
+        move(file, target)
+        date_file(target, next(clock))
+
+    monkeypatch.setattr(SharedPath, "set_modified", lambda *_: False)
+    monkeypatch.setattr(SharedPath, "move_to", move_by_copying)
+    stream = deliveries.store_first_seen(Snapshot(spark, awkward).message_stream(3), run)
+    follow(stream)
+    assert len(stream.recentProgress) == 3
+    assert_matches_sql(run.warehouse.read(DELIVERIES), awkward, duckdb_sql.FIRST_SEEN_DELIVERIES)
+
+
 def test_an_earlier_arrival_in_a_later_batch_is_still_a_repeat(feed, run):
     job = deliveries.store_first_valid
     feed(job, (moment(hours=1), payload(1, "EN_RUTA")), (moment(), payload(2, monto=None)))
@@ -184,7 +237,7 @@ def test_the_current_status_ignores_older_events_and_repeated_batches(feed, run,
 def test_a_wrong_clock_is_reported_and_closes_no_window(feed, run, caplog):
     caplog.set_level(logging.INFO, "comanda")
     job = monitors.keep_window_totals
-    feed(job, (moment(), payload(1)), (moment(), payload(2, at=moment(days=4000))))
+    feed(job, (moment(), payload(1)), *[(moment(), payload(2, at=moment(days=4000)))] * 2)
     feed(job, (moment(hours=2), payload(3, "EN_RUTA", moment(hours=2, minutes=5))))
     feed(job, (moment(hours=2), payload(4)), (moment(hours=2, seconds=1), payload(5)))
 
@@ -267,22 +320,24 @@ def test_what_the_gate_publishes_feeds_the_delivery_stream(spark, feed, run, tmp
 
 
 def test_the_last_line_of_the_newest_file_wins_even_if_files_are_split(spark, run, tmp_path):
-    def upload(name, hour, *lines):
-        text = "\n".join(["fecha,tienda,producto,cantidad,total", *lines])
+    def upload(name, hour, *lines, header="fecha,tienda,producto,cantidad,total"):
+        text = "\n".join([header, *lines])
         folder = write_files(tmp_path / "tills", {name: text})
         os.utime(f"{folder}/{name}", (0, moment(hours=hour).timestamp()))
 
     def catch_up():
         with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
-            files = stream_feed(spark, str(tmp_path / "tills"), SALES)
-            follow(uploads.merge_uploads(files, run, SALES))
+            tills = stream_feed(spark, str(tmp_path / "tills"), SALES)
+            follow(uploads.merge_uploads(tills, run, SALES))
         return run.warehouse.read(SALES_FINAL).select("producto", "cantidad")
 
     upload("b.csv", 1, "2026-03-01,Sur,Taco,7,1", "2026-03-01,Sur,Flan,1,1")
     upload("a.csv", 2, *[f"2026-03-01,Sur,Taco,{n},1" for n in range(900)], "2026-03-01,Sur,Taco")
     assert_rows(catch_up(), [("Taco", 899), ("Flan", 1)])
-    upload("c.csv", 3, "2026-03-01,Sur,Flan,2,1")
+    upload("c.csv", 3, "1,2,Flan,Sur,2026-03-01", header="Total,cantidad,producto,tienda,fecha")
+    upload("d.csv", 4, "2026-03-01,Sur,Flan,3,1", header="fecha,local,producto,cantidad,total")
     assert_rows(catch_up(), [("Taco", 899), ("Flan", 2)])
+    assert_rows(run.warehouse.read(skipped_table(SALES_FINAL)).select("file_name"), [("d.csv",)])
 
 
 def test_kafka_records_become_messages_and_bad_bytes_are_rejected(spark):

@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from comanda.plans.maintenance import create_tables, reset, reset_with_report
+from comanda.sources.snapshot import Snapshot
+from comanda.storage import working_copies
 from comanda.storage.files import SharedPath
 from comanda.storage.scratch import Scratch, shared_folder
 from comanda.storage.upsert import replace_by_key, upsert
@@ -93,6 +95,35 @@ def test_a_rewrite_that_fails_while_computing_changes_nothing(filled):
     assert_rows(filled.read(SALES_FINAL), HISTORY)
 
 
+@pytest.mark.parametrize("table", [SALES_FINAL, SALES_STAGING], ids=["partitioned", "plain"])
+def test_a_replacement_is_whole_and_a_failed_one_keeps_the_old_rows(spark, warehouse, table):
+    warehouse.replace(table, frame(spark, table, HISTORY))
+    failing = F.raise_error(F.col("id").cast("string")).cast("double").alias("total")
+    doomed = spark.range(1).select(*map(F.lit, CORRECTION[:4]), failing).toDF(*table.columns)
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        warehouse.replace(table, doomed, clustered=True)
+    assert_rows(warehouse.read(table), HISTORY)
+    for rows in ([CORRECTION], []):
+        warehouse.replace(table, frame(spark, table, rows))
+        assert_rows(warehouse.read(table), rows)
+
+
+def test_a_partition_can_be_replaced_by_nothing(spark, filled):
+    filled.replace_partition(SALES_FINAL, day(2), frame(spark, SALES_FINAL, []))
+    assert_rows(filled.read(SALES_FINAL), [HISTORY[0], HISTORY[3]])
+
+
+def test_working_copies_leave_no_database_behind(spark, awkward, filled):
+    working_copies.drop_own(spark)
+    with Scratch(spark) as scratch:
+        abandoned = Warehouse(spark, scratch.new_path("warehouse"))
+    copy = Snapshot(spark, awkward).warehouse(SALES_STAGING)
+    derived = reopened(copy)
+    working_copies.drop_own(spark)
+    opened = (abandoned, copy, derived, filled)
+    assert [own for own in opened if spark.catalog.databaseExists(own.database)] == [filled]
+
+
 def test_a_partition_lost_in_the_middle_of_a_swap_is_restored(spark, filled, monkeypatch):
     def crash_between_delete_and_rename(*_, **__):
         for file in data_files(filled, SALES_FINAL):
