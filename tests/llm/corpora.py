@@ -119,7 +119,8 @@ def awkward_corpus() -> dict[str, list[tuple]]:
         f"{prose(905)} {item.upper().replace(' ', ' - ')} {prose(906)}",
         item,
         "what is… TWO plus two? tiny item",
-        "😀 Token = 'abc123' token=token = abcdefg API_KEY:\"0123456789abcdef01234567\" paſſword=1234567",
+        "😀 Token = 'abc123' token=token = abcdefg API_KEY:\"0123456789abcdef01234567\"",
+        "paſſword=1234567",
         f"AKIA{'X' * 15} AKIAAKIA{'7' * 16}é{'f' * 23} {'e' * 30}secret:AKIA{'Q' * 16}",
         " ".join(prose(n % 700, 400) for n in range(1000, 1720)) + f" {item} passwd=made-up-1",
         *[prose(n) for n in range(20)],
@@ -139,5 +140,6 @@ def awkward_corpus() -> dict[str, list[tuple]]:
         + [(5, "Two plus two"), (6, "plus"), (7, " ".join(stutter[:40])), (8, "tiny item too")],
         "pages": [(1, "http://a.example/x?y#z", big), (7, None, big), (3, "né\r\nX: y", big)]
         + [(None, "", big), (4, "u", big[1:] + "e"), (5, "u", big[1:] + "e"), (6, "u", None)]
-        + [(8, "u", ""), (9, "u", tricky), (9, "u", tricky), (2, "u", tricky), (10, "u", "w" * 3**14)],
+        + [(8, "u", ""), (9, "u", tricky), (9, "u", tricky), (2, "u", tricky)]
+        + [(10, "u", "w" * 5_000_000)],
     }
