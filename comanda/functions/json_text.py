@@ -43,11 +43,12 @@ def json_elements(text: Column) -> Column:
 
     Strings lose their quotes. One that could then pass for an object with members is null.
     """
+    elements = _whole_array(text)
     # Blanking all escapes takes the inner quotes from a string, but not from an object.
-    blanked = _whole_array(F.regexp_replace(text, r"\\.", "_"))
+    blanked = _whole_array(F.when(text.contains("\\"), F.regexp_replace(text, r"\\.", "_")))
     return F.zip_with(
-        _whole_array(text),
-        blanked,
+        elements,
+        F.coalesce(blanked, elements),
         lambda element, plain: F.when(plain.contains('"') | ~element.contains('"'), element),
     )
 
