@@ -32,16 +32,18 @@ _GROUP = ["text_key", "piece"]
 _SIZES = ["size", "n_tokens", "n_rows"]
 
 
-def plan_shards(docs: DataFrame, shards: int, tokens: Column | None = None) -> DataFrame:
+def plan_shards(
+    docs: DataFrame, shards: int, tokens: Column | None = None, max_overfill: float = 2.0
+) -> DataFrame:
     """Give each row a `shard` from 0, and in it a `slot` that counts from 0 without gaps.
 
     The plan has `doc_id`, `size` in bytes, `n_tokens`, `text_crc32` and the group's `text_key`,
     and no other input column. `tokens` counts a row's tokens; by default they are its words.
     Slots follow a hash of the id, which shuffles a shard's documents reproducibly.
 
-    Equal texts share a shard, unless together they have more bytes than a shard holds; then they
-    are cut into as many pieces as there are shards. A null text is an empty one, and repeated
-    rows and null ids each get a slot. With fewer groups than shards, some shards stay empty.
+    Equal texts share a shard, unless they have over `max_overfill` times the bytes of an average
+    one; then they are cut into as many pieces as there are shards. A null text is an empty one, and
+    repeated rows and null ids each get a slot. With fewer groups than shards, some stay empty.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -56,7 +58,7 @@ def plan_shards(docs: DataFrame, shards: int, tokens: Column | None = None) -> D
     with Scratch(docs.sparkSession) as scratch:
         rows = store(measured, scratch)
         capacity = np.array([max(total or 0, 1) for total in rows.agg(*_sums()).first()]) / shards
-        rows = _with_pieces(rows, float(capacity[0]), shards, scratch)
+        rows = _with_pieces(rows, max_overfill * float(capacity[0]), shards, scratch)
         groups = store(rows.groupBy(*_GROUP).agg(*_sums()), scratch)
         placed = _place_groups(groups, capacity, shards, scratch)
         first_slots = offsets_of(_loads(placed, shards)[:, -1]).tolist()
@@ -104,7 +106,7 @@ def _sums() -> list[Column]:
 
 
 def _with_pieces(rows: DataFrame, max_bytes: float, shards: int, scratch: Scratch) -> DataFrame:
-    """Number the pieces of groups that exceed a shard. Fewer than `shards` groups can do so."""
+    """Number the pieces of groups above `max_bytes`; the number of shards bounds how many are."""
     sizes = rows.groupBy("text_key").agg(F.sum("size").alias("size"))
     oversized = [group.text_key for group in sizes.where(F.col("size") > max_bytes).collect()]
     whole = rows.where(~F.col("text_key").isin(oversized)).withColumn("piece", F.lit(0))
