@@ -83,9 +83,9 @@ def _removal_intervals(texts: DataFrame, window: int, buckets: int) -> DataFrame
         texts.sortWithinPartitions("rank", "tie")
         .mapInArrow(partial(_deal_windows, window, buckets), from_arrow_type(_PARCEL))
         .groupBy("bucket")
-        .applyInArrow(_later_occurrences, "rank bigint, tie bigint, starts array<bigint>")
+        .applyInArrow(_later_occurrences, "rank bigint, tie bigint, start bigint")
         .groupBy("rank", "tie")
-        .agg(F.sort_array(F.flatten(F.collect_set("starts"))).alias("starts"))
+        .agg(F.sort_array(F.collect_set("start")).alias("starts"))
         .select("rank", "tie", _merge_windows(F.col("starts"), window).alias("removed"))
     )
 
@@ -133,7 +133,7 @@ def _parcels(docs: pa.RecordBatch, window: int, buckets: int) -> Iterator[tuple]
 
 
 def _later_occurrences(bucket: pa.Table) -> pa.Table:
-    """By document, the starts of a bucket's windows that are not the earliest with their hash."""
+    """The places of a bucket's windows that are not the earliest with their hash."""
     parcels = sorted(bucket.to_pylist(), key=lambda parcel: parcel["hashes"] is None)
     places = np.hstack([_unpack(parcel["places"], parcel["windows"]) for parcel in parcels])
     hashes = np.frombuffer(b"".join(parcel["hashes"] or b"" for parcel in parcels), np.uint64)
@@ -144,13 +144,7 @@ def _later_occurrences(bucket: pa.Table) -> pa.Table:
     firsts = run_starts(hashes[shared])
     earliest = np.repeat(shared[firsts], np.diff(firsts, append=len(shared)))
     is_later[shared] = (places[:, shared] != places[:, earliest]).any(axis=0)
-
-    later = places[:, is_later]
-    later = later[:, np.lexsort(later[::-1])]
-    ranks, ties, starts = later[:, run_starts(*later)]
-    firsts = run_starts(ranks, ties)
-    lists = pa.ListArray.from_arrays(np.append(firsts, len(starts)), starts)
-    return pa.table({"rank": ranks[firsts], "tie": ties[firsts], "starts": lists})
+    return pa.table(list(places.compress(is_later, axis=1)), ["rank", "tie", "start"])
 
 
 def _pack(places: np.ndarray) -> bytes:
