@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comanda.operators.joins import null_safe_lookup, union_all
 from comanda.operators.merge import merge
+from comanda.session import run_together
 from comanda.storage.scratch import Scratch
 from comanda.storage.warehouse import Warehouse
 from comanda.tables import Table
@@ -41,9 +43,10 @@ def upsert(
     stored = _touched_partitions(warehouse, table, rows)
     with Scratch(warehouse.spark) as scratch:
         merged = merge(stored, rows, keys, scratch, unique)
+        writes = [partial(warehouse.rewrite_partitions, table, merged.rows)]
         if refused_table:
-            warehouse.replace(refused_table, merged.refused)
-        warehouse.rewrite_partitions(table, merged.rows)
+            writes.append(partial(warehouse.replace, refused_table, merged.refused))
+        run_together(warehouse.spark, *writes)
 
 
 def replace_by_key(
