@@ -5,16 +5,24 @@ first settles the repeats within each slice of its texts, which leaves at most o
 even the commonest passage per slice. The rest travel in packed rows of about ten bytes a window
 to buckets of bounded size, where occurrences are counted and all but the earliest are reported.
 
+A large corpus has more buckets than a slice has windows, which would leave nothing to pack. The
+windows then travel in hops, as in a radix sort: each hop narrows down their range of buckets, and
+stops at any one of that range. Every stop settles the repeats that it holds, so the occurrences of
+a common passage are thinned out on the way instead of piling up in one bucket.
+
 Two windows are taken as equal if they agree in a 64-bit hash and in their bucket, which comes from
 a second, independent hash. Buckets keep their size as the corpus grows, so a window's chance of a
-false match stays near one in 10**13.
+false match stays near one in 10**13 for each hop.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
+from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -29,14 +37,33 @@ from comanda.llm.words import Words, has_equal, rolling_hashes, run_starts, word
 WINDOW_WORDS = 20
 TEXT_BYTES_PER_BUCKET = 6 << 20
 
+# The most ways in which one hop splits its windows. One hop serves 48 GB of text, and two 384 TB.
+MAX_FAN_OUT = 8192
+
 _SLICE_BYTES = 4 << 20
 _LAST_ID = (1 << 63) - 1
 _PARCEL = pa.struct(
-    {"bucket": pa.int64(), "windows": pa.int64(), "hashes": pa.binary(), "places": pa.binary()}
+    {
+        "bucket": pa.int64(),
+        "windows": pa.int64(),
+        "hashes": pa.binary(),
+        "routes": pa.binary(),
+        "places": pa.binary(),
+    }
 )
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+class _Windows(NamedTuple):
+    """Windows with their `places` (rows of rank, tie and start). A repeat's hash is unused."""
+
+    hashes: np.ndarray
+    places: np.ndarray
+    is_repeat: np.ndarray
+
+
+def remove_repeated_passages(
+    docs: DataFrame, window: int = WINDOW_WORDS, max_fan_out: int = MAX_FAN_OUT
+) -> DataFrame:
     """Cut from `text` every word inside a window of words that also starts earlier.
 
     Earlier means under a smaller `doc_id`, or further up in the same text; windows are judged on
@@ -45,7 +72,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
 
     Every row stays, and a null text stays null. Null ids come last. Rows that share an id are
     ordered by a hash of their text, and identical rows are one document with one result.
+    `max_fan_out` decides the number of shuffles, and never the result.
     """
+    if window < 1 or max_fan_out < 2:
+        raise ValueError("a window needs at least one word, and a hop at least two ways")
     found, cut = spare_name(), spare_name()
     rows, ids, size = docs.agg(
         F.count("*"), F.count_distinct("doc_id"), F.sum(F.octet_length("text"))
@@ -57,7 +87,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     }
     texts = docs.select(*[key.alias(name) for name, key in order.items()], "text")
     buckets = task_groups(docs, size or 0, TEXT_BYTES_PER_BUCKET)
-    intervals = store(_removal_intervals(texts, window, buckets))
+    intervals = store(_removal_intervals(texts, window, *plan_hops(buckets, max_fan_out)))
 
     removed = F.coalesce(F.col(found)["removed"], F.array())
     cutter = text_function(_cut, "n_words bigint, text string")
@@ -73,16 +103,25 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     return marked.withColumns(results).drop(found, cut)
 
 
-def _removal_intervals(texts: DataFrame, window: int, buckets: int) -> DataFrame:
+def plan_hops(buckets: int, max_fan_out: int = MAX_FAN_OUT) -> tuple[int, int]:
+    """The fewest hops that reach at least `buckets`, and the fan-out that each then needs."""
+    hops = next(n for n in count(1) if max_fan_out**n >= buckets)
+    return hops, min(math.ceil(buckets ** (1 / hops)), max_fan_out)
+
+
+def _removal_intervals(texts: DataFrame, window: int, hops: int, fan_out: int) -> DataFrame:
     """The `removed` ranges of each document that has any.
 
     The sort makes a slice's first occurrence its earliest, and makes a task that is run again
     cut the same slices.
     """
+    first, *further = pairwise(fan_out**left for left in range(hops, -1, -1))
+    ordered = texts.sortWithinPartitions("rank", "tie")
+    parcels = ordered.mapInArrow(partial(_deal_windows, window, *first), from_arrow_type(_PARCEL))
+    for reach, next_reach in further:
+        parcels = _hop(parcels, reach, next_reach)
     return (
-        texts.sortWithinPartitions("rank", "tie")
-        .mapInArrow(partial(_deal_windows, window, buckets), from_arrow_type(_PARCEL))
-        .groupBy("bucket")
+        parcels.groupBy("bucket")
         .applyInArrow(_later_occurrences, "rank bigint, tie bigint, start bigint")
         .groupBy("rank", "tie")
         .agg(F.sort_array(F.collect_set("start")).alias("starts"))
@@ -90,6 +129,20 @@ def _removal_intervals(texts: DataFrame, window: int, buckets: int) -> DataFrame
     )
 
 
+def _hop(parcels: DataFrame, reach: int, next_reach: int) -> DataFrame:
+    """Send windows that are in the right range of `reach` buckets on to a narrower range."""
+
+    def forward(bucket: pa.Table) -> pa.Table:
+        windows, routes = _open(bucket)
+        routes = np.frombuffer(routes, np.min_scalar_type(reach)).astype(np.int64)
+        here = bucket["bucket"][0].as_py()
+        targets = here - here % reach + np.pad(routes, (0, len(windows.hashes) - len(routes)))
+        onward = _parcels(windows, np.where(windows.is_repeat, here, targets), next_reach)
+        return pa.Table.from_struct_array(pa.array(onward, _PARCEL))
+
+    return parcels.groupBy("bucket").applyInArrow(forward, from_arrow_type(_PARCEL))
+
+
 def _merge_windows(starts: Column, window: int) -> Column:
     """Maximal ranges from the ascending starts of windows, which join if they touch."""
     firsts = F.filter(starts, lambda at, n: F.nvl(at - F.get(starts, n - 1) > window, F.lit(True)))
@@ -99,18 +152,19 @@ def _merge_windows(starts: Column, window: int) -> Column:
 
 
 def _deal_windows(
-    window: int, buckets: int, batches: Iterator[pa.RecordBatch]
+    window: int, buckets: int, reach: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         distinct = run_starts(batch["rank"].to_numpy(), batch["tie"].to_numpy())
         docs = batch.take(distinct) if len(distinct) < len(batch) else batch
         for rows in slices(docs["text"], _SLICE_BYTES):
-            parcels = pa.array(_parcels(docs[rows], window, buckets), _PARCEL)
+            windows, routes = _slice_windows(docs[rows], window)
+            parcels = pa.array(_parcels(windows, routes % buckets, reach), _PARCEL)
             yield pa.RecordBatch.from_struct_array(parcels)
 
 
-def _parcels(docs: pa.RecordBatch, window: int, buckets: int) -> Iterator[tuple]:
-    """A slice's windows by bucket. Known repeats carry no hashes and are dealt by document."""
+def _slice_windows(docs: pa.RecordBatch, window: int) -> tuple[_Windows, np.ndarray]:
+    """A slice's windows, and numbers that choose their buckets. Repeats are dealt by document."""
     words = Words(docs["text"])
     codes, dictionary = words.encode()
     starts = words.window_starts(window)
@@ -122,29 +176,55 @@ def _parcels(docs: pa.RecordBatch, window: int, buckets: int) -> Iterator[tuple]
     is_repeat = has_equal(hashes)
     shared = np.flatnonzero(is_repeat)
     is_repeat[shared[np.unique(hashes[shared], return_index=True)[1]]] = False
+    routes = np.where(is_repeat, ranks ^ ties, (routes >> 16).view(np.int64))
+    return _Windows(hashes, places, is_repeat), routes
 
-    bucket = np.where(is_repeat, ranks ^ ties, (routes >> 16).view(np.int64)) % buckets
-    parcel = (2 * bucket + is_repeat).astype(np.min_scalar_type(2 * buckets))
-    order = np.argsort(parcel, kind="stable")
+
+def _parcels(windows: _Windows, targets: np.ndarray, reach: int) -> Iterator[tuple]:
+    """Pack windows by the range of `reach` buckets that holds their target.
+
+    A parcel's content picks its stop in the range, so the stops fill evenly and a task that runs
+    again picks the same. Known repeats may end anywhere, and carry neither hashes nor routes.
+    """
+    parcel = 2 * (targets // reach) + windows.is_repeat
+    parcel = parcel.astype(np.min_scalar_type(parcel.max(initial=0)))
+    order, route_type = np.argsort(parcel, kind="stable"), np.min_scalar_type(reach)
     for low, high in pairwise([*run_starts(parcel[order]), len(order)]):
-        own = order[low:high]
-        own_hashes = None if is_repeat[own[0]] else hashes[own].tobytes()
-        yield bucket[own[0]], len(own), own_hashes, _pack(places.take(own, axis=1))
+        own, hashes, routes = order[low:high], None, None
+        if not windows.is_repeat[own[0]]:
+            hashes = windows.hashes[own].tobytes()
+            routes = (targets[own] % reach).astype(route_type).tobytes() if reach > 1 else None
+        places = _pack(windows.places.take(own, axis=1))
+        stop = targets[own[0]] // reach * reach + crc32(places) % reach
+        yield stop, len(own), hashes, routes, places
 
 
-def _later_occurrences(bucket: pa.Table) -> pa.Table:
-    """The places of a bucket's windows that are not the earliest with their hash."""
-    parcels = sorted(bucket.to_pylist(), key=lambda parcel: parcel["hashes"] is None)
+def _open(bucket: pa.Table) -> tuple[_Windows, bytes]:
+    """A bucket's windows, where all but the earliest with a hash are repeats, and their routes.
+
+    Windows that came with a hash are first. The order does not depend on that of arrival.
+    """
+    parcels = sorted(
+        bucket.to_pylist(), key=lambda parcel: (parcel["hashes"] is None, parcel["places"])
+    )
     places = np.hstack([_unpack(parcel["places"], parcel["windows"]) for parcel in parcels])
     hashes = np.frombuffer(b"".join(parcel["hashes"] or b"" for parcel in parcels), np.uint64)
 
-    is_later = np.arange(places.shape[1]) >= len(hashes)
+    is_repeat = np.arange(places.shape[1]) >= len(hashes)
     shared = np.flatnonzero(has_equal(hashes))
     shared = shared[np.lexsort([*places[::-1, shared], hashes[shared]])]
     firsts = run_starts(hashes[shared])
     earliest = np.repeat(shared[firsts], np.diff(firsts, append=len(shared)))
-    is_later[shared] = (places[:, shared] != places[:, earliest]).any(axis=0)
-    return pa.table(list(places.compress(is_later, axis=1)), ["rank", "tie", "start"])
+    is_repeat[shared] = (places[:, shared] != places[:, earliest]).any(axis=0)
+    windows = _Windows(np.pad(hashes, (0, len(is_repeat) - len(hashes))), places, is_repeat)
+    return windows, b"".join(parcel["routes"] or b"" for parcel in parcels)
+
+
+def _later_occurrences(bucket: pa.Table) -> pa.Table:
+    """The places of a bucket's windows that are not the earliest with their hash."""
+    windows, _ = _open(bucket)
+    later = windows.places.compress(windows.is_repeat, axis=1)
+    return pa.table(list(later), ["rank", "tie", "start"])
 
 
 def _pack(places: np.ndarray) -> bytes:

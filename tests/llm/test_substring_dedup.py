@@ -7,10 +7,15 @@ import random
 import pytest
 
 from comanda.llm.queries import substring_dedup
-from comanda.llm.substring_dedup import remove_repeated_passages
+from comanda.llm.substring_dedup import (
+    MAX_FAN_OUT,
+    TEXT_BYTES_PER_BUCKET,
+    plan_hops,
+    remove_repeated_passages,
+)
 from tests.llm import brute_force
 from tests.llm.corpora import frame, stored_rows, with_clashing_columns
-from tests.support import assert_rows
+from tests.support import assert_rows, rows_of
 
 
 def test_the_job_equals_brute_force(spark, corpus):
@@ -22,17 +27,36 @@ def test_the_job_equals_brute_force(spark, corpus):
     assert_rows(substring_dedup(spark, corpus).drop("removed"), expected)
 
 
-@pytest.mark.parametrize("partitions", [1, 7])
-def test_dense_repeats_equal_brute_force(spark, partitions):
+@pytest.mark.parametrize(
+    ("partitions", "fan_out"), [(1, MAX_FAN_OUT), (7, MAX_FAN_OUT), (7, 6), (20, 3)]
+)
+def test_dense_repeats_equal_brute_force(spark, partitions, fan_out):
     rng = random.Random(5)
     ids = rng.sample(range(-500, 500), 150)
     docs = [(n, " ".join(rng.choices("abcd", k=rng.randrange(40)))) for n in ids]
     docs += docs[:20] * 3
-    cut = remove_repeated_passages(frame(spark, docs).repartition(partitions), window=6)
+    cut = remove_repeated_passages(frame(spark, docs).repartition(partitions), 6, fan_out)
     actual = [(row.doc_id, row.n_words, row.text.split()) for row in cut.collect()]
     assert sorted(actual) == sorted(brute_force.without_repeats(docs, 6))
 
 
+def test_the_number_of_hops_does_not_change_the_result(spark, corpus):
+    docs = spark.read.parquet(f"{corpus}/documents.parquet").repartition(5)
+    direct, in_hops = (
+        remove_repeated_passages(docs, max_fan_out=ways).selectExpr("doc_id", "to_json(removed)")
+        for ways in (MAX_FAN_OUT, 4)
+    )
+    assert_rows(in_hops, rows_of(direct))
+
+
+@pytest.mark.parametrize(("text_bytes", "expected"), [(10**7, 1), (30 * 10**9, 1), (10**14, 2)])
+def test_few_hops_reach_all_buckets_of_a_large_corpus(text_bytes, expected):
+    buckets = text_bytes // TEXT_BYTES_PER_BUCKET
+    hops, fan_out = plan_hops(buckets)
+    assert hops == expected and fan_out <= MAX_FAN_OUT
+    assert buckets <= fan_out**hops <= 1.01 * buckets
+
+
 def test_touching_windows_merge_and_the_rest_keeps_its_layout(spark):
     rows = [(1, "a b c"), (2, "d e f"), (3, " x\n\na b c  d e f\ty\na b c"), (4, None)]
     docs = with_clashing_columns(frame(spark, rows))
