@@ -2,7 +2,11 @@
 
 The items become a suffix automaton, through which every task streams its documents' words, so the
 documents are not shuffled. Words are separated by ASCII white space and punctuation, with A to Z
-lowered. A benchmark too large for one automaton is taken in blocks, with one pass for each.
+lowered.
+
+A benchmark too large for one automaton is taken in blocks. A Bloom filter of all its windows then
+sets aside the texts that may hold one, and the further automata read only those. The corpus is
+thus read at most twice, however large the benchmark is.
 """
 
 from __future__ import annotations
@@ -10,7 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +25,16 @@ from pyspark.sql import functions as F
 from comanda.llm.batches import text_function
 from comanda.llm.frames import attach, spare_name, store
 from comanda.llm.suffix_automaton import SuffixAutomaton
+from comanda.llm.window_filter import WindowFilter
 from comanda.llm.words import SPACES_AND_PUNCTUATION, Words
 from comanda.operators.joins import union_all
+from comanda.storage.scratch import Scratch
 
 _HITS = "spans: array<struct<start: bigint, end: bigint>>, item_ids: array<string>"
 _OVERLAP = f"struct<n_words: bigint, n_hit: bigint, {_HITS}, clean_text: string>"
 
+_Block = Sequence[tuple[str | None, str]]
+
 
 @dataclass(frozen=True)
 class OverlapLimits:
@@ -60,22 +68,18 @@ def find_overlap(
     once, an item without words matches nothing, and one with a null id hits words but is not
     listed. Without items, nothing is hit.
     """
-    text, nothing = F.col("text"), F.array().cast(f"array<struct<{_HITS}>>")
-    blocks = _item_blocks(items, limits.block_bytes)
-    block, passes = next(blocks), []
-    for following in blocks:
-        overlap = _Matcher(block, limits).overlap(text, nothing)
-        found = docs.select(F.sha2(text, 256).alias("digest"), overlap.alias("found"))
-        hits = F.struct("found.spans", "found.item_ids").alias("hits")
-        passes.append(store(found.where(F.col("found.n_hit") > 0).select("digest", hits)))
-        block = following
-
-    entry, earlier = spare_name(), nothing
-    if passes:
-        by_text = union_all(passes).groupBy("digest").agg(F.collect_set("hits").alias("hits"))
-        docs = attach(docs, entry, store(by_text), {"digest": F.sha2(text, 256)})
-        earlier = F.coalesce(F.col(entry)["hits"], nothing)
-    return docs.withColumn(name, _Matcher(block, limits).overlap(text, earlier)).drop(entry)
+    text, entry, further = F.col("text"), spare_name(), _no_hits()
+    with Scratch(docs.sparkSession) as scratch:
+        items = items.select(F.col("item_id").cast("string"), "text").dropna(subset="text")
+        items = store(items.distinct(), scratch)
+        blocks = _item_blocks(items, limits.block_bytes)
+        first = next(blocks)
+        if second := next(blocks, None):
+            suspects = store(_suspects(docs, items, limits), scratch)
+            hits = store(_hits_by_text(suspects, chain([second], blocks), limits, scratch))
+            docs = attach(docs, entry, hits, {"digest": F.sha2(text, 256)})
+            further = F.coalesce(F.col(entry)["hits"], _no_hits())
+    return docs.withColumn(name, _Matcher(first, limits).overlap(text, further)).drop(entry)
 
 
 def decontaminate(
@@ -99,11 +103,44 @@ def decontaminate(
     )
 
 
-def _item_blocks(items: DataFrame, block_bytes: int) -> Iterator[list[tuple[str | None, str]]]:
+def _no_hits() -> Column:
+    return F.array().cast(f"array<struct<{_HITS}>>")
+
+
+def _lowered_words(texts: pa.Array) -> Words:
+    return Words(pc.ascii_lower(texts), SPACES_AND_PUNCTUATION)
+
+
+def _block_words(block: _Block) -> Words:
+    return _lowered_words(pa.array([text for _, text in block], pa.string()))
+
+
+def _suspects(docs: DataFrame, items: DataFrame, limits: OverlapLimits) -> DataFrame:
+    """The distinct texts that may hold a window, by a filter as large as the items' text."""
+    windows = WindowFilter(items.agg(F.sum(F.octet_length("text"))).first()[0])
+    for block in _item_blocks(items, limits.block_bytes):
+        windows.add(_block_words(block), limits.window)
+    passes = text_function(lambda texts: windows.passes(_lowered_words(texts)), "boolean")
+    return docs.select("text").where(passes(F.col("text"))).distinct()
+
+
+def _hits_by_text(
+    texts: DataFrame, blocks: Iterable[_Block], limits: OverlapLimits, scratch: Scratch
+) -> DataFrame:
+    """For the `digest` of each text that is hit, its `hits`: at most one entry for each block."""
+    passes = []
+    for block in blocks:
+        overlap = _Matcher(block, limits).overlap(F.col("text"), _no_hits())
+        found = texts.select(F.sha2("text", 256).alias("digest"), overlap.alias("found"))
+        hits = F.struct("found.spans", "found.item_ids").alias("hits")
+        passes.append(store(found.where(F.col("found.n_hit") > 0).select("digest", hits), scratch))
+    return union_all(passes).groupBy("digest").agg(F.collect_list("hits").alias("hits"))
+
+
+def _item_blocks(items: DataFrame, block_bytes: int) -> Iterator[_Block]:
     """At least one block of items, fetched a partition at a time. A long item is a block."""
-    labelled = items.select(F.col("item_id").cast("string"), "text").dropna(subset="text")
     block, size = [], 0
-    for item_id, text in store(labelled.distinct()).toLocalIterator():
+    for item_id, text in items.toLocalIterator():
         length = len(text.encode()) + 1
         if block and size + length > block_bytes:
             yield block
@@ -116,9 +153,8 @@ def _item_blocks(items: DataFrame, block_bytes: int) -> Iterator[list[tuple[str
 class _Matcher:
     """The automaton of one block of items, with the vocabulary that numbers its words."""
 
-    def __init__(self, block: Sequence[tuple[str | None, str]], limits: OverlapLimits):
-        texts = pc.ascii_lower(pa.array([text for _, text in block], pa.string()))
-        words = Words(texts, SPACES_AND_PUNCTUATION)
+    def __init__(self, block: _Block, limits: OverlapLimits):
+        words = _block_words(block)
         tokens, self.vocabulary = words.encode()
         self.automaton = SuffixAutomaton(
             [

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from comanda.llm.decontamination import OverlapLimits, decontaminate, find_overlap
-from comanda.llm.queries import benchmark_overlap
+from comanda.llm.queries import benchmark_overlap, read_table
 from comanda.llm.suffix_automaton import SuffixAutomaton
+from comanda.llm.window_filter import WindowFilter
+from comanda.llm.words import Words
 from tests.llm import brute_force
-from tests.llm.corpora import frame, stored_rows, with_clashing_columns
-from tests.support import assert_rows, final_plan
+from tests.llm.corpora import frame, prose, stored_rows, with_clashing_columns
+from tests.support import assert_rows, final_plan, rows_of
 
 TOKENS = st.integers(0, 2)
 ITEMS = st.lists(st.tuples(st.lists(TOKENS, min_size=1, max_size=9), st.integers(1, 5)), max_size=5)
@@ -63,6 +66,39 @@ def test_length_and_coverage_limits_hold_in_any_number_of_blocks(spark, block_by
     assert sorted(actual) == sorted((n, words, sorted(hit), ids) for n, words, hit, ids in expected)
 
 
+@settings(deadline=None)
+@given(*[st.lists(st.text("abc", max_size=12), max_size=6)] * 2, st.sampled_from([1, 4096]))
+def test_the_filter_misses_no_window_and_a_roomy_one_passes_nothing_else(items, texts, size):
+    def words(rows: list[str]) -> Words:
+        return Words(pa.array([" ".join(row) for row in rows], pa.string()))
+
+    window, seen = OverlapLimits(min_words=4).window, WindowFilter(size)
+    seen.add(words(items), window)
+    runs = [item[at : at + 4] for item in items if item for at in range(max(len(item) - 3, 1))]
+    for text, passed in zip(texts, seen.passes(words(texts)), strict=True):
+        holds = any(run in text for run in runs)
+        assert passed == holds or (passed and size == 1)
+
+
+def test_many_blocks_give_the_same_result_from_two_readings_of_the_corpus(spark, awkward_folder):
+    docs, items = (read_table(spark, awkward_folder, name) for name in ("documents", "benchmark"))
+    items = items.union(frame(spark, [(100 + n, prose(n, 15)) for n in range(8)], "benchmark"))
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    shown = ["doc_id", "md5(to_json(overlap))"]
+    whole = find_overlap(docs, items).selectExpr(*shown)
+    in_blocks = find_overlap(
+        docs.mapInArrow(counted, docs.schema), items, OverlapLimits(block_bytes=200)
+    )
+    assert_rows(in_blocks.selectExpr(*shown), rows_of(whole))
+    assert rows_read.value == 2 * docs.count()
+
+
 def test_spans_are_cut_without_a_shuffle_and_copies_of_items_go(spark):
     rows = [(1, "Á b,\nWhat  IS it? c d"), (2, "so, what is it"), (3, " what is  that "), (4, None)]
     docs = with_clashing_columns(frame(spark, rows))
