@@ -2,19 +2,27 @@
 
 A stage takes a session, the documents that the stage before it kept, and the corpus folder, which
 holds the labels and the benchmark. All but the last return the columns that they were given.
+
+As a script, this keeps every stage's result and goes on from the last whole one after a crash.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comanda.llm.decontamination import decontaminate
-from comanda.llm.frames import spare_name, store
+from comanda.llm.frames import FREE_SHUFFLE_FILES, spare_name, store
 from comanda.llm.piece_sampling import sample_segmentations
 from comanda.llm.queries import MIN_QUALITY, load_vocabulary, new_ledger, quality_model, read_table
 from comanda.llm.simhash import drop_near_duplicates
+from comanda.session import build_session, session_settings
 from comanda.sources.splits import over_all_cores
+from comanda.storage.files import DATA, SharedPath, complete_writes, write_complete
 from comanda.storage.scratch import Scratch
 
 
@@ -68,8 +76,44 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return store(encode(spark, docs, sf_dir))
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, folder: str) -> dict[str, str]:
+    """Run the stages whose result is not yet in a lasting folder; give each result's location.
+
+    A result counts once it is whole, so an application that is lost costs only its running stage.
+    Each is named after the location of its input: the results of another corpus are not taken,
+    and a stage that runs again is followed by all later ones. A corpus whose content has changed
+    needs a new folder. The results before the secret scan still hold the secrets.
+    """
+    results, locations = SharedPath(spark, folder), {}
+    docs = over_all_cores(read_table(spark, sf_dir, "documents"))
+    location = str(SharedPath(spark, sf_dir))
+    for name, stage in STAGES:
+        label = f"{name}-{sha256(location.encode()).hexdigest()[:12]}"
+        if not (result := complete_writes(results, label).get(label)):
+            with session_settings(spark, FREE_SHUFFLE_FILES):
+                result = write_complete(results, label, stage(spark, docs, sf_dir).write.parquet)
+        locations[name] = location = str(result / DATA)
+        docs = spark.read.parquet(location)
+    return locations
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print each stage's number of rows and location."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder or URI of the corpus; it is only read")
+    parser.add_argument("results", help="folder or URI that keeps the result of each stage")
+    given = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    for name, location in run_resumably(spark, given.corpus, given.results).items():
+        print(name, spark.read.parquet(location).count(), location, sep="\t")
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     """Bring `n_chars` in line with the text, if the documents have that column."""
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+if __name__ == "__main__":
+    main()

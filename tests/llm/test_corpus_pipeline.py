@@ -44,3 +44,30 @@ def test_a_cleaning_stage_takes_odd_rows_and_keeps_the_columns(spark, awkward_fo
 
 def test_empty_tables_give_no_tokens(spark, empty_folder):
     assert corpus_pipeline.run(spark, empty_folder).isEmpty()
+
+
+def test_a_crashed_run_goes_on_from_its_last_whole_stage(spark, tmp_path, monkeypatch, capsys):
+    ran, broken = [], {"second"}
+
+    def without(name: str, doc_id: int):
+        def stage(spark, docs, folder):
+            ran.append(name)
+            crash = F.raise_error(F.col("text")).isNull()
+            return docs.where(crash if name in broken else F.col("doc_id") != doc_id)
+
+        return name, stage
+
+    def run(name: str, documents: int) -> list[list[str]]:
+        if not (folder := tmp_path / name).exists():
+            folder.mkdir()
+            write_corpus(folder, documents=[(n, prose(n)) for n in range(documents)])
+        corpus_pipeline.main([str(folder), str(tmp_path / "results")])
+        return [line.split("\t")[:2] for line in capsys.readouterr().out.splitlines()]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [without("first", 1), without("second", 2)])
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        run("corpus", 5)
+    broken.clear()
+    assert run("corpus", 5) == run("corpus", 5) == [["first", "4"], ["second", "3"]]
+    assert ran == ["first", "second", "second"]
+    assert run("another corpus", 9) == [["first", "8"], ["second", "7"]]
