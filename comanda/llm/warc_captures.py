@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from comanda.llm.frames import attach, store
 from comanda.llm.warc_files import RECORDS
 from comanda.operators.components import connected_components
+from comanda.operators.joins import lookup, union_all
 from comanda.storage.scratch import Scratch
 
 # The record types that stand for a captured resource.
@@ -18,15 +19,19 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     """Join the records of `read_warc` through their concurrent-to ids, across all files.
 
     A row has the `response` (or revisit, or resource), the arrays `requests`, `metadata` and
-    `others` of the records linked to it, and the first `file` of any of them. Links count in either
-    direction and over any number of steps. For a revisit, `original` has the `response` and
-    `metadata` of the capture it refers to; it is null otherwise, or if that capture is missing.
+    `others` of the records linked to it, and the first `file` of any of them. For a revisit,
+    `original` has the `response` and `metadata` of the capture it refers to; it is null otherwise,
+    or if that capture is missing.
 
-    A record that was stored twice counts once. Linked responses get a row each, with the same
-    companions. Records without a response, damaged ones among them, get a row whose response is
-    null. File descriptions (warcinfo) and other columns are left out.
+    Links count in either direction and over any number of steps, but lead neither through another
+    response nor through a missing record. A crawl's note that all its responses name thus appears
+    once in each of their rows, and does not make them one capture.
+
+    A record that was stored twice counts once. Records without a response, damaged ones among
+    them, get a row whose response is null. File descriptions (warcinfo) count as missing, and
+    other columns are left out.
     """
-    kind = F.col("record_type")
+    kind = F.col("record.record_type")
     record = F.struct(*[name for name in RECORDS.names if name not in ("file", "concurrent_to")])
     roles = {
         "responses": kind.isin(*CAPTURE_TYPES),
@@ -35,18 +40,20 @@ def assemble_captures(records: DataFrame) -> DataFrame:
         "others": kind.isNull() | ~kind.isin(*CAPTURE_TYPES, "request", "metadata"),
     }
     members = [
-        F.sort_array(F.collect_set(F.when(has_role, record))).alias(role)
+        F.sort_array(F.collect_set(F.when(has_role, F.col("record")))).alias(role)
         for role, has_role in roles.items()
     ]
+    nodes = records.where(~F.col("record_type").eqNullSafe("warcinfo")).select(
+        F.coalesce("record_id", F.md5(F.to_json(record))).alias("node"),
+        F.col("record_type").isin(*CAPTURE_TYPES).eqNullSafe(True).alias("is_response"),
+        "concurrent_to",
+        "file",
+        record.alias("record"),
+    )
     with Scratch(records.sparkSession) as scratch:
-        records = store(records.select(*RECORDS.names).where(~kind.eqNullSafe("warcinfo")), scratch)
-        links = records.select(
-            F.col("record_id").alias("node"), F.explode("concurrent_to").alias("root")
-        )
-        roots = connected_components(links, scratch).withColumnRenamed("node", "record_id")
         captures = store(
-            records.join(roots, "record_id", "left")
-            .groupBy(F.coalesce("root", "record_id", F.md5(F.to_json(record))))
+            _by_capture(store(nodes, scratch), scratch)
+            .groupBy("capture")
             .agg(F.min("file").alias("file"), *members)
             .select("file", F.explode_outer("responses").alias("response"), *list(roles)[1:])
         )
@@ -59,6 +66,39 @@ def header_value(records: Column, name: str) -> Column:
     return F.rtrim(F.get(F.regexp_extract_all(F.array_join(records["head"], "\n"), pattern, 1), 0))
 
 
+def _by_capture(nodes: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each `file` and `record` once for every `capture` that it belongs to.
+
+    Companions that are linked among themselves form a bundle, which goes to all responses that
+    any of them is linked with. Responses, which hold the payloads, take part in no join.
+    """
+    targets = nodes.select(F.col("node").alias("root"), F.col("is_response").alias("to_response"))
+    links = nodes.select("node", "is_response", F.explode("concurrent_to").alias("root"))
+    links = store(lookup(links, targets.distinct(), ["root"], "inner"), scratch)
+    from_response, to_response = F.col("is_response"), F.col("to_response")
+    roots = connected_components(links.where(~from_response & ~to_response), scratch)
+
+    def bundled(rows: DataFrame, *columns: str) -> DataFrame:
+        bundle = F.coalesce("root", "node").alias("bundle")
+        return rows.join(roots, "node", "left").select(bundle, *columns)
+
+    ties = links.where(from_response != to_response).select(
+        F.when(from_response, F.col("node")).otherwise(F.col("root")).alias("capture"),
+        F.when(from_response, F.col("root")).otherwise(F.col("node")).alias("node"),
+    )
+    owners = store(bundled(ties, "capture").distinct(), scratch)
+    companions = bundled(nodes.where(~F.col("is_response")), "file", "record")
+    orphans = companions.join(owners.select("bundle").distinct(), "bundle", "left_anti")
+    parts = {
+        "node": nodes.where("is_response"),
+        "capture": companions.join(owners, "bundle"),
+        "bundle": orphans,
+    }
+    return union_all(
+        rows.select(F.col(key).alias("capture"), "file", "record") for key, rows in parts.items()
+    )
+
+
 def _with_originals(captures: DataFrame) -> DataFrame:
     """Only revisits and the captures that they name take part in the join."""
     refers_to = F.col("response.refers_to")
