@@ -84,16 +84,19 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row, the first, of each of the `near_duplicate_groups`.
 
-    Of rows that agree in id and text, any one stays.
+    Of rows that agree in id and text, any one stays; only such rows are grouped to choose it.
     """
     text_key, entry = spare_name(), spare_name()
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     firsts = store(groups.where("is_first").groupBy("doc_id", "text_key").count())
     keyed = docs.withColumn(text_key, F.xxhash64("text"))
-    if not firsts.where(F.col("count") > 1).isEmpty():
-        keyed = keyed.dropDuplicates(["doc_id", text_key])
     keys = {"doc_id": F.col("doc_id"), "text_key": F.col(text_key)}
-    return attach(keyed, entry, firsts, keys, "left_semi").drop(text_key)
+    kept = attach(keyed, entry, firsts.where(F.col("count") == 1), keys, "left_semi")
+    repeated = firsts.where(F.col("count") > 1)
+    if not repeated.isEmpty():
+        copies = attach(keyed, entry, store(repeated), keys, "left_semi")
+        kept = kept.union(copies.dropDuplicates(["doc_id", text_key]))
+    return kept.drop(text_key)
 
 
 def fingerprint_links(
