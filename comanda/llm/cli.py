@@ -10,11 +10,13 @@ from pyspark.sql import SparkSession
 from comanda.llm import queries
 from comanda.session import build_session
 
+_MODELS = ("--models", str, "a lasting folder that keeps the fitted model for later runs")
+
 # Each job with its option, if it has one: name, type and meaning.
 JOBS = {
-    queries.quality_scores: None,
+    queries.quality_scores: _MODELS,
     queries.quality_rule_verdicts: None,
-    queries.toxicity_scores: None,
+    queries.toxicity_scores: _MODELS,
     queries.substring_dedup: None,
     queries.secret_findings: ("--ledger", str, "a lasting folder that remembers earlier scans"),
     queries.sampled_segmentations: ("--model", str, "a SentencePiece model file"),

@@ -7,6 +7,7 @@ of them no weight, and the rest become one column expression. See Friedman and P
 
 from __future__ import annotations
 
+import json
 import math
 import re
 from collections.abc import Iterator, Mapping, Sequence
@@ -67,6 +68,22 @@ class RuleEnsemble:
         terms = [f"IF({rule.sql(features)}, {w!r}D, 0D)" for rule, w in self.weights.items()]
         return sigmoid(F.expr(" + ".join([f"{self.intercept!r}D", *terms])))
 
+    def to_json(self) -> str:
+        """The whole model as one line of JSON."""
+        rules = [{"if": rule.conditions, "weight": w} for rule, w in self.weights.items()]
+        return json.dumps({"intercept": self.intercept, "rules": rules})
+
+    @classmethod
+    def from_json(cls, text: str) -> RuleEnsemble:
+        """The model that `to_json` described. Its rules become SQL, so they are checked."""
+        model, weights = json.loads(text), {}
+        for rule in model["rules"]:
+            if not all(name in FEATURES and op in ("<=", ">") for name, op, _ in rule["if"]):
+                raise ValueError(f"unknown feature or comparison in {rule['if']}")
+            conditions = tuple((name, op, float(at)) for name, op, at in rule["if"])
+            weights[Rule(conditions)] = float(rule["weight"])
+        return cls(float(model["intercept"]), weights)
+
 
 def fit_rule_ensemble(
     docs: DataFrame,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from comanda.llm.decontamination import find_overlap
 from comanda.llm.frames import store
+from comanda.llm.model_files import load_or_fit
 from comanda.llm.piece_lattice import Vocabulary
 from comanda.llm.piece_sampling import sample_segmentations
 from comanda.llm.quality_classifier import RuleEnsemble, fit_rule_ensemble
@@ -23,7 +24,7 @@ from comanda.llm.sharding import plan_shards
 from comanda.llm.simhash import near_duplicate_groups
 from comanda.llm.substring_dedup import remove_repeated_passages
 from comanda.llm.text_statistics import text_counts
-from comanda.llm.toxicity import fit_toxicity_model
+from comanda.llm.toxicity import ToxicityModel, fit_toxicity_model
 from comanda.llm.warc_captures import assemble_captures, header_value
 from comanda.llm.warc_files import read_warc, write_warc
 from comanda.sources.splits import over_all_cores
@@ -57,11 +58,14 @@ def load_vocabulary(model_file: str | None = None) -> Vocabulary:
     return Vocabulary(model_file or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
 
 
-def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Score every document's quality by learnt rules; held-out rows show how well that works."""
+def quality_scores(spark: SparkSession, folder: str, models: str | None = None) -> DataFrame:
+    """Score every document's quality by learnt rules; held-out rows show how well that works.
+
+    With a lasting folder of `models`, only the first run fits the rules and needs labels.
+    """
     docs = _documents(spark, folder)
-    scored = quality_model(spark, docs, folder).score(docs)
-    return scored.select(*_verdict(_quality_held_out(), MIN_QUALITY))
+    model = load_or_fit(spark, models, RuleEnsemble, lambda: quality_model(spark, docs, folder))
+    return model.score(docs).select(*_verdict(_quality_held_out(), MIN_QUALITY))
 
 
 def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,10 +79,17 @@ def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Score every document's toxicity and list its toxic passages; a fifth is held out."""
+def toxicity_scores(spark: SparkSession, folder: str, models: str | None = None) -> DataFrame:
+    """Score every document's toxicity and list its toxic passages; a fifth is held out.
+
+    With a lasting folder of `models`, only the first run fits the lexicon and needs labels.
+    """
     docs, held_out = _documents(spark, folder), _in_fold(0, of=5)
-    model = fit_toxicity_model(docs, read_table(spark, folder, "labels").where(~held_out))
+
+    def fit() -> ToxicityModel:
+        return fit_toxicity_model(docs, read_table(spark, folder, "labels").where(~held_out))
+
+    model = load_or_fit(spark, models, ToxicityModel, fit)
     return model.score(docs).select(*_verdict(held_out, MIN_TOXICITY), "passages")
 
 

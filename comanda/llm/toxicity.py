@@ -9,9 +9,10 @@ Words are separated by ASCII white space and punctuation, and compared in lower
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from itertools import batched, pairwise
 
@@ -88,6 +89,16 @@ class ToxicityModel:
         total = F.aggregate(significant, F.lit(0.0), lambda so_far, value: so_far + value)
         return F.log1p(F.greatest(total, F.array_max(surprises)))
 
+    def to_json(self) -> str:
+        """The whole model as one line of JSON."""
+        return json.dumps(asdict(self))
+
+    @classmethod
+    def from_json(cls, text: str) -> ToxicityModel:
+        """The model that `to_json` described."""
+        fields = json.loads(text)
+        return cls(Lexicon(**fields.pop("lexicon")), **fields)
+
     def _rated(self, scan: Column) -> Column:
         def with_p_value(segment: Column) -> Column:
             expected = self.rate * scan["n_words"] * F.exp(-self.decay * segment["log_odds"])

@@ -1,9 +1,11 @@
-"""The command line of the corpus jobs. The secret is made up for the test."""
+"""The command line of the corpus jobs. The secret and the insults are made up for the tests."""
 
 from __future__ import annotations
 
+import pytest
+
 from comanda.llm.cli import main
-from tests.llm.corpora import write_corpus
+from tests.llm.corpora import junk, prose, with_insults, write_corpus
 from tests.support import assert_rows
 
 
@@ -16,3 +18,17 @@ def test_a_second_scan_with_the_same_ledger_adds_nothing_to_it(spark, tmp_path):
         assert_rows(found, [(1, "assign:0:14"), (2, "")])
         contents.append(set(ledger.iterdir()))
     assert contents[0] == contents[1]
+
+
+@pytest.mark.parametrize(("job", "flagged"), [("quality_scores", [0, 2]), ("toxicity_scores", [2])])
+def test_a_kept_model_scores_a_later_batch_that_has_no_labels(spark, tmp_path, job, flagged):
+    docs = [(n, [prose(n), junk(n), with_insults(prose(n), n)][n % 3]) for n in range(240)]
+    labels = [(n, int(n % 3 != 1), int(n % 3 == 2)) for n in range(240)]
+    scores, models = [], str(tmp_path / "models")
+    for name, own_docs, own_labels in ("first", docs, labels), ("later", docs[:3], []):
+        (tmp_path / name).mkdir()
+        folder = write_corpus(tmp_path / name, documents=own_docs, labels=own_labels)
+        main([job, folder, f"{folder}/scores", "--models", models])
+        scores.append(spark.read.parquet(f"{folder}/scores").orderBy("doc_id").take(3))
+    assert scores[0] == scores[1]
+    assert [row.doc_id for row in scores[1] if row.predicted] == flagged
