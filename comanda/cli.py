@@ -158,6 +158,11 @@ def _compact_deliveries(warehouse: Warehouse, _: Namespace) -> None:
     maintenance.compact(warehouse, DELIVERIES)
 
 
+def _compact_history(warehouse: Warehouse, args: Namespace) -> None:
+    """Merge the small files that uploads left in a final table, while its stream is stopped."""
+    maintenance.compact(warehouse, _FEEDS[args.feed].final, args.since)
+
+
 def _reset(warehouse: Warehouse, _: Namespace) -> None:
     """Delete all rows of the ten warehouse tables."""
     maintenance.reset_with_report(warehouse).orderBy("table_name").show()
@@ -295,6 +300,8 @@ def _parser() -> ArgumentParser:
     add(_import_json, source)
     add(_backfill, source, stored)
     add(_compact_deliveries)
+    compact = add(_compact_history, feed)
+    compact.add_argument("--since", type=date.fromisoformat, help="first date; by default all")
     add(_reset, sure)
     rebuild = add(_rebuild, feeds, dated, csv, stored, sure)
     rebuild.add_argument("--deliveries", required=True, help="folder with JSON arrays of events")

@@ -136,12 +136,13 @@ def add_files_once(
     """
     earlier = complete_writes(receipts, load_id).get(load_id)
     receipt = earlier or write_complete(receipts, load_id, write)
-    move_missing_files(receipt, target)
+    move_missing_files(receipt / DATA, target)
     return receipt
 
 
-def move_missing_files(receipt: SharedPath, target: SharedPath) -> None:
-    """Move a complete write's files into a folder, many at once, as a move may be a copy."""
+def move_missing_files(written: SharedPath, target: SharedPath) -> None:
+    """Move newly written files into a folder, many at once, as a move may be a copy."""
+    target.make_folder()
 
     def move(files: Sequence[SharedPath]) -> None:
         for file in files:
@@ -149,4 +150,4 @@ def move_missing_files(receipt: SharedPath, target: SharedPath) -> None:
                 file.move_to(destination)
 
     with ThreadPoolExecutor(_MOVING_THREADS) as pool:
-        list(pool.map(move, batched((receipt / DATA).children(), _FILES_PER_MOVE)))
+        list(pool.map(move, batched(written.children(), _FILES_PER_MOVE)))

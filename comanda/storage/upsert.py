@@ -1,4 +1,4 @@
-"""Merging into stored tables, reading and rewriting only the partitions that new rows name."""
+"""Merging into stored tables, touching only the partitions that new rows name."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comanda.operators.joins import null_safe_lookup, union_all
-from comanda.operators.merge import merge
+from comanda.operators.merge import Merged, merge
 from comanda.session import run_together
 from comanda.storage.scratch import Scratch
 from comanda.storage.warehouse import Warehouse
@@ -37,13 +37,14 @@ def upsert(
 ) -> None:
     """Merge rows into a partitioned table; see `comanda.operators.merge` for the rules.
 
-    Callers whose rows may repeat a key name a `refused_table`, which is replaced by the rows
-    refused as ambiguous.
+    A partition is rewritten only if one of its rows changes. All others keep their files, and
+    their new rows are written once, beside them. Callers whose rows may repeat a key name a
+    `refused_table`, which is replaced by the rows refused as ambiguous.
     """
     stored = _touched_partitions(warehouse, table, rows)
     with Scratch(warehouse.spark) as scratch:
         merged = merge(stored, rows, keys, scratch, unique)
-        writes = [partial(warehouse.rewrite_partitions, table, merged.rows)]
+        writes = [partial(_store_merged, warehouse, table, merged)]
         if refused_table:
             writes.append(partial(warehouse.replace, refused_table, merged.refused))
         run_together(warehouse.spark, *writes)
@@ -58,6 +59,11 @@ def replace_by_key(
     warehouse.rewrite_partitions(table, union_all([kept, rows.select(*table.columns)]))
 
 
+def _store_merged(warehouse: Warehouse, table: Table, merged: Merged) -> None:
+    changes = same_partitions(merged.changed, table.partitioned_by)
+    warehouse.rewrite_partitions(table, merged.rows.where(changes), merged.inserted.where(~changes))
+
+
 def _touched_partitions(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
     warehouse.ensure(table)
     return warehouse.read(table).where(same_partitions(rows, table.partitioned_by))

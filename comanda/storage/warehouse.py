@@ -5,11 +5,13 @@ from __future__ import annotations
 import hashlib
 import logging
 from datetime import date
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from comanda.session import run_together
 from comanda.storage.files import (
     COMPLETE,
     DATA,
@@ -25,6 +27,12 @@ log = logging.getLogger(__name__)
 
 DATABASE_PREFIX = "comanda_"
 
+# The ending of the folder in which a rewrite keeps the files that it only adds.
+_ADDED = "-added"
+
+# How Spark spells null in the name of a partition folder.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Warehouse:
     """Tables stored below one location, each in a folder of its name.
@@ -150,14 +158,28 @@ class Warehouse:
         self._finish_rewrites(table)
         self._insert(table, self._no_rows(table), "OVERWRITE")
 
-    def rewrite_partitions(self, table: Table, rows: DataFrame) -> None:
+    def rewrite_partitions(
+        self, table: Table, rows: DataFrame, added: DataFrame | None = None
+    ) -> None:
         """Replace the partitions that occur in `rows`, which may be derived from the table.
 
         Spark swaps partition folders one by one, and a crash between two steps would lose one.
         The new content is therefore saved in full first; `ensure` completes the swap from it.
         An unpartitioned table is replaced whole.
+
+        `added` rows must belong to other partitions. They are saved in the same step, and their
+        files are then moved in, so they are written once and a crash cannot double them.
         """
-        entry = write_complete(self._journal(table), "rewrite", rows.write.parquet)
+
+        def write(path: str) -> None:
+            writes = [partial(rows.write.parquet, path)]
+            if added is not None:
+                writer = _by_partition(table, added.to(self.read(table).schema)).write
+                writer = writer.partitionBy(table.partitioned_by)
+                writes.append(partial(writer.parquet, path + _ADDED))
+            run_together(self.spark, *writes)
+
+        entry = write_complete(self._journal(table), "rewrite", write)
         self._apply_rewrite(table, entry)
         entry.remove()
 
@@ -173,7 +195,7 @@ class Warehouse:
     def finish_loads(self, table: Table) -> None:
         """Add the rest of any `append_once` that a crash interrupted, while its job is stopped."""
         for receipt in complete_writes(self._receipts(table)).values():
-            move_missing_files(receipt, self.location / table.name)
+            move_missing_files(receipt / DATA, self.location / table.name)
         self.spark.catalog.refreshTable(self.qualified(table.name))
 
     def publish_view(self, name: str, query: str) -> None:
@@ -193,17 +215,26 @@ class Warehouse:
             self._apply_rewrite(table, entry)
 
     def _apply_rewrite(self, table: Table, entry: SharedPath) -> None:
+        self._move_in(table, (entry / (DATA + _ADDED)).children())
         rows = self.spark.read.schema(self.read(table).schema).parquet(str(entry / DATA))
         self.overwrite_partitions(table, _by_partition(table, rows))
         (entry / COMPLETE).move_to(entry / "_APPLIED")
 
+    def _move_in(self, table: Table, partitions: list[SharedPath]) -> None:
+        """Add the files of newly written partition folders to the table's own."""
+        for folder in partitions:
+            move_missing_files(folder, self.location / f"{table.name}/{folder.name}")
+        values = [unquote(folder.name.partition("=")[2]) for folder in partitions]
+        if values:
+            named = " ".join(_partition(table, None if v == _NULL_FOLDER else v) for v in values)
+            self.spark.sql(f"ALTER TABLE {self.qualified(table.name)} ADD IF NOT EXISTS {named}")
+
     def _receipts(self, table: Table) -> SharedPath:
         return self.location / f"_loads/{table.name}"
 
     def _empty_partition(self, table: Table, value: str | None) -> None:
-        column = table.partitioned_by
-        only = f"PARTITION ({column} = {'NULL' if value is None else _literal(value)})"
-        self._insert(table, self._no_rows(table).drop(column), "OVERWRITE", only=only)
+        nothing = self._no_rows(table).drop(table.partitioned_by)
+        self._insert(table, nothing, "OVERWRITE", only=_partition(table, value))
 
     def _no_rows(self, table: Table) -> DataFrame:
         fields = self.read(table).schema
@@ -226,6 +257,10 @@ def _by_partition(table: Table, rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", table.partitioned_by) if table.partitioned_by else rows
 
 
+def _partition(table: Table, value: str | None) -> str:
+    return f"PARTITION ({table.partitioned_by} = {'NULL' if value is None else _literal(value)})"
+
+
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from comanda.cli import main
 from comanda.plans.maintenance import create_tables, reset, reset_with_report
 from comanda.sources.snapshot import Snapshot
 from comanda.storage import working_copies
@@ -53,8 +54,9 @@ def test_a_database_cannot_be_opened_at_another_location(spark, warehouse, tmp_p
 def test_locations_may_hold_spaces_and_quotes(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "José's data 100%"))
     warehouse.append(SALES_FINAL, frame(spark, SALES_FINAL, HISTORY))
-    upsert(warehouse, SALES_FINAL, frame(spark, SALES_FINAL, [CORRECTION]), KEY)
-    assert_rows(warehouse.read(SALES_FINAL), CORRECTED)
+    new = (day(3), "Sur", "Taco", 5, 50.0)
+    upsert(warehouse, SALES_FINAL, frame(spark, SALES_FINAL, [CORRECTION, new]), KEY)
+    assert_rows(warehouse.read(SALES_FINAL), [*CORRECTED, new])
     assert [path.name for path in tmp_path.iterdir()] == ["José's data 100%"]
 
 
@@ -75,6 +77,55 @@ def test_an_upsert_rewrites_only_the_dates_it_names(spark, filled):
     assert {file.parent.name for file in changed} == {"fecha=2026-03-02"}
 
 
+def test_dates_that_only_gain_rows_or_get_them_again_keep_their_files(spark, filled):
+    new = [(day(1), "Norte", "Taco", 5, 50.0), (day(3), "Sur", "Taco", None, None)]
+    before = data_files(filled, SALES_FINAL)
+    upsert(filled, SALES_FINAL, frame(spark, SALES_FINAL, [HISTORY[0], CORRECTION, *new]), KEY)
+    after = data_files(filled, SALES_FINAL)
+    assert {file.parent.name for file in before - after} == {"fecha=2026-03-02"}
+
+    upsert(filled, SALES_FINAL, frame(spark, SALES_FINAL, [CORRECTION, *new]), KEY)
+    assert data_files(filled, SALES_FINAL) == after
+    assert_rows(filled.read(SALES_FINAL), [*CORRECTED, *new])
+
+
+def test_compaction_merges_the_files_of_recent_dates_only(spark, filled):
+    new = [(day(n), "Norte", "Taco", 5, 50.0) for n in (1, 2)]
+    upsert(filled, SALES_FINAL, frame(spark, SALES_FINAL, new), KEY)
+    main(["compact-history", "sales", "--since", "2026-03-02", "--warehouse", str(filled.location)])
+    folders = [file.parent.name for file in data_files(filled, SALES_FINAL)]
+    assert [folders.count(f"fecha={day(n)}") for n in (1, 2)] == [2, 1]
+    assert_rows(filled.read(SALES_FINAL), [*HISTORY, *new])
+
+
+def test_a_change_to_null_or_from_it_is_a_change(spark, filled):
+    for row in (*HISTORY[0][:4], None), HISTORY[0]:
+        upsert(filled, SALES_FINAL, frame(spark, SALES_FINAL, [row]), KEY)
+        assert_rows(filled.read(SALES_FINAL), [row, *HISTORY[1:]])
+
+
+def test_an_upsert_opens_new_partitions_null_included(spark, warehouse):
+    upsert(warehouse, SALES_FINAL, frame(spark, SALES_FINAL, HISTORY), KEY)
+    assert_rows(warehouse.read(SALES_FINAL), HISTORY)
+    assert_rows(warehouse.read(SALES_FINAL).where("fecha IS NULL"), HISTORY[3:])
+
+
+def test_a_merge_that_crashes_among_its_moves_is_finished_once(spark, filled, monkeypatch):
+    new = [(date, "Norte", None, 5, 50.0) for date in (day(1), day(3), day(3), None)]
+    move = SharedPath.move_to
+
+    def move_one_file_and_crash(file, target):
+        move(file, target)
+        raise OSError("made-up crash")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(SharedPath, "move_to", move_one_file_and_crash)
+        upsert(filled, SALES_FINAL, frame(spark, SALES_FINAL, [CORRECTION, *new]), KEY)
+    for _ in range(2):
+        filled.ensure(SALES_FINAL)
+        assert_rows(filled.read(SALES_FINAL), [*CORRECTED, *new])
+
+
 def test_rows_without_a_date_are_added_to_the_stored_ones(spark, filled):
     undated = (None, "Sur", "Taco", 5, 50.0)
     upsert(filled, SALES_FINAL, frame(spark, SALES_FINAL, [undated]), KEY)
