@@ -103,7 +103,8 @@ def test_links_count_in_any_direction_and_damage_is_reported(spark, tmp_path):
 def test_an_id_that_all_responses_name_does_not_merge_their_captures(spark, tmp_path, shared):
     records = [record("warcinfo", "info"), record("metadata", "note", "r0")]
     for n in range(200):
-        records += [record("response", f"r{n}", shared), record("request", f"q{n}", f"r{n}", "info")]
+        records.append(record("response", f"r{n}", shared))
+        records.append(record("request", f"q{n}", f"r{n}", "info"))
     (tmp_path / "crawl.warc").write_bytes(b"".join(records))
 
     captures = assemble_captures(read_warc(spark, str(tmp_path))).select(
