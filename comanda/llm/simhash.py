@@ -67,9 +67,7 @@ def near_duplicate_groups(
     with Scratch(docs.sparkSession) as scratch:
         distinct = store(rows.groupBy("fingerprint").agg(F.min(order).alias("first")), scratch)
         links = fingerprint_links(distinct.select("fingerprint"), max_distance, scratch=scratch)
-        roots = connected_components(links, scratch).withColumnRenamed("node", "fingerprint")
-        rooted = distinct.join(roots, "fingerprint", "left")
-        rooted = store(rooted.withColumn("root", F.coalesce("root", "fingerprint")), scratch)
+        rooted = store(_with_roots(distinct, connected_components(links, scratch)), scratch)
         firsts = store(rooted.groupBy("root").agg(F.min("first").alias("first")), scratch)
         groups = store(rooted.drop("first").join(firsts, "root").drop("root"))
     return rows.join(groups, "fingerprint").select(
@@ -107,8 +105,10 @@ def fingerprint_links(
 ) -> DataFrame:
     """Links (`node`, `root`) that connect all distinct fingerprints within `max_distance` bits.
 
-    A crowded cell is cut into tiles, and every two tiles meet in a cell of their own. A task
-    returns a spanning forest of what it found, so dense groups give no more links than rows.
+    A crowded cell is cut into tiles, which are first searched one by one. Each mask tiles
+    differently, so that connects most of a crowd of near copies in linear time, and only the
+    fingerprints left outside the crowd go on to meet other tiles. A task returns a spanning forest
+    of what it found, so dense groups give no more links than rows.
     """
     count = fingerprints.count()
     masks = band_masks(count, max_distance)
@@ -117,21 +117,44 @@ def fingerprint_links(
     sizes = cells.groupBy(*_CELL).agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
     crowded = store(sizes.where(F.col("tiles") > 1), scratch)
 
-    tiles, own, other = F.coalesce("tiles", F.lit(1)), F.col("tile"), F.col("other")
-    cell = F.xxhash64(*_CELL, F.least(own, other), F.greatest(own, other))
-    tables = task_groups(fingerprints, count * len(masks), _TABLE_ROWS)
+    tile = F.pmod(F.xxhash64("fingerprint", "mask"), F.coalesce("tiles", F.lit(1)))
+    tiled = cells.join(crowded, _CELL, "left").select(
+        "fingerprint", F.xxhash64(*_CELL, tile).alias("cell"), F.lit(True).alias("seeks")
+    )
+    links = _search(tiled, count * len(masks), max_distance)
+    if crowded.isEmpty():
+        return links
+
+    roots = connected_components(links, scratch)
+    members = store(_with_roots(cells.join(crowded, _CELL, "left_semi"), roots), scratch)
+    meetings = tile_meetings(members, tile_rows, scratch)
+    return roots.unionByName(_search(meetings, meetings.count(), max_distance))
 
-    def link(table: pa.Table) -> pa.Table:
-        return _spanning_links(table, max_distance)
 
+def tile_meetings(members: DataFrame, tile_rows: int, scratch: Scratch | None = None) -> DataFrame:
+    """Bring together all members of a cell (`mask`, `bits`) but those of its commonest `root`.
+
+    These, the crowd, fill the inner tiles, and all others the outer ones. Each outer tile meets
+    every tile in a new `cell`, where its fingerprints are marked by `seeks`. Inner tiles are
+    connected already and never meet each other.
+    """
+    largest = F.max(F.struct("count", "root"))
+    plans = members.groupBy(*_CELL, "root").count().groupBy(*_CELL)
+    plans = plans.agg(
+        largest["root"].alias("crowd"),
+        F.ceil(largest["count"] / tile_rows).alias("inner"),
+        F.ceil((F.sum("count") - largest["count"]) / tile_rows).alias("outer"),
+    )
+    inner, outer, own, other = map(F.col, ("inner", "outer", "tile", "other"))
+    in_crowd, lot = F.col("root") == F.col("crowd"), F.xxhash64("fingerprint")
+    tile = F.when(in_crowd, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
+    tiles_to_meet = F.when(in_crowd, outer).otherwise(outer + inner)
+    cell = F.xxhash64(*_CELL, F.least(own, other), F.greatest(own, other))
     return (
-        cells.join(crowded, _CELL, "left")
-        .withColumn("tile", F.pmod(F.xxhash64("fingerprint"), tiles))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
-        .select("fingerprint", cell.alias("cell"))
-        .withColumn("table", F.pmod("cell", F.lit(tables)))
-        .groupBy("table")
-        .applyInArrow(link, "node bigint, root bigint")
+        members.join(store(plans.where(outer > 0), scratch), _CELL)
+        .withColumn("tile", tile)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), tiles_to_meet - 1)))
+        .select("fingerprint", cell.alias("cell"), (own <= other).alias("seeks"))
     )
 
 
@@ -164,39 +187,64 @@ def _fingerprints(width: int, texts: pa.Array) -> np.ndarray:
     return np.packbits(majority).view("<i8")
 
 
-def _spanning_links(table: pa.Table, max_distance: int) -> pa.Table:
-    prints = table["fingerprint"].to_numpy()
-    nodes, node_of_row = np.unique(prints, return_inverse=True)
-    roots = np.arange(len(nodes))
-    for left, right in _close_pairs(table["cell"].to_numpy(), prints.view(np.uint64), max_distance):
-        roots = _unite(roots, node_of_row[left], node_of_row[right])
-    linked = roots != np.arange(len(nodes))
-    return pa.table({"node": nodes[linked], "root": nodes[roots[linked]]})
+def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add each fingerprint's `root`; one that is linked to no smaller one is its own."""
+    rooted = rows.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
-def _close_pairs(
-    cells: np.ndarray, prints: np.ndarray, max_distance: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs of rows that share a cell and lie within the distance, a bounded lot at a time.
+def _search(cells: DataFrame, rows: int, max_distance: int) -> DataFrame:
+    """Link each fingerprint that `seeks` to all close ones of its `cell`."""
 
-    Each cell is sorted by its first coordinate, so a row meets only a range of its successors.
-    """
+    def link(table: pa.Table) -> pa.Table:
+        return _spanning_links(table, max_distance)
+
+    table = F.pmod("cell", F.lit(task_groups(cells, rows, _TABLE_ROWS)))
+    dealt = cells.withColumn("table", table).groupBy("table")
+    return dealt.applyInArrow(link, "node bigint, root bigint")
+
+
+def _spanning_links(table: pa.Table, max_distance: int) -> pa.Table:
+    """Discard the pairs that are connected already or that a pivot parts, and verify the rest."""
     pivots = np.random.default_rng(0).integers(1 << 64, size=PIVOTS, dtype=np.uint64)
+    cells, seeks = table["cell"].to_numpy(), table["seeks"].to_numpy()
+    prints = table["fingerprint"].to_numpy().view(np.uint64)
     order = np.lexsort([np.bitwise_count(prints ^ pivots[0]), cells])
-    prints, cell_starts = prints[order], run_starts(cells[order])
+    prints = prints[order]
     leading, *coordinates = (np.bitwise_count(prints ^ pivot).view(np.int8) for pivot in pivots)
 
-    axis = 128 * np.repeat(cell_starts, np.diff(cell_starts, append=len(order))) + leading
-    partners = axis.searchsorted(axis + max_distance, "right") - np.arange(1, len(order) + 1)
-    before = offsets_of(partners)
-    for low, high in pairwise([*run_starts(before[:-1] // _PAIRS_AT_ONCE), len(order)]):
-        left = np.repeat(np.arange(low, high), partners[low:high])
-        right = left + 1 + np.arange(before[low], before[high]) - before[left]
+    nodes, node_of_row = np.unique(prints.view(np.int64), return_inverse=True)
+    roots = np.arange(len(nodes))
+    for left, right in _neighbours(cells[order], leading, seeks[order], max_distance):
+        root_of_row = roots[node_of_row]
+        apart = np.flatnonzero(root_of_row[left] != root_of_row[right])
+        left, right = left[apart], right[apart]
         for coordinate in coordinates:
             possible = np.flatnonzero(np.abs(coordinate[left] - coordinate[right]) <= max_distance)
             left, right = left[possible], right[possible]
         verified = np.bitwise_count(prints[left] ^ prints[right]) <= max_distance
-        yield order[left[verified]], order[right[verified]]
+        roots = _unite(roots, node_of_row[left[verified]], node_of_row[right[verified]])
+    linked = roots != np.arange(len(nodes))
+    return pa.table({"node": nodes[linked], "root": nodes[roots[linked]]})
+
+
+def _neighbours(
+    cells: np.ndarray, leading: np.ndarray, seeks: np.ndarray, max_distance: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Seeking rows paired with those of their cell that the first pivot allows, in bounded lots.
+
+    Rows are sorted by cell and first coordinate, so each meets one range of them. Where all seek,
+    a row need only meet its successors.
+    """
+    cell_starts, rows = run_starts(cells), len(cells)
+    axis = 128 * np.repeat(cell_starts, np.diff(cell_starts, append=rows)) + leading
+    first = np.arange(1, rows + 1) if seeks.all() else axis.searchsorted(axis - max_distance)
+    partners = (axis.searchsorted(axis + max_distance, "right") - first) * seeks
+    before = offsets_of(partners)
+    for low, high in pairwise([*run_starts(before[:-1] // _PAIRS_AT_ONCE), rows]):
+        left = np.repeat(np.arange(low, high), partners[low:high])
+        shift = np.repeat(first[low:high] - before[low:high], partners[low:high])
+        yield left, np.arange(before[low], before[high]) + shift
 
 
 def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -9,7 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from comanda.llm.queries import simhash_groups
-from comanda.llm.simhash import band_masks, drop_near_duplicates, fingerprint_links, simhash
+from comanda.llm.simhash import (
+    band_masks,
+    drop_near_duplicates,
+    fingerprint_links,
+    simhash,
+    tile_meetings,
+)
 from comanda.operators.components import connected_components
 from tests.llm import brute_force
 from tests.llm.corpora import frame, prose, stored_rows, with_clashing_columns
@@ -54,6 +60,19 @@ def test_chains_and_crowded_cells_lose_no_link(spark, max_distance, tile_rows):
     assert set(map(frozenset, groups.values())) == expected
 
 
+def test_outsiders_meet_all_of_a_crowd_whose_own_tiles_never_meet(spark):
+    members = spark.range(4000).selectExpr(
+        "id AS fingerprint", "1L AS mask", "id % 2 AS bits", "if(id IN (1, 3), id, -1) AS root"
+    )
+    meetings = tile_meetings(members, tile_rows=20).collect()
+    assert len(meetings) < 1.2 * 2000
+
+    met = defaultdict(set)
+    for seeker in (row for row in meetings if row.seeks):
+        met[seeker.fingerprint] |= {row.fingerprint for row in meetings if row.cell == seeker.cell}
+    assert met == dict.fromkeys((1, 3), set(range(1, 4000, 2)))
+
+
 def test_larger_corpora_get_more_masks_that_still_miss_nothing():
     rng = random.Random(4)
     for fingerprints, count in (10**5, 5), (10**8, 15), (10**10, 35):
