@@ -23,13 +23,14 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     `original` has the `response` and `metadata` of the capture it refers to; it is null otherwise,
     or if that capture is missing.
 
-    Links count in either direction and over any number of steps, but lead neither through another
-    response nor through a missing record. A crawl's note that all its responses name thus appears
-    once in each of their rows, and does not make them one capture.
-
-    A record that was stored twice counts once. Records without a response, damaged ones among
-    them, get a row whose response is null. File descriptions (warcinfo) count as missing, and
-    other columns are left out.
+    Links count in either direction. A record that is linked with responses belongs to just those.
+    Any other is reached over any number of steps, which lead through no response, no missing
+    record and no records that several captures share. A crawl's note that all its responses or
+    all its requests name thus appears once in each row, and does not make them one capture.
+
+    A record that was stored twice counts once. Each record that no response reaches, damaged ones
+    among them, gets a row whose response is null. File descriptions (warcinfo) count as missing,
+    and other columns are left out.
     """
     kind = F.col("record.record_type")
     record = F.struct(*[name for name in RECORDS.names if name not in ("file", "concurrent_to")])
@@ -69,36 +70,59 @@ def header_value(records: Column, name: str) -> Column:
 def _by_capture(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     """Each `file` and `record` once for every `capture` that it belongs to.
 
-    Companions that are linked among themselves form a bundle, which goes to all responses that
-    any of them is linked with. Responses, which hold the payloads, take part in no join.
+    There are never more such rows than records and links together. Responses, which hold the
+    payloads, take part in no join.
     """
     targets = nodes.select(F.col("node").alias("root"), F.col("is_response").alias("to_response"))
     links = nodes.select("node", "is_response", F.explode("concurrent_to").alias("root"))
     links = store(lookup(links, targets.distinct(), ["root"], "inner"), scratch)
     from_response, to_response = F.col("is_response"), F.col("to_response")
-    roots = connected_components(links.where(~from_response & ~to_response), scratch)
-
-    def bundled(rows: DataFrame, *columns: str) -> DataFrame:
-        bundle = F.coalesce("root", "node").alias("bundle")
-        return rows.join(roots, "node", "left").select(bundle, *columns)
-
     ties = links.where(from_response != to_response).select(
         F.when(from_response, F.col("node")).otherwise(F.col("root")).alias("capture"),
         F.when(from_response, F.col("root")).otherwise(F.col("node")).alias("node"),
     )
-    owners = store(bundled(ties, "capture").distinct(), scratch)
-    companions = bundled(nodes.where(~F.col("is_response")), "file", "record")
-    orphans = companions.join(owners.select("bundle").distinct(), "bundle", "left_anti")
-    parts = {
-        "node": nodes.where("is_response"),
-        "capture": companions.join(owners, "bundle"),
-        "bundle": orphans,
-    }
+    owners = store(ties.distinct(), scratch)
+    steps = links.where(~from_response & ~to_response).select("node", "root")
+    if not steps.isEmpty():
+        owners = store(owners.unionByName(_reached(steps, owners, scratch)), scratch)
+
+    companions = nodes.where(~F.col("is_response"))
+    orphans = companions.join(owners.select("node").distinct(), "node", "left_anti")
+    parts = [
+        ("node", nodes.where("is_response")),
+        ("capture", companions.join(owners, "node")),
+        ("node", orphans),
+    ]
     return union_all(
-        rows.select(F.col(key).alias("capture"), "file", "record") for key, rows in parts.items()
+        rows.select(F.col(key).alias("capture"), "file", "record") for key, rows in parts
     )
 
 
+def _reached(steps: DataFrame, ties: DataFrame, scratch: Scratch) -> DataFrame:
+    """The `capture` of each loose `node`, one that has `steps` to other companions but no `ties`.
+
+    It joins the captures of its neighbours that have just one. Loose companions that are linked
+    among themselves form a bundle, which follows as a whole if it touches only one capture.
+    """
+    tied = store(_sole_captures(ties, "node"), scratch)
+    neighbours = tied.select(F.col("node").alias("root"), "capture", F.lit(True).alias("is_tied"))
+    from_loose = steps.union(steps.select("root", "node")).join(tied, "node", "left_anti")
+    from_loose = store(from_loose.join(neighbours, "root", "left"), scratch)
+    contacts = from_loose.select("node", "capture").dropna()
+
+    roots = connected_components(from_loose.where(F.isnull("is_tied")), scratch)
+    heads = roots.select(F.col("root").alias("node"), "root").distinct()
+    bundles = store(roots.unionByName(heads), scratch)
+    homes = store(_sole_captures(contacts.join(bundles, "node"), "root").dropna(), scratch)
+    return contacts.unionByName(bundles.join(homes, "root").drop("root")).distinct()
+
+
+def _sole_captures(rows: DataFrame, key: str) -> DataFrame:
+    """Each key's `capture`, or null if it has several."""
+    sole = F.when(F.min("capture") == F.max("capture"), F.min("capture"))
+    return rows.groupBy(key).agg(sole.alias("capture"))
+
+
 def _with_originals(captures: DataFrame) -> DataFrame:
     """Only revisits and the captures that they name take part in the join."""
     refers_to = F.col("response.refers_to")

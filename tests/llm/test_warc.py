@@ -112,3 +112,22 @@ def test_an_id_that_all_responses_name_does_not_merge_their_captures(spark, tmp_
     )
     expected = [(f"<r{n}>", f"<q{n}>", int(shared == "note" or n == 0)) for n in range(200)]
     assert_rows(captures, expected)
+
+
+@pytest.mark.parametrize("note_links", [[], ["r0"], ["r0", "r1"]])
+def test_a_note_that_all_requests_name_does_not_merge_their_captures(spark, tmp_path, note_links):
+    records = [record("metadata", "note", *note_links), record("metadata", "remark", "note")]
+    for n in range(200):
+        records += [record("response", f"r{n}"), record("request", f"q{n}", f"r{n}", "note")]
+    (tmp_path / "crawl.warc").write_bytes(b"".join(records))
+
+    captures = assemble_captures(read_warc(spark, str(tmp_path))).select(
+        "response.record_id", F.array_join(F.concat("requests.record_id", "metadata.record_id"), "")
+    )
+    is_shared = len(note_links) != 1
+    notes = "<note>" if is_shared else "<note><remark>"
+    expected = [(None, "<remark>")] if is_shared else []
+    for n in range(200):
+        has_note = not note_links or f"r{n}" in note_links
+        expected.append((f"<r{n}>", f"<q{n}>{notes if has_note else ''}"))
+    assert_rows(captures, expected)
