@@ -21,8 +21,10 @@ from comanda.storage.scratch import Scratch
 
 MASK = "[REDACTED]"
 
-# Up to this many unseen blobs are broadcast, which spares the shuffle of all other texts.
-MAX_BROADCAST_BLOBS = 100_000
+# A Bloom filter of the unseen blobs spares the shuffle of other texts. It has at most so many
+# 64-bit words, a power of two, and would let most texts pass with over so many blobs in each.
+FILTER_WORDS = 1 << 20
+MAX_BLOBS_PER_WORD = 32
 
 _LEDGER_SCHEMA = (
     "blob binary, rule_versions array<string>, "
@@ -105,8 +107,9 @@ class SecretLedger:
             blobs, pairs = unseen.agg(F.count("*"), F.sum(F.size("rule_versions"))).first()
             if not blobs:
                 return 0
-            if blobs <= MAX_BROADCAST_BLOBS:
-                texts = texts.join(F.broadcast(unseen.select("blob")), "blob", "left_semi")
+            has_seen_any = SharedPath(self.spark, self.folder).has_children()
+            if has_seen_any and blobs <= MAX_BLOBS_PER_WORD * FILTER_WORDS:
+                texts = perhaps_among(texts, unseen)
             scans = _scan(texts.dropDuplicates(["blob"]).join(unseen, "blob"), self.rules)
             with session_settings(self.spark, FREE_SHUFFLE_FILES):
                 scans.write.mode("append").parquet(self.folder)
@@ -158,6 +161,21 @@ class SecretLedger:
         return current.groupBy("blob").agg(ordered["finding"].alias("secrets"))
 
 
+def perhaps_among(rows: DataFrame, wanted: DataFrame, words: int = FILTER_WORDS) -> DataFrame:
+    """All rows whose `blob` is wanted, and a few others, without a shuffle of the rows.
+
+    This is a blocked Bloom filter: each wanted blob sets three bits in one word. The broadcast
+    holds at most `words` pairs of numbers, however many blobs there are.
+    """
+    place, content = spare_name(), spare_name()
+    word = F.shiftright(F.xxhash64("blob"), 18).bitwiseAND(words - 1)
+    chosen = [f"shiftleft(1L, int(shiftright(xxhash64(blob), {at}) & 63))" for at in (0, 6, 12)]
+    bits = F.expr(" | ".join(chosen))
+    table = wanted.groupBy(word.alias(place)).agg(F.bit_or(bits).alias(content))
+    passes = (word == F.col(place)) & (bits.bitwiseAND(F.bitwise_not(content)) == 0)
+    return rows.join(F.broadcast(table), passes).drop(place, content)
+
+
 def _text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from comanda.llm.queries import secret_findings
-from comanda.llm.secret_scan import BASE_RULES, SecretLedger, SecretRule
+from comanda.llm.secret_scan import BASE_RULES, SecretLedger, SecretRule, perhaps_among
 from tests.llm import brute_force
 from tests.llm.corpora import frame, stored_rows, with_clashing_columns
 from tests.support import assert_rows, final_plan
@@ -43,6 +43,18 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
     assert_rows(revised.find(history(*new)).select("path", "commit", F.inline("secrets")), assigned)
 
 
+def test_the_filter_passes_all_wanted_blobs_and_few_others_without_shuffling_them(spark):
+    rows = spark.range(20_000).selectExpr("id", "unhex(sha2(string(id), 256)) AS blob")
+    wanted = rows.where("id < 2000")
+    passed = perhaps_among(rows, wanted, words=512)
+    ids = [row.id for row in passed.collect()]
+    assert set(range(2000)) <= set(ids) and len(set(ids)) == len(ids) < 2400
+
+    own_steps = final_plan(passed).split("BroadcastExchange")[0]
+    assert "Exchange" not in own_steps and own_steps.count("sha2(") == 1
+    assert perhaps_among(rows, wanted, words=1).count() == 20_000
+
+
 def test_every_kind_of_secret_is_masked_without_python(spark, tmp_path):
     fence = "-----{} MADE UP PRIVATE KEY-----"
     cases = [
