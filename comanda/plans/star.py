@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date
 from functools import partial
+from itertools import compress
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from comanda.operators.joins import union_all
 from comanda.operators.ordering import number_rows
 from comanda.session import run_together
-from comanda.storage.scratch import Scratch
+from comanda.storage.scratch import Scratch, materialize
 from comanda.storage.warehouse import Warehouse
 from comanda.tables import DIM_DATE, DIM_PRODUCT, DIM_STORE, FACT_INVENTORY, FACT_SALES, KEY, Table
 
@@ -25,6 +26,10 @@ from comanda.tables import DIM_DATE, DIM_PRODUCT, DIM_STORE, FACT_INVENTORY, FAC
 YEARS_BACK = 5
 YEARS_AHEAD = 1
 
+# The largest dimension that is broadcast to sorted facts, and what a member needs beside its name.
+MAX_BROADCAST_BYTES = 32 << 20
+_MEMBER_BYTES = 64
+
 
 class Dimension(NamedTuple):
     """A table that gives an id to each value of a column of the final tables."""
@@ -49,23 +54,39 @@ SALES_FACT = Fact(FACT_SALES, "sale_id", {"total": "total_amount", "cantidad": "
 INVENTORY_FACT = Fact(FACT_INVENTORY, "inventory_id", {"stock": "stock"})
 
 
-def new_members(
-    dimension: Dimension, members: DataFrame, *sources: DataFrame, scratch: Scratch | None = None
-) -> DataFrame:
-    """The sources' names that a dimension lacks, numbered in order after its largest id."""
+def new_names(dimension: Dimension, members: DataFrame, *sources: DataFrame) -> DataFrame:
+    """The sources' distinct names that a dimension lacks; null is no name."""
     name = dimension.name_column
     seen = union_all(rows.select(F.col(dimension.source_column).alias(name)) for rows in sources)
     # An anti join would be moved below the grouping, and meet every row instead of every name.
     flagged = union_all([seen, members.select(name, F.lit(True).alias("known"))])
     names = flagged.dropna(subset=name).groupBy(name).agg(F.max("known").alias("known"))
-    unknown = names.where(F.col("known").isNull()).select(name)
-    largest = members.agg(F.max(dimension.id_column)).first()[0] or 0
-    return number_rows(unknown, [name], dimension.id_column, largest + 1, scratch=scratch)
+    return names.where(F.col("known").isNull()).select(name)
+
+
+def new_members(
+    dimension: Dimension, members: DataFrame, *sources: DataFrame, scratch: Scratch | None = None
+) -> DataFrame:
+    """The sources' names that a dimension lacks, numbered in order after its largest id."""
+    names, first = new_names(dimension, members, *sources), _next_id(dimension, members)
+    return number_rows(names, names.columns, dimension.id_column, first, scratch=scratch)
 
 
 def with_new_members(dimension: Dimension, members: DataFrame, *sources: DataFrame) -> DataFrame:
-    """A dimension as it would be after an extension; no table is changed."""
-    return members.unionByName(new_members(dimension, members, *sources))
+    """A dimension with all the sources' names, for reports that show no ids; no table is changed.
+
+    New names get unused ids in no particular order, which needs neither a sort nor a count.
+    """
+    key = dimension.id_column
+    names = new_names(dimension, members, *sources).withColumn(key, F.monotonically_increasing_id())
+    added, first = run_together(
+        members.sparkSession, partial(materialize, names), partial(_next_id, dimension, members)
+    )
+    return members.unionByName(added.withColumn(key, F.col(key) + first))
+
+
+def _next_id(dimension: Dimension, members: DataFrame) -> int:
+    return (members.agg(F.max(dimension.id_column)).first()[0] or 0) + 1
 
 
 def extend_dimension(warehouse: Warehouse, dimension: Dimension, *sources: DataFrame) -> None:
@@ -118,16 +139,29 @@ def as_facts(rows: DataFrame, fact: Fact) -> DataFrame:
 def numbered_facts(
     warehouse: Warehouse, fact: Fact, history: DataFrame, scratch: Scratch
 ) -> DataFrame:
-    """One fact for each given row of a final table, numbered from 1 and in that order."""
-    keyed = history
-    for dimension in (STORES, PRODUCTS):
-        keyed = with_ids(keyed, dimension, warehouse.read(dimension.table))
-    order = [*KEY, *fact.measures]
-    keep = ["store_id", "product_id", "fecha", *fact.measures]
-    numbered = number_rows(
-        keyed, order, fact.id_column, keep=keep, scratch=scratch, expected_rows=history.count()
-    )
-    return as_facts(numbered, fact)
+    """One fact for each given row of a final table, numbered from 1 and in that order.
+
+    A sort reads its input twice, so a dimension that can be broadcast is joined after it. A larger
+    one is joined before it, because its shuffle would undo the order.
+    """
+    dimensions, order = (STORES, PRODUCTS), [*KEY, *fact.measures]
+    checks = [partial(_fits_broadcast, warehouse, dimension) for dimension in dimensions]
+    count, *fits = run_together(warehouse.spark, history.count, *checks)
+    small = list(compress(dimensions, fits))
+
+    rows = history.select(*order)
+    for dimension in dimensions:
+        if dimension not in small:
+            rows = with_ids(rows, dimension, warehouse.read(dimension.table))
+    rows = number_rows(rows, order, fact.id_column, scratch=scratch, expected_rows=count)
+    for dimension in small:
+        rows = with_ids(rows, dimension, F.broadcast(warehouse.read(dimension.table)))
+    return as_facts(rows, fact).select(*fact.table.columns)
+
+
+def _fits_broadcast(warehouse: Warehouse, dimension: Dimension) -> bool:
+    size = F.sum(F.octet_length(dimension.name_column) + _MEMBER_BYTES)
+    return (warehouse.read(dimension.table).agg(size).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
 def rebuild_fact(warehouse: Warehouse, fact: Fact, history: DataFrame) -> None:
