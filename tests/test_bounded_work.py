@@ -11,7 +11,9 @@ from comanda.operators import merge as merging
 from comanda.operators import spread
 from comanda.operators.joins import with_possible_match
 from comanda.session import bulk_settings, session_settings
+from comanda.sources import snapshot as snapshots
 from comanda.storage.scratch import Scratch
+from comanda.storage.warehouse import Warehouse
 from comanda.tables import KEY, SALES_FINAL
 from tests.support import assert_rows, day, frame, rows_of
 
@@ -89,3 +91,21 @@ def test_overlapping_bulk_blocks_respect_and_restore_the_session(spark):
             first.__exit__(None, None, None)
             assert (spark.conf.get(split), spark.conf.get(codec)) == ("16m", "gzip")
         assert (spark.conf.get(split, None), spark.conf.get(codec)) == (None, "gzip")
+
+
+@pytest.mark.parametrize(("least_rows", "shuffles"), [(300, 0), (301, 1)])
+def test_a_working_copy_is_shuffled_only_to_avoid_small_files(
+    spark, sales, tmp_path, monkeypatch, least_rows, shuffles
+):
+    plans, insert = [], Warehouse._insert
+
+    def insert_and_note(warehouse, table, rows, verb):
+        plans.append(planned(rows))
+        insert(warehouse, table, rows, verb)
+
+    monkeypatch.setattr(Warehouse, "_insert", insert_and_note)
+    monkeypatch.setattr(snapshots, "MIN_ROWS_PER_FILE", least_rows)
+    sales.write.parquet(str(tmp_path / "sales_final.parquet"))
+    copy = snapshots.Snapshot(spark, str(tmp_path)).warehouse(SALES_FINAL)
+    assert_rows(copy.read(SALES_FINAL), rows_of(sales))
+    assert [len(shuffle_widths(plan)) for plan in plans] == [shuffles]
