@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from comanda.operators import merge as merging
 from comanda.operators import spread
 from comanda.operators.joins import with_possible_match
+from comanda.plans import row_ledger
+from comanda.plans.daily_batch import run_daily_batch
 from comanda.session import bulk_settings, session_settings
 from comanda.sources import snapshot as snapshots
 from comanda.storage.scratch import Scratch
 from comanda.storage.warehouse import Warehouse
-from comanda.tables import KEY, SALES_FINAL
-from tests.support import assert_rows, day, frame, rows_of
+from comanda.tables import KEY, SALES, SALES_FINAL
+from tests.support import assert_rows, day, frame, rows_of, write_files
 
 SALES_HEADER = "fecha,tienda,producto,cantidad,total\n"
 
@@ -109,3 +111,24 @@ def test_a_working_copy_is_shuffled_only_to_avoid_small_files(
     copy = snapshots.Snapshot(spark, str(tmp_path)).warehouse(SALES_FINAL)
     assert_rows(copy.read(SALES_FINAL), rows_of(sales))
     assert [len(shuffle_widths(plan)) for plan in plans] == [shuffles]
+
+
+@pytest.mark.parametrize("hot", [False, True], ids=["even", "hot store-day"])
+def test_the_ledger_and_staging_share_one_grouping(
+    spark, warehouse, tmp_path, stored_plans, monkeypatch, hot
+):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 2 if hot else 100)
+    history = [(day(1), "Sur", product, 9, 9.0) for product in ("Taco", "Flan")]
+    warehouse.append(SALES_FINAL, frame(spark, SALES_FINAL, history))
+    sold = ["Taco,1", "Taco,1", "Flan,1", "Flan,2", "Ajo,1", "Ajo,2", "Ajo,many"]
+    text = SALES_HEADER + "".join(f"2026-03-01,Sur,{sale},1\n" for sale in sold)
+    uploads = write_files(tmp_path / "sales", {"a.csv": text})
+    location = str(warehouse.location)
+    run_daily_batch(spark, uploads, uploads, location, day(2), stop_after="load_sales")
+
+    ledger = row_ledger.row_outcomes(warehouse, SALES, day(2)).orderBy("line_no")
+    outcomes = ["updated", "duplicate", *["ambiguous"] * 2, *["inserted"] * 2, "untypable"]
+    assert [row.outcome for row in ledger.collect()] == outcomes
+    assert warehouse.read(SALES.staging).count() == 5
+    [grouping] = [plan for plan in stored_plans if "hashpartitioning(fecha" in plan]
+    assert "Window" not in grouping if hot else grouping.count("hashpartitioning(fecha") == 1
