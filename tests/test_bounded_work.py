@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from comanda.operators import merge as merging
 from comanda.operators import spread
 from comanda.operators.joins import with_possible_match
-from comanda.plans import row_ledger
+from comanda.plans import row_ledger, star
 from comanda.plans.daily_batch import run_daily_batch
 from comanda.session import bulk_settings, session_settings
 from comanda.sources import snapshot as snapshots
 from comanda.storage.scratch import Scratch
 from comanda.storage.warehouse import Warehouse
-from comanda.tables import KEY, SALES, SALES_FINAL
-from tests.support import assert_rows, day, frame, rows_of, write_files
+from comanda.tables import DIM_PRODUCT, DIM_STORE, FACT_SALES, KEY, SALES, SALES_FINAL
+from tests.support import assert_rows, data_files, day, frame, rows_of, write_files
 
 SALES_HEADER = "fecha,tienda,producto,cantidad,total\n"
 
@@ -132,3 +132,11 @@ def test_the_ledger_and_staging_share_one_grouping(
     assert warehouse.read(SALES.staging).count() == 5
     [grouping] = [plan for plan in stored_plans if "hashpartitioning(fecha" in plan]
     assert "Window" not in grouping if hot else grouping.count("hashpartitioning(fecha") == 1
+
+
+def test_facts_are_shuffled_store_by_store_and_written_compactly(warehouse, sales, stored_plans):
+    warehouse.ensure(DIM_STORE, DIM_PRODUCT)
+    star.rebuild_fact(warehouse, star.SALES_FACT, sales)
+    [plan] = stored_plans
+    assert "Sort [hash(tienda" in plan.partition("rangepartitioning")[2]
+    assert {file.suffixes[-2] for file in data_files(warehouse, FACT_SALES)} == {".zstd"}
