@@ -12,6 +12,7 @@ from comanda.operators import spread
 from comanda.operators.joins import with_possible_match
 from comanda.plans import row_ledger, star
 from comanda.plans.daily_batch import run_daily_batch
+from comanda.plans.history import preview_sales_merge
 from comanda.session import bulk_settings, session_settings
 from comanda.sources import snapshot as snapshots
 from comanda.storage.scratch import Scratch
@@ -140,3 +141,11 @@ def test_facts_are_shuffled_store_by_store_and_written_compactly(warehouse, sale
     [plan] = stored_plans
     assert "Sort [hash(tienda" in plan.partition("rangepartitioning")[2]
     assert {file.suffixes[-2] for file in data_files(warehouse, FACT_SALES)} == {".zstd"}
+
+
+def test_a_preview_aggregates_keys_only_in_tasks_of_bounded_size(sales, small_tasks):
+    preview = preview_sales_merge(sales, sales)
+    plan = planned(preview)
+    assert shuffle_widths(plan)[-1] >= 48
+    assert "Aggregate" not in plan.rpartition("Exchange")[2]
+    assert_rows(preview, [(day(n), 0, 0, 300, 0, 0.0) for n in range(1, 21)])
