@@ -12,6 +12,7 @@ from comanda.plans.archive import skipped_table
 from comanda.plans.history import apply_uploads
 from comanda.quality.feed_rules import accepted, judge
 from comanda.reports.stock import DEMAND_DAYS
+from comanda.session import bulk_settings
 from comanda.sources.csv_feeds import FeedStream
 from comanda.storage.scratch import Scratch, materialize
 from comanda.streaming.runner import MicroBatch, StreamRun
@@ -38,7 +39,9 @@ def merge_uploads(uploads: FeedStream, run: StreamRun, feed: Feed) -> StreamingQ
     run.warehouse.ensure(feed.final, skipped_table(feed.final))
 
     def handle(batch: MicroBatch) -> None:
-        with Scratch(run.warehouse.spark) as scratch:
+        # A stream's batches come in a session of their own.
+        spark, batch_session = run.warehouse.spark, batch.rows.sparkSession
+        with bulk_settings(batch_session), Scratch(spark) as scratch:
             raw = _usable_rows(uploads, batch, feed.final, scratch)
             apply_uploads(run.warehouse, feed, raw, scratch=scratch)
 

@@ -15,8 +15,11 @@ from comanda.plans.daily_batch import run_daily_batch
 from comanda.plans.history import preview_sales_merge
 from comanda.session import bulk_settings, session_settings
 from comanda.sources import snapshot as snapshots
+from comanda.sources.csv_feeds import stream_feed
 from comanda.storage.scratch import Scratch
 from comanda.storage.warehouse import Warehouse
+from comanda.streaming.runner import follow
+from comanda.streaming.uploads import merge_uploads
 from comanda.tables import DIM_PRODUCT, DIM_STORE, FACT_SALES, KEY, SALES, SALES_FINAL
 from tests.support import assert_rows, data_files, day, frame, rows_of, write_files
 
@@ -149,3 +152,17 @@ def test_a_preview_aggregates_keys_only_in_tasks_of_bounded_size(sales, small_ta
     assert shuffle_widths(plan)[-1] >= 48
     assert "Aggregate" not in plan.rpartition("Exchange")[2]
     assert_rows(preview, [(day(n), 0, 0, 300, 0, 0.0) for n in range(1, 21)])
+
+
+def test_a_stream_of_uploads_is_merged_in_small_splits(spark, run, tmp_path, monkeypatch):
+    splits, store = set(), Scratch.materialize
+
+    def store_and_note(scratch, rows):
+        splits.add(rows.sparkSession.conf.get("spark.sql.files.maxPartitionBytes"))
+        return store(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "materialize", store_and_note)
+    folder = write_files(tmp_path / "sales", {"a.csv": SALES_HEADER + "2026-03-01,Sur,Taco,1,1"})
+    follow(merge_uploads(stream_feed(spark, folder, SALES), run, SALES))
+    assert_rows(run.warehouse.read(SALES_FINAL), [(day(1), "Sur", "Taco", 1, 1.0)])
+    assert splits == {"16m"}
