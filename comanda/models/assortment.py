@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from comanda.models.clustering import cluster_stores
 from comanda.operators.joins import lookup, union_all
+from comanda.operators.spread import tasks_for_rows
 from comanda.storage.scratch import Scratch, materialize
 from comanda.tables import KEY, PAIR
 
@@ -88,15 +89,23 @@ def suggest_products(units: DataFrame, places: int = 10, groups: int = PEER_GROU
         .agg(F.round(F.sum("weight"), 9).alias("score"))
         .select("cluster", "producto", F.row_number().over(by_score).cast("bigint").alias("rank"))
     )
-    wanted = memberships.join(ranges, "tienda").withColumn(
-        "rank", F.explode(F.sequence(F.lit(1), F.col("products") + places))
+    # Spark judges an explosion by its input, and would leave all stores' candidates to one task.
+    tasks = tasks_for_rows(units.sparkSession, 3 * carried.count() + 2 * places * peers.count())
+    wanted = (
+        memberships.join(ranges, "tienda")
+        .repartition(tasks, "tienda", "cluster")
+        .withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("products") + places)))
     )
-    priority = F.struct(F.col("cluster") == _WHOLE_CHAIN, "rank")
+    priority = F.struct((F.col("cluster") == _WHOLE_CHAIN).alias("from_chain"), "rank")
+    # Like the cluster centres, the lists have at most one entry per group and product.
+    candidates = wanted.join(F.broadcast(lists), ["cluster", "rank"])
+    own = carried.select(*PAIR, F.lit(True).alias("own"))
     return (
-        lookup(wanted, lists, ["cluster", "rank"], "inner")
-        .join(carried, PAIR, "left_anti")
+        union_all([candidates.select(*PAIR, priority.alias("priority")), own])
+        .repartition(tasks, "tienda")
         .groupBy(*PAIR)
-        .agg(F.min(priority).alias("priority"))
+        .agg(F.min("priority").alias("priority"), F.max("own").alias("own"))
+        .where(F.isnull("own"))
         .withColumn("place", F.row_number().over(store.orderBy("priority")))
         .where(F.col("place") <= places)
         .select("tienda", F.col("place").cast("bigint"), "producto")

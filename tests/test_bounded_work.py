@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from comanda.models.assortment import product_units, suggest_products
 from comanda.operators import merge as merging
 from comanda.operators import spread
 from comanda.operators.joins import with_possible_match
@@ -166,3 +167,12 @@ def test_a_stream_of_uploads_is_merged_in_small_splits(spark, run, tmp_path, mon
     follow(merge_uploads(stream_feed(spark, folder, SALES), run, SALES))
     assert_rows(run.warehouse.read(SALES_FINAL), [(day(1), "Sur", "Taco", 1, 1.0)])
     assert splits == {"16m"}
+
+
+def test_stores_are_dealt_out_before_their_candidates_are_listed(sales, monkeypatch):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 100)
+    suggestions = suggest_products(product_units(sales), groups=3)
+    assert shuffle_widths(planned(suggestions).partition("Generate explode")[2])[0] >= 15
+    unsold = {0: ("10", "11"), 1: ("0", "11"), 2: ("0", "1")}
+    expected = [(str(store), product) for store in range(30) for product in unsold[store % 3]]
+    assert_rows(suggestions.drop("place"), expected)
