@@ -17,6 +17,7 @@ from comanda.plans.history import preview_sales_merge
 from comanda.session import bulk_settings, session_settings
 from comanda.sources import snapshot as snapshots
 from comanda.sources.csv_feeds import stream_feed
+from comanda.sources.text_files import TextFolder, read_lines
 from comanda.storage.scratch import Scratch
 from comanda.storage.warehouse import Warehouse
 from comanda.streaming.runner import follow
@@ -176,3 +177,9 @@ def test_stores_are_dealt_out_before_their_candidates_are_listed(sales, monkeypa
     unsold = {0: ("10", "11"), 1: ("0", "11"), 2: ("0", "1")}
     expected = [(str(store), product) for store in range(30) for product in unsold[store % 3]]
     assert_rows(suggestions.drop("place"), expected)
+
+
+def test_a_task_reads_hundreds_of_small_uploads(spark, tmp_path):
+    folder = write_files(tmp_path / "sales", {f"{n}.csv": SALES_HEADER for n in range(400)})
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": "1"}), bulk_settings(spark):
+        assert read_lines(spark.read, TextFolder(folder)).rdd.getNumPartitions() == 1
