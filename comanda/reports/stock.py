@@ -15,6 +15,7 @@ from comanda.functions.dates import in_days_ending
 from comanda.functions.money import sum_or_zero
 from comanda.operators.joins import union_all
 from comanda.operators.ordering import last_per_key
+from comanda.operators.spread import spread_by
 from comanda.tables import KEY, PAIR
 
 DEMAND_DAYS = 28
@@ -32,7 +33,7 @@ def _ledger(sales: DataFrame, inventory: DataFrame) -> DataFrame:
     """One row per store, product and day with sales or a count; the largest count wins."""
     sold = sales.dropna(subset=KEY).select(*KEY, "cantidad", F.lit(True).alias("has_sales"))
     return (
-        union_all([sold, _complete(inventory)])
+        spread_by(union_all([sold, _complete(inventory)]), PAIR)
         .groupBy(*KEY)
         .agg(
             F.sum("cantidad").alias("cantidad"),

@@ -14,6 +14,7 @@ from comanda.operators.joins import with_possible_match
 from comanda.plans import row_ledger, star
 from comanda.plans.daily_batch import run_daily_batch
 from comanda.plans.history import preview_sales_merge
+from comanda.reports.stock import sales_with_opening_stock
 from comanda.session import bulk_settings, session_settings
 from comanda.sources import snapshot as snapshots
 from comanda.sources.csv_feeds import stream_feed
@@ -183,3 +184,14 @@ def test_a_task_reads_hundreds_of_small_uploads(spark, tmp_path):
     folder = write_files(tmp_path / "sales", {f"{n}.csv": SALES_HEADER for n in range(400)})
     with session_settings(spark, {"spark.sql.files.minPartitionNum": "1"}), bulk_settings(spark):
         assert read_lines(spark.read, TextFolder(folder)).rdd.getNumPartitions() == 1
+
+
+def test_opening_stock_needs_one_shuffle_into_tasks_of_bounded_size(sales, small_tasks):
+    counts = sales.select(*KEY, F.col("cantidad").alias("stock"))
+    plan = planned(sales_with_opening_stock(sales, counts))
+    [width] = shuffle_widths(plan)
+    assert width >= 48 and "Aggregate" not in plan.rpartition("Exchange")[2]
+
+    one_pair = sales.withColumns({"tienda": F.lit("Sur"), "producto": F.lit("Taco")})
+    plan = planned(sales_with_opening_stock(one_pair, counts))
+    assert "Aggregate" in plan.rpartition("Exchange")[2]
