@@ -13,6 +13,7 @@ from comanda.operators import spread
 from comanda.operators.joins import with_possible_match
 from comanda.plans import row_ledger, star
 from comanda.plans.daily_batch import run_daily_batch
+from comanda.plans.fact_refresh import refresh_sales_fact
 from comanda.plans.history import preview_sales_merge
 from comanda.reports.stock import sales_with_opening_stock
 from comanda.session import bulk_settings, session_settings
@@ -195,3 +196,10 @@ def test_opening_stock_needs_one_shuffle_into_tasks_of_bounded_size(sales, small
     one_pair = sales.withColumns({"tienda": F.lit("Sur"), "producto": F.lit("Taco")})
     plan = planned(sales_with_opening_stock(one_pair, counts))
     assert "Aggregate" in plan.rpartition("Exchange")[2]
+
+
+def test_a_fact_refresh_writes_compact_files(warehouse, sales):
+    warehouse.append(SALES_FINAL, sales)
+    refresh_sales_fact(warehouse, sales.where(F.col("fecha") == day(1)))
+    assert warehouse.read(FACT_SALES).count() == 300
+    assert {file.suffixes[-2] for file in data_files(warehouse, FACT_SALES)} == {".zstd"}
