@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from comanda.functions.money import cents, sum_or_zero
 from comanda.operators.joins import lookup
+from comanda.operators.spread import spread_by
 from comanda.storage.scratch import materialize
 from comanda.tables import KEY, PAIR
 
@@ -74,11 +75,12 @@ def score_store_days(sales: DataFrame, threshold: float = THRESHOLD) -> DataFram
 def _daily_signals(sales: DataFrame) -> DataFrame:
     """Per store-day: units, revenue, and the raw revenue and mix signals.
 
-    Rows without a product count as one more product.
+    Rows without a product count as one more product. Every step stays within a store, so one
+    shuffle serves them all.
     """
     amount, units = cents("total"), F.when(F.col("cantidad") > 0, F.col("cantidad"))
     products = (
-        sales.dropna(subset=["tienda", "fecha"])
+        spread_by(sales.dropna(subset=["tienda", "fecha"]), ["tienda"])
         .groupBy(*KEY)
         .agg(
             F.sum(units).alias("units"),

@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from comanda.models.anomalies import score_store_days
 from comanda.models.assortment import product_units, suggest_products
 from comanda.operators import merge as merging
 from comanda.operators import spread
@@ -203,3 +204,11 @@ def test_a_fact_refresh_writes_compact_files(warehouse, sales):
     refresh_sales_fact(warehouse, sales.where(F.col("fecha") == day(1)))
     assert warehouse.read(FACT_SALES).count() == 300
     assert {file.suffixes[-2] for file in data_files(warehouse, FACT_SALES)} == {".zstd"}
+
+
+def test_daily_signals_need_one_shuffle_into_tasks_of_bounded_size(
+    sales, small_tasks, stored_plans
+):
+    score_store_days(sales)
+    [width] = shuffle_widths(stored_plans[0])
+    assert width >= 24
