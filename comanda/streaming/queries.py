@@ -158,4 +158,4 @@ def batch_and_stream_serving(
         stream.processAllAvailable()
     finally:
         stream.stop()
-    return warehouse.view(CONSOLIDATED.name)
+    return CONSOLIDATED.serve(warehouse.view(CONSOLIDATED.name))

@@ -16,6 +16,7 @@ from comanda.plans import row_ledger, star
 from comanda.plans.daily_batch import run_daily_batch
 from comanda.plans.fact_refresh import refresh_sales_fact
 from comanda.plans.history import preview_sales_merge
+from comanda.reports.queries import sales_delivery_consolidated
 from comanda.reports.stock import sales_with_opening_stock
 from comanda.session import bulk_settings, session_settings
 from comanda.sources import snapshot as snapshots
@@ -212,3 +213,14 @@ def test_daily_signals_need_one_shuffle_into_tasks_of_bounded_size(
     score_store_days(sales)
     [width] = shuffle_widths(stored_plans[0])
     assert width >= 24
+
+
+def test_the_consolidated_report_is_sorted_by_as_many_tasks_as_its_rows_need(
+    spark, awkward, monkeypatch
+):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 2)
+    report = sales_delivery_consolidated(spark, awkward)
+    plan, rows = planned(report), rows_of(report)
+    assert plan.count("rangepartitioning") == 1 and shuffle_widths(plan)[0] >= len(rows) / 2 > 8
+    by_store = sorted(rows, key=lambda row: (row[1] is not None, row[1]))
+    assert rows == sorted(by_store, key=lambda row: (row[0] is not None, row[0]), reverse=True)
